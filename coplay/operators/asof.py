@@ -1,0 +1,42 @@
+"""The as-of join: for each row, the latest event of the same user and app at or before it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coplay.operators.ordering import with_running
+
+USER_AND_APP = ["aid", "pkg"]
+
+
+def event_times(log: DataFrame) -> DataFrame:
+    """The distinct, complete (``aid``, ``pkg``, ``ts``) of a log."""
+    return log.select(*USER_AND_APP, "ts").dropna().distinct()
+
+
+def with_latest_event(
+    rows: DataFrame, events: DataFrame, at: str, latest: str, count: str | None = None
+) -> DataFrame:
+    """Add to each row the time of the last event of its user and app up to the row's time.
+
+    Rows and events are laid on one timeline and scanned once. No row is paired with every earlier
+    event, and the timeline of a shared id is divided among tasks like any other stretch of it.
+
+    Args:
+        rows: Distinct rows with ``aid``, ``pkg`` and the time column ``at``. Null finds nothing.
+        events: ``aid``, ``pkg`` and ``ts``, none of them null.
+        latest: Name of the new column; null where there is no such event.
+        count: Name of another new column for the number of such events, if wanted.
+    """
+    is_event = F.col("_event").isNotNull()
+    marks = events.select(*USER_AND_APP, F.col("ts").alias(at), F.col("ts").alias("_event"))
+    others = [name for name in rows.columns if name not in (*USER_AND_APP, at)]
+    timeline = with_running(
+        rows.unionByName(marks, allowMissingColumns=True),
+        USER_AND_APP,
+        [at, F.col("_event").asc_nulls_last(), *others],
+        sums={count: is_event.cast("bigint")} if count else None,
+        maxima={latest: F.col("_event")},
+    )
+    return timeline.where(~is_event).drop("_event")
