@@ -1,0 +1,23 @@
+"""What is known about a user's apps, as input to the models that predict a response to ads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coplay.operators.groups import gather_small_groups
+
+# An id with more apps than this is not one person's device, so its apps describe nobody's taste.
+PERSONAL_LIBRARY = 300
+
+
+def app_libraries(runs: DataFrame, installs: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per known ``aid``, the ``library`` of apps that it ran or installed; null for shared ids.
+
+    An entry has the ``app``, its category ``gp``, and ``since``, the first load day that shows it.
+    """
+    sightings = runs.select("aid", "pkgname", "dt").union(installs.select("aid", "pkg", "dt"))
+    owned = sightings.dropna().groupBy("aid", "pkgname").agg(F.min("dt").alias("since"))
+    entry = F.struct(F.col("pkgname").alias("app"), "gp", "since")
+    described = owned.join(categories, "pkgname", "left")
+    return gather_small_groups(described, "aid", entry, PERSONAL_LIBRARY, "library")

@@ -1 +1,13 @@
 """Cheaper answers within a stated error, from sketches, samples and pruned evidence."""
+
+from coplay.plans.estimates.distinct_users import approx_offer_reach, approx_rolling_players
+from coplay.plans.estimates.pairs import approx_top_neighbors, approx_uptime_gap_quantiles
+from coplay.plans.estimates.shared_players import approx_shared_player_pairs
+
+__all__ = [
+    "approx_offer_reach",
+    "approx_rolling_players",
+    "approx_shared_player_pairs",
+    "approx_top_neighbors",
+    "approx_uptime_gap_quantiles",
+]

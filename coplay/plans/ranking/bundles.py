@@ -7,19 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.activity import active_users, light_users
-from coplay.rules import DEFAULT_RULES, Rules
+from coplay.operators.baskets import game_baskets
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
 
 
-def game_baskets(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per active user who ran a named game: ``basket``, the sorted set of those games."""
-    basket = F.sort_array(F.array_distinct(F.array_compact("runs.pkgname")))
-    users = active_users(light_users(runs, rules), rules)
-    return users.select(basket.alias("basket")).where(F.size("basket") > 0)
-
-
 def frequent_sets(baskets: DataFrame, min_users: int) -> DataFrame:
     """Every sorted set ``games`` that lies in ``min_users`` baskets or more, with its ``users``.
 
@@ -50,7 +42,7 @@ def bundle_rules(baskets: DataFrame, min_users: int = 5, one_in: int = 1000) ->
 
     A set is frequent if at least ``min_users`` baskets, and one basket in ``one_in``, hold it.
     """
-    baskets = materialize(baskets, "baskets")
+    baskets = materialize(baskets.select("basket"), "baskets")
     total = baskets.count()
     sets = frequent_sets(baskets, max(min_users, (total + one_in - 1) // one_in))
     singles = sets.where(F.size("games") == 1).select(F.col("games")[0], "users")

@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import cosine, strength
+from coplay.functions.measures import strength
 from coplay.operators import activity
+from coplay.operators.baskets import basket_counts, cosine_neighbors, install_baskets
 from coplay.operators.cousage import CoUsage
-from coplay.operators.groups import both_directions, gather_small_groups, member_pairs
 from coplay.operators.ordering import top_per_key
-from coplay.operators.pairs import run_pairs, sums_with_users, with_affinity, with_sizes
+from coplay.operators.pairs import run_pairs, sums_with_users, with_affinity
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
 
-COSINE_DIGITS = 9
-
 
 def score_categories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score pairs of categories like pairs of games. A game paired with itself says nothing."""
@@ -40,23 +38,8 @@ def rank_coinstalls(
 
     The activity band of ``rules`` applies to a user's number of different apps.
     """
-    held = installs.select("aid", "pkg").dropna().distinct()
-    users = materialize(
-        gather_small_groups(held, "aid", F.col("pkg"), rules.max_runs, "apps")
-        .where(activity.is_active(F.size("apps"), rules))
-        .select(F.sort_array("apps").alias("apps")),
-        "users",
-    )
-    installers = materialize(users.select(F.explode("apps")).groupBy("col").count(), "installers")
-    shared = (
-        member_pairs(users, "apps")
-        .groupBy(F.col("first").alias("pkg1"), F.col("second").alias("pkg2"))
-        .agg(F.count("*").alias("shared"))
-    )
-    closeness = cosine(F.col("shared"), F.col("num1"), F.col("num2")).alias("cosine")
-    scored = with_sizes(shared, installers).select("pkg1", "pkg2", "shared", closeness)
-    order = [F.round("cosine", COSINE_DIGITS).desc(), "pkg2"]
-    return top_per_key(both_directions(scored, "pkg1", "pkg2"), ["pkg1"], order, limit)
+    baskets = materialize(install_baskets(installs, rules).select("basket"), "baskets")
+    return cosine_neighbors(baskets, materialize(basket_counts(baskets), "installers"), limit)
 
 
 def recommend_related(

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from coplay.sources.schemas import InputError
+
 # The first bytes of a data file, and the Spark format that reads it.
 _FORMAT_BY_MAGIC = {b"ORC": "orc", b"PAR": "parquet"}
 
@@ -51,15 +53,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all. Never replaces a file."""
-    system, target = _open(spark, f"{folder}/{name}")
-    _, draft = _open(spark, f"{folder}/.draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    system, location = _open(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all. Never replaces a file."""
+    draft_path = f"{folder}/.draft-{uuid4().hex}"
+    write_text(spark, draft_path, text)
+    system, draft = _open(spark, draft_path)
+    _, target = _open(spark, f"{folder}/{name}")
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name} was written by another run")
 
@@ -102,7 +111,7 @@ def detect_format(spark: SparkSession, path: str) -> str | None:
         finally:
             stream.close()
         if magic not in _FORMAT_BY_MAGIC:
-            raise ValueError(f"{file} is neither ORC nor Parquet")
+            raise InputError(f"{file} is neither ORC nor Parquet")
         return _FORMAT_BY_MAGIC[magic]
     return None
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from coplay.sources import files
+from coplay.sources.schemas import InputError
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -23,7 +24,7 @@ def check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output folder whose replacement would destroy or pollute the input."""
     paths = (input_path, output_path)
     if files.contains(spark, *paths) or files.contains(spark, *reversed(paths)):
-        raise ValueError(f"the output {output_path} overlaps the input {input_path}")
+        raise InputError(f"the output {output_path} overlaps the input {input_path}")
 
 
 def replace_table(
