@@ -20,11 +20,10 @@ def is_malformed(raw: Column) -> Column:
 
 
 def uptime_gap(first: Column, second: Column) -> Column:
-    """The distance between two uptimes as a double.
+    """The distance between two uptimes, subtracted exactly and then made a double.
 
-    Uptimes of one sign are subtracted as integers, which keeps small gaps between huge values
-    exact. With opposite signs the difference may exceed 64 bits, so doubles take over.
+    With opposite signs the difference may exceed 64 bits, so that rare case uses decimals.
     """
     same_sign = (first < 0) == (second < 0)
-    wide = first.cast("double") - second.cast("double")
+    wide = (first.cast("decimal(20,0)") - second).cast("double")
     return F.abs(F.when(same_sign, (first - second).cast("double")).otherwise(wide))

@@ -32,11 +32,12 @@ def with_latest_event(
     is_event = F.col("_event").isNotNull()
     marks = events.select(*USER_AND_APP, F.col("ts").alias(at), F.col("ts").alias("_event"))
     others = [name for name in rows.columns if name not in (*USER_AND_APP, at)]
+    counts = {count: is_event.cast("bigint")} if count else {}
     timeline = with_running(
         rows.unionByName(marks, allowMissingColumns=True),
         USER_AND_APP,
         [at, F.col("_event").asc_nulls_last(), *others],
-        sums={count: is_event.cast("bigint")} if count else None,
+        sums=counts,
         maxima={latest: F.col("_event")},
     )
-    return timeline.where(~is_event).drop("_event")
+    return timeline.where(~is_event).select(*rows.columns, latest, *counts)

@@ -29,7 +29,8 @@ def sample_players(played: DataFrame, min_players: int, sample_size: int) -> Dat
         ),
         "sampled",
     )
-    loads = materialize(sampled.groupBy("player").count().where(F.col("count") > 1), "loads")
+    # Counted on all rows: within the samples, the players that two games share would look busiest.
+    loads = materialize(hashed.groupBy("player").count().where(F.col("count") > 1), "loads")
     entry = F.struct(F.coalesce("count", F.lit(1)).alias("games"), "player")
     return (
         sampled.join(loads, "player", "left")
