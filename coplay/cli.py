@@ -11,9 +11,9 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from coplay.jobs import BATCH_JOBS, STREAM_JOBS, Run
+from coplay.jobs import BATCH_JOBS, LIST_JOBS, STREAM_JOBS, Run
 from coplay.operators.rates import RATES
-from coplay.plans.ranking.job import run_ranking_job
+from coplay.plans.ranking.job import rank_table, run_ranking_job
 from coplay.plans.targeting.job import run_targeting_job
 from coplay.plans.targeting.reports import report_from_tables
 from coplay.plans.targeting.waves import TABLE_PREFIX, build_waves
@@ -31,7 +31,11 @@ _REPORT_TABLES = ("offers", *AD_TABLES.values())
 
 
 def _rank(spark: SparkSession, args: Namespace) -> None:
-    run = run_ranking_job(spark, args.input, args.output, args.rules, args.strict)
+    options = {"rules": args.rules, "strict": args.strict, "cache": args.cache}
+    if args.table:
+        run = rank_table(spark, args.input, args.output, **options)
+    else:
+        run = run_ranking_job(spark, args.input, args.output, **options)
     print(f"contributing row pairs: {run.row_pairs}")
     print(f"malformed uptimes: {run.malformed_uptimes}")
 
@@ -59,8 +63,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _job(job: Callable[[Run], None], spark: SparkSession, args: Namespace) -> None:
     check_apart(spark, args.input, args.output)
-    inputs = Inputs(spark, args.input, files_per_batch=getattr(args, "files_per_batch", None))
-    job(Run(inputs, args.output, args.rules, getattr(args, "interval", None)))
+    inputs = Inputs(spark, args.input, files_per_batch=args.files_per_batch)
+    job(Run(inputs, args.output, args.rules, args.interval, args.ranking))
 
 
 def _add_paths(parser: ArgumentParser, source: str = "folder of the input tables") -> None:
@@ -87,7 +91,7 @@ def _add_table_names(parser: ArgumentParser, tables: Sequence[str]) -> None:
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="coplay", description="Related games and the audiences they seed.")
-    parser.add_argument("--hive", action="store_true", help="keep table names in the Hive metastore")
+    parser.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, summary: str) -> ArgumentParser:
@@ -98,6 +102,8 @@ def build_parser() -> ArgumentParser:
     rank = add("rank", _rank, "Write the ranking of every game's related games.")
     _add_paths(rank, "ORC or Parquet folder of app runs")
     rank.add_argument("--strict", action="store_true", help="stop on a malformed uptime")
+    rank.add_argument("--table", action="store_true", help="the input is a table of the catalog")
+    rank.add_argument("--cache", action="store_true", help="read slow storage only once")
     _add_rules(rank)
 
     waves = add("waves", _waves, "Write the audience tables from a ranking and catalog tables.")
@@ -125,6 +131,9 @@ def build_parser() -> ArgumentParser:
     for job in (*BATCH_JOBS, *STREAM_JOBS):
         subparser = add(job.__name__.replace("_", "-"), partial(_job, job), job.__doc__)
         _add_paths(subparser)
+        subparser.set_defaults(interval=None, files_per_batch=None, ranking=None)
+        if job in LIST_JOBS:
+            subparser.add_argument("--ranking", help="a written ranking to use instead of the runs")
         if job in STREAM_JOBS:
             subparser.add_argument("--interval", help='keep running, with batches every "1 minute"')
             subparser.add_argument("--files-per-batch", type=int, help="most new files per batch")

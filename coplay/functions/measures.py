@@ -35,6 +35,14 @@ def strength(value: Column) -> Column:
     return F.pow(10.0, value)
 
 
+def highest_first(score: Column, digits: int) -> Column:
+    """Sort order: by a score rounded half up to ``digits`` decimals, descending.
+
+    The key is an integer. Spark's ``round`` would take every row through a decimal string.
+    """
+    return F.floor(score * 10.0**digits + 0.5).desc()
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is null where the denominator is 0."""
     return F.try_divide(numerator, denominator)

@@ -18,8 +18,9 @@ from coplay.models.outcome import Outcome
 from coplay.models.recommendations import recommend_by_taste
 from coplay.models.response import predict_response
 from coplay.models.segments import category_profiles, segment_players
-from coplay.operators.audience import audience, offer_lists
-from coplay.operators.baskets import game_baskets
+from coplay.operators.audience import as_lists, audience, offer_lists, select_lists
+from coplay.operators.baskets import Baskets
+from coplay.operators.cousage import RANKING_SCHEMA
 from coplay.plans.estimates.distinct_users import store_daily_players
 from coplay.plans.loads import ad_events, audience_changes, installs, runs
 from coplay.plans.targeting.delivery import export_target_lists
@@ -31,16 +32,25 @@ from coplay.streaming import clicks, cousage, membership, rates, sessions
 
 @dataclass(frozen=True)
 class Run:
-    """One invocation of a job. Without an ``interval``, a stream stops once it has caught up."""
+    """One invocation of a job.
+
+    Attributes:
+        interval: How often a stream looks for new files. Without it, it stops once caught up.
+        ranking: The folder of a written ranking to take the offers' lists from.
+    """
 
     inputs: Inputs
     output: str
     rules: Rules = DEFAULT_RULES
     interval: str | None = None
+    ranking: str | None = None
 
     def offer_lists(self) -> DataFrame:
-        """The offers' neighbour lists from the input runs."""
-        return offer_lists(self.inputs.runs, self.inputs.offers, rules=self.rules)
+        """The offers' neighbour lists, from the written ranking or else from the input runs."""
+        if self.ranking is None:
+            return offer_lists(self.inputs.runs, self.inputs.offers, rules=self.rules)
+        written = self.inputs.spark.read.schema(RANKING_SCHEMA).orc(self.ranking)
+        return select_lists(as_lists(written), self.inputs.offers)
 
     def keep(self, outcome: Outcome) -> None:
         """Store a model's rows as ``scores`` beside its other artefacts."""
@@ -78,6 +88,12 @@ def update_audience(run: Run) -> None:
     audience_changes.update_audience(*tables, run.output, run.rules)
 
 
+def update_neighbors(run: Run) -> None:
+    """Replace the related-games lists, reading only the runs that are new since the last time."""
+    lists = cousage.refresh_neighbors(run.inputs.stream("app_runs"), run.output, rules=run.rules)
+    replace_table(lists, f"{run.output}/neighbors")
+
+
 def export_lists(run: Run) -> None:
     """Replace the target list of every offer."""
     export_target_lists(run.inputs.installs, run.offer_lists(), run.output)
@@ -149,7 +165,7 @@ def train_tastes(run: Run) -> None:
 
 def train_embeddings(run: Run) -> None:
     """Learn a vector for each game."""
-    write_embeddings(game_baskets(run.inputs.runs, run.rules), f"{run.output}/embeddings")
+    write_embeddings(Baskets.of_runs(run.inputs.runs, run.rules), f"{run.output}/embeddings")
 
 
 def train_segments(run: Run) -> None:
@@ -176,6 +192,7 @@ BATCH_JOBS = (
     load_ad_counts,
     load_players,
     update_audience,
+    update_neighbors,
     export_lists,
     train_clicks,
     train_conversions,
@@ -196,3 +213,6 @@ STREAM_JOBS = (
     stream_clicks,
     stream_sessions,
 )
+
+# The jobs that can take the offers' lists from a written ranking.
+LIST_JOBS = (export_lists, stream_audience_rates, stream_members)

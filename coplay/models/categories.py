@@ -57,7 +57,8 @@ def infer_categories(runs: DataFrame, output_dir: str, min_users: int = 5) -> Ou
         "apps",
     )
     is_target = known.isNull() | (F.length("pkgname") % 5 == 0)
-    labels, targets = apps.where(~is_target).select("pkgname", known.alias("gp")), apps.where(is_target)
+    targets = apps.where(is_target)
+    labels = apps.where(~is_target).select("pkgname", known.alias("gp"))
     commonest = labels.groupBy("gp").count().orderBy(F.desc("count"), "gp").first()
     guess = F.lit(commonest and commonest.gp).cast("string")
     predicted = materialize(

@@ -7,10 +7,12 @@ projection", 2019). The vectors stay in a table throughout; no machine has to ho
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coplay.operators.baskets import basket_counts, cosine_neighbors, game_baskets
+from coplay.operators.baskets import Baskets
 from coplay.operators.graph import spread_scores
 from coplay.operators.nearest import nearest_by_cosine
 from coplay.sources.inputs import Inputs
@@ -21,35 +23,30 @@ from coplay.sources.workspace import materialize, scratch_folder
 OWN_SHARE = 0.02
 
 
-def embed_games(
-    baskets: DataFrame, counts: DataFrame, dimensions: int = 32, iterations: int = 3
-) -> DataFrame:
-    """``pkgname`` and a unit-length ``embedding`` for the games in ``counts``, from stored baskets."""
-    share = F.col("cosine") / F.sum("cosine").over(Window.partitionBy("pkg1"))
-    edges = cosine_neighbors(baskets, counts).select("pkg2", "pkg1", share).toDF("src", "dst", "share")
+def embed_games(baskets: Baskets, dimensions: int = 32, iterations: int = 3) -> DataFrame:
+    """``pkgname``, ``players`` and an ``embedding`` of length 1 for every indexed game."""
+    share = F.col("cosine") / F.sum("cosine").over(Window.partitionBy("app1"))
+    edges = baskets.closest().select("app2", "app1", share).toDF("src", "dst", "share")
     axes = {f"axis{axis}": F.xxhash64("node", F.lit(axis)) / 2.0**63 for axis in range(dimensions)}
-    start = counts.select(F.col("pkgname").alias("node")).withColumns(axes)
+    start = baskets.apps.rows.select(F.col("app").alias("node")).withColumns(axes)
     smoothed = spread_scores(materialize(edges, "edges"), start, list(axes), iterations, OWN_SHARE)
     length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("raw", lambda value: value / F.col("length"))
-    return (
-        smoothed.select(F.col("node").alias("pkgname"), F.array(*axes).alias("raw"))
-        .withColumn("length", length)
-        .select("pkgname", unit.alias("embedding"))
-    )
-
-
-def write_embeddings(baskets: DataFrame, path: str, min_players: int = 5) -> DataFrame:
-    """Write and read back a table of each game's ``players``, ``embedding`` and ``nearest`` game."""
-    baskets = materialize(baskets.select("basket"), "baskets")
-    counts = materialize(basket_counts(baskets).where(F.col("users") >= min_players), "players")
-    vectors = materialize(embed_games(baskets, counts), "vectors")
-    nearest = nearest_by_cosine(vectors.toDF("name", "vector")).toDF("pkgname", "nearest")
-    table = counts.toDF("pkgname", "players").join(vectors, "pkgname").join(nearest, "pkgname")
+    raw = smoothed.select(F.col("node").alias("app"), F.array(*axes).alias("raw"))
+    named = baskets.apps.name(raw.withColumn("length", length))
+    return named.select("pkgname", F.col("num").alias("players"), unit.alias("embedding"))
+
+
+def write_embeddings(baskets: Baskets, path: str, min_players: int = 5) -> DataFrame:
+    """Write and read back a table of each game's ``players``, ``embedding`` and ``nearest``."""
+    known_well = replace(baskets, apps=baskets.apps.at_least(min_players))
+    games = materialize(embed_games(known_well), "vectors")
+    nearest = nearest_by_cosine(games.select("pkgname", "embedding").toDF("name", "vector"))
+    table = games.join(nearest.toDF("pkgname", "nearest"), "pkgname")
     return replace_table(table, path, file_format="parquet")
 
 
 def game_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 32 numbers for each game with five active players, and the game nearest to it."""
-    baskets = game_baskets(Inputs(spark, data_dir, dated=False).runs)
+    baskets = Baskets.of_runs(Inputs(spark, data_dir, dated=False).runs)
     return write_embeddings(baskets, f"{scratch_folder(spark, 'model')}/embeddings")

@@ -16,14 +16,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.models.embeddings import embed_games
 from coplay.models.outcome import Outcome, conclude
-from coplay.operators.baskets import basket_counts, game_baskets
+from coplay.operators.baskets import Baskets
 from coplay.operators.ordering import top_per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import materialize, scratch_folder
+from coplay.sources.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    scratch_folder,
+)
 
 MAX_TASTES = 512
 TASTES_PER_USER = 3
@@ -38,29 +44,27 @@ class TasteModel:
 
     Attributes:
         games: ``pkgname`` and its ``taste``.
-        favourites: ``taste`` and ``favourites``, its likeliest ``pkgname`` with their ``chance``.
+        favourites: Per ``taste``, its likeliest ``pkgname`` with their ``chance`` and rank ``rn``.
     """
 
     games: DataFrame
     favourites: DataFrame
 
     @classmethod
-    def fit(cls, baskets: DataFrame, list_length: int) -> TasteModel:
-        """Learn from stored baskets, keeping ``list_length`` favourites for each taste."""
+    def fit(cls, baskets: Baskets, list_length: int) -> TasteModel:
+        """Learn from baskets, keeping ``list_length`` favourites for each taste."""
         games = materialize(_cluster_games(baskets), "tastes")
-        plays = (
+        weighed = (
             _mixtures(baskets, games)
-            .select("taste", "weight", F.explode("basket").alias("pkgname"))
-            .groupBy("taste", "pkgname")
+            .select("taste", "weight", F.explode("basket").alias("app"))
+            .groupBy("taste", "app")
             .agg(F.sum("weight").alias("plays"))
         )
-        plays = materialize(plays, "plays")
-        favourite = F.struct("rn", "pkgname", (F.col("plays") / F.col("all_plays")).alias("chance"))
+        plays = materialize(baskets.apps.name(weighed), "plays")
         favourites = (
             top_per_key(plays, ["taste"], [F.desc("plays"), "pkgname"], list_length)
             .join(plays.groupBy("taste").agg(F.sum("plays").alias("all_plays")), "taste")
-            .groupBy("taste")
-            .agg(F.sort_array(F.collect_list(favourite)).alias("favourites"))
+            .select("taste", "rn", "pkgname", (F.col("plays") / F.col("all_plays")).alias("chance"))
         )
         return cls(games, favourites)
 
@@ -74,80 +78,92 @@ class TasteModel:
         """Read a saved model."""
         return cls(spark.read.parquet(f"{path}/games"), spark.read.parquet(f"{path}/favourites"))
 
-    def recommend(self, baskets: DataFrame, limit: int) -> DataFrame:
+    def recommend(self, baskets: Baskets, limit: int) -> DataFrame:
         """``aid``, ``rn``, ``pkgname`` and ``score`` of each user's best unplayed games."""
+        played = F.array_contains("basket", F.col("app")).eqNullSafe(True)
+        within_reach = F.col("rn") <= F.size("basket") + limit
         scores = (
-            self._candidates(_mixtures(baskets, self.games), limit)
+            _mixtures(baskets, self.games)
+            .join(F.broadcast(self._favourites_as_ids(baskets)), "taste")
+            .where(within_reach & ~played)
             .groupBy("aid", "pkgname")
             .agg(F.sum(F.col("weight") * F.col("chance")).alias("score"))
         )
         best = top_per_key(scores, ["aid"], [F.desc("score"), "pkgname"], limit)
         return best.select("aid", "rn", "pkgname", "score")
 
-    def most_popular(self, baskets: DataFrame, limit: int) -> DataFrame:
+    def most_popular(self, baskets: Baskets, limit: int) -> DataFrame:
         """The baseline: for each ``aid``, the unplayed ``pkgname`` with the most users."""
-        return self._candidates(baskets.withColumn("taste", F.lit(GENERAL_TASTE)), limit)
+        general = self._favourites_as_ids(baskets).where(F.col("taste") == GENERAL_TASTE)
+        leaders = [row.app for row in general.dropna().orderBy("rn").collect()]
+        unplayed = F.array_except(F.lit(leaders).cast("array<bigint>"), "basket")
+        picks = baskets.users.select("aid", F.explode(F.slice(unplayed, 1, limit)).alias("app"))
+        return baskets.apps.name(picks).select("aid", "pkgname")
 
-    def _candidates(self, users: DataFrame, limit: int) -> DataFrame:
-        enough = F.slice("favourites", 1, F.size("basket") + limit)
-        unplayed = F.filter(enough, lambda game: ~F.array_contains("basket", game["pkgname"]))
-        picks = users.join(self.favourites, "taste").select("*", F.inline(F.slice(unplayed, 1, limit)))
-        return picks.drop("favourites", "basket", "rn")
+    def _favourites_as_ids(self, baskets: Baskets) -> DataFrame:
+        """The favourites with their ``app`` in the baskets: at most MAX_TASTES + 1 short lists."""
+        return self.favourites.join(baskets.apps.rows, "pkgname", "left")
 
 
-def _cluster_games(baskets: DataFrame) -> DataFrame:
+def _cluster_games(baskets: Baskets) -> DataFrame:
     """``pkgname`` and ``taste``. The number of tastes grows with the root of the catalogue."""
-    counts = materialize(basket_counts(baskets), "players")
-    tastes = min(MAX_TASTES, math.isqrt(counts.count()))
+    vectors, games = materialize_counted(embed_games(baskets), "vectors")
+    tastes = min(MAX_TASTES, math.isqrt(games))
     if tastes < 2:
-        return counts.select("pkgname", F.lit(0).alias("taste"))
-    vectors = materialize(embed_games(baskets, counts), "vectors")
+        return vectors.select("pkgname", F.lit(0).alias("taste"))
     points = vectors.select("pkgname", array_to_vector("embedding").alias("features"))
     means = KMeans(k=tastes, initMode="random", maxIter=8, seed=1, predictionCol="taste")
     return means.fit(points).transform(points).drop("features")
 
 
-def _mixtures(baskets: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per ``aid`` and ``taste`` of theirs, with its ``weight`` and the user's ``basket``."""
-    users = (
-        baskets.select("aid", F.explode("basket").alias("pkgname"))
-        .join(games, "pkgname", "left")
-        .groupBy("aid")
-        .agg(F.collect_list("pkgname").alias("basket"), F.collect_list("taste").alias("tastes"))
+def _mixtures(baskets: Baskets, games: DataFrame) -> DataFrame:
+    """One row per ``aid`` and ``taste`` of theirs, with its ``weight`` and their ``basket``."""
+    tastes = baskets.apps.rows.join(games, "pkgname").select("app", "taste")
+    own_and_general = F.explode(F.array("taste", F.lit(GENERAL_TASTE)))
+    is_general = F.col("taste") == GENERAL_TASTE
+    weight = F.when(is_general, GENERAL_WEIGHT).otherwise(F.col("count") / F.size("basket"))
+    shares = (
+        baskets.users.repartition("aid")
+        .withColumn("app", F.explode("basket"))
+        .join(broadcast_if_small(tastes), "app", "left")
+        .withColumn("taste", own_and_general)
+        .dropna(subset="taste")
+        .groupBy("aid", "basket", "taste")
+        .count()
     )
-
-    def weighed(taste):
-        games_of_taste = F.size("tastes") - F.size(F.array_remove("tastes", taste))
-        return F.struct((games_of_taste / F.size("tastes")).alias("weight"), taste.alias("taste"))
-
-    own = F.sort_array(F.transform(F.array_distinct("tastes"), weighed), asc=False)
-    general = F.struct(F.lit(GENERAL_WEIGHT).alias("weight"), F.lit(GENERAL_TASTE).alias("taste"))
-    mixture = F.array_append(F.slice(own, 1, TASTES_PER_USER), general)
-    return users.withColumn("mixture", mixture).select("aid", "basket", F.inline("mixture"))
+    # The general taste counts all of a user's games, so it comes first.
+    strongest = top_per_key(shares, ["aid"], [F.desc("count"), "taste"], 1 + TASTES_PER_USER)
+    return strongest.select("aid", "basket", "taste", weight.alias("weight"))
 
 
 def recommend_by_taste(
-    runs: DataFrame, installs: DataFrame, output_dir: str, limit: int = 10, rules: Rules = DEFAULT_RULES
+    runs: DataFrame,
+    installs: DataFrame,
+    output_dir: str,
+    limit: int = 10,
+    rules: Rules = DEFAULT_RULES,
 ) -> Outcome:
     """Learn and save a model from the runs, and recommend to every active user with the saved copy.
 
     The installs serve only as the test: the report counts the users who installed a recommended
     game, and those who installed one from a list of the most popular unplayed games.
     """
-    baskets, path = materialize(game_baskets(runs, rules), "baskets"), f"{output_dir}/model"
+    spark, baskets, path = runs.sparkSession, Baskets.of_runs(runs, rules), f"{output_dir}/model"
     TasteModel.fit(baskets, limit + rules.max_runs).save(path)
-    model = TasteModel.load(runs.sparkSession, path)
+    model = TasteModel.load(spark, path)
     recommended = materialize(model.recommend(baskets, limit), "recommended")
+    installed = installs.select("aid", F.col("pkg").alias("pkgname"))
 
     def hits(lists: DataFrame) -> int:
-        installed = installs.select("aid", F.col("pkg").alias("pkgname"))
-        return lists.join(installed, installed.columns, "left_semi").select("aid").distinct().count()
+        followed = lists.join(installed.distinct(), installed.columns, "left_semi")
+        return followed.select("aid").distinct().count()
 
-    report = {
-        "users": baskets.count(),
-        "model_hits": hits(recommended),
-        "popularity_hits": hits(model.most_popular(baskets, limit)),
+    counts = {
+        "users": baskets.users.count,
+        "model_hits": lambda: hits(recommended),
+        "popularity_hits": lambda: hits(model.most_popular(baskets, limit)),
     }
+    report = dict(zip(counts, concurrently(spark, *counts.values()), strict=True))
     return conclude(recommended, report, output_dir)
 
 

@@ -7,22 +7,18 @@ which it sees nothing but the cases' users and apps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.functions.measures import ratio
 from coplay.models import classifier
-from coplay.models.libraries import app_libraries
+from coplay.models.features import learn_tastes, record_features, taste_features, with_track_records
 from coplay.models.outcome import Outcome, conclude
-from coplay.operators.categories import main_categories
-from coplay.operators.cousage import CoUsage
-from coplay.operators.days import last_load_day, split_by_age
-from coplay.rules import DEFAULT_RULES, WAVES, WIDEST_WAVE, Rules
+from coplay.operators.days import days_before, load_days, split_by_age
+from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize, scratch_folder
-
-# Whose earlier cases make up a track record, and the weight of the prior that it is shrunk to.
-RECORDS = {"app": (["pkg"], 50), "user": (["aid"], 10), "pair": (["aid", "pkg"], 3)}
+from coplay.sources.workspace import materialize, materialize_measured, scratch_folder
 
 
 def response_cases(attempts: DataFrame, successes: DataFrame) -> DataFrame:
@@ -31,63 +27,12 @@ def response_cases(attempts: DataFrame, successes: DataFrame) -> DataFrame:
     events = attempts.select(*case, F.lit(False).alias("later")).union(
         successes.select(*case, F.lit(True))
     )
-    outcomes = events.dropna().groupBy(*case)
-    outcomes = outcomes.agg(F.bool_or("later").alias("label"), F.bool_and("later").alias("stray"))
-    return outcomes.where(~F.col("stray")).drop("stray")
-
-
-def _with_records(cases: DataFrame, training: DataFrame) -> DataFrame:
-    """Add for each of ``RECORDS`` a map from training day to its ``cases`` and ``hits``."""
-    tally = F.struct(F.count("*").alias("cases"), F.count_if("label").alias("hits")).alias("tally")
-    for name, (keys, _) in RECORDS.items():
-        by_day = F.map_from_entries(F.collect_list(F.struct("dt", "tally"))).alias(name)
-        records = training.groupBy(*keys, "dt").agg(tally).groupBy(*keys).agg(by_day)
-        cases = cases.join(materialize(records, f"{name}-records"), keys, "left")
-    return cases
-
-
-def _on_other_days(record: str, count: str) -> Column:
-    """A record's total without the case's own day, so that no case is told its own outcome."""
-    total = F.aggregate(F.map_values(record), F.lit(0.0), lambda so_far, day: so_far + day[count])
-    return F.zeroifnull(total) - F.zeroifnull(F.col(record)[F.col("dt")][count])
-
-
-def _features(base_rate: float) -> dict[str, Column]:
-    """The model's inputs, from the records, the user's ``known`` apps and the app's ``related``."""
-    features = {}
-    for name, (_, prior) in RECORDS.items():
-        hits, cases = _on_other_days(name, "hits"), _on_other_days(name, "cases")
-        features[f"{name}_lift"] = F.log((hits / base_rate + prior) / (cases + prior))
-    for depth in (WAVES[0], WIDEST_WAVE):
-        near = F.size(F.array_intersect(F.slice("related", 1, depth), "known.app"))
-        features[f"near_{depth}"] = F.log1p(near)
-        features[f"near_{depth}_share"] = F.sqrt(ratio(near, F.size("known")))
-    same_category = F.size(F.filter("known.gp", lambda category: category == F.col("gp")))
-    return features | {
-        "same_category": F.log1p(same_category),
-        "same_category_share": F.sqrt(ratio(same_category, F.size("known"))),
-        "has_app": F.array_contains("known.app", F.col("pkg")).cast("int"),
-        "library_size": F.log1p(F.size("known")),
-        "user_cases": F.log1p(_on_other_days("user", "cases") / F.size("user")),
-    }
-
-
-def _with_tastes(cases: DataFrame, runs: DataFrame, installs: DataFrame, rules: Rules) -> DataFrame:
-    """Add the apps ``known`` for the user before the case's day, the app's ``gp`` and ``related``."""
-    categories = materialize(main_categories(runs), "categories")
-    advertised = materialize(cases.select("pkg").distinct(), "advertised")
-    in_order = F.sort_array(F.collect_list(F.struct("rn", "pkg2name")))["pkg2name"]
-    lists = (
-        CoUsage.of(runs, rules)
-        .related(WIDEST_WAVE, advertised)
-        .groupBy(F.col("pkg1name").alias("pkg"))
-        .agg(in_order.alias("related"))
-    )
-    apps = advertised.join(lists, "pkg", "left").join(categories.toDF("pkg", "gp"), "pkg", "left")
     return (
-        cases.join(app_libraries(runs, installs, categories), "aid", "left")
-        .join(materialize(apps, "apps"), "pkg", "left")
-        .withColumn("known", F.filter("library", lambda entry: entry["since"] < F.col("dt")))
+        events.dropna()
+        .groupBy(*case)
+        .agg(F.bool_or("later").alias("label"), F.bool_and("later").alias("stray"))
+        .where(~F.col("stray"))
+        .drop("stray")
     )
 
 
@@ -105,32 +50,46 @@ def predict_response(
         ``aid``, ``pkg``, ``label`` and ``probability``. The report has log loss and AUC of the
         model and of two baselines: the overall training share, and each app's.
     """
-    last_day, model_path = last_load_day(attempts), f"{output_dir}/model"
-    cases = materialize(response_cases(attempts, successes), "cases")
-    training, known_runs, known_installs = (
-        split_by_age(table, last_day, 1)[0] for table in (cases, runs, installs)
-    )
-    total, hits = training.agg(F.count("*"), F.count_if("label")).first()
-    features = _features((hits + 1) / (total + 2))
-    overall = F.lit(hits / total if total else 0.5)
-    by_app = ratio(_on_other_days("app", "hits"), _on_other_days("app", "cases"))
-    baselines = {"overall_share": overall, "app_share": F.coalesce(by_app, overall)}
-    described = (
-        _with_tastes(_with_records(cases, training), known_runs, known_installs, rules)
+    days, model_path = load_days(attempts), f"{output_dir}/model"
+    last_day = max(days, default=None)
+    is_training = days_before(F.col("dt"), last_day) > 0
+
+    def records() -> tuple[DataFrame, dict[str, int]]:
+        cases = materialize(response_cases(attempts, successes), "cases")
+        tally = {"cases": F.count_if(is_training), "hits": F.count_if(is_training & F.col("label"))}
+        return materialize_measured(with_track_records(cases, is_training), "records", **tally)
+
+    def tastes() -> tuple[DataFrame, DataFrame]:
+        advertised = materialize(attempts.select("pkg").dropna().distinct(), "advertised")
+        known = (split_by_age(log, last_day, 1)[0] for log in (runs, installs))
+        return learn_tastes(*known, advertised, rules)
+
+    (cases, tally), (users, apps) = concurrently(runs.sparkSession, records, tastes)
+    other_days = len(days) - 1 - is_training.cast("int")
+    features = record_features((tally["hits"] + 1) / (tally["cases"] + 2), other_days)
+    features |= taste_features()
+    overall = F.lit(tally["hits"] / tally["cases"] if tally["cases"] else 0.5)
+    by_app = F.coalesce(ratio("app_hits", "app_cases"), overall)
+    baselines = {"overall_share": overall, "app_share": by_app}
+    described = materialize(
+        cases.join(users, "aid", "left")
+        .join(apps, "pkg")
         .withColumns(features | baselines)
-        .select(*cases.columns, *features, *baselines)
+        .select("aid", "pkg", "dt", "label", *features, *baselines),
+        "features",
     )
-    earlier, latest = split_by_age(materialize(described, "features"), last_day, 1)
-    classifier.train(earlier, list(features), model_path)
-    scored = materialize(classifier.predict(latest, list(features), model_path), "scored")
-    report = classifier.measure(scored.withColumnRenamed("probability", "model"), ["model", *baselines])
-    return conclude(scored.select("aid", "pkg", "label", "probability"), report, output_dir)
+    classifier.train(described.where(is_training), list(features), model_path)
+    scored = classifier.predict(described.where(~is_training), list(features), model_path)
+    scored = materialize(scored.drop("dt", *features), "scored")
+    rivals = scored.withColumnRenamed("probability", "model")
+    report = classifier.measure(rivals, ["model", *baselines])
+    return conclude(scored.drop(*baselines), report, output_dir)
 
 
 def _funnel_step(spark: SparkSession, data_dir: str, attempt: str, success: str) -> DataFrame:
     inputs, output_dir = Inputs(spark, data_dir), scratch_folder(spark, "model")
-    ads = inputs.ads(attempt, success)
-    return predict_response(ads[attempt], ads[success], inputs.runs, inputs.installs, output_dir).rows
+    logs = inputs.ads(attempt, success).values()
+    return predict_response(*logs, inputs.runs, inputs.installs, output_dir).rows
 
 
 def click_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import damping
+from coplay.functions.nulls import present
 from coplay.functions.uptime import parse_uptime
 from coplay.operators.groups import gather_small_groups
 from coplay.rules import DEFAULT_RULES, Rules
@@ -30,14 +31,9 @@ def game_runs(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return runs.where(is_game(rules))
 
 
-def anonymous_runs(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The game runs without a device id. They form no pairs, but always count as popularity."""
-    return game_runs(runs, rules).where(F.col("aid").isNull())
-
-
-def played_games(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Who played what: the distinct known (``aid``, ``pkgname``), heavy users included."""
-    return game_runs(runs, rules).select("aid", "pkgname").dropna().distinct()
+def game_plays(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Who played what: the known ``aid`` and ``pkgname`` of every game run, heavy users' too."""
+    return game_runs(runs, rules).where(present("aid", "pkgname")).select("aid", "pkgname")
 
 
 def user_activity(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -68,37 +64,30 @@ def user_activity(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def gather_runs(
-    runs: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
+    runs: DataFrame, rules: Rules = DEFAULT_RULES, app: str = "pkgname", carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per known player: ``aid`` and ``runs``, which is null for heavy users.
 
     ``runs`` holds all of the user's game runs, faulty ones too, as structs of ``uptime`` (parsed),
-    ``pkgname`` and the columns in ``carry``. It takes one scan and one shuffle, and no join.
+    ``app`` (the column that identifies the game) and the columns in ``carry``. It takes one scan
+    and one shuffle, and no join.
     """
-    run = F.struct(parse_uptime(F.col("uptime")).alias("uptime"), "pkgname", *carry)
+    run = F.struct(parse_uptime(F.col("uptime")).alias("uptime"), F.col(app).alias("app"), *carry)
     known = game_runs(runs, rules).where(F.col("aid").isNotNull())
     return gather_small_groups(known, "aid", run, rules.max_runs, "runs")
 
 
 def light_users(
-    runs: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
+    runs: DataFrame, rules: Rules = DEFAULT_RULES, app: str = "pkgname", carry: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of :func:`gather_runs` for the users who are not heavy."""
-    return gather_runs(runs, rules, carry).where(F.col("runs").isNotNull())
-
-
-def active_users(users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The gathered users in the activity band. Faulty runs count towards the band."""
-    return users.where(is_active(F.size("runs"), rules))
+    return gather_runs(runs, rules, app, carry).where(F.col("runs").isNotNull())
 
 
 def usable_histories(users: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The active users, with ``runs`` replaced by ``history``: those with a name and an uptime."""
-    usable = F.filter("runs", lambda run: run["pkgname"].isNotNull() & run["uptime"].isNotNull())
-    return active_users(users, rules).withColumn("history", usable).drop("runs")
-
+    """The active users, with ``runs`` replaced by ``history``: those with a game and an uptime.
 
-def popularity(users: DataFrame, anonymous: DataFrame, of: str = "pkgname") -> DataFrame:
-    """``num``, the runs of light users and anonymous runs, for each non-null value of ``of``."""
-    counted = users.select(F.explode(F.col("runs")[of]).alias(of)).union(anonymous.select(of))
-    return counted.dropna().groupBy(of).agg(F.count("*").alias("num"))
+    Faulty runs count towards the activity band, so a history may be shorter than it, or empty.
+    """
+    usable = F.filter("runs", lambda run: run["app"].isNotNull() & run["uptime"].isNotNull())
+    return users.where(is_active(F.size("runs"), rules)).withColumn("history", usable).drop("runs")

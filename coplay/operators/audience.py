@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coplay.functions.measures import wave_of
 from coplay.operators.cousage import CoUsage
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
-from coplay.sources.workspace import materialize
+from coplay.sources.workspace import broadcast_if_small, materialize
 
 
 def distinct_offers(offers: DataFrame) -> DataFrame:
@@ -24,11 +24,17 @@ def as_lists(ranking: DataFrame) -> DataFrame:
 def offer_lists(
     runs: DataFrame, offers: DataFrame, depth: int = WIDEST_WAVE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The first ``depth`` ranks of every offer, stored: ``pkg``, ``neighbor``, ``value``, ``rn``."""
+    """Every offer's first ``depth`` ranks, stored: ``pkg``, ``neighbor``, ``value``, ``rn``."""
     ranking = CoUsage.of(runs, rules).top(depth, offers.select("pkg"))
     return materialize(as_lists(ranking), "offer-lists")
 
 
+def select_lists(lists: DataFrame, offers: DataFrame, depth: int = WIDEST_WAVE) -> DataFrame:
+    """Like :func:`offer_lists`, but taken from the lists of all games instead of from runs."""
+    close = lists.where(F.col("rn") <= depth).join(offers, "pkg", "left_semi")
+    return materialize(close, "offer-lists")
+
+
 def seed_games(lists: DataFrame) -> DataFrame:
     """Every listed game as ``pkg``, with ``rn``, its best rank for any offer."""
     return lists.groupBy(F.col("neighbor").alias("pkg")).agg(F.min("rn").alias("rn"))
@@ -41,7 +47,7 @@ def audience(installs: DataFrame, lists: DataFrame) -> DataFrame:
     Installs without a device id give one row with a null ``aid``, which no join matches.
     """
     return (
-        installs.join(seed_games(lists), "pkg")
+        installs.join(broadcast_if_small(seed_games(lists)), "pkg")
         .groupBy("aid")
         .agg(F.min("rn").alias("best_rn"))
         .withColumn("wave", wave_of(F.col("best_rn")))
@@ -55,7 +61,7 @@ def listed_installs(installs: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def held_seeds(installs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per known ``aid``, the set ``held`` of listed games installed; it cannot outgrow the lists."""
+    """Per known ``aid``, the set ``held`` of listed games installed, which the lists bound."""
     held = F.collect_set("neighbor").alias("held")
     return listed_installs(installs, lists).groupBy("aid").agg(held)
 
@@ -70,7 +76,7 @@ def list_matches(installs: DataFrame, lists: DataFrame) -> DataFrame:
         F.min("rn").alias("rn"), F.max("value").alias("value")
     )
     held = held_seeds(installs, lists).select("aid", F.explode("held").alias("neighbor"))
-    return held.join(entries, "neighbor")
+    return held.join(broadcast_if_small(entries), "neighbor")
 
 
 def own_audiences(installs: DataFrame, lists: DataFrame) -> DataFrame:

@@ -2,54 +2,72 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import cosine
-from coplay.operators.activity import active_users, is_active, light_users
+from coplay.functions.measures import cosine, highest_first
+from coplay.operators.activity import game_runs, is_active
+from coplay.operators.apps import AppIndex, gather_as_ids
+from coplay.operators.cousage import SIDES
 from coplay.operators.groups import both_directions, gather_small_groups, member_pairs
 from coplay.operators.ordering import top_per_key
-from coplay.operators.pairs import with_sizes
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 
 COSINE_DIGITS = 9
 
 
-def game_baskets(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per active ``aid`` who ran a named game: ``basket``, the sorted set of those games."""
-    basket = F.sort_array(F.array_distinct(F.array_compact("runs.pkgname")))
-    users = active_users(light_users(runs, rules), rules)
-    return users.where(F.array_max("runs.pkgname").isNotNull()).select("aid", basket.alias("basket"))
+@dataclass(frozen=True)
+class Baskets:
+    """The apps of the users in the activity band.
 
+    Attributes:
+        users: Stored rows of ``aid`` and ``basket``, a sorted and non-empty set of app ids.
+        apps: The apps, each counted once per basket that holds it.
+    """
 
-def install_baskets(installs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``aid`` and the sorted ``basket`` of installed apps, where its size is in the activity band."""
-    held = installs.select("aid", "pkg").dropna().distinct()
-    users = gather_small_groups(held, "aid", F.col("pkg"), rules.max_runs, "basket")
-    return users.where(is_active(F.size("basket"), rules)).withColumn("basket", F.sort_array("basket"))
+    users: DataFrame
+    apps: AppIndex
 
+    @classmethod
+    def of_runs(cls, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> Baskets:
+        """The named games of each active player. Runs without a name count towards the band."""
 
-def basket_counts(baskets: DataFrame) -> DataFrame:
-    """Per ``pkgname``, the number of ``users`` who have it in their basket."""
-    members = baskets.select(F.explode("basket").alias("pkgname"))
-    return members.groupBy("pkgname").agg(F.count("*").alias("users"))
+        def gather(encoded: DataFrame) -> DataFrame:
+            known = encoded.dropna(subset="aid")
+            users = gather_small_groups(known, "aid", F.struct("app"), rules.max_runs, "runs")
+            basket = F.sort_array(F.array_distinct(F.array_compact("runs.app"))).alias("basket")
+            active = users.where(is_active(F.size("runs"), rules))
+            return active.where(F.array_max("runs.app").isNotNull()).select("aid", basket)
 
+        return cls(*gather_as_ids(game_runs(runs, rules), gather, "basket"))
 
-def cosine_neighbors(baskets: DataFrame, counts: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
-    """For each app ``pkg1``, the apps ``pkg2`` that it shares most of its baskets with.
+    @classmethod
+    def of_installs(cls, installs: DataFrame, rules: Rules = DEFAULT_RULES) -> Baskets:
+        """The installed apps of each user whose number of different apps is in the band."""
 
-    Args:
-        counts: Stored rows of :func:`basket_counts`. Apps that it lacks are left out.
+        def gather(encoded: DataFrame) -> DataFrame:
+            held = encoded.select("aid", "app").dropna().distinct()
+            users = gather_small_groups(held, "aid", F.col("app"), rules.max_runs, "basket")
+            active = users.where(is_active(F.size("basket"), rules))
+            return active.withColumn("basket", F.sort_array("basket"))
 
-    Returns:
-        ``pkg1``, ``pkg2``, the ``shared`` baskets, their ``cosine`` and its rank ``rn``.
-    """
-    shared = (
-        member_pairs(baskets, "basket")
-        .groupBy(F.col("first").alias("pkg1"), F.col("second").alias("pkg2"))
-        .agg(F.count("*").alias("shared"))
-    )
-    closeness = cosine(F.col("shared"), F.col("num1"), F.col("num2")).alias("cosine")
-    scored = with_sizes(shared, counts).select("pkg1", "pkg2", "shared", closeness)
-    order = [F.round("cosine", COSINE_DIGITS).desc(), "pkg2"]
-    return top_per_key(both_directions(scored, "pkg1", "pkg2"), ["pkg1"], order, limit)
+        return cls(*gather_as_ids(installs.withColumnRenamed("pkg", "pkgname"), gather, "basket"))
+
+    def closest(self, limit: int = LIST_LENGTH) -> DataFrame:
+        """For each indexed app, the indexed apps that it shares most of its baskets with.
+
+        Returns:
+            Both ids (``app1``, ``app2``) and names (``pkg1``, ``pkg2``), the ``shared`` baskets,
+            their ``cosine`` and its rank ``rn``.
+        """
+        shared = (
+            member_pairs(self.users, "basket")
+            .groupBy(F.col("first").alias("app1"), F.col("second").alias("app2"))
+            .agg(F.count("*").alias("shared"))
+        )
+        closeness = cosine(F.col("shared"), F.col("num1"), F.col("num2"))
+        scored = self.apps.describe(shared).withColumn("cosine", closeness).drop("num1", "num2")
+        order = [highest_first(F.col("cosine"), COSINE_DIGITS), "pkg2"]
+        return top_per_key(both_directions(scored, SIDES), ["app1"], order, limit)

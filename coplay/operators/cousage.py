@@ -7,19 +7,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators import activity
+from coplay.functions.measures import affinity, highest_first
+from coplay.operators.activity import game_runs, light_users, usable_histories
+from coplay.operators.apps import AppIndex, gather_as_ids
 from coplay.operators.groups import both_directions
 from coplay.operators.ordering import number_rows, top_per_key
-from coplay.operators.pairs import anchored_run_pairs, pair_sums, run_pairs, with_affinity
+from coplay.operators.pairs import anchored_run_pairs, pair_sums, run_pairs
+from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, SELF_PAIR_COPIES, Rules
 from coplay.sources.workspace import materialize
 
 RANKING_SCHEMA = "pkg1name string, pkg2name string, value double, rn int"
 
+# No list is longer than the catalogue. Up to this many games, none needs more than one task.
+SMALL_CATALOGUE = 500_000
+
+# The columns of a scored pair that trade places in its other direction.
+SIDES = {"app1": "app2", "pkg1": "pkg2"}
+
 
 def closest_first(rules: Rules = DEFAULT_RULES) -> list[Column]:
     """The order of a neighbour list: by rounded ``value``, then by the name ``pkg2``."""
-    return [F.round("value", rules.rank_digits).desc(), F.col("pkg2").asc()]
+    return [highest_first(F.col("value"), rules.rank_digits), F.col("pkg2")]
 
 
 def as_ranking(numbered: DataFrame) -> DataFrame:
@@ -37,32 +46,58 @@ class CoUsage:
     """The evidence in a table of runs, from which any neighbour list can be drawn.
 
     Attributes:
-        histories: ``aid`` and ``history`` of the active users.
-        popularity: ``pkgname`` and ``num``, its runs without those of heavy users.
+        users: A number ``user`` and the ``runs`` of everyone who is not heavy, games as ids.
+        games: The games with their popularity: their runs without those of heavy users.
     """
 
-    histories: DataFrame
-    popularity: DataFrame
+    users: DataFrame
+    games: AppIndex
     rules: Rules = DEFAULT_RULES
 
     @classmethod
     def of(cls, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> CoUsage:
-        """Shuffle the runs by user once, and store the histories and the popularity."""
-        users = materialize(activity.light_users(runs, rules), "users")
-        popularity = activity.popularity(users, activity.anonymous_runs(runs, rules))
-        histories = activity.usable_histories(users, rules)
-        return cls(histories, materialize(popularity, "popularity"), rules)
+        """Shuffle the runs by user once, and store the users and the games."""
+
+        def gather(encoded: DataFrame) -> DataFrame:
+            users = light_users(encoded, rules, "app")
+            return users.select(F.monotonically_increasing_id().alias("user"), "runs")
+
+        anonymous = F.col("aid").isNull()
+        users, games = gather_as_ids(game_runs(runs, rules), gather, "runs.app", anonymous)
+        return cls(users, games, rules)
+
+    @property
+    def histories(self) -> DataFrame:
+        """``user`` and the usable ``history`` of the active users."""
+        return usable_histories(self.users, self.rules)
 
-    def scored_pairs(self) -> DataFrame:
-        """Each pair of games once, ``pkg1`` <= ``pkg2``, with its ``value`` and the ingredients."""
-        return with_affinity(pair_sums(run_pairs(self.histories)), self.popularity)
+    @property
+    def popularity(self) -> DataFrame:
+        """``pkgname`` and ``num`` of every named game with a run that counts."""
+        return self.games.rows.drop("app")
+
+    def score(self, sums: DataFrame) -> DataFrame:
+        """Add names, popularities and the score ``value`` to pairs of ids with a ``pair_sum``."""
+        value = affinity(F.col("pair_sum"), F.col("num1"), F.col("num2"))
+        return self.games.describe(sums).withColumn("value", value)
+
+    def ranked_games(self) -> DataFrame:
+        """The ``pkgname`` of every game that has a neighbour list, if only with itself on it."""
+        paired = self.histories.where(F.size("history") > 1)
+        games = paired.select(F.explode("history.app").alias("app")).distinct()
+        return self.games.name(games).select("pkgname")
 
     def ranking(self) -> DataFrame:
         """Every game's whole neighbour list, in the columns of ``RANKING_SCHEMA``."""
+
+        def number(pairs: DataFrame, long_lists: bool) -> DataFrame:
+            order = closest_first(self.rules)
+            return as_ranking(number_rows(pairs, ["app1"], order, "rn", sliced=long_lists))
+
         pairs = self._directed_pairs(None, self.rules.self_pairs)
-        longest_list = self.popularity.count() + 1
-        order = closest_first(self.rules)
-        return as_ranking(number_rows(pairs, ["pkg1"], order, "rn", longest_list))
+        if self.games.size <= SMALL_CATALOGUE:
+            return number(pairs, long_lists=False)
+        return per_key(materialize(pairs, "scores"), ["app1"], number)
 
     def top(self, limit: int, games: DataFrame | None = None) -> DataFrame:
         """The rows of :meth:`ranking` up to rank ``limit``, for all games or a column of names."""
@@ -74,14 +109,16 @@ class CoUsage:
 
     def _top(self, limit: int, games: DataFrame | None, self_pairs: str) -> DataFrame:
         pairs = self._directed_pairs(games, self_pairs)
-        return as_ranking(top_per_key(pairs, ["pkg1"], closest_first(self.rules), limit))
+        return as_ranking(top_per_key(pairs, ["app1"], closest_first(self.rules), limit))
 
     def _directed_pairs(self, games: DataFrame | None, self_pairs: str) -> DataFrame:
         copies = SELF_PAIR_COPIES[self_pairs]
-        columns = ["pkg1", "pkg2", "value"]
         if games is None:
-            return both_directions(self.scored_pairs().select(*columns), "pkg1", "pkg2", copies)
-        sums = pair_sums(anchored_run_pairs(self.histories, games))
-        repeats = F.when(F.col("pkg1") == F.col("pkg2"), copies).otherwise(1)
-        value = F.explode(F.array_repeat("value", repeats))
-        return with_affinity(sums, self.popularity).withColumn("value", value).select(*columns)
+            scored = self.score(pair_sums(run_pairs(self.histories)))
+            directed = both_directions(scored, SIDES, copies)
+        else:
+            pairs = anchored_run_pairs(self.histories, self.games.ids_of(games))
+            repeats = F.when(F.col("app1") == F.col("app2"), copies).otherwise(1)
+            value = F.explode(F.array_repeat("value", repeats))
+            directed = self.score(pair_sums(pairs)).withColumn("value", value)
+        return directed.select("app1", "pkg1", "pkg2", "value")

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.operators.groups import both_directions
-from coplay.sources.workspace import materialize
+from coplay.sources.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
+
+ENDS = {"src": "dst"}
 
 # Iterations that are planned as one query, before their result is stored to cut the lineage.
-STEPS_PER_PLAN = 5
+STEPS_PER_PLAN = 10
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
@@ -24,38 +33,60 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of an undirected graph with some node of its ``component``.
+    """Label every ``node`` of stored, undirected edges with some node of its ``component``.
 
-    Each node merges into whichever of itself and its neighbours has the lowest hash, and the
+    Each node merges into the connected node with the lowest hash that it can see, and the
     contracted graph is treated alike under a new hash until no edge is left. The graph shrinks by
     a constant factor each time, so even a long chain takes a logarithmic number of passes
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.select("src", "dst"), "edges")
-    while not merges or not edges.isEmpty():
-        luck = F.struct(F.xxhash64(F.lit(len(merges)), "choice"), "choice")
-        merge = (
-            both_directions(edges, "src", "dst")
-            .select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
-            .groupBy("node")
-            .agg(F.min(luck)["choice"].alias("component"))
-        )
-        merges.append(merge)
+    while True:
+        merge = materialize(_merge_nearby(edges, seed=len(merges)), "merges")
         contracted = (
             edges.join(merge.toDF("src", "one"), "src")
             .join(merge.toDF("dst", "other"), "dst")
+            .where(F.col("one") != F.col("other"))
             .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         )
-        edges = materialize(contracted.where(F.col("src") != F.col("dst")).distinct(), "edges")
+        edges, remaining = materialize_counted(contracted.distinct(), "edges")
+        if not remaining:
+            break
+        merges.append(merge)
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        merged = merge.join(labels.toDF("component", "later"), "component", "left")
+    labels = merge
+    for earlier in reversed(merges):
+        merged = earlier.join(labels.toDF("component", "later"), "component", "left")
         labels = merged.select("node", F.coalesce("later", "component").alias("component"))
     return labels
 
 
+def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the lowest-hashed node that some Arrow batch of edges connects it to.
+
+    That is at least the lowest of its neighbours. Following paths within a batch costs no shuffle,
+    and saves the many last passes over a graph that has become small.
+    """
+
+    def lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            by_hash = np.argsort(np.concatenate([batch.src_hash, batch.dst_hash]))
+            nodes = pd.Index(np.concatenate([batch.src, batch.dst])[by_hash]).unique()
+            src, dst = nodes.get_indexer(batch.src), nodes.get_indexer(batch.dst)
+            root = np.arange(len(nodes))
+            while (root[src] != root[dst]).any():
+                lower, higher = np.sort([root[src], root[dst]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"src": nodes, "dst": nodes[root]})
+
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    stars = edges.withColumns(hashes).mapInPandas(lowest_in_batch, edges.schema)
+    lowest = F.min_by("dst", hashes["dst_hash"]).alias("component")
+    return stars.groupBy(F.col("src").alias("node")).agg(lowest)
+
+
 def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """``node`` and ``label`` after synchronous label propagation over undirected edges.
 
@@ -63,36 +94,41 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
     neighbours, ties going to the smallest. Meant for graphs of bounded degree.
     """
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    voters = materialize(both_directions(edges, "src", "dst").unionByName(loops), "voters")
+    voters = _adjacency(both_directions(edges, ENDS).unionByName(loops))
+    ballot = F.explode("targets").alias("node")
+    winner = F.mode("label", deterministic=True).alias("label")
 
     def vote(labels: DataFrame) -> DataFrame:
-        ballots = voters.join(labels.toDF("src", "label"), "src").groupBy(F.col("dst").alias("node"))
-        return ballots.agg(F.mode("label", deterministic=True).alias("label"))
+        return labels.join(voters, "node").select(ballot, "label").groupBy("node").agg(winner)
 
-    own_names = voters.where(F.col("src") == F.col("dst")).toDF("node", "label")
-    return iterate(own_names, vote, iterations)
+    return iterate(voters.select("node", F.col("node").alias("label")), vote, iterations)
 
 
 def spread_scores(
-    edges: DataFrame, start: DataFrame, scores: Sequence[str], iterations: int, restart: float = 0.15
+    edges: DataFrame,
+    start: DataFrame,
+    scores: Sequence[str],
+    iterations: int,
+    restart: float = 0.15,
 ) -> DataFrame:
     """Random walks that return to their start with probability ``restart`` (PageRank).
 
     Args:
-        edges: ``src``, ``dst`` and the ``share`` of its score that ``src`` passes on.
+        edges: Stored rows of ``src``, ``dst`` and the ``share`` of its score that ``src`` passes on.
         start: ``node`` and one column in ``scores`` per walk. Any other columns divide the rows
             into independent sets of walks.
     """
     keys = [name for name in start.columns if name not in scores]
     returning = start.withColumns({score: F.col(score) * restart for score in scores})
-    passed = {score: F.col(score) * F.col("share") * (1 - restart) for score in scores}
+    damped = edges.withColumn("share", F.col("share") * (1 - restart))
+    onward = broadcast_if_small(damped.withColumnRenamed("src", "node"))
+    moves = {score: F.col(score) * F.col("share") for score in scores} | {"node": F.col("dst")}
+    passed = [moves.get(name, F.col(name)).alias(name) for name in start.columns]
+    sums = [F.sum(score).alias(score) for score in scores]
 
     def walk(state: DataFrame) -> DataFrame:
-        moved = state.join(edges.withColumnRenamed("src", "node"), "node").withColumns(
-            passed | {"node": F.col("dst")}
-        )
-        arrivals = moved.select(*start.columns).union(returning)
-        return arrivals.groupBy(*keys).agg(*(F.sum(score).alias(score) for score in scores))
+        arrivals = state.join(onward, "node").select(*passed).union(returning)
+        return arrivals.groupBy(*keys).agg(*sums)
 
     return iterate(start, walk, iterations)
 
@@ -103,23 +139,28 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Returns:
         Every reachable ``node``, its fewest ``hops``, and the smallest ``origin`` that near.
     """
-    targets = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("targets"))
-    targets = materialize(targets, "targets")
-
-    def advance(reached: DataFrame) -> DataFrame:
-        stops = F.array_prepend(F.coalesce("targets", F.array()), F.col("node"))
-        hops = (F.col("hops") + (F.col("place") > 0).cast("int")).alias("hops")
-        return (
-            reached.join(targets, "node", "left")
-            .select(F.posexplode(stops).alias("place", "node"), "hops", "origin")
-            .groupBy("node")
-            .agg(F.min(F.struct(hops, "origin")).alias("best"))
-            .select("node", "best.*")
-        )
+    adjacency, hops = _adjacency(edges), F.col("hops")
+    route = F.struct((hops + (F.col("place") > 0).cast("int")).alias("hops"), "origin")
+
+    def advance(reached: DataFrame, frontier: int) -> DataFrame:
+        onward = F.coalesce(F.when(hops == frontier, F.col("targets")), F.array())
+        stops = F.posexplode(F.array_prepend(onward, F.col("node"))).alias("place", "node")
+        routes = reached.join(adjacency, "node", "left").select(stops, "hops", "origin")
+        return routes.groupBy("node").agg(F.min(route).alias("best")).select("node", "best.*")
 
     reached = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
     depth = 0
-    while not reached.where(F.col("hops") == depth).isEmpty():
-        reached = materialize(iterate(reached, advance, STEPS_PER_PLAN), "reached")
-        depth += STEPS_PER_PLAN
-    return reached
+    while True:
+        for _ in range(STEPS_PER_PLAN):
+            reached = advance(reached, depth)
+            depth += 1
+        reached, found = materialize_measured(reached, "reached", depth=F.max(hops))
+        if found["depth"] != depth:
+            return reached
+
+
+def _adjacency(edges: DataFrame) -> DataFrame:
+    """Store each ``node`` with the list of its ``targets``, which must be short."""
+    targets = F.collect_list("dst").alias("targets")
+    lists = edges.groupBy(F.col("src").alias("node")).agg(targets)
+    return broadcast_if_small(materialize(lists, "adjacency"))

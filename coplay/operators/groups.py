@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +26,38 @@ def gather_small_groups(
 
 
 def member_pairs(groups: DataFrame, members: str) -> DataFrame:
-    """Replace the bounded array ``members`` by one row (``first``, ``second``) per two places in it.
+    """Replace the bounded array ``members`` by a row (``first``, ``second``) per two places.
 
     ``first`` precedes ``second`` in the array. The pairs are made where the array is, unshuffled.
     """
     later = F.slice(members, F.col("_place") + 2, F.size(members))
+    # For an inner explode, Spark would add a filter that computes the array twice more.
     return (
-        groups.select("*", F.posexplode(members).alias("_place", "first"))
+        groups.select("*", F.posexplode_outer(members).alias("_place", "first"))
         .select("*", F.explode(later).alias("second"))
         .drop(members, "_place")
     )
 
 
-def both_directions(pairs: DataFrame, first: str, second: str, self_copies: int = 2) -> DataFrame:
-    """Each pair as it is and with its two columns swapped, in one pass over the input.
+def turn_around(pairs: DataFrame, sides: Mapping[str, str], where: Column) -> DataFrame:
+    """In the rows that meet a condition, swap each column in ``sides`` with its counterpart."""
+    counterparts = {**sides, **{second: first for first, second in sides.items()}}
+    swapped = {
+        name: F.when(where, F.col(counterpart)).otherwise(F.col(name))
+        for name, counterpart in counterparts.items()
+    }
+    return pairs.withColumns(swapped)
+
+
+def both_directions(pairs: DataFrame, sides: Mapping[str, str], self_copies: int = 2) -> DataFrame:
+    """Each pair as it is and turned around, in one pass over the input.
 
-    A pair of two equal values comes out ``self_copies`` times (0, 1 or 2).
+    Args:
+        sides: Each column of the one side to its counterpart. The first two identify the pair.
+        self_copies: How often a pair of two equal values comes out: 0, 1 or 2 times.
     """
-    one, other, swapped = F.col(first), F.col(second), F.col("_copy") == 2
-    return (
-        pairs.withColumn("_copy", F.explode(F.lit([1, 2])))
-        .where((one != other) | (F.col("_copy") <= self_copies))
-        .withColumns(
-            {
-                first: F.when(swapped, other).otherwise(one),
-                second: F.when(swapped, one).otherwise(other),
-            }
-        )
-        .drop("_copy")
-    )
+    one, other = next(iter(sides.items()))
+    copy = F.col("_copy")
+    copies = pairs.withColumn("_copy", F.explode(F.lit([1, 2])))
+    wanted = copies.where((F.col(one) != F.col(other)) | (copy <= self_copies))
+    return turn_around(wanted, sides, copy == 2).drop("_copy")

@@ -80,8 +80,8 @@ def _search(visitors: DataFrame, residents: DataFrame, tile_rows: int) -> DataFr
         cosines = np.stack(left["vector"]) @ np.stack(right["vector"]).T
         itself = pd.Index(right["name"]).get_indexer(left["name"])
         cosines[itself >= 0, itself[itself >= 0]] = -np.inf
-        best = cosines.max(axis=1)
-        found["nearest"] = np.where(best > -np.inf, right["name"].iloc[cosines.argmax(axis=1)], None)
+        best, names = cosines.max(axis=1), right["name"].iloc[cosines.argmax(axis=1)]
+        found["nearest"] = np.where(best > -np.inf, names, None)
         found["cosine"] = np.where(best > -np.inf, best, np.nan)
         return found
 

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coplay.sources.workspace import materialize
 
-# The most rows of one group that a plain window is given. Larger groups are cut into slices.
-WINDOW_ROWS = 1_000_000
-
 Order = Sequence[Column | str]
+Terms = Mapping[str, Column]
 
 
 def top_per_key(
@@ -27,73 +25,75 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
 
-def largest_group_size(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the most frequent key."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, rank: str, sliced: bool = True
+) -> DataFrame:
+    """Number all rows of every key from 1 in the bigint column ``rank``, however many there are."""
+    return with_running(rows, keys, order, sums={rank: F.lit(1)}, sliced=sliced)
 
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-    largest_group: int | None = None,
+    sums: Terms | None = None,
+    maxima: Terms | None = None,
+    sliced: bool = True,
     include_current: bool = True,
 ) -> DataFrame:
     """Add running sums and maxima over each key's rows in ``order``.
 
-    If ``largest_group`` shows that every group is small, this is a plain window. Otherwise the
-    rows are range-partitioned by key and order into slices of even size. Each slice is scanned on
-    its own, and a group that spans slices takes over the totals of its earlier ones. Without
+    The rows are range-partitioned by key and order into slices of even size. Each slice is scanned
+    on its own, and a group that spans slices takes over the totals of its earlier ones. Without
     keys, the whole table is one group.
 
     Args:
-        sums: New column name to the term that is summed. Terms must not be null.
+        sums: New column name to the term that is summed.
         maxima: New column name to the value whose greatest non-null occurrence is kept.
-        largest_group: An upper bound on the rows of one key, if the caller knows one.
+        sliced: Pass false where every group is known to be small, to get a plain window.
         include_current: Whether a row counts in its own totals, or only the rows before it do.
     """
     sums, maxima = sums or {}, maxima or {}
-    totals = {name: F.sum(term) for name, term in sums.items()}
-    totals |= {name: F.max(value) for name, value in maxima.items()}
-
-    def scan(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        ordered = Window.partitionBy(*group).orderBy(*order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-        running = {name: total.over(so_far) for name, total in totals.items()}
-        return frame.withColumns(running | {name: F.zeroifnull(running[name]) for name in sums})
+    if not sliced:
+        return rows.withColumns(_totals(sums, maxima, _so_far(keys, order, include_current)))
 
-    if keys and largest_group is not None and largest_group <= WINDOW_ROWS:
-        return scan(rows, keys)
-
-    # Range bounds come from a sample, so the slices are stored for both readers to agree on them.
+    # Range bounds differ from run to run, so the slices are stored for both readers to agree.
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    part = [*keys, "_slice"]
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = [F.sum(name).over(earlier).alias(name) for name in sums]
-    before += [F.max(name).over(earlier).alias(name) for name in maxima]
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({"_before": F.struct(*before), "_earlier": F.count("*").over(earlier)})
-        .where(F.col("_earlier") > 0)
-        .select(F.struct(*part).alias("_part"), "_before")
-    )
-    completed = {name: F.col(name) + F.zeroifnull(F.col("_before")[name]) for name in sums}
-    completed |= {name: F.greatest(name, F.col("_before")[name]) for name in maxima}
+    slices, part = materialize(ranged, "slices"), [*keys, "_slice"]
+    before = F.col("_before")
+    completed = {name: F.col(name) + F.zeroifnull(before[name]) for name in sums}
+    completed |= {name: F.greatest(name, before[name]) for name in maxima}
     # Only the first group of a slice can have begun earlier: at most one carried row per slice.
+    carried = F.broadcast(_carried_totals(slices, keys, sums, maxima))
     return (
-        scan(sliced, part)
-        .join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
+        slices.withColumns(_totals(sums, maxima, _so_far(part, order, include_current)))
+        .join(carried, F.struct(*part) == F.col("_part"), "left")
         .withColumns(completed)
         .drop("_slice", "_part", "_before")
     )
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, rank: str, largest_group: int | None = None
+def _so_far(group: Sequence[str], order: Order, include_current: bool) -> WindowSpec:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+
+
+def _totals(sums: Terms, maxima: Terms, frame: WindowSpec) -> dict[str, Column]:
+    totals = {name: F.zeroifnull(F.sum(term).over(frame)) for name, term in sums.items()}
+    return totals | {name: F.max(value).over(frame) for name, value in maxima.items()}
+
+
+def _carried_totals(
+    slices: DataFrame, keys: Sequence[str], sums: Terms, maxima: Terms
 ) -> DataFrame:
-    """Number all rows of every key from 1 in the bigint column ``rank``, however many there are."""
-    return with_running(rows, keys, order, sums={rank: F.lit(1)}, largest_group=largest_group)
+    """For each ``_part`` of a group that began in an earlier slice, the totals ``_before`` it."""
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    terms, earlier = {**sums, **maxima}, _so_far(keys, ["_slice"], include_current=False)
+    before = [total(name).over(earlier).alias(name) for name, total in aggregates.items()]
+    return (
+        slices.groupBy(*keys, "_slice")
+        .agg(*(total(terms[name]).alias(name) for name, total in aggregates.items()))
+        .withColumns({"_before": F.struct(*before), "_earlier": F.count("*").over(earlier)})
+        .where(F.col("_earlier") > 0)
+        .select(F.struct(*keys, "_slice").alias("_part"), "_before")
+    )

@@ -1,13 +1,13 @@
-"""From histories to weighted pairs of runs, and from those to scored pairs of games."""
+"""From histories to weighted pairs of runs, and from those to sums per pair of games."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import affinity, damping, proximity
+from coplay.functions.measures import damping, proximity
 from coplay.functions.uptime import uptime_gap
 from coplay.operators.groups import member_pairs
 
@@ -15,33 +15,30 @@ from coplay.operators.groups import member_pairs
 def run_pairs(histories: DataFrame) -> DataFrame:
     """One row per two runs of a ``history``; the activity band allows a user 1,176 at most.
 
-    Adds the two runs (``first``, ``second``), their names ``pkg1`` <= ``pkg2``, ``gap``,
+    Adds the two runs (``first``, ``second``), their games ``app1`` <= ``app2``, ``gap``,
     ``proximity`` and ``contribution``. The other columns of ``histories`` are kept.
     """
-    names = ("first.pkgname", "second.pkgname")
+    games = ("first.app", "second.app")
     pairs = member_pairs(_with_damping(histories), "history")
-    return _weighed(pairs).withColumns({"pkg1": F.least(*names), "pkg2": F.greatest(*names)})
+    return _weighed(pairs, F.least(*games), F.greatest(*games))
 
 
 def anchored_run_pairs(histories: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The run pairs that involve one of ``anchors`` (a column of names), the anchor as ``pkg1``.
+    """The run pairs that involve one of ``anchors`` (a column of games), the anchor as ``app1``.
 
     Only an anchor's runs are expanded, so listing the neighbours of a few games costs a fraction
     of listing everyone's. A pair of two different anchors appears under both.
     """
-    names = anchors.toDF("_anchor")
-    two_games = F.col("first.pkgname") != F.col("second.pkgname")
+    anchor, partner = F.col("first.app"), F.col("second.app")
     pairs = (
         _with_damping(histories)
-        .select("*", F.posexplode("history").alias("_first_place", "first"))
-        .join(names, F.col("first.pkgname") == F.col("_anchor"), "left_semi")
+        .select("*", F.posexplode_outer("history").alias("_first_place", "first"))
+        .join(anchors.toDF("_anchor"), anchor == F.col("_anchor"), "left_semi")
         .select("*", F.posexplode("history").alias("_second_place", "second"))
-        .where(two_games | (F.col("_first_place") < F.col("_second_place")))
+        .where((anchor != partner) | (F.col("_first_place") < F.col("_second_place")))
         .drop("history", "_first_place", "_second_place")
     )
-    return _weighed(pairs).withColumns(
-        {"pkg1": F.col("first.pkgname"), "pkg2": F.col("second.pkgname")}
-    )
+    return _weighed(pairs, anchor, partner)
 
 
 def count_run_pairs(histories: DataFrame) -> int:
@@ -51,8 +48,8 @@ def count_run_pairs(histories: DataFrame) -> int:
 
 
 def pair_sums(pairs: DataFrame) -> DataFrame:
-    """Per (``pkg1``, ``pkg2``): its run pairs ``row_pairs`` and their contributions ``pair_sum``."""
-    return pairs.groupBy("pkg1", "pkg2").agg(
+    """Per (``app1``, ``app2``): its number of ``row_pairs`` and their total ``pair_sum``."""
+    return pairs.groupBy("app1", "app2").agg(
         F.count("*").alias("row_pairs"), F.sum("contribution").alias("pair_sum")
     )
 
@@ -60,9 +57,9 @@ def pair_sums(pairs: DataFrame) -> DataFrame:
 def sums_with_users(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`pair_sums` for any keys, with the ``users`` and the ``top_user_share`` of each.
 
-    If the histories were partitioned by ``aid``, the totals per user take no shuffle.
+    If the histories were partitioned by ``user``, the totals per user take no shuffle.
     """
-    per_user = pairs.groupBy("aid", *keys).agg(
+    per_user = pairs.groupBy("user", *keys).agg(
         F.count("*").alias("pairs"), F.sum("contribution").alias("total")
     )
     return per_user.groupBy(*keys).agg(
@@ -73,28 +70,12 @@ def sums_with_users(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_sizes(
-    pairs: DataFrame, sizes: DataFrame, first: str = "pkg1", second: str = "pkg2"
-) -> DataFrame:
-    """Look up both sides of each pair in ``sizes`` (name, size), as ``num1`` and ``num2``."""
-    return pairs.join(sizes.toDF(first, "num1"), first).join(sizes.toDF(second, "num2"), second)
-
-
-def with_affinity(
-    sums: DataFrame, popularity: DataFrame, first: str = "pkg1", second: str = "pkg2"
-) -> DataFrame:
-    """Add both popularities and the score ``value`` to pairs that have a ``pair_sum``."""
-    value = affinity(F.col("pair_sum"), F.col("num1"), F.col("num2"))
-    return with_sizes(sums, popularity, first, second).withColumn("value", value)
-
-
 def _with_damping(histories: DataFrame) -> DataFrame:
     return histories.withColumn("damping", damping(F.size("history")))
 
 
-def _weighed(pairs: DataFrame) -> DataFrame:
+def _weighed(pairs: DataFrame, app1: Column, app2: Column) -> DataFrame:
     gap = uptime_gap(F.col("first.uptime"), F.col("second.uptime"))
     closeness = proximity(gap)
-    return pairs.withColumns(
-        {"gap": gap, "proximity": closeness, "contribution": F.col("damping") * closeness}
-    )
+    weights = {"gap": gap, "proximity": closeness, "contribution": F.col("damping") * closeness}
+    return pairs.withColumns({"app1": app1, "app2": app2, **weights})

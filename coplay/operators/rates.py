@@ -15,6 +15,7 @@ AdLogs = Mapping[str, DataFrame]
 
 # The column that counts each kind of event.
 COUNTS = {"show": "shows", "click": "clicks", "install": "installs"}
+COUNTS_SCHEMA = "shows bigint, clicks bigint, installs bigint"
 
 # The kinds of event that each rate compares: attempts, then successes.
 RATES = {"ctr": ("show", "click"), "cvr": ("click", "install")}
@@ -52,7 +53,7 @@ def user_counts(ads: AdLogs, offers: DataFrame) -> DataFrame:
 
 
 def rate(name: str, counts: Column | None = None) -> Column:
-    """The rate "ctr" or "cvr" from the count columns, or a struct of them; null without attempts."""
+    """The rate "ctr" or "cvr" from the counts or a struct of them; null without attempts."""
     attempts, successes = (
         F.col(COUNTS[kind]) if counts is None else counts[COUNTS[kind]] for kind in RATES[name]
     )
@@ -60,7 +61,7 @@ def rate(name: str, counts: Column | None = None) -> Column:
 
 
 def observed_rate(name: str, counts: Column | None = None) -> Column:
-    """Like :func:`rate`, but also null without successes: both kinds of event must have been seen."""
+    """Like :func:`rate`, but null unless both kinds of event have been seen."""
     return F.nullif(rate(name, counts), F.lit(0.0))
 
 

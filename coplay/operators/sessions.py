@@ -6,27 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.uptime import uptime_gap
-from coplay.operators.ordering import largest_group_size, with_running
+from coplay.operators.ordering import with_running
 
 
-def with_session_start(spans: DataFrame, max_gap: int) -> DataFrame:
+def with_session_start(spans: DataFrame, max_gap: int, hot: bool) -> DataFrame:
     """Add ``session``, the uptime at which each span's session begins.
 
     Spans of one ``aid`` share a session if they overlap or lie at most ``max_gap`` apart.
 
     Args:
-        spans: Stored rows of ``aid``, ``first_uptime`` and ``last_uptime``, unique in the first two.
+        spans: Rows with ``aid``, ``first_uptime`` and ``last_uptime``.
+        hot: Whether a user may have too many spans for one task.
     """
     first, reach = F.col("first_uptime"), F.col("_reach")
-    largest = largest_group_size(spans, ["aid"])
-    reaching = with_running(
-        spans,
-        ["aid"],
-        [first],
-        maxima={"_reach": F.col("last_uptime")},
-        largest_group=largest,
-        include_current=False,
-    )
+    ends = {"_reach": F.col("last_uptime")}
+    reaching = with_running(spans, ["aid"], [first], maxima=ends, sliced=hot, include_current=False)
     opens = reach.isNull() | ((first > reach) & (uptime_gap(first, reach) > max_gap))
-    start = {"session": F.when(opens, first)}
-    return with_running(reaching, ["aid"], [first], maxima=start, largest_group=largest).drop(reach)
+    # Of the spans that begin together, the one that opens the session has the least reach.
+    starts = {"session": F.when(opens, first)}
+    return with_running(reaching, ["aid"], [first, reach], maxima=starts, sliced=hot).drop("_reach")

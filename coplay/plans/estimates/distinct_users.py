@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coplay.functions.nulls import present
 from coplay.operators.activity import game_runs
 from coplay.operators.audience import distinct_offers, listed_installs, offer_lists
 from coplay.operators.days import load_days
@@ -47,7 +48,7 @@ def store_daily_players(runs: DataFrame, path: str, rules: Rules = DEFAULT_RULES
     """
     summaries = (
         game_runs(runs, rules)
-        .dropna(subset=["aid", "pkgname"])
+        .where(present("aid", "pkgname"))
         .groupBy("pkgname", "dt")
         .agg(F.count("*").alias("runs"), _user_sketch())
     )

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.operators.activity import light_users, usable_histories
-from coplay.operators.cousage import CoUsage, as_ranking
+from coplay.operators.cousage import SIDES, CoUsage, as_ranking
 from coplay.operators.groups import both_directions
 from coplay.operators.ordering import top_per_key
-from coplay.operators.pairs import pair_sums, run_pairs, with_affinity
-from coplay.rules import LIST_LENGTH
+from coplay.operators.pairs import pair_sums, run_pairs
+from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
 
 
-def gap_percentiles(histories: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def gap_percentiles(
+    runs: DataFrame, rank_error: float = 0.0005, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Percentiles 1 to 99 of the ``gap`` within run pairs, each off by ``rank_error`` at most.
 
     The pairs are summarised where they are formed; only one small summary per task is shuffled.
     """
+    # Of a game it only matters here that it has a name, so the names stay out of the shuffle.
+    marked = runs.withColumn("named", F.when(F.col("pkgname").isNotNull(), True))
+    histories = usable_histories(light_users(marked, rules, "named"), rules)
     shares = [pct / 100 for pct in range(1, 100)]
     summary = run_pairs(histories).agg(
         F.percentile_approx("gap", shares, math.ceil(1 / rank_error)).alias("gaps"),
@@ -33,7 +38,7 @@ def gap_percentiles(histories: DataFrame, rank_error: float = 0.0005) -> DataFra
 def strong_neighbors(
     usage: CoUsage, floor: float = -3.0, tolerance: float = 0.095, limit: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each game's neighbours that score ``floor`` or more, from the run pairs that are close in time.
+    """Each game's neighbours that score ``floor`` or more, from run pairs close in time.
 
     A run pair is skipped if it adds less than 2e/m, where m is the length of its history. A user
     with a runs of one game and b of another has a*b <= sqrt(a*b) * m/2 such pairs, and sqrt(a*b)
@@ -42,17 +47,16 @@ def strong_neighbors(
     """
     lowest = floor - tolerance
     allowance = 10**floor - 10**lowest
-    pairs = run_pairs(usage.histories.withColumn("length", F.size("history"))).where(
-        (F.col("contribution") * F.col("length") >= 2 * allowance) & (F.col("pkg1") != F.col("pkg2"))
-    )
-    strong = with_affinity(pair_sums(pairs), usage.popularity).where(F.col("value") >= lowest)
-    directed = both_directions(strong.select("pkg1", "pkg2", "value"), "pkg1", "pkg2")
-    return as_ranking(top_per_key(directed, ["pkg1"], [F.desc("value"), "pkg2"], limit))
+    matters = F.col("contribution") * F.col("length") >= 2 * allowance
+    pairs = run_pairs(usage.histories.withColumn("length", F.size("history")))
+    sums = pair_sums(pairs.where(matters & (F.col("app1") != F.col("app2"))))
+    strong = both_directions(usage.score(sums).where(F.col("value") >= lowest), SIDES)
+    return as_ranking(top_per_key(strong, ["app1"], [F.desc("value"), "pkg2"], limit))
 
 
 def approx_uptime_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of time gaps within contributing pairs, to judge the time weighting."""
-    return gap_percentiles(usable_histories(light_users(Inputs(spark, data_dir, dated=False).runs)))
+    return gap_percentiles(Inputs(spark, data_dir, dated=False).runs)
 
 
 def approx_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.activity import played_games
+from coplay.operators.activity import game_plays
 from coplay.operators.ordering import top_per_key
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
 
 
-def sample_players(played: DataFrame, min_players: int, sample_size: int) -> DataFrame:
+def sample_players(plays: DataFrame, min_players: int, sample_size: int) -> DataFrame:
     """Per game with enough ``players``, a ``sample`` of their hashes, least busy player first."""
-    hashed = materialize(played.select("pkgname", F.xxhash64("aid").alias("player")), "players")
+    hashed = plays.distinct().select("pkgname", F.xxhash64("aid").alias("player"))
+    hashed = materialize(hashed, "players")
     games = hashed.groupBy("pkgname").agg(F.count("*").alias("players"))
     sampled = materialize(
         top_per_key(hashed, ["pkgname"], ["player"], sample_size).join(
@@ -40,7 +41,7 @@ def sample_players(played: DataFrame, min_players: int, sample_size: int) -> Dat
 
 
 def _prefixes(games: DataFrame, side: str, skipped_share: float, skipped_least: int) -> DataFrame:
-    """One row per game and sampled ``player``, without the busiest; the game is the struct ``side``."""
+    """One row per game (the struct ``side``) and sampled ``player``, without the busiest."""
     size = F.size("sample")
     skipped = F.greatest(F.floor(size * skipped_share), F.lit(skipped_least)).cast("int")
     scale = F.col("players") / size
@@ -73,7 +74,7 @@ def candidate_pairs(games: DataFrame, min_overlap: float, min_players: int) -> D
 
 
 def overlapping_games(
-    played: DataFrame, min_overlap: float = 0.27, min_players: int = 5, sample_size: int = 1000
+    plays: DataFrame, min_overlap: float = 0.27, min_players: int = 5, sample_size: int = 1000
 ) -> DataFrame:
     """The pairs of games whose players overlap (Jaccard) by an estimated ``min_overlap`` or more.
 
@@ -81,9 +82,9 @@ def overlapping_games(
     error is below 0.02, which is why the default asks for 0.27 to find the pairs at 0.3.
 
     Args:
-        played: Distinct ``aid`` and ``pkgname``.
+        plays: ``aid`` and ``pkgname``; repeats do not matter.
     """
-    games = materialize(sample_players(played, min_players, sample_size), "samples")
+    games = materialize(sample_players(plays, min_players, sample_size), "samples")
     pairs = (
         candidate_pairs(games, min_overlap, min_players)
         .join(games.toDF("small", "small_players", "small_sample"), "small")
@@ -119,4 +120,4 @@ def overlapping_games(
 
 def approx_shared_player_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games with largely the same players, heavy users included."""
-    return overlapping_games(played_games(Inputs(spark, data_dir, dated=False).runs))
+    return overlapping_games(game_plays(Inputs(spark, data_dir, dated=False).runs))

@@ -6,32 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.operators.cousage import CoUsage
-from coplay.operators.graph import connected_components, propagate_labels
+from coplay.operators.graph import ENDS, connected_components, propagate_labels
 from coplay.operators.groups import both_directions
 from coplay.rules import LIST_LENGTH
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
 
 
-def ranked_games(usage: CoUsage) -> DataFrame:
-    """As ``node``, every game that has a neighbour list, if only with itself on it."""
-    paired = usage.histories.where(F.size("history") > 1)
-    return paired.select(F.explode("history.pkgname").alias("node")).distinct()
-
-
 def mutual_links(related: DataFrame) -> DataFrame:
     """The pairs ``src`` < ``dst`` of games that are on each other's lists."""
     names = ("pkg1name", "pkg2name")
-    listings = related.groupBy(F.least(*names).alias("src"), F.greatest(*names).alias("dst")).count()
-    return listings.where(F.col("count") == 2).drop("count")
+    listings = related.groupBy(F.least(*names).alias("src"), F.greatest(*names).alias("dst"))
+    return listings.count().where(F.col("count") == 2).drop("count")
 
 
 def cluster_games(usage: CoUsage, closest: int = 3) -> DataFrame:
     """The clusters that chains of mutual links among each game's ``closest`` games form."""
     links = materialize(mutual_links(usage.related(closest)), "links")
-    degrees = both_directions(links, "src", "dst").groupBy(F.col("src").alias("node")).count()
+    degrees = both_directions(links, ENDS).groupBy(F.col("src").alias("node")).count()
     games = materialize(
-        ranked_games(usage)
+        usage.ranked_games()
+        .toDF("node")
         .join(connected_components(links), "node", "left")
         .join(degrees, "node", "left")
         .select(
@@ -50,7 +45,8 @@ def cluster_games(usage: CoUsage, closest: int = 3) -> DataFrame:
 
 def find_communities(usage: CoUsage, closest: int = LIST_LENGTH, iterations: int = 10) -> DataFrame:
     """The communities that label propagation finds among mutually linked games."""
-    labels = propagate_labels(ranked_games(usage), mutual_links(usage.related(closest)), iterations)
+    links = mutual_links(usage.related(closest))
+    labels = propagate_labels(usage.ranked_games().toDF("node"), links, iterations)
     games = materialize(labels.toDF("pkgname", "community"), "communities")
     sizes = games.groupBy("community").agg(F.count("*").alias("community_size"))
     sized = games.join(materialize(sizes, "sizes"), "community")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import strength
+from coplay.functions.measures import highest_first, strength
 from coplay.operators.audience import distinct_offers
 from coplay.operators.cousage import CoUsage
 from coplay.operators.graph import nearest_origins, spread_scores
 from coplay.operators.ordering import number_rows, top_per_key
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize
+from coplay.sources.workspace import materialize, materialize_counted
 
 # Walks that travel together as columns of one row, sharing its lookups and its place in a shuffle.
 WALKS_PER_ROW = 16
@@ -28,8 +28,8 @@ def weighted_edges(related: DataFrame) -> DataFrame:
 def centrality(related: DataFrame, iterations: int = 20) -> DataFrame:
     """The weighted PageRank ``score`` of every game with a neighbour. The scores add up to 1."""
     edges = materialize(weighted_edges(related), "edges")
-    games = materialize(edges.select(F.col("src").alias("node")).distinct(), "games")
-    start = games.withColumn("score", F.lit(1 / max(games.count(), 1)))
+    games, size = materialize_counted(edges.select(F.col("src").alias("node")).distinct(), "games")
+    start = games.withColumn("score", F.lit(1 / max(size, 1)))
     return spread_scores(edges, start, ["score"], iterations).withColumnRenamed("node", "pkgname")
 
 
@@ -61,7 +61,7 @@ def walk_from_offers(
         .join(walks, ["team", "lane"])
         .where(F.col("node") != F.col("pkg"))
     )
-    order = [F.round(F.log10("score"), rules.rank_digits).desc(), "node"]
+    order = [highest_first(F.log10("score"), rules.rank_digits), "node"]
     best = top_per_key(visited, ["pkg"], order, limit)
     return best.select("pkg", "rn", F.col("node").alias("neighbor"), "score")
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.operators.days import days_before, last_load_day, load_days
-from coplay.operators.rates import COUNTS, RATES, AdLogs, ad_events, totals, with_rates
+from coplay.operators.rates import (
+    COUNTS,
+    COUNTS_SCHEMA,
+    RATES,
+    AdLogs,
+    ad_events,
+    totals,
+    with_rates,
+)
 from coplay.sources.inputs import AD_TABLES, Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.outputs import replace_table
@@ -33,25 +42,31 @@ def load_event_window(ads: AdLogs, output_dir: str, window_days: int = 3) -> Dat
         .when(age >= window_days, "before_window")
         .when(age < 0, "after_window")
     )
-    set_aside = ad_events(ads).select("kind", "aid", "pkg", "ts", "dt", reason.alias("reason"))
-    replace_table(set_aside.dropna(subset="reason").hint("rebalance"), f"{output_dir}/set_aside")
 
-    tables = []
-    for kind, log in ads.items():
+    def store(kind: str) -> DataFrame:
         events = (
-            log.where(reason.isNull())
+            ads[kind]
+            .where(reason.isNull())
             .groupBy("aid", "pkg", "ts")
             .agg(F.count("*").alias("copies"), F.min("dt").alias("first_dt"))
         )
         dated = events.withColumn("event_date", F.col("ts").cast("date"))
         stored = replace_table(dated, f"{output_dir}/{AD_TABLES[kind]}", ["event_date"], "parquet")
-        tables.append(stored.select(F.lit(kind).alias("kind"), *events.columns))
+        return stored.select(F.lit(kind).alias("kind"), *events.columns)
+
+    judged = ad_events(ads).select("kind", "aid", "pkg", "ts", "dt", reason.alias("reason"))
+    set_aside = judged.dropna(subset="reason").hint("rebalance")
+    _, *tables = concurrently(
+        judged.sparkSession,
+        partial(replace_table, set_aside, f"{output_dir}/set_aside"),
+        *(partial(store, kind) for kind in ads),
+    )
     return reduce(DataFrame.union, tables)
 
 
 def daily_counts(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored counts per event day and app, with the last load day that added to them."""
-    schema = "event_day date, pkg string, shows bigint, clicks bigint, installs bigint, last_dt date"
+    schema = f"event_day date, pkg string, {COUNTS_SCHEMA}, last_dt date"
     return KeyedTable(spark, f"{output_dir}/daily_counts", schema, ["event_day", "pkg"])
 
 

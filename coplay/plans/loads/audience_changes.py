@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.operators.audience import audience, offer_lists
 from coplay.operators.days import last_load_day, split_by_age
 from coplay.rules import DEFAULT_RULES, Rules
@@ -25,7 +26,7 @@ def stored_audience(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def compare_audiences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The users to "add", "remove" or "move" to get from one (``aid``, ``wave``) table to another."""
+    """The users to "add", "remove" or "move" between two tables of ``aid`` and ``wave``."""
     before, after = F.col("old_wave"), F.col("new_wave")
     action = F.when(before.isNull(), "add").when(after.isNull(), "remove").otherwise("move")
     return (
@@ -71,10 +72,14 @@ def update_audience(
         lists = offer_lists(known_runs, offers, rules=rules)
         return audience(known_installs.where(F.col("aid").isNotNull()), lists)
 
-    with scratch_scope():
+    def previous() -> DataFrame:
         if table.is_new:
             table.merge(members(*(split_by_age(log, day, 1)[0] for log in (runs, installs))), {})
-        changes = replace_table(compare_audiences(table.read(), members(runs, installs)), path)
+        return table.read()
+
+    with scratch_scope():
+        old, new = concurrently(spark, previous, lambda: members(runs, installs))
+        changes = replace_table(compare_audiences(old, new), path)
     apply_changes(table, changes, day)
     return changes
 

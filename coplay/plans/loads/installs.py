@@ -11,7 +11,7 @@ from coplay.operators.days import in_window, load_days
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.outputs import replace_days
-from coplay.sources.workspace import scratch_folder, scratch_scope
+from coplay.sources.workspace import scratch_folder
 
 
 def install_history(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -28,6 +28,25 @@ def _rejection() -> Column:
     )
 
 
+def _changes(stored: DataFrame, accepted: DataFrame, expired: Column) -> DataFrame:
+    """The entries that accepted installs add or move forward, and those that are ``expired``.
+
+    Finding the expired entries takes a pass over the stored ones anyway, so one join does both.
+    """
+    # The latest install wins, and among its copies the one that arrived first.
+    recency = F.struct("last_ts", (-F.unix_date("loaded_on")).alias("earliness"), "loaded_on")
+    old, new = F.col("old"), F.col("new")
+    arrived = accepted.withColumnsRenamed({"ts": "last_ts", "dt": "loaded_on"})
+    return (
+        arrived.groupBy("aid", "pkg")
+        .agg(F.max(recency).alias("new"))
+        .join(stored.select("aid", "pkg", recency.alias("old")), ["aid", "pkg"], "full")
+        .withColumn("latest", F.greatest(old, new))
+        .select("*", "latest.*")
+        .where(F.when(expired, old.isNotNull()).otherwise(old.isNull() | (new > old)))
+    )
+
+
 def merge_installs(
     installs: DataFrame, output_dir: str, window_days: int = 30, days_per_merge: int = 15
 ) -> DataFrame:
@@ -40,25 +59,17 @@ def merge_installs(
     history = install_history(installs.sparkSession, output_dir)
     merged = {date.fromisoformat(day) for day in history.progress.get("days", [])}
     pending = [day for day in load_days(installs) if day not in merged]
-    # The latest install wins, and among its copies the one that arrived first.
-    winner = F.struct("last_ts", -F.unix_date("loaded_on"))
-    latest = [F.max("last_ts").alias("last_ts"), F.max_by("loaded_on", winner).alias("loaded_on")]
+    checked, is_refused = installs.withColumn("reason", _rejection()), F.col("reason").isNotNull()
+    refused = checked.where(is_refused & F.col("dt").isin(pending)).hint("rebalance", "dt")
+    replace_days(refused, f"{output_dir}/quarantine", pending)
 
     for start in range(0, len(pending), days_per_merge):
         days = pending[start : start + days_per_merge]
         merged.update(days)
-        loaded = installs.where(F.col("dt").isin(days)).withColumn("reason", _rejection())
-        refused = loaded.where(F.col("reason").isNotNull()).hint("rebalance", "dt")
-        replace_days(refused, f"{output_dir}/quarantine", days)
-
-        current = in_window(F.col("last_ts"), max(merged), window_days)
-        accepted = loaded.where(F.col("reason").isNull()).select(
-            "aid", "pkg", F.col("ts").alias("last_ts"), F.col("dt").alias("loaded_on")
-        )
-        touched = accepted.where(current).unionByName(history.read().where(~current))
+        accepted = checked.where(~is_refused & F.col("dt").isin(days))
+        expired = ~in_window(F.col("last_ts"), max(merged), window_days)
         progress = {"days": sorted(day.isoformat() for day in merged)}
-        with scratch_scope():
-            history.accumulate(touched, latest, progress, delete_when=~current)
+        history.merge(_changes(history.read(), accepted, expired), progress, delete_when=expired)
     return history.read()
 
 

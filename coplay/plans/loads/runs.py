@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.functions.uptime import parse_uptime
 from coplay.operators.days import load_days
 from coplay.sources.inputs import Inputs
@@ -39,9 +40,13 @@ def load_runs(runs: DataFrame, output_dir: str) -> DataFrame:
     checked = validate_runs(runs)
     days, is_sound = load_days(runs), F.col("status") == ACCEPTED
     sound = checked.where(is_sound).drop("raw_uptime", "status")
-    accepted = replace_days(sound, f"{output_dir}/app_runs", days)
-    faulty = checked.where(~is_sound).hint("rebalance", "dt")
-    quarantine = replace_days(faulty, f"{output_dir}/quarantine", days)
+    faulty = checked.where(~is_sound)
+    # Rebalanced, or every task would open a small file for each of the days.
+    accepted, quarantine = concurrently(
+        runs.sparkSession,
+        lambda: replace_days(sound.hint("rebalance", "dt"), f"{output_dir}/app_runs", days),
+        lambda: replace_days(faulty.hint("rebalance", "dt"), f"{output_dir}/quarantine", days),
+    )
     return accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantine.drop("raw_uptime"))
 
 

@@ -15,6 +15,7 @@ from coplay.plans.ranking.evidence import (
     user_game_histories,
     user_pair_contributions,
 )
+from coplay.plans.ranking.follow_ups import game_follow_ups
 from coplay.plans.ranking.job import neighbor_ranking_job
 from coplay.plans.ranking.related import (
     category_affinity,
@@ -28,6 +29,7 @@ __all__ = [
     "category_affinity",
     "coinstall_neighbors",
     "game_bundle_rules",
+    "game_follow_ups",
     "game_popularity",
     "neighbor_drift",
     "neighbor_exposure",

@@ -4,65 +4,77 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coplay.operators.baskets import game_baskets
+from coplay.operators.baskets import Baskets
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize
+from coplay.sources.workspace import materialize, materialize_counted
 
+# Few baskets hold a frequent set of this size. They are stored, and later passes read only them.
+RARE_SIZE = 3
 
-def frequent_sets(baskets: DataFrame, min_users: int) -> DataFrame:
-    """Every sorted set ``games`` that lies in ``min_users`` baskets or more, with its ``users``.
+
+def frequent_sets(baskets: Baskets, min_users: int) -> DataFrame:
+    """Every sorted set of ids ``games`` that ``min_users`` baskets hold, with its ``users``.
 
     Sets grow by one game per pass (Apriori). A basket proposes a set only if both the set without
     its last game and the set without its first are frequent. Each pass is a scan and a partial
     count, so unlike a prefix tree, nothing in a task grows with the number of baskets.
     """
-    carriers = baskets.select(
-        F.array().cast("array<string>").alias("games"), F.col("basket").alias("later")
-    )
-    levels: list[DataFrame] = []
-    while not levels or not levels[-1].isEmpty():
-        grown = carriers.select("*", F.posexplode("later").alias("place", "game")).select(
-            F.array_append("games", F.col("game")).alias("games"),
-            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
-        )
-        if levels:
-            tails = levels[-1].select(F.col("games").alias("tail"))
-            grown = grown.join(tails, F.slice("games", 2, len(levels)) == F.col("tail"), "left_semi")
-        counts = grown.groupBy("games").agg(F.count("*").alias("users"))
-        levels.append(materialize(counts.where(F.col("users") >= min_users), "sets"))
-        carriers = grown.join(levels[-1], "games", "left_semi")
+    singles = baskets.apps.at_least(min_users)
+    levels = [singles.rows.select(F.array("app").alias("games"), F.col("num").alias("users"))]
+    nothing = F.array().cast("array<bigint>")
+    proposals = _grow(baskets.users.select(nothing.alias("games"), F.col("basket").alias("later")))
+    size, found = 1, singles.size
+    # A frequent set of one more game has that many frequent subsets of this size.
+    while found > size:
+        frequent = levels[-1].select("games")
+        carriers = proposals.join(frequent, "games", "left_semi")
+        if size >= RARE_SIZE:
+            carriers = materialize(carriers, "carriers")
+        has_tail = F.slice("games", 2, size) == F.col("tail")
+        proposals = _grow(carriers).join(frequent.toDF("tail"), has_tail, "left_semi")
+        counts = proposals.groupBy("games").agg(F.count("*").alias("users"))
+        level, found = materialize_counted(counts.where(F.col("users") >= min_users), "sets")
+        levels.append(level)
+        size += 1
     return reduce(DataFrame.union, levels)
 
 
-def bundle_rules(baskets: DataFrame, min_users: int = 5, one_in: int = 1000) -> DataFrame:
+def _grow(carriers: DataFrame) -> DataFrame:
+    """Extend each set ``games`` by every one of its basket's ``later`` games in turn."""
+    return carriers.select("*", F.posexplode("later").alias("place", "game")).select(
+        F.array_append("games", F.col("game")).alias("games"),
+        F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+    )
+
+
+def bundle_rules(baskets: Baskets, min_users: int = 5, one_in: int = 1000) -> DataFrame:
     """For every member of a frequent set, how well the ``others`` predict it.
 
     A set is frequent if at least ``min_users`` baskets, and one basket in ``one_in``, hold it.
     """
-    baskets = materialize(baskets.select("basket"), "baskets")
-    total = baskets.count()
+    total = baskets.users.count()
     sets = frequent_sets(baskets, max(min_users, (total + one_in - 1) // one_in))
-    singles = sets.where(F.size("games") == 1).select(F.col("games")[0], "users")
-    confidence = F.col("users") / F.col("with_others")
+    names = F.sort_array(F.collect_list("pkgname").over(Window.partitionBy("games")))
+    confidence = F.col("users") / F.col("with_rest")
     return (
         sets.where(F.size("games") > 1)
-        .select("*", F.explode("games").alias("pkgname"))
-        .withColumn("others", F.array_remove("games", F.col("pkgname")))
-        .join(sets.toDF("others", "with_others"), "others")
-        .join(singles.toDF("pkgname", "with_game"), "pkgname")
+        .withColumn("app", F.explode("games"))
+        .withColumn("rest", F.array_remove("games", F.col("app")))
+        .join(sets.toDF("rest", "with_rest"), "rest")
+        .join(baskets.apps.rows, "app")
         .select(
-            "others",
+            F.array_remove(names, F.col("pkgname")).alias("others"),
             "pkgname",
             "users",
             confidence.alias("confidence"),
-            (confidence * total / F.col("with_game")).alias("lift"),
+            (confidence * total / F.col("num")).alias("lift"),
         )
     )
 
 
 def game_bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of games often played together, and how strongly the others predict each member."""
-    return bundle_rules(game_baskets(Inputs(spark, data_dir, dated=False).runs))
+    return bundle_rules(Baskets.of_runs(Inputs(spark, data_dir, dated=False).runs))

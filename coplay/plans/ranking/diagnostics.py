@@ -9,14 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.functions.measures import affinity, ratio
-from coplay.operators import activity
+from coplay.functions.nulls import present
+from coplay.operators.apps import AppIndex
 from coplay.operators.audience import as_lists
-from coplay.operators.cousage import CoUsage, closest_first
+from coplay.operators.cousage import SIDES, CoUsage, closest_first
 from coplay.operators.days import last_load_day, split_by_age
 from coplay.operators.groups import both_directions, gather_small_groups
 from coplay.operators.ordering import top_per_key, with_running
-from coplay.operators.pairs import run_pairs, with_sizes
+from coplay.operators.pairs import run_pairs
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, WAVES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
@@ -48,10 +50,9 @@ def sweep_activity_limit(
     """
     if rules.max_runs not in limits:
         raise ValueError(f"limits must include {rules.max_runs}, the limit to compare with")
-    widest = replace(rules, max_runs=max(limits))
-    users = materialize(activity.light_users(runs, widest).drop("aid"), "users")
-    users = users.withColumn("n", F.size("runs"))
-    scored = _score_under_limits(users, activity.anonymous_runs(runs, rules), limits, widest)
+    usage = CoUsage.of(runs, replace(rules, max_runs=max(limits)))
+    usage = replace(usage, users=usage.users.withColumn("n", F.size("runs")))
+    scored = _score_under_limits(usage, limits)
 
     active = [
         F.struct(
@@ -60,11 +61,11 @@ def sweep_activity_limit(
         )
         for limit in limits
     ]
-    pairs = both_directions(scored.drop("row_pairs"), "pkg1", "pkg2", self_copies=0)
-    links = top_per_key(pairs, ["pkg1", "max_runs"], closest_first(rules), LIST_LENGTH)
-    kept = F.count_if(F.col("max_runs") == rules.max_runs).over(Window.partitionBy("pkg1", "pkg2"))
+    pairs = both_directions(scored, SIDES, self_copies=0)
+    links = top_per_key(pairs, ["app1", "max_runs"], closest_first(rules), LIST_LENGTH)
+    kept = F.count_if(F.col("max_runs") == rules.max_runs).over(Window.partitionBy("app1", "app2"))
     parts = [
-        users.agg(F.array(*active).alias("counts")).select(F.inline("counts")),
+        usage.users.agg(F.array(*active).alias("counts")).select(F.inline("counts")),
         scored.select("max_runs", "row_pairs", F.lit(1).alias("name_pairs")),
         links.select("max_runs", F.lit(1).alias("links"), kept.alias("kept_links")),
     ]
@@ -76,17 +77,9 @@ def sweep_activity_limit(
     )
 
 
-def _score_under_limits(
-    users: DataFrame, anonymous: DataFrame, limits: Sequence[int], widest: Rules
-) -> DataFrame:
+def _score_under_limits(usage: CoUsage, limits: Sequence[int]) -> DataFrame:
     """Scored pairs per ``max_runs``. The pairs are formed and shuffled once for all limits."""
-    n = F.col("n")
-    counted = users.select(F.explode("runs.pkgname").alias("pkgname"), "n")
-    sizes = (
-        counted.union(anonymous.select("pkgname", F.lit(0)))
-        .groupBy("pkgname")
-        .agg(F.array(*(F.count_if(n <= limit) for limit in limits)).alias("num"))
-    )
+    n, place = F.col("n"), F.col("place")
     evidence = [
         F.struct(
             F.lit(limit).alias("max_runs"),
@@ -95,16 +88,31 @@ def _score_under_limits(
         )
         for limit in limits
     ]
-    pairs = run_pairs(activity.usable_histories(users, widest))
-    sums = pairs.groupBy("pkg1", "pkg2").agg(F.array(*evidence).alias("evidence"))
-    sized = materialize(with_sizes(sums, materialize(sizes, "popularity")), "pair-sums")
-    place = F.col("place")
-    value = affinity(F.col("under.pair_sum"), F.col("num1")[place], F.col("num2")[place])
+    pairs = run_pairs(usage.histories)
+    sums = pairs.groupBy("app1", "app2").agg(F.array(*evidence).alias("evidence"))
+    value = affinity(F.col("pair_sum"), F.col("num1")[place], F.col("num2")[place])
     return (
-        sized.select("*", F.posexplode("evidence").alias("place", "under"))
-        .where(F.col("under.row_pairs") > 0)
-        .select("under.max_runs", "pkg1", "pkg2", "under.row_pairs", value.alias("value"))
+        _index_under_limits(usage, limits)
+        .describe(materialize(sums, "pair-sums"))
+        .select("*", F.posexplode("evidence").alias("place", "under"))
+        .select("*", "under.*")
+        .where(F.col("row_pairs") > 0)
+        .withColumn("value", value)
+    )
+
+
+def _index_under_limits(usage: CoUsage, limits: Sequence[int]) -> AppIndex:
+    """The games with an array as ``num``: their popularity under each of the limits."""
+    too_many = [F.count_if(F.col("n") > limit) for limit in limits]
+    excluded = (
+        usage.users.where(F.col("n") > min(limits))
+        .select(F.explode("runs.app").alias("app"), "n")
+        .groupBy("app")
+        .agg(F.array(*too_many).alias("excluded"))
     )
+    nums = (F.col("num") - F.zeroifnull(F.col("excluded")[at]) for at in range(len(limits)))
+    games = usage.games.rows.join(excluded, "app", "left").withColumn("num", F.array(*nums))
+    return replace(usage.games, rows=materialize(games.drop("excluded"), "games"))
 
 
 def measure_exposure(usage: CoUsage) -> DataFrame:
@@ -128,9 +136,9 @@ def measure_exposure(usage: CoUsage) -> DataFrame:
         sums={"ahead": F.col("count")},
         include_current=False,
     )
-    ranks = materialize(levels.select("num", (F.col("ahead") + 1).alias("popularity_rank")), "ranks")
+    ranks = levels.select("num", (F.col("ahead") + 1).alias("popularity_rank"))
     return (
-        usage.popularity.join(ranks, "num")
+        usage.popularity.join(materialize(ranks, "ranks"), "num")
         .join(listings, "pkgname", "left")
         .select("pkgname", "num", "popularity_rank", "listed_by", "first_for", "mutual")
         .fillna(0)
@@ -147,11 +155,13 @@ def backtest_waves(
     """
     end = last_load_day(installs)
     known_runs, _ = split_by_age(runs, end, test_days)
-    lists = materialize(as_lists(CoUsage.of(known_runs, rules).top(WIDEST_WAVE)), "lists")
-    firsts = installs.dropna(subset=["aid", "pkg"]).groupBy("aid", "pkg")
-    held, added = split_by_age(
-        materialize(firsts.agg(F.min("dt").alias("dt")), "first-installs"), end, test_days
+    owned = installs.where(present("aid", "pkg")).groupBy("aid", "pkg")
+    lists, first_installs = concurrently(
+        runs.sparkSession,
+        lambda: materialize(as_lists(CoUsage.of(known_runs, rules).top(WIDEST_WAVE)), "lists"),
+        lambda: materialize(owned.agg(F.min("dt").alias("dt")), "first-installs"),
     )
+    held, added = split_by_age(first_installs, end, test_days)
     rank, cases = F.col("rn"), F.count("*")
     scores = [
         F.struct(
@@ -190,8 +200,9 @@ def _rank_cases(added: DataFrame, held: DataFrame, lists: DataFrame) -> DataFram
 def neighbor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's neighbours of the last 15 load days against the earlier ones."""
     runs = Inputs(spark, data_dir).runs
-    early, late = split_by_age(runs, last_load_day(runs), 15)
-    return compare_lists(CoUsage.of(early).related(), CoUsage.of(late).related())
+    periods = split_by_age(runs, last_load_day(runs), 15)
+    early, late = concurrently(spark, *(partial(CoUsage.of, period) for period in periods))
+    return compare_lists(early.related(), late.related())
 
 
 def activity_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

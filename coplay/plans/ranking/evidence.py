@@ -13,8 +13,9 @@ from coplay.operators.activity import (
     user_activity,
 )
 from coplay.operators.cousage import CoUsage
+from coplay.operators.groups import turn_around
 from coplay.operators.ordering import with_running
-from coplay.operators.pairs import run_pairs, sums_with_users, with_affinity
+from coplay.operators.pairs import run_pairs, sums_with_users
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
@@ -24,7 +25,7 @@ def ordered_histories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Each active user's usable runs in time order, with the number of ``runs`` and ``games``."""
     history = F.transform(
         F.sort_array("history"),
-        lambda run: F.struct(run["pkgname"].alias("pkgname"), run["uptime"].alias("uptime")),
+        lambda run: F.struct(run["app"].alias("pkgname"), run["uptime"].alias("uptime")),
     )
     return (
         usable_histories(light_users(runs, rules), rules)
@@ -33,7 +34,7 @@ def ordered_histories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
             "aid",
             history.alias("history"),
             F.size("history").alias("runs"),
-            F.size(F.array_distinct("history.pkgname")).alias("games"),
+            F.size(F.array_distinct("history.app")).alias("games"),
         )
     )
 
@@ -81,8 +82,10 @@ def popularity_breakdown(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def explain_scores(usage: CoUsage) -> DataFrame:
     """Every pair's ``value`` with its ingredients, and how much of it rests on a single user."""
-    sums = sums_with_users(run_pairs(usage.histories.repartition("aid")), ["pkg1", "pkg2"])
-    return with_affinity(sums, usage.popularity).select(
+    sums = sums_with_users(run_pairs(usage.histories.repartition("user")), ["app1", "app2"])
+    descending = F.col("pkg1") > F.col("pkg2")
+    by_name = turn_around(usage.score(sums), {"pkg1": "pkg2", "num1": "num2"}, descending)
+    return by_name.select(
         "pkg1", "pkg2", "row_pairs", "users", "pair_sum", "num1", "num2", "value", "top_user_share"
     )
 
@@ -100,7 +103,8 @@ def user_game_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_pair_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of runs of an active user, with what it adds to the score of its two games."""
     histories = usable_histories(light_users(Inputs(spark, data_dir, dated=False).runs))
-    return run_pairs(histories).select("aid", "pkg1", "pkg2", "proximity", "contribution")
+    pairs = run_pairs(histories).withColumnsRenamed({"app1": "pkg1", "app2": "pkg2"})
+    return pairs.select("aid", "pkg1", "pkg2", "proximity", "contribution")
 
 
 def pair_volume_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import logging
+import posixpath
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.functions.uptime import is_malformed
 from coplay.operators.activity import game_runs
 from coplay.operators.cousage import CoUsage
 from coplay.operators.pairs import count_run_pairs
 from coplay.rules import DEFAULT_RULES, Rules
+from coplay.sources.catalog import read_named
 from coplay.sources.inputs import Inputs, read_table
 from coplay.sources.outputs import check_apart, replace_table
 from coplay.sources.schemas import InputError
@@ -37,40 +42,59 @@ class RankingRun:
 
 
 def write_ranking(
-    runs: DataFrame, output_path: str, rules: Rules = DEFAULT_RULES, strict: bool = False
+    runs: DataFrame,
+    output_path: str,
+    rules: Rules = DEFAULT_RULES,
+    strict: bool = False,
+    cache: bool = False,
 ) -> RankingRun:
     """Rank the games of ``runs`` and replace the ORC folder ``output_path`` with the ranking.
 
     A run with a malformed uptime is treated like one without an uptime: it counts towards its
     user's activity and its game's popularity, but forms no pairs.
 
+    Args:
+        strict: Refuse such runs instead, before anything is written.
+        cache: Keep the game runs on the executors during the job. That pays only if the source is
+            slow, because each pass reads few columns.
+
     Raises:
-        InputError: if ``strict`` is set and there are such runs. Nothing has been written then.
+        InputError: if a strict run meets malformed uptimes.
     """
-    malformed = game_runs(runs, rules).where(is_malformed(F.col("uptime"))).count()
-    if malformed and strict:
-        raise InputError(f"app_runs: {malformed} game runs have a malformed uptime")
-    if malformed:
-        log.warning("%d game runs have a malformed uptime and form no pairs", malformed)
-    with scratch_scope():
-        usage = CoUsage.of(runs, rules)
-        ranking = replace_table(usage.ranking(), output_path)
-        row_pairs = count_run_pairs(usage.histories)
+    games = game_runs(runs, rules)
+    with scratch_scope(), ExitStack() as cleanup:
+        if cache:
+            cleanup.callback(games.persist().unpersist)
+        malformed = games.where(is_malformed(F.col("uptime"))).count()
+        if malformed and strict:
+            raise InputError(f"app_runs: {malformed} game runs have a malformed uptime")
+        if malformed:
+            log.warning("%d game runs have a malformed uptime and form no pairs", malformed)
+        usage = CoUsage.of(games, rules)
+        ranking, row_pairs = concurrently(
+            runs.sparkSession,
+            lambda: replace_table(usage.ranking(), output_path),
+            lambda: count_run_pairs(usage.histories),
+        )
     log.info("%d row pairs contributed to the ranking in %s", row_pairs, output_path)
     return RankingRun(ranking, row_pairs, malformed)
 
 
 def run_ranking_job(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    rules: Rules = DEFAULT_RULES,
-    strict: bool = False,
+    spark: SparkSession, input_path: str, output_path: str, **options: Any
 ) -> RankingRun:
     """Check the ORC or Parquet runs at ``input_path``, and :func:`write_ranking` of them."""
     check_apart(spark, input_path, output_path)
     runs = read_table(spark, input_path, "app_runs", dated=False)
-    return write_ranking(runs, output_path, rules, strict)
+    return write_ranking(runs, output_path, **options)
+
+
+def rank_table(spark: SparkSession, name: str, output_path: str, **options: Any) -> RankingRun:
+    """Like :func:`run_ranking_job`, for runs that are a table of the catalog."""
+    runs = read_named(spark, name, "app_runs")
+    if table_files := runs.inputFiles():
+        check_apart(spark, posixpath.dirname(posixpath.commonprefix(table_files)), output_path)
+    return write_ranking(runs, output_path, **options)
 
 
 def neighbor_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,30 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import strength
-from coplay.operators import activity
-from coplay.operators.baskets import basket_counts, cosine_neighbors, install_baskets
+from coplay.functions.measures import affinity, highest_first, strength
+from coplay.operators.activity import game_plays, game_runs, light_users, usable_histories
+from coplay.operators.baskets import Baskets
 from coplay.operators.cousage import CoUsage
 from coplay.operators.ordering import top_per_key
-from coplay.operators.pairs import run_pairs, sums_with_users, with_affinity
+from coplay.operators.pairs import run_pairs, sums_with_users
+from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize
+from coplay.sources.workspace import broadcast_if_small, materialize
 
 
 def score_categories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score pairs of categories like pairs of games. A game paired with itself says nothing."""
-    users = materialize(activity.light_users(runs, rules, carry=["gp"]), "users")
-    sizes = activity.popularity(users, activity.anonymous_runs(runs, rules), of="gp")
+    users = materialize(light_users(runs, rules, carry=["gp"]).toDF("user", "runs"), "users")
+    anonymous = game_runs(runs, rules).where(F.col("aid").isNull())
+    counted = anonymous.select("gp").union(users.select(F.explode("runs.gp")))
+    sizes = broadcast_if_small(materialize(counted.groupBy("gp").count(), "categories"))
     categories = ("first.gp", "second.gp")
     pairs = (
-        run_pairs(activity.usable_histories(users, rules).repartition("aid"))
-        .where(F.col("pkg1") != F.col("pkg2"))
+        run_pairs(usable_histories(users, rules).repartition("user"))
+        .where(F.col("app1") != F.col("app2"))
         .withColumns({"gp1": F.least(*categories), "gp2": F.greatest(*categories)})
     )
-    sums = sums_with_users(pairs, ["gp1", "gp2"])
-    scored = with_affinity(sums, materialize(sizes, "categories"), "gp1", "gp2")
-    return scored.select("gp1", "gp2", "row_pairs", "users", "pair_sum", "value")
+    return (
+        sums_with_users(pairs, ["gp1", "gp2"])
+        .join(sizes.toDF("gp1", "num1"), "gp1")
+        .join(sizes.toDF("gp2", "num2"), "gp2")
+        .withColumn("value", affinity(F.col("pair_sum"), F.col("num1"), F.col("num2")))
+        .select("gp1", "gp2", "row_pairs", "users", "pair_sum", "value")
+    )
 
 
 def rank_coinstalls(
@@ -38,43 +45,52 @@ def rank_coinstalls(
 
     The activity band of ``rules`` applies to a user's number of different apps.
     """
-    baskets = materialize(install_baskets(installs, rules).select("basket"), "baskets")
-    return cosine_neighbors(baskets, materialize(basket_counts(baskets), "installers"), limit)
+    closest = Baskets.of_installs(installs, rules).closest(limit)
+    return closest.select("pkg1", "pkg2", "shared", "cosine", "rn")
 
 
 def recommend_related(
-    played: DataFrame, related: DataFrame, limit: int = 10, rules: Rules = DEFAULT_RULES
+    plays: DataFrame, related: DataFrame, limit: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The best unplayed games for each user, by how strongly the played ones point to them.
 
+    The plays are shuffled by user before they fan out to twenty candidates each.
+
     Args:
-        played: Distinct ``aid`` and ``pkgname``.
+        plays: ``aid`` and ``pkgname``; repeats do not matter.
         related: Every game's list of other games, as from :meth:`CoUsage.related`.
     """
-    # A game also points to itself, without a weight. That marks played games in the aggregation
-    # that scores the candidates, and saves an anti join.
+    pointers = broadcast_if_small(materialize(_pointers(related), "pointers"))
+    order = [highest_first(F.col("score"), rules.rank_digits), "pkgname"]
+
+    def recommend(part: DataFrame, _hot: bool) -> DataFrame:
+        candidates = (
+            part.distinct()
+            .withColumnRenamed("pkgname", "source")
+            .join(pointers, "source")
+            .groupBy("aid", "pkgname")
+            .agg(
+                F.log10(F.sum("weight")).alias("score"),
+                F.count("weight").alias("sources"),
+                F.bool_or(F.col("weight").isNull()).alias("played"),
+            )
+        )
+        return top_per_key(candidates.where(~F.col("played")), ["aid"], order, limit)
+
+    return per_key(plays, ["aid"], recommend).select("aid", "rn", "pkgname", "score", "sources")
+
+
+def _pointers(related: DataFrame) -> DataFrame:
+    """The ``weight`` with which each ``source`` game points to a ``pkgname``.
+
+    A game also points to itself, without a weight. That marks played games in the aggregation that
+    scores the candidates, and saves an anti join.
+    """
     target, itself = F.col("pkg2name"), F.col("pkg1name")
     targets = F.when(F.col("rn") == 1, F.array(target, itself)).otherwise(F.array(target))
-    pointers = related.select("*", F.explode(targets).alias("pkgname")).select(
-        itself.alias("source"),
-        "pkgname",
-        F.when(F.col("pkgname") != itself, strength(F.col("value"))).alias("weight"),
-    )
-    candidates = (
-        played.select("aid", F.col("pkgname").alias("source"))
-        .repartition("aid")
-        .join(materialize(pointers, "pointers"), "source")
-        .groupBy("aid", "pkgname")
-        .agg(
-            F.log10(F.sum("weight")).alias("score"),
-            F.count("weight").alias("sources"),
-            F.bool_or(F.col("weight").isNull()).alias("played"),
-        )
-        .where(~F.col("played"))
-    )
-    order = [F.round("score", rules.rank_digits).desc(), "pkgname"]
-    best = top_per_key(candidates, ["aid"], order, limit)
-    return best.select("aid", "rn", "pkgname", "score", "sources")
+    weight = F.when(F.col("pkgname") != itself, strength(F.col("value")))
+    entries = related.withColumn("pkgname", F.explode(targets))
+    return entries.select(itself.alias("source"), "pkgname", weight.alias("weight"))
 
 
 def top_game_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +104,11 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coinstall_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Related apps from shared installs, which also covers apps that are no games or never ran."""
+    """Related apps from shared installs, also for apps that are no games or never ran."""
     return rank_coinstalls(Inputs(spark, data_dir, dated=False).installs)
 
 
 def user_game_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unplayed games for every player, from the neighbours of the games they run."""
     runs = Inputs(spark, data_dir, dated=False).runs
-    return recommend_related(activity.played_games(runs), CoUsage.of(runs).related())
+    return recommend_related(game_plays(runs), CoUsage.of(runs).related())

@@ -15,6 +15,11 @@ from coplay.plans.targeting.planning import (
     audience_reach_curve,
     offer_audience_overlap,
 )
+from coplay.plans.targeting.quality import (
+    ad_install_activation,
+    click_install_delays,
+    offer_frequency_response,
+)
 from coplay.plans.targeting.reports import (
     app_event_counts,
     audience_ctr_report,
@@ -25,12 +30,14 @@ from coplay.plans.targeting.reports import (
 from coplay.plans.targeting.waves import audience_wave_tables, offer_neighbors
 
 __all__ = [
+    "ad_install_activation",
     "app_event_counts",
     "audience_ctr_report",
     "audience_cvr_report",
     "audience_greedy_seeds",
     "audience_reach_curve",
     "audience_wave_tables",
+    "click_install_delays",
     "cold_offer_neighbors",
     "install_click_attribution",
     "neighbor_seed_rates",
@@ -39,6 +46,7 @@ __all__ = [
     "offer_coverage_audit",
     "offer_ctr_report",
     "offer_cvr_report",
+    "offer_frequency_response",
     "offer_neighbors",
     "offer_user_funnel",
     "own_audience_click_test",

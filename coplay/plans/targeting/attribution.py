@@ -1,67 +1,46 @@
-"""Following single users from show to click to install. No id links the three, only time does."""
+"""Following single users from show to click to install."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import ratio
-from coplay.operators.asof import USER_AND_APP, event_times, with_latest_event
 from coplay.operators.audience import distinct_offers
-from coplay.operators.rates import AdLogs, ad_events
+from coplay.operators.rates import AdLogs
+from coplay.operators.skew import per_key
+from coplay.operators.timeline import USER_AND_APP, is_kind, timed_events, with_last_click
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize
-
-
-def _time_of(kind: str) -> Column:
-    return F.when(F.col("kind") == kind, F.col("ts"))
 
 
 def user_funnel(ads: AdLogs, offers: DataFrame) -> DataFrame:
     """Per offer, the users who saw it, then clicked it, then installed it.
 
-    A user has clicked if the last click is not before the first show, and has installed if the
-    last click up to the last install is not before it either.
+    A click counts if a show precedes it, and an install if its last click does.
     """
-    viewers = materialize(
-        ad_events(ads, offers)
-        .dropna(subset=["aid", "ts"])
-        .groupBy(*USER_AND_APP)
-        .agg(
-            F.min(_time_of("show")).alias("first_show"),
-            (F.max(_time_of("click")) >= F.min(_time_of("show"))).alias("has_clicked"),
-            F.max(_time_of("install")).alias("last_install"),
-        )
-        .where(F.col("first_show").isNotNull()),
-        "viewers",
-    )
-    installers = viewers.where(F.col("has_clicked") & F.col("last_install").isNotNull())
-    clicks = event_times(ads["click"]).join(installers, USER_AND_APP, "left_semi")
-    installed = (
-        with_latest_event(installers, clicks, "last_install", "click")
-        .groupBy("pkg")
-        .agg(F.count_if(F.col("click") >= F.col("first_show")).alias("installed"))
-    )
-    reached = viewers.groupBy("pkg").agg(
-        F.count("*").alias("shown"), F.count_if("has_clicked").alias("clicked")
-    )
-    stages = distinct_offers(offers).join(reached, "pkg", "left").join(installed, "pkg", "left")
-    return stages.fillna(0).withColumns(
-        {"user_ctr": ratio("clicked", "shown"), "user_cvr": ratio("installed", "clicked")}
-    )
+    follows_show = F.col("show_ts").isNotNull()
+    stages = {
+        "shown": is_kind("show"),
+        "clicked": is_kind("click") & follows_show,
+        "installed": is_kind("install") & follows_show,
+    }
+
+    def progress(events: DataFrame, hot: bool) -> DataFrame:
+        reached = (F.bool_or(event).alias(stage) for stage, event in stages.items())
+        return with_last_click(events, hot).groupBy(*USER_AND_APP).agg(*reached)
+
+    users = per_key(timed_events(ads, offers), USER_AND_APP, progress)
+    counts = users.groupBy("pkg").agg(*(F.count_if(stage).alias(stage) for stage in stages))
+    rates = {"user_ctr": ratio("clicked", "shown"), "user_cvr": ratio("installed", "clicked")}
+    return distinct_offers(offers).join(counts, "pkg", "left").fillna(0).withColumns(rates)
 
 
 def attribute_installs(ads: AdLogs) -> DataFrame:
     """Each distinct install with its last click, that click's last show, and its prior clicks."""
-    installs = event_times(ads["install"]).withColumnRenamed("ts", "install_ts")
-    converted = materialize(installs.select(*USER_AND_APP).distinct(), "converted")
-    clicks, shows = (
-        event_times(ads[kind]).join(converted, USER_AND_APP, "left_semi")
-        for kind in ("click", "show")
+    events = per_key(timed_events(ads), USER_AND_APP, with_last_click)
+    return events.where(is_kind("install")).select(
+        *USER_AND_APP, F.col("ts").alias("install_ts"), "click_ts", "show_ts", "prior_clicks"
     )
-    clicked = with_latest_event(installs, clicks, "install_ts", "click_ts", count="prior_clicks")
-    shown = with_latest_event(clicked, shows, "click_ts", "show_ts")
-    return shown.select(*USER_AND_APP, "install_ts", "click_ts", "show_ts", "prior_clicks")
 
 
 def offer_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

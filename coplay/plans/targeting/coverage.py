@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.operators.activity import is_game, light_users, usable_histories
 from coplay.operators.audience import as_lists, distinct_offers
 from coplay.operators.categories import main_categories
@@ -33,9 +34,9 @@ def audit_offers(
     )
     partners = (
         anchored_run_pairs(usable_histories(light_users(runs, rules), rules), offers)
-        .where(F.col("pkg1") != F.col("pkg2"))
-        .groupBy(F.col("pkg1").alias("pkg"))
-        .agg(F.count_distinct("pkg2").alias("neighbors"))
+        .where(F.col("app1") != F.col("app2"))
+        .groupBy(F.col("app1").alias("pkg"))
+        .agg(F.count_distinct("app2").alias("neighbors"))
     )
     status = (
         F.when(F.col("runs") == 0, "never_run")
@@ -58,12 +59,15 @@ def audit_offers(
 def fill_seed_lists(
     runs: DataFrame, offers: DataFrame, length: int = WIDEST_WAVE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each offer's related games, then popular games of its category, then popular games of any."""
-    usage = CoUsage.of(runs, rules)
-    categories = materialize(main_categories(runs), "categories")
+    """Each offer's related games, then popular games of its category, then of any category."""
+    usage, categories = concurrently(
+        runs.sparkSession,
+        lambda: CoUsage.of(runs, rules),
+        lambda: materialize(main_categories(runs), "categories"),
+    )
 
     def in_pools(apps: DataFrame) -> DataFrame:
-        """Put each app in the pool of its category (tier 1), if any, and in that of all (tier 2)."""
+        """Put each app in its category's pool (tier 1), if any, and in that of all (tier 2)."""
         pools = F.create_map(F.lit(1), "gp", F.lit(2), F.lit(""))
         placed = apps.join(categories, "pkgname", "left")
         return placed.select(*apps.columns, F.explode(pools).alias("tier", "pool")).dropna()

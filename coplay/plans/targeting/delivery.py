@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import strength, wave_of
+from coplay.functions.measures import highest_first, strength, wave_of
 from coplay.operators.audience import list_matches, offer_lists
 from coplay.operators.ordering import top_per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import scratch_folder
+from coplay.sources.workspace import broadcast_if_small, scratch_folder
 
 TARGET_LIST_SCHEMA = "pkg string, aid string, best_rn int, via string, matches int, wave int"
 
@@ -53,7 +53,7 @@ def export_target_lists(installs: DataFrame, lists: DataFrame, path: str) -> Dat
     wave = wave_of(F.col("best_rn")).alias("wave")
     targets = (
         prospects(installs, lists)
-        .join(entries, ["pkg", "best_rn"])
+        .join(broadcast_if_small(entries), ["pkg", "best_rn"])
         .select("pkg", "aid", "best_rn", "via", "matches", wave, "offer_key")
         .hint("rebalance", "offer_key")
     )
@@ -71,7 +71,7 @@ def choose_offers(
     installs: DataFrame, lists: DataFrame, limit: int = 3, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The ``limit`` offers whose neighbours each user holds most strongly."""
-    order = [F.round("score", rules.rank_digits).desc(), "pkg"]
+    order = [highest_first(F.col("score"), rules.rank_digits), "pkg"]
     best = top_per_key(prospects(installs, lists), ["aid"], order, limit)
     return best.select("aid", "rn", "pkg", "score")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,16 +53,26 @@ class _Outputs:
     folder: str
     written: list[str] = field(default_factory=list)
 
+    def path(self, name: str) -> str:
+        """Where an output lies."""
+        return f"{self.folder}/{name}"
+
+    def is_current(self, name: str, sources: list[str]) -> bool:
+        """Whether an output is finished, and its receipt names ``sources``."""
+        receipt = f"{self.path(name)}/{RECEIPT}"
+        if not files.exists(self.spark, receipt):
+            return False
+        return files.read_text(self.spark, receipt) == "\n".join(sources)
+
     def ensure(self, name: str, sources: list[str], write: Callable[[str], object]) -> str:
-        """Call ``write`` with the output's path unless its receipt names ``sources``."""
-        path, receipt = f"{self.folder}/{name}", "\n".join(sources)
-        file = f"{path}/{RECEIPT}"
-        if files.exists(self.spark, file) and files.read_text(self.spark, file) == receipt:
+        """Call ``write`` with the output's path unless it is current. Returns the path."""
+        path = self.path(name)
+        if self.is_current(name, sources):
             log.info("%s is up to date", path)
-            return path
-        write(path)
-        files.publish_text(self.spark, path, RECEIPT, receipt)
-        self.written.append(name)
+        else:
+            write(path)
+            files.publish_text(self.spark, path, RECEIPT, "\n".join(sources))
+            self.written.append(name)
         return path
 
 
@@ -74,6 +84,22 @@ class TargetingRun:
     written: list[str]
 
 
+def _ensure_waves(
+    outputs: _Outputs, sources: list[str], ranks: DataFrame, inputs: Inputs, prefix: str
+) -> None:
+    """Write the waves that are not current from one pass over the installs, and name them all."""
+    folders = {wave: waves.wave_table(wave, prefix="") for wave in WAVES}
+    if not all(outputs.is_current(folder, sources) for folder in folders.values()):
+        with scratch_scope():
+            lists = waves.lists_of_offers(ranks, inputs.offers, WIDEST_WAVE)
+            members = materialize(audience(inputs.installs, lists), "members")
+            for wave, folder in folders.items():
+                write = partial(replace_table, waves.wave_members(members, wave))
+                outputs.ensure(folder, sources, write)
+    for wave, folder in folders.items():
+        lay_table(inputs.spark, waves.wave_table(wave, prefix), outputs.path(folder), "aid string")
+
+
 def run_targeting_job(
     spark: SparkSession,
     input_dir: str,
@@ -88,7 +114,7 @@ def run_targeting_job(
     skips finished outputs, and redoes those that were cut short or whose inputs have changed.
     """
     inputs = Inputs(spark, input_dir, dated=False)
-    runs, installs, offers, ads = inputs.runs, inputs.installs, inputs.offers, inputs.ads()
+    inputs.check(*COLUMNS)
     paths = {table: inputs.locate(table) for table in COLUMNS}
     for path in paths.values():
         check_apart(spark, path, output_dir)
@@ -98,25 +124,16 @@ def run_targeting_job(
 
     outputs = _Outputs(spark, output_dir)
     sources = [repr(rules), *versions("app_runs")]
-    ranking_path = outputs.ensure("ranking", sources, partial(write_ranking, runs, rules=rules))
+    rank = partial(write_ranking, inputs.runs, rules=rules)
+    ranking_path = outputs.ensure("ranking", sources, rank)
     ranks = spark.table(waves.name_ranking(spark, ranking_path, prefix))
 
-    @cache
-    def members() -> DataFrame:
-        lists = waves.lists_of_offers(ranks, offers, WIDEST_WAVE)
-        return materialize(audience(installs, lists), "members")
-
-    def write_wave(wave: int, path: str) -> None:
-        replace_table(waves.wave_members(members(), wave), path)
-
     sources += versions("device_installs", "offers")
-    with scratch_scope():
-        for wave in WAVES:
-            path = outputs.ensure(waves.wave_table(wave, ""), sources, partial(write_wave, wave))
-            lay_table(spark, waves.wave_table(wave, prefix), path, "aid string")
+    _ensure_waves(outputs, sources, ranks, inputs, prefix)
 
     sources += versions(*AD_TABLES.values())
-    report = compare_rates(ads, offers, spark.table(waves.wave_table(WIDEST_WAVE, prefix)))
+    members = spark.table(waves.wave_table(WIDEST_WAVE, prefix))
+    report = compare_rates(inputs.ads(), inputs.offers, members)
     report_path = outputs.ensure("report", sources, partial(replace_table, report))
     return TargetingRun(spark.read.schema(report.schema).orc(report_path), outputs.written)
 

@@ -57,7 +57,7 @@ def rates_by_ring(ads: AdLogs, offers: DataFrame, members: DataFrame) -> DataFra
 
 
 def compare_click_shares(ads: AdLogs, offers: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Per offer, a two-proportion z test of the shown users who clicked, in and out of its audience.
+    """Per offer, a two-proportion z test of the click shares in and out of its audience.
 
     Args:
         audiences: The distinct ``pkg`` and ``aid`` of every offer's own audience.
@@ -118,7 +118,7 @@ def wave_ring_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def own_audience_click_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each offer's own audience, chosen before the ads ran, clicks more than other users."""
+    """Whether each offer's own audience, chosen before the ads ran, clicks more than others."""
     inputs = Inputs(spark, data_dir)
     ads = inputs.ads("show", "click")
     audiences = audiences_before_campaign(inputs.runs, inputs.installs, inputs.offers, ads["show"])

@@ -9,7 +9,6 @@ from coplay.functions.measures import ratio
 from coplay.operators.audience import held_seeds, listed_installs, offer_lists, seed_games
 from coplay.operators.days import in_window, last_load_day
 from coplay.operators.groups import member_pairs
-from coplay.operators.pairs import with_sizes
 from coplay.rules import WAVES, WIDEST_WAVE
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import literal_rows
@@ -80,13 +79,11 @@ def audience_overlap(installs: DataFrame, lists: DataFrame) -> DataFrame:
         .groupBy(F.col("first").alias("pkg1"), F.col("second").alias("pkg2"))
         .agg(F.sum("count").alias("shared"))
     )
-    return with_sizes(shared, sizes).select(
-        "pkg1",
-        "pkg2",
-        F.col("num1").alias("users1"),
-        F.col("num2").alias("users2"),
-        "shared",
-        (F.col("shared") / (F.col("num1") + F.col("num2") - F.col("shared"))).alias("jaccard"),
+    jaccard = F.col("shared") / (F.col("users1") + F.col("users2") - F.col("shared"))
+    return (
+        shared.join(sizes.toDF("pkg1", "users1"), "pkg1")
+        .join(sizes.toDF("pkg2", "users2"), "pkg2")
+        .select("pkg1", "pkg2", "users1", "users2", "shared", jaccard.alias("jaccard"))
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.concurrency import concurrently
 from coplay.functions.measures import wave_of
-from coplay.operators.audience import audience, listed_installs, offer_lists
+from coplay.operators.audience import audience, listed_installs, offer_lists, select_lists
 from coplay.operators.cousage import RANKING_SCHEMA, CoUsage
 from coplay.rules import WAVES
 from coplay.sources.catalog import lay_table, save_named
@@ -41,8 +42,8 @@ def name_ranking(spark: SparkSession, ranking_path: str, prefix: str = TABLE_PRE
 
 def lists_of_offers(ranks: DataFrame, offers: DataFrame, depth: int) -> DataFrame:
     """The first ``depth`` ranks of every offer from a table of ``pkg1``, ``pkg2`` and ``rn``."""
-    close = ranks.where(F.col("rn") <= depth).withColumnsRenamed({"pkg1": "pkg", "pkg2": "neighbor"})
-    return materialize(close.join(offers, "pkg", "left_semi"), "offer-lists")
+    lists = ranks.withColumnsRenamed({"pkg1": "pkg", "pkg2": "neighbor"})
+    return select_lists(lists, offers, depth)
 
 
 def wave_members(members: DataFrame, wave: int) -> DataFrame:
@@ -71,12 +72,14 @@ def build_waves(
     """
     spark = installs.sparkSession
     ranks = spark.table(name_ranking(spark, ranking_path, prefix))
-    members = materialize(audience(installs, lists_of_offers(ranks, offers, max(waves))), "members")
-    tables = [
-        write_wave(members, wave, output_dir, prefix).select(F.lit(wave).alias("wave"), "aid")
-        for wave in waves
-    ]
-    return reduce(DataFrame.union, tables)
+    lists = lists_of_offers(ranks, offers, max(waves))
+    members = materialize(audience(installs, lists), "members")
+
+    def write(wave: int) -> DataFrame:
+        table = write_wave(members, wave, output_dir, prefix)
+        return table.select(F.lit(wave).alias("wave"), "aid")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(write, wave) for wave in waves)))
 
 
 def describe_lists(lists: DataFrame, installs: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ WIDEST_WAVE = WAVES[-1]
 # Length of a game's "related games" list.
 LIST_LENGTH = 20
 
+# Runs whose uptimes are at most this far apart (half an hour, in seconds) are one burst of play.
+SESSION_GAP = 1800
+
 # How many ranks a game that is paired with itself takes in its own list.
 SELF_PAIR_COPIES = {"twice": 2, "once": 1, "drop": 0}
 

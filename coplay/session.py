@@ -6,22 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These affect speed only. Every job gives the same rows under Spark's own defaults.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Histories fan out into pairs, so a partition of few bytes is still worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets the index of about two million apps be broadcast instead of shuffling the pairs twice.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Histories are gathered from rows that are sorted by user already.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # All iterations of a graph algorithm then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def build_session(name: str = "coplay", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and the cluster's configuration win over ``SQL_DEFAULTS``."""
+    """Start a session in UTC. ``settings`` and the cluster's own win over the defaults."""
     options = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in {"spark.sql.session.timeZone": "UTC", **SQL_DEFAULTS}.items():
         if key not in options and not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ _FORMAT_BY_MAGIC = {b"ORC": "orc", b"PAR": "parquet"}
 
 def _open(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -46,21 +47,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _open(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     system, location = _open(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
@@ -84,6 +79,12 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return f"{absolute(spark, path)}/".startswith(f"{absolute(spark, folder)}/")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below the path."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files below the path are added, removed or resized."""
     system, location = _open(spark, path)
@@ -98,21 +99,25 @@ def detect_format(spark: SparkSession, path: str) -> str | None:
     The content decides, because Hive writes its files without an extension.
     """
     system, location = _open(spark, path)
-    root = system.makeQualified(location).toString()
-    listing = system.listFiles(location, True)
-    while listing.hasNext():
-        status = listing.next()
-        file = status.getPath().toString()
-        if status.getLen() == 0 or any(map(_is_hidden, file.removeprefix(root).split("/"))):
-            continue
-        stream = system.open(status.getPath())
-        try:
-            magic = bytes(stream.readNBytes(3))
-        finally:
-            stream.close()
-        if magic not in _FORMAT_BY_MAGIC:
-            raise InputError(f"{file} is neither ORC nor Parquet")
-        return _FORMAT_BY_MAGIC[magic]
+    file = _first_data_file(system, system.getFileStatus(location))
+    if file is None:
+        return None
+    with closing(system.open(file)) as stream:
+        magic = bytes(stream.readNBytes(3))
+    if magic not in _FORMAT_BY_MAGIC:
+        raise InputError(f"{file} is neither ORC nor Parquet")
+    return _FORMAT_BY_MAGIC[magic]
+
+
+def _first_data_file(system, status):
+    """The path of the first visible, non-empty file at or below a file status, if there is one."""
+    if status.isFile():
+        return status.getPath() if status.getLen() else None
+    for child in system.listStatus(status.getPath()):
+        if not _is_hidden(child.getPath().getName()):
+            file = _first_data_file(system, child)
+            if file is not None:
+                return file
     return None
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay.concurrency import concurrently
 from coplay.sources import files
 from coplay.sources.schemas import InputError, conform, schema_of
 
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, path: str, table: str, dated: bool = True) -
 class Inputs:
     """The input tables of one folder, each stored as ``NAME.parquet``, ``NAME.orc`` or ``NAME``.
 
-    A table is opened when it is first asked for, so a job needs only the tables it uses. Jobs
+    A table is listed when it is first asked for, so a job needs only the tables it uses. Jobs
     that ignore time pass ``dated=False`` and then also accept tables without ``ts`` and ``dt``.
     ``files_per_batch`` limits how many new files a stream takes at a time.
     """
@@ -35,6 +36,7 @@ class Inputs:
     folder: str
     dated: bool = True
     files_per_batch: int | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def locate(self, table: str) -> str:
         """The path of a table."""
@@ -46,7 +48,13 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The checked rows of a table."""
-        return read_table(self.spark, self.locate(table), table, self.dated)
+        if table not in self._opened:
+            self._opened[table] = read_table(self.spark, self.locate(table), table, self.dated)
+        return self._opened[table]
+
+    def check(self, *tables: str) -> None:
+        """Open several tables now and side by side, so that a faulty one stops a job early."""
+        concurrently(self.spark, *(partial(self.read, table) for table in tables))
 
     def stream(self, table: str) -> DataFrame:
         """A table as a file stream with its declared schema. An empty folder awaits Parquet."""
@@ -63,23 +71,25 @@ class Inputs:
 
     def ads(self, *kinds: str) -> dict[str, DataFrame]:
         """The ad logs of the given kinds ("show", "click", "install"), by default all three."""
-        return {kind: self.read(AD_TABLES[kind]) for kind in kinds or AD_TABLES}
+        tables = {kind: AD_TABLES[kind] for kind in kinds or AD_TABLES}
+        self.check(*tables.values())
+        return {kind: self.read(table) for kind, table in tables.items()}
 
     def ad_streams(self, *kinds: str) -> dict[str, DataFrame]:
         """Like :meth:`ads`, as streams."""
         return {kind: self.stream(AD_TABLES[kind]) for kind in kinds or AD_TABLES}
 
-    @cached_property
+    @property
     def runs(self) -> DataFrame:
         """Apps seen running on devices."""
         return self.read("app_runs")
 
-    @cached_property
+    @property
     def installs(self) -> DataFrame:
         """Installs from any source: the history that audiences are drawn from."""
         return self.read("device_installs")
 
-    @cached_property
+    @property
     def offers(self) -> DataFrame:
         """Listings of advertised apps, repeats and nulls included."""
         return self.read("offers")

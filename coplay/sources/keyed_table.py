@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coplay.sources import files
-from coplay.sources.outputs import literal_rows
 from coplay.sources.workspace import materialize
 
 
@@ -54,21 +53,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if self.is_new:
-            return literal_rows(self.spark, [], self.schema).limit(0)
-        versions = self._versions()
-        latest = self._latest(versions) if len(self._commit["folders"]) > 1 else versions
-        return latest.where(~F.col("_deleted")).drop("_version", "_deleted")
+        return self._current(self._versions())
 
-    def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in the key, or in part of it.
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in the key columns that it has.
 
-        If Spark knows ``wanted`` to be small, it filters the stored rows before any shuffle.
+        If Spark knows ``wanted`` to be small, the other stored rows are scanned but not shuffled.
         """
-        columns = columns or self.keys
+        columns = [name for name in self.keys if name in wanted.columns]
         probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in columns))
         agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in columns]
-        return self.read().join(probes, agree, "left_semi")
+        return self._current(self._versions().join(probes, agree, "left_semi"))
 
     def merge(
         self, changes: DataFrame, progress: Mapping[str, Any], delete_when: Column | None = None
@@ -120,6 +115,10 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version int, _deleted boolean")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in self._commit["folders"]))
 
+    def _current(self, versions: DataFrame) -> DataFrame:
+        latest = self._latest(versions) if len(self._commit["folders"]) > 1 else versions
+        return latest.where(~F.col("_deleted")).drop("_version", "_deleted")
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         others = [name for name in versions.columns if name not in self.keys]
         newest = [F.max_by(name, "_version").alias(name) for name in others]

@@ -6,7 +6,7 @@ stop, Spark replays the last batch, and a table that has it already skips it.
 """
 
 from coplay.streaming.clicks import stream_click_show_match
-from coplay.streaming.cousage import stream_game_popularity, stream_pair_sums
+from coplay.streaming.cousage import stream_game_neighbors, stream_game_popularity, stream_pair_sums
 from coplay.streaming.membership import stream_audience_membership
 from coplay.streaming.rates import stream_audience_rates, stream_hourly_offer_rates
 from coplay.streaming.sessions import stream_play_sessions
@@ -15,6 +15,7 @@ __all__ = [
     "stream_audience_membership",
     "stream_audience_rates",
     "stream_click_show_match",
+    "stream_game_neighbors",
     "stream_game_popularity",
     "stream_hourly_offer_rates",
     "stream_pair_sums",

@@ -1,81 +1,93 @@
-"""Matching arriving clicks to the shows before them, whichever of the two arrives first."""
+"""Matching arriving clicks to the shows before them, whichever of the two arrives first.
+
+All events are archived by date. A batch reads back only the dates and hours around its own events,
+and never the table of matches, so its cost does not grow with the age of the stream.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.asof import USER_AND_APP, event_times, with_latest_event
-from coplay.operators.rates import AdLogs, ad_events
+from coplay.operators.rates import AdLogs
+from coplay.operators.skew import per_key
+from coplay.operators.timeline import USER_AND_APP, is_kind, timed_events, with_last_show
 from coplay.sources import files
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
 from coplay.streaming.runner import Progress, maintain
 
+_SCHEMA = "aid string, pkg string, click_ts timestamp_ntz, show_ts timestamp_ntz, matched boolean"
+
 
-def _clock_hour(time: str) -> Column:
-    return F.unix_date(F.col(time).cast("date")).cast("bigint") * 24 + F.hour(time)
+def _hour() -> Column:
+    """The clock hour of an event, counted from 1970."""
+    return F.unix_date(F.col("ts").cast("date")).cast("bigint") * 24 + F.hour("ts")
 
 
-def _near(events: DataFrame, others: DataFrame, hours: int) -> DataFrame:
-    """The events in the clock hour of another of their user and app, or ``hours`` away from it."""
-    hour = _clock_hour("ts")
-    slots = others.select(*USER_AND_APP, F.explode(F.array(hour, hour + hours)).alias("hour"))
-    slots = materialize(slots.distinct(), "hours")
-    return events.withColumn("hour", hour).join(slots, slots.columns, "left_semi").drop("hour")
+def _day(hour: Column) -> Column:
+    return F.floor(hour / 24)
 
 
-def _archive_shows(shows: DataFrame, path: str, batch: int) -> None:
-    """Store a batch's shows by the date of their time. A replay replaces its own folders."""
-    dated = shows.withColumns({"day": F.col("ts").cast("date"), "batch": F.lit(batch)})
+def _archive(events: DataFrame, path: str, batch: int) -> None:
+    """Store a batch's events by the number of their date. A replay replaces its own folders."""
+    dated = events.withColumns({"day": _day(_hour()), "batch": F.lit(batch)})
     writer = dated.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day", "batch").parquet(path, mode="overwrite")
 
 
-def _earlier_shows(clicks: DataFrame, path: str) -> DataFrame:
-    """The archived shows that may serve the clicks. Only the dates in question are read."""
-    day = F.col("ts").cast("date")
-    days = clicks.select(F.explode(F.array(day, F.date_sub(day, 1)).cast("array<string>")))
-    wanted = {f"day={row[0]}" for row in days.distinct().collect()}
-    spark = clicks.sparkSession
-    folders = [f"{path}/{name}" for name in files.list_names(spark, path) if name in wanted]
-    reader = spark.read.schema(clicks.schema).option("recursiveFileLookup", True)
-    return _near(event_times(reader.parquet(*folders)), clicks, -1)
+def _context(arrived: DataFrame, path: str) -> DataFrame:
+    """The archived clicks that new events may affect, and the shows that may serve those clicks.
+
+    These are the clicks in the hour of a new event of their user and app or in the next, and the
+    shows in those hours or in the one before.
+    """
+    steps = arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    hours = steps.groupBy(*USER_AND_APP, (_hour() + F.col("step")).alias("hour"))
+    hours = materialize(hours.agg((F.max("step") >= 0).alias("affected")), "hours")
+    days = {f"day={day}" for (day,) in hours.select(_day(F.col("hour"))).distinct().collect()}
+    spark = arrived.sparkSession
+    folders = [f"{path}/{name}" for name in files.list_names(spark, path) if name in days]
+    reader = spark.read.schema(arrived.schema).option("recursiveFileLookup", True)
+    return (
+        reader.parquet(*folders)
+        .withColumn("hour", _hour())
+        .join(hours, [*USER_AND_APP, "hour"])
+        .where(is_kind("show") | F.col("affected"))
+        .select(*arrived.columns)
+    )
+
+
+def _match_clicks(events: DataFrame) -> DataFrame:
+    """Each distinct click among stored events, with the last show of the hour before it."""
+    recent = F.col("last_show") >= F.col("ts") - F.expr("INTERVAL 1 HOUR")
+    clicks = per_key(events, USER_AND_APP, with_last_show).where(is_kind("click"))
+    return clicks.select(
+        *USER_AND_APP,
+        F.col("ts").alias("click_ts"),
+        F.when(recent, F.col("last_show")).alias("show_ts"),
+        recent.eqNullSafe(True).alias("matched"),
+    )
 
 
 def track_click_matches(ads: AdLogs, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep every distinct click with the last show of its user and app in the hour before it.
 
-    A batch settles its own clicks, and again those stored clicks that one of its shows may serve.
+    A batch settles its own clicks, and again those earlier clicks that one of its shows may serve.
     """
-    events = ad_events(ads).select("kind", *USER_AND_APP, "ts").dropna()
-    schema = "aid string, pkg string, click_ts timestamp_ntz, show_ts timestamp_ntz, matched boolean"
-    keys, archive = [*USER_AND_APP, "click_ts"], f"{output_dir}/shows"
-    table = KeyedTable(events.sparkSession, f"{output_dir}/clicks", schema, keys)
-    recent = F.col("last_show") >= F.col("ts") - F.expr("INTERVAL 1 HOUR")
+    stream, archive = timed_events(ads), f"{output_dir}/events"
+    keys = [*USER_AND_APP, "click_ts"]
+    table = KeyedTable(stream.sparkSession, f"{output_dir}/clicks", _SCHEMA, keys)
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        arrived = materialize(batch.distinct(), "arrived")
-        new_shows, clicks = (
-            arrived.where(F.col("kind") == kind).drop("kind") for kind in ("show", "click")
-        )
-        shows = new_shows
+        events = arrived = materialize(batch, "arrived")
         if not table.is_new:
-            stored = table.read().select(*keys).toDF(*clicks.columns)
-            clicks = materialize(clicks.union(_near(stored, new_shows, 1)).distinct(), "clicks")
-            shows = new_shows.union(_earlier_shows(clicks, archive))
-        matches = with_latest_event(clicks, shows, "ts", "last_show").withColumns(
-            {
-                "click_ts": F.col("ts"),
-                "show_ts": F.when(recent, F.col("last_show")),
-                "matched": recent.eqNullSafe(True),
-            }
-        )
-        _archive_shows(new_shows, archive, progress["batch"])
-        table.merge(matches, progress)
-
-    return maintain(table, events, merge, interval)
+            events = materialize(arrived.union(_context(arrived, archive)), "events")
+        _archive(arrived, archive, progress["batch"])
+        table.merge(_match_clicks(events), progress)
+
+    return maintain(table, stream, merge, interval)
 
 
 def stream_click_show_match(spark: SparkSession, data_dir: str) -> DataFrame:

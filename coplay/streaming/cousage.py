@@ -1,28 +1,36 @@
 """The two ingredients of the ranking, popularity and pair sums, kept from a stream of runs.
 
-A user's new run can change what all of that user's earlier runs count for. Both streams therefore
+A user's new run can change what all of that user's earlier runs count for. The streams therefore
 store each user's bounded history, and for the users of a batch they withdraw what the old history
 added and add what the new one does. Other users are not recomputed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.exact_sum import PART_TYPE, join_parts, split_term
+from coplay.functions.measures import affinity
 from coplay.operators.activity import game_runs, gather_runs, usable_histories
+from coplay.operators.cousage import as_ranking, closest_first
+from coplay.operators.groups import both_directions
+from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import run_pairs
-from coplay.rules import DEFAULT_RULES, Rules
+from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
 from coplay.streaming.runner import Progress, has_merged, maintain
 
 # Of a heavy user only the id is kept, with null runs.
-_USERS_SCHEMA = "aid string, runs array<struct<uptime:bigint,pkgname:string>>"
+_USERS_SCHEMA = "aid string, runs array<struct<uptime:bigint,app:string>>"
+
+# Changes a table by the runs of a batch's users, old (``sign`` -1) and new (+1), and by the batch.
+Update = Callable[[KeyedTable, DataFrame, DataFrame, Progress], None]
 
 
 def _extend_histories(users: KeyedTable, batch: DataFrame, rules: Rules) -> DataFrame:
@@ -43,42 +51,69 @@ def _extend_histories(users: KeyedTable, batch: DataFrame, rules: Rules) -> Data
 
 
 def _follow_histories(
-    result: KeyedTable,
     runs: DataFrame,
-    update: Callable[[DataFrame, DataFrame, Progress], None],
+    users_path: str,
+    updates: Mapping[KeyedTable, Update],
     rules: Rules,
     interval: str | None,
-) -> DataFrame:
-    """Call ``update`` with each batch and its users' ``runs``: old (``sign`` -1) and new (+1)."""
-    users = KeyedTable(result.spark, f"{result.path}_users", _USERS_SCHEMA, ["aid"])
+) -> None:
+    """Keep the users' histories from a stream of runs, and update each table with every batch."""
+    users = KeyedTable(runs.sparkSession, users_path, _USERS_SCHEMA, ["aid"])
+    signed = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "runs")).alias("sign", "runs")
 
     def merge(batch: DataFrame, progress: Progress) -> None:
         extended = _extend_histories(users, batch, rules)
+        for table, update in updates.items():
+            if not has_merged(table, progress):
+                update(table, extended.select(signed), batch, progress)
         # The histories are committed last, so that a replay still finds the old ones.
-        if not has_merged(result, progress):
-            versions = F.create_map(F.lit(-1), "before", F.lit(1), "runs")
-            update(batch, extended.select(F.explode(versions).alias("sign", "runs")), progress)
         users.merge(extended, progress)
 
     games = game_runs(runs, rules).select("aid", "pkgname", "uptime", "gp")
     maintain(users, games, merge, interval)
-    return result.read()
+
+
+def _popularity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/popularity", "pkgname string, num bigint", ["pkgname"])
+
+
+def _update_popularity(
+    table: KeyedTable, users: DataFrame, batch: DataFrame, progress: Progress
+) -> None:
+    known = users.select(F.explode("runs.app"), "sign")
+    anonymous = batch.where(F.col("aid").isNull()).select("pkgname", F.lit(1))
+    steps = known.union(anonymous).toDF("pkgname", "num")
+    table.accumulate(steps, [F.sum("num").alias("num")], progress, F.col("num") == 0)
+
+
+def _pair_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    schema = f"pkg1 string, pkg2 string, row_pairs bigint, coarse {PART_TYPE}, fine {PART_TYPE}"
+    return KeyedTable(spark, f"{output_dir}/pair_sums", schema, ["pkg1", "pkg2"])
+
+
+def _update_pairs(
+    rules: Rules, table: KeyedTable, users: DataFrame, _batch: DataFrame, progress: Progress
+) -> None:
+    measures = ["row_pairs", "coarse", "fine"]
+    parts = split_term(F.col("sign") * F.col("contribution"))
+    pairs = run_pairs(usable_histories(users, rules))
+    steps = pairs.select("app1", "app2", "sign", *parts).toDF(*table.keys, *measures)
+    sums = [F.sum(name).alias(name) for name in measures]
+    table.accumulate(steps, sums, progress, F.col("row_pairs") == 0)
+
+
+def _read_pairs(table: KeyedTable) -> DataFrame:
+    pair_sum = join_parts(F.col("coarse"), F.col("fine")).alias("pair_sum")
+    return table.read().select("pkg1", "pkg2", "row_pairs", pair_sum)
 
 
 def track_popularity(
     runs: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, interval: str | None = None
 ) -> DataFrame:
     """Keep each game's ``num`` from a stream of runs, withdrawing users who turn heavy."""
-    schema = "pkgname string, num bigint"
-    table = KeyedTable(runs.sparkSession, f"{output_dir}/popularity", schema, ["pkgname"])
-
-    def update(batch: DataFrame, versions: DataFrame, progress: Progress) -> None:
-        known = versions.select(F.explode("runs.pkgname"), "sign")
-        anonymous = batch.where(F.col("aid").isNull()).select("pkgname", F.lit(1))
-        steps = known.union(anonymous).toDF("pkgname", "num")
-        table.accumulate(steps, [F.sum("num").alias("num")], progress, F.col("num") == 0)
-
-    return _follow_histories(table, runs, update, rules, interval)
+    table = _popularity_table(runs.sparkSession, output_dir)
+    _follow_histories(runs, f"{table.path}_users", {table: _update_popularity}, rules, interval)
+    return table.read()
 
 
 def track_pair_sums(
@@ -86,21 +121,34 @@ def track_pair_sums(
 ) -> DataFrame:
     """Keep ``row_pairs`` and ``pair_sum`` of every pair of games from a stream of runs.
 
-    The sums are stored as integers, so they are the same to the last bit however the stream is cut.
+    The sums are stored as integers, so they agree to the last bit however the stream is cut.
     """
-    schema = f"pkg1 string, pkg2 string, row_pairs bigint, coarse {PART_TYPE}, fine {PART_TYPE}"
-    table = KeyedTable(runs.sparkSession, f"{output_dir}/pair_sums", schema, ["pkg1", "pkg2"])
-    measures = ["row_pairs", "coarse", "fine"]
-    sums = [F.sum(name).alias(name) for name in measures]
+    table = _pair_table(runs.sparkSession, output_dir)
+    updates = {table: partial(_update_pairs, rules)}
+    _follow_histories(runs, f"{table.path}_users", updates, rules, interval)
+    return _read_pairs(table)
 
-    def update(_: DataFrame, versions: DataFrame, progress: Progress) -> None:
-        parts = split_term(F.col("sign") * F.col("contribution"))
-        steps = run_pairs(usable_histories(versions, rules)).select(*table.keys, "sign", *parts)
-        table.accumulate(steps.toDF(*table.keys, *measures), sums, progress, F.col("row_pairs") == 0)
 
-    stored = _follow_histories(table, runs, update, rules, interval)
-    pair_sum = join_parts(F.col("coarse"), F.col("fine")).alias("pair_sum")
-    return stored.select("pkg1", "pkg2", "row_pairs", pair_sum)
+def refresh_neighbors(
+    runs: DataFrame, output_dir: str, limit: int = LIST_LENGTH, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Catch up with a stream of runs, and return every game's ``limit`` closest other games.
+
+    The lists are those of the batch job, but runs that an earlier call has seen are not read again.
+    """
+    spark, state = runs.sparkSession, f"{output_dir}/cousage"
+    games, pairs = _popularity_table(spark, state), _pair_table(spark, state)
+    updates = {games: _update_popularity, pairs: partial(_update_pairs, rules)}
+    _follow_histories(runs, f"{state}/users", updates, rules, interval=None)
+    popularity = materialize(games.read(), "popularity")
+    scored = (
+        _read_pairs(pairs)
+        .join(popularity.toDF("pkg1", "num1"), "pkg1")
+        .join(popularity.toDF("pkg2", "num2"), "pkg2")
+        .withColumn("value", affinity(F.col("pair_sum"), F.col("num1"), F.col("num2")))
+    )
+    directed = both_directions(scored, {"pkg1": "pkg2"}, self_copies=0)
+    return as_ranking(top_per_key(directed, ["pkg1"], closest_first(rules), limit))
 
 
 def stream_game_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +161,9 @@ def stream_pair_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-usage sum of every pair of games, from the runs read as a stream."""
     runs = Inputs(spark, data_dir).stream("app_runs")
     return track_pair_sums(runs, scratch_folder(spark, "stream"))
+
+
+def stream_game_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's 20 closest other games, kept up to date from the runs read as a stream."""
+    runs = Inputs(spark, data_dir).stream("app_runs")
+    return refresh_neighbors(runs, scratch_folder(spark, "stream"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import wave_of
+from coplay.functions.nulls import present
 from coplay.operators.audience import offer_lists, seed_games
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
@@ -34,7 +35,8 @@ def track_membership(
         )
         table.accumulate(qualifying, aggregates, progress)
 
-    return maintain(table, installs.dropna(subset="aid").select("aid", "pkg", "ts"), merge, interval)
+    known = installs.where(present("aid")).select("aid", "pkg", "ts")
+    return maintain(table, known, merge, interval)
 
 
 def stream_audience_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.functions.nulls import present
 from coplay.operators.audience import audience, offer_lists
-from coplay.operators.rates import AdLogs, ad_events, totals, with_rates
+from coplay.operators.rates import COUNTS_SCHEMA, AdLogs, ad_events, totals, with_rates
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
 from coplay.streaming.runner import Progress, maintain
 
-_COUNTS = "shows bigint, clicks bigint, installs bigint"
-
 
 def track_hourly_rates(
     ads: AdLogs, offers: DataFrame, output_dir: str, interval: str | None = None
@@ -22,11 +21,12 @@ def track_hourly_rates(
 
     Spark's state holds one small row per offer and hour, and only changed hours are written.
     """
-    schema = f"pkg string, hour_start timestamp_ntz, {_COUNTS}"
+    schema = f"pkg string, hour_start timestamp_ntz, {COUNTS_SCHEMA}"
     table = KeyedTable(offers.sparkSession, f"{output_dir}/hourly", schema, ["pkg", "hour_start"])
     midnight = F.col("ts").cast("date").cast("timestamp_ntz")
     hour_start = (midnight + F.make_dt_interval(hours=F.hour("ts"))).alias("hour_start")
-    counts = ad_events(ads, offers).dropna(subset="ts").groupBy("pkg", hour_start).agg(*totals())
+    timed = ad_events(ads, offers).where(present("ts"))
+    counts = timed.groupBy("pkg", hour_start).agg(*totals())
     return with_rates(maintain(table, counts, table.merge, interval, "update"))
 
 
@@ -40,7 +40,7 @@ def track_audience_rates(
 ) -> DataFrame:
     """Keep every offer's counts over rolling days, among ``members`` and among all other users."""
     keys = ["pkg", "last_day", "in_audience"]
-    schema = f"pkg string, last_day date, in_audience boolean, {_COUNTS}"
+    schema = f"pkg string, last_day date, in_audience boolean, {COUNTS_SCHEMA}"
     table = KeyedTable(offers.sparkSession, f"{output_dir}/audience_rates", schema, keys)
     inside = materialize(members.select("aid", F.lit(True).alias("inside")), "members")
     day = F.col("day")
@@ -56,7 +56,8 @@ def track_audience_rates(
         )
         table.accumulate(counts, totals(), progress)
 
-    return with_rates(maintain(table, ad_events(ads, offers).dropna(subset="ts"), merge, interval))
+    timed = ad_events(ads, offers).where(present("ts"))
+    return with_rates(maintain(table, timed, merge, interval))
 
 
 def stream_hourly_offer_rates(spark: SparkSession, data_dir: str) -> DataFrame:

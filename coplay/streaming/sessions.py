@@ -2,89 +2,92 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.uptime import parse_uptime
 from coplay.operators.activity import game_runs
 from coplay.operators.sessions import with_session_start
-from coplay.rules import DEFAULT_RULES, Rules
+from coplay.operators.skew import per_key
+from coplay.rules import DEFAULT_RULES, SESSION_GAP, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
 from coplay.streaming.runner import Progress, has_merged, maintain
 
 _SESSION = ["aid", "first_uptime"]
-_SPAN_SCHEMA = "aid string, first_uptime bigint, last_uptime bigint, runs bigint"
+_SPAN = "aid string, first_uptime bigint, last_uptime bigint, runs bigint"
 
 
-def _place_in_sessions(plays: KeyedTable, batch: DataFrame, max_gap: int) -> DataFrame:
-    """The new and stored plays of the sessions that a batch changes, each with its ``session``.
+def _regroup(max_gap: int, pieces: DataFrame, hot: bool) -> DataFrame:
+    """Sort new runs and stored plays into sessions: one row per session and game.
 
-    Time is cut into cells no longer than the gap. All runs of a cell share a session, so they are
-    counted together first, and only a user's cells have to be put in order.
+    ``changed`` marks the rows that differ from the stored ones. A stored play whose session now
+    starts earlier leaves a row without ``runs`` under its old key.
     """
-    cell = F.shiftright("first_uptime", (max_gap + 1).bit_length() - 1).alias("cell")
-    bounds = [F.min("first_uptime").alias("first_uptime"), F.max("last_uptime").alias("last_uptime")]
-    counted = batch.groupBy("aid", "pkgname", cell).agg(*bounds, F.count("*").alias("runs"))
-    pieces = materialize(counted.withColumn("is_new", F.lit(True)), "arrived")
-    if not plays.is_new:
-        users = materialize(pieces.select("aid").distinct(), "users")
-        stored = plays.lookup(users, ["aid"]).select("*", cell, F.lit(False).alias("is_new"))
-        pieces = materialize(pieces.unionByName(stored), "pieces")
-
-    spans = pieces.groupBy("aid", "cell").agg(*bounds, F.bool_or("is_new").alias("is_new"))
-    placed = materialize(with_session_start(materialize(spans, "spans"), max_gap), "placed")
-    if not plays.is_new:
-        changed = materialize(placed.where("is_new").select("aid", "session").distinct(), "changed")
-        placed = placed.join(changed, changed.columns, "left_semi")
-    return pieces.join(placed.select("aid", "cell", "session"), ["aid", "cell"])
-
-
-def _regroup(pieces: DataFrame) -> DataFrame:
-    """One row per session and game. A stored row whose session now starts earlier gets no runs."""
-    moved = pieces.where(~F.col("is_new") & (F.col("first_uptime") != F.col("session")))
+    start, session, is_new = F.col("first_uptime"), F.col("session"), F.col("is_new")
+    moved = ~is_new & (start != session)
+    starts = F.when(moved, F.array(session, start)).otherwise(F.array(session))
     return (
-        pieces.withColumn("first_uptime", F.col("session"))
-        .unionByName(moved.select(*_SESSION, "pkgname"), allowMissingColumns=True)
+        with_session_start(pieces, max_gap, hot)
+        .withColumn("changed", is_new | moved)
+        .withColumn("first_uptime", F.explode(starts))
         .groupBy(*_SESSION, "pkgname")
-        .agg(F.max("last_uptime").alias("last_uptime"), F.sum("runs").alias("runs"))
+        .agg(
+            F.max("last_uptime").alias("last_uptime"),
+            F.sum(F.when(start == session, F.col("runs"))).alias("runs"),
+            F.bool_or("changed").alias("changed"),
+        )
     )
 
 
+def _summarize(plays: DataFrame) -> DataFrame:
+    """The sessions that have a changed play."""
+    sessions = plays.groupBy(*_SESSION).agg(
+        F.max("last_uptime").alias("last_uptime"),
+        F.sum("runs").alias("runs"),
+        F.count("runs").alias("games"),
+        F.bool_or("changed").alias("changed"),
+    )
+    return sessions.where("changed")
+
+
 def track_sessions(
     runs: DataFrame,
     output_dir: str,
-    max_gap: int = 1800,
+    max_gap: int = SESSION_GAP,
     rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep every user's sessions: game runs that follow each other within ``max_gap``.
 
-    Beside the sessions, the games of each are stored, so that the count of distinct games stays
-    exact when a late run joins two sessions into one.
+    Beside the sessions, the games of each (its plays) are stored, so that the count of distinct
+    games stays exact when a late run joins two sessions into one.
     """
     spark, gone = runs.sparkSession, F.col("runs").isNull()
-    sessions = KeyedTable(spark, f"{output_dir}/sessions", f"{_SPAN_SCHEMA}, games bigint", _SESSION)
+    sessions = KeyedTable(spark, f"{output_dir}/sessions", f"{_SPAN}, games bigint", _SESSION)
     plays = KeyedTable(
-        spark, f"{output_dir}/plays", f"{_SPAN_SCHEMA}, pkgname string", [*_SESSION, "pkgname"]
+        spark, f"{output_dir}/plays", f"{_SPAN}, pkgname string", [*_SESSION, "pkgname"]
     )
+    as_span = {"last_uptime": F.col("first_uptime"), "runs": F.lit(1), "is_new": F.lit(True)}
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        changes = materialize(_regroup(_place_in_sessions(plays, batch, max_gap)), "changes")
+        pieces = materialize(batch, "arrived").withColumns(as_span)
+        if not plays.is_new:
+            stored = plays.lookup(materialize(pieces.select("aid").distinct(), "users"))
+            pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
+            pieces = materialize(pieces, "pieces")
+        regrouped = materialize(per_key(pieces, ["aid"], partial(_regroup, max_gap)), "plays")
         # The plays are committed last, so that a replay derives the same changes from them.
         if not has_merged(sessions, progress):
-            summaries = changes.groupBy(*_SESSION).agg(
-                F.max("last_uptime").alias("last_uptime"),
-                F.sum("runs").alias("runs"),
-                F.count("runs").alias("games"),
-            )
-            sessions.merge(summaries, progress, gone)
-        plays.merge(changes, progress, gone)
-
-    uptime = parse_uptime(F.col("uptime"))
-    usable = game_runs(runs, rules).select("aid", "pkgname", uptime.alias("first_uptime")).dropna()
-    maintain(plays, usable.withColumn("last_uptime", F.col("first_uptime")), merge, interval)
+            sessions.merge(_summarize(regrouped), progress, gone)
+        plays.merge(regrouped.where("changed"), progress, gone)
+
+    uptime = parse_uptime(F.col("uptime")).alias("first_uptime")
+    usable = game_runs(runs, rules).select("aid", "pkgname", uptime).dropna()
+    maintain(plays, usable, merge, interval)
     return sessions.read()
 
 

@@ -45,7 +45,7 @@ def _agree(one, other) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both hold the same rows equally often, in any order. Doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order. Doubles agree to nine digits."""
     actual = actual.collect() if hasattr(actual, "collect") else actual
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for one, other in zip(actual, expected):

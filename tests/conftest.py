@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
@@ -79,6 +82,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_slices(configure, monkeypatch):
-    """Treat small data like large: no group fits one window, and no partitions are merged."""
+    """Treat small data like large: a key with a few rows is hot, and no partitions are merged."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr("coplay.operators.ordering.WINDOW_ROWS", 0)
+    monkeypatch.setattr("coplay.operators.cousage.SMALL_CATALOGUE", 0)
+    monkeypatch.setattr("coplay.operators.skew.HOT_ROWS", 5)

@@ -60,7 +60,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     games = [f"g{number}" for number in range(330)]
 
     def some_app():
-        return rng.choice(["g0", rng.choice(games), rng.choice([*games, *ODD_NAMES * 6, None, None])])
+        anything = [*games, *ODD_NAMES * 6, None, None]
+        return rng.choice(["g0", rng.choice(games), rng.choice(anything)])
 
     def some_user():
         return rng.choice([SHARED_ID, rng.choice(users), rng.choice(users[:20] + ODD_IDS)])

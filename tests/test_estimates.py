@@ -81,7 +81,8 @@ def test_shared_players_are_exact_for_small_games(spark, folder):
     exact = """
         WITH played AS (
             SELECT *, count(*) OVER (PARTITION BY pkgname) AS players
-            FROM (SELECT DISTINCT aid, pkgname FROM game_rows WHERE aid NOT NULL) QUALIFY players >= 5
+            FROM (SELECT DISTINCT aid, pkgname FROM game_rows WHERE aid NOT NULL)
+            QUALIFY players >= 5
         )
         SELECT x.pkgname, y.pkgname, x.players, y.players,
                count(*) / (x.players + y.players - count(*)) AS overlap

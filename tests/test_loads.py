@@ -74,7 +74,8 @@ def test_installs_leave_the_window_and_late_rows_never_move_time_back(spark, out
 
 def test_the_event_window_accounts_for_every_row_and_moves_on(spark, inputs, output):
     ads = inputs.ads()
-    load_event_window({kind: log.where(F.col("dt") < LAST_DAY) for kind, log in ads.items()}, output)
+    earlier = {kind: log.where(F.col("dt") < LAST_DAY) for kind, log in ads.items()}
+    load_event_window(earlier, output)
     events = load_event_window(ads, output)
     assert_as_stated(events, loads.ad_event_window_load, inputs.folder)
     kept = dict(events.groupBy("kind").sum("copies").collect())
@@ -101,7 +102,8 @@ def test_daily_changes_turn_the_old_audience_into_the_new_one(spark, inputs, out
         assert_as_stated(changes, loads.audience_daily_changes, inputs.folder)
 
     table = stored_audience(spark, output)
-    members = sql_rows(inputs.folder, "SELECT aid, min(wave) FROM waves WHERE aid NOT NULL GROUP BY 1")
+    narrowest = "SELECT aid, min(wave) FROM waves WHERE aid NOT NULL GROUP BY 1"
+    members = sql_rows(inputs.folder, narrowest)
     assert_same_rows(table.read(), members)
     apply_changes(table, changes, LAST_DAY)
     assert_same_rows(table.read(), members)

@@ -89,7 +89,8 @@ def test_lookalikes_install_more_often(spark, medium, output):
 
 def test_learned_tastes_beat_popularity(spark, medium, output):
     played, installed = defaultdict(set), set(sql_rows(medium, "FROM holdings"))
-    for aid, name in sql_rows(medium, "SELECT aid, pkgname FROM active_rows WHERE pkgname NOT NULL"):
+    plays = "SELECT aid, pkgname FROM active_rows WHERE pkgname NOT NULL"
+    for aid, name in sql_rows(medium, plays):
         played[aid].add(name)
     users = Counter(name for names in played.values() for name in names)
     popular = sorted(users, key=lambda name: (-users[name], name))[:60]
@@ -98,12 +99,15 @@ def test_learned_tastes_beat_popularity(spark, medium, output):
     for row in sorted(outcome.rows.collect(), key=lambda row: (-row.score, row.rn)):
         lists[row.aid].append(row.pkgname)
         assert row.rn == len(lists[row.aid])
-    assert all(len(set(lists[aid]) - names) == len(lists[aid]) == 10 for aid, names in played.items())
+    for aid, names in played.items():
+        assert len(set(lists[aid]) - names) == len(lists[aid]) == 10
 
     def hits(lists):
         return sum(any((aid, name) in installed for name in names) for aid, names in lists.items())
 
-    baseline = {aid: [name for name in popular if name not in own][:10] for aid, own in played.items()}
+    baseline = {
+        aid: [name for name in popular if name not in own][:10] for aid, own in played.items()
+    }
     assert hits(lists) >= 1.2 * hits(baseline)
     assert list(outcome.report.values()) == [len(played), hits(lists), hits(baseline)]
 
@@ -154,11 +158,13 @@ def test_categories_are_inferred_without_the_held_out_labels(spark, medium, outp
     outcome = infer_categories(runs, output)
     rows = outcome.rows.collect()
     expected = """
-        SELECT pkgname, mode(gp ORDER BY gp) AS known FROM app_runs WHERE pkgname NOT NULL GROUP BY 1
+        SELECT pkgname, mode(gp ORDER BY gp) AS known
+        FROM app_runs WHERE pkgname NOT NULL GROUP BY 1
         HAVING count(DISTINCT aid) >= 5 AND (known IS NULL OR length(pkgname) % 5 = 0)
     """
     assert_same_rows([row[:2] for row in rows], sql_rows(medium, expected))
-    accuracy = np.mean([row.known_gp == row.predicted_gp for row in rows if row.known_gp is not None])
+    held_out = [row for row in rows if row.known_gp is not None]
+    accuracy = np.mean([row.known_gp == row.predicted_gp for row in held_out])
     assert outcome.report["model_accuracy"] == pytest.approx(accuracy)
     assert accuracy >= outcome.report["commonest_accuracy"] + 0.3
 
@@ -168,7 +174,8 @@ def test_categories_are_inferred_without_the_held_out_labels(spark, medium, outp
 
 
 def test_planted_bad_devices_are_found_and_a_keen_player_is_not(spark, tmp_path):
-    runs = [game(f"u{n}", f"g{k}", k, f"game_{k % 2}") for n in range(400) for k in range(1 + n % 9)]
+    plays = [(n, k) for n in range(400) for k in range(1 + n % 9)]
+    runs = [game(f"u{n}", f"g{k}", k, f"game_{k % 2}") for n, k in plays]
     runs += [game("keen", f"g{k % 9}", k, f"game_{k % 9 % 2}") for k in range(30)]
     runs += [game(SHARED_ID, f"s{k}", k, f"game_{k}") for k in range(15)]
     runs += [game("robot", "g0", k) for k in range(3000)] + [game(None, "g0", 0)] * 3000

@@ -8,20 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coplay.operators.asof import with_latest_event
 from coplay.operators.graph import connected_components, nearest_origins
 from coplay.operators.groups import both_directions, gather_small_groups, member_pairs
 from coplay.operators.nearest import nearest_by_cosine
 from coplay.operators.ordering import number_rows, with_running
 from coplay.operators.sessions import with_session_start
+from coplay.operators.timeline import with_last_click
 from tests.compare import assert_same_rows
 from tests.tables import LARGEST, SMALLEST, frame
 
 
 @pytest.mark.parametrize("include_current", [True, False])
-@pytest.mark.parametrize("largest_group", [None, 300])
+@pytest.mark.parametrize("sliced", [True, False])
 def test_running_totals_are_exact_in_slices_and_in_one_window(
-    spark, many_slices, largest_group, include_current
+    spark, many_slices, sliced, include_current
 ):
     rng = random.Random(1)
     keys = ["hot", "hot", "hot", None, None, "a", "b"]
@@ -32,7 +32,7 @@ def test_running_totals_are_exact_in_slices_and_in_one_window(
         [F.desc("at")],
         sums={"total": F.col("at")},
         maxima={"most": F.col("value")},
-        largest_group=largest_group,
+        sliced=sliced,
         include_current=include_current,
     )
     expected = []
@@ -52,7 +52,8 @@ def test_one_large_group_is_numbered_by_several_tasks(spark, many_slices):
 
 def test_small_groups_are_whole_and_large_ones_are_marked(spark):
     sizes = {"one": 1, "full": 5, "over": 6, "hot": 900}
-    rows = frame(spark, [(k, n) for k, size in sizes.items() for n in range(size)], "k string, n int")
+    members = [(key, number) for key, size in sizes.items() for number in range(size)]
+    rows = frame(spark, members, "k string, n int")
     groups = dict(gather_small_groups(rows.repartition(7), "k", F.col("n"), 5, "ns").collect())
     assert sorted(groups.pop("full")) == [0, 1, 2, 3, 4]
     assert groups == {"one": [0], "over": None, "hot": None}
@@ -68,44 +69,52 @@ def test_every_two_members_pair_up_once(spark):
 def test_pairs_go_both_ways(spark, copies):
     pairs = frame(spark, [("a", "b"), ("c", "c")], "x string, y string")
     expected = [("a", "b"), ("b", "a")] + [("c", "c")] * copies
-    assert_same_rows(both_directions(pairs, "x", "y", copies), expected)
+    assert_same_rows(both_directions(pairs, {"x": "y"}, copies), expected)
 
 
-def test_the_latest_event_is_found_across_slices_of_a_hot_timeline(spark, many_slices):
+@pytest.mark.parametrize("hot", [True, False])
+def test_installs_find_their_last_click_and_its_show(spark, many_slices, hot):
     rng = random.Random(2)
 
-    def moments(count):
+    def moments(kind, count):
         start = datetime(2025, 3, 30)
         draws = ((rng.choice("hhhab"), rng.randrange(200)) for _ in range(count))
-        return sorted({(aid, "app", start + timedelta(minutes=minutes)) for aid, minutes in draws})
+        return [(kind, aid, "app", start + timedelta(minutes=minutes)) for aid, minutes in draws]
 
-    events, probes = moments(60), [*moments(200), ("h", "app", None)]
-    schema = "aid string, pkg string, ts timestamp_ntz"
-    found = with_latest_event(
-        frame(spark, probes, schema), frame(spark, events, schema), "ts", "latest", "earlier"
-    )
+    def times_up_to(events, aid, at):
+        return {ts for _, user, _, ts in events if user == aid and at and ts <= at}
+
+    shows, clicks, installs = moments("show", 40), moments("click", 60), moments("install", 200)
+    schema = "kind string, aid string, pkg string, ts timestamp_ntz"
+    found = with_last_click(frame(spark, shows + clicks + installs, schema), hot)
     expected = []
-    for aid, pkg, at in probes:
-        earlier = [ts for user, _, ts in events if user == aid and at and ts <= at]
-        expected.append((aid, pkg, at, max(earlier, default=None), len(earlier)))
-    assert_same_rows(found, expected)
+    for _, aid, _, at in set(installs):
+        earlier = times_up_to(clicks, aid, at)
+        click = max(earlier, default=None)
+        show = max(times_up_to(shows, aid, click), default=None)
+        expected.append((aid, at, click, show, len(earlier)))
+    columns = ["aid", "ts", "click_ts", "show_ts", "prior_clicks"]
+    assert_same_rows(found.where("kind = 'install'").select(*columns), expected)
 
 
-def test_sessions_join_overlapping_and_nearby_spans(spark, many_slices):
+@pytest.mark.parametrize("hot", [True, False])
+def test_sessions_join_overlapping_and_nearby_spans(spark, many_slices, hot):
     sessions = {
         SMALLEST: [(SMALLEST, SMALLEST)],
-        0: [(0, 500), (5, 6), (100, 101), (510, 520)],
+        0: [(0, 500), *[(0, 0)] * 20, (5, 6), (100, 101), (510, 520)],
         531: [(start, start) for start in range(531, 1500, 10)],
         LARGEST - 10: [(LARGEST - 10, LARGEST - 10), (LARGEST, LARGEST)],
     }
     expected = [("u", *span, start) for start, spans in sessions.items() for span in spans]
     schema = "aid string, first_uptime bigint, last_uptime bigint"
     spans = frame(spark, [row[:3] for row in expected], schema)
-    assert_same_rows(with_session_start(spans, 10), expected)
+    assert_same_rows(with_session_start(spans, 10, hot), expected)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component_though_no_batch_sees_much_of_it(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     chain = [(f"n{number:03}", f"n{number + 1:03}") for number in range(400)]
+    random.Random(5).shuffle(chain)
     edges = frame(spark, [*chain, ("x", "y"), ("y", "z"), ("x", "z")], "src string, dst string")
     groups = connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
     assert_same_rows(groups.drop("component"), [("n000", 401), ("x", 3)])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay import Rules
+from coplay.operators.apps import app_id
 from coplay.operators.cousage import CoUsage
 from coplay.plans.ranking.job import run_ranking_job
 from coplay.sources.inputs import Inputs
@@ -22,7 +23,7 @@ RUNS = [
     game("single", "b", 1),
     *(game("no-uptime", name, at) for name, at in [("a", None), ("b", 3)]),
     *(game("no-name", name, at) for name, at in [(None, 3), ("c", 4)]),
-    *(game("mixed", name, 9, gp) for name, gp in [("b", "game_rpg"), ("z", "tool"), ("a", "game_")]),
+    *(game("mixed", name, 9, gp) for name, gp in zip("bza", ["game_rpg", "tool", "game_"])),
     *(game("boundary", "d", at) for at in range(50)),
     *(game("heavy", "e", at) for at in range(51)),
     *(game("busiest", "fg"[at % 2], at) for at in range(49)),
@@ -60,7 +61,8 @@ def rank_by_hand(rows):
     by_user, sums, sizes, lists = defaultdict(list), Counter(), Counter(), defaultdict(list)
     for aid, name, uptime, gp, _ in rows:
         if gp and gp.startswith("game_"):
-            by_user[aid].append((name, None if uptime in [None, *MALFORMED_UPTIMES] else int(uptime)))
+            at = None if uptime in [None, *MALFORMED_UPTIMES] else int(uptime)
+            by_user[aid].append((name, at))
     for aid, runs in by_user.items():
         if aid is None or len(runs) <= 50:
             sizes.update(name for name, _ in runs)
@@ -79,8 +81,10 @@ def rank_by_hand(rows):
     ]
 
 
-def test_the_job_writes_the_expected_ranking_and_counts_its_pairs(spark, tmp_path, output):
-    run = run_ranking_job(spark, write_tables(tmp_path, app_runs=RUNS) + "/app_runs.parquet", output)
+@pytest.mark.parametrize("cache", [False, True])
+def test_the_job_writes_the_expected_ranking_and_counts_its_pairs(spark, tmp_path, output, cache):
+    path = write_tables(tmp_path, app_runs=RUNS) + "/app_runs.parquet"
+    run = run_ranking_job(spark, path, output, cache=cache)
     assert (run.row_pairs, run.malformed_uptimes) == (3 + 1 + 1 + 1176, 0)
     assert_same_rows(rounded(run.ranking), RANKING)
     assert_same_rows(rounded(spark.read.orc(output)), RANKING)
@@ -93,7 +97,8 @@ def test_orc_input_needs_no_extension_no_load_day_and_no_textual_uptime(spark, t
     for number, file in enumerate((tmp_path / "written").glob("*.orc")):
         (tmp_path / "runs" / f"{number:06}_0").write_bytes(file.read_bytes())
     spark.range(3).write.orc(output)
-    assert_same_rows(rounded(run_ranking_job(spark, str(tmp_path / "runs"), output).ranking), RANKING)
+    run = run_ranking_job(spark, str(tmp_path / "runs"), output)
+    assert_same_rows(rounded(run.ranking), RANKING)
 
 
 def test_malformed_uptimes_are_reported_and_stop_a_strict_run(spark, tmp_path, output):
@@ -126,13 +131,23 @@ def test_self_pairs_take_as_many_ranks_as_the_rules_say(spark, self_pairs, copie
     assert_same_rows(rounded(usage.top(9, chosen)), [row for row in kept if row[0] in "af"])
 
 
+def test_names_that_share_an_id_are_encoded_again(spark, monkeypatch):
+    def poor_at_first(name, seed):
+        return app_id(F.length(name) if seed == 0 else name, seed)
+
+    monkeypatch.setattr("coplay.operators.apps.app_id", poor_at_first)
+    usage = usage_of(spark, RUNS)
+    assert usage.games.seed == 1
+    assert_same_rows(rounded(usage.ranking()), RANKING)
+
+
 def test_a_pattern_can_choose_the_categories(spark):
     usage = usage_of(spark, RUNS, category_pattern="(?i)game_a$")
     assert dict(usage.popularity.collect()) == {"h": 2}
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_lists_too_long_for_one_window_match_a_count_by_hand(spark, awkward, many_slices, partitions):
+def test_lists_too_long_for_a_task_match_a_count_by_hand(spark, awkward, many_slices, partitions):
     ranking = CoUsage.of(Inputs(spark, awkward).runs.repartition(partitions)).ranking()
     assert_same_rows(ranking, rank_by_hand(awkward_rows()["app_runs"]))
 

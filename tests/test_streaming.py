@@ -9,7 +9,7 @@ from coplay import streaming
 from coplay.operators.audience import audience, offer_lists
 from coplay.sources.inputs import Inputs
 from coplay.streaming.clicks import track_click_matches
-from coplay.streaming.cousage import track_pair_sums, track_popularity
+from coplay.streaming.cousage import refresh_neighbors, track_pair_sums, track_popularity
 from coplay.streaming.membership import track_membership
 from coplay.streaming.rates import track_audience_rates, track_hourly_rates
 from coplay.streaming.sessions import track_sessions
@@ -39,6 +39,9 @@ def streams(spark, awkward):
         "stream_pair_sums": lambda inputs, output: track_pair_sums(
             inputs.stream("app_runs"), output
         ),
+        "stream_game_neighbors": lambda inputs, output: refresh_neighbors(
+            inputs.stream("app_runs"), output
+        ),
         "stream_click_show_match": lambda inputs, output: track_click_matches(
             inputs.ad_streams("show", "click"), output
         ),

@@ -26,7 +26,9 @@ def events(*pairs):
 
 TABLES = {
     "app_runs": RUNS,
-    "ad_shows": events(("v1", "a"), ("v1", "a"), ("v2", "a"), ("v3", "b"), ("v4", "c"), (None, "a")),
+    "ad_shows": events(
+        ("v1", "a"), ("v1", "a"), ("v2", "a"), ("v3", "b"), ("v4", "c"), (None, "a")
+    ),
     "ad_clicks": events(("v1", "a"), ("v3", "b"), ("v3", "b"), ("v5", "d")),
     "ad_installs": events(("v1", "a"), ("v3", "c"), ("v5", "d")),
     "device_installs": events(("v1", "b"), ("v2", "c"), ("v3", "a"), ("v4", "z"), (None, "b")),
