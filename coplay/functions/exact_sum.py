@@ -1,27 +1,39 @@
 """Sums from which a term can be taken out again without leaving a trace.
 
 Pair contributions span twenty orders of magnitude. Withdrawing a large one from a floating-point
-sum would leave an error bigger than the small ones that remain. Each term is therefore written as
-two integers, its first and second 60 binary places, and the integers are summed as decimals.
+sum would leave an error bigger than the small ones that remain. Each term is therefore cut into
+integer parts of 20 binary places, which are summed separately. Six parts hold every digit of the
+smallest contribution, and a bigint holds the sum of a trillion of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PART_TYPE = "decimal(38,0)"
-_UNIT = float(2**60)
+PARTS = 6
+_BITS = 20
+_BASE, _MASK = 2.0**_BITS, 2**_BITS - 1
+
+
+def split_term(term: Column) -> list[Column]:
+    """The bigint parts of a double from 0 to below 8. Negate them all to withdraw the term."""
+    scaled = term * _BASE**3
+    upper = scaled.cast("bigint")
+    lower = ((scaled - upper) * _BASE**3).cast("bigint")
+    return [*_thirds(upper), *_thirds(lower)]
 
 
-def split_term(term: Column) -> tuple[Column, Column]:
-    """The coarse and fine integer parts of a double between -8 and 8."""
-    scaled = term * _UNIT
-    coarse = scaled.cast("bigint")
-    fine = ((scaled - coarse) * _UNIT).cast("bigint")
-    return coarse.cast(PART_TYPE), fine.cast(PART_TYPE)
+def _thirds(number: Column) -> list[Column]:
+    middle = F.shiftright(number, _BITS)
+    return [F.shiftright(middle, _BITS), middle.bitwiseAND(_MASK), number.bitwiseAND(_MASK)]
 
 
-def join_parts(coarse: Column, fine: Column) -> Column:
-    """The double that summed coarse and fine parts stand for."""
-    return (coarse.cast("double") + fine.cast("double") / F.lit(_UNIT)) / F.lit(_UNIT)
+def join_parts(parts: Sequence[Column]) -> Column:
+    """The double that summed parts stand for."""
+    total = F.lit(0.0)
+    for part in reversed(parts):
+        total = (total + part) / _BASE
+    return total

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import best_by
+from coplay.functions.nulls import present
 from coplay.models.outcome import Outcome, conclude
 from coplay.operators.categories import main_categories
 from coplay.sources.inputs import Inputs
@@ -47,7 +48,8 @@ def infer_categories(runs: DataFrame, output_dir: str, min_users: int = 5) -> Ou
     Returns:
         ``pkgname``, ``known_gp`` and ``predicted_gp``.
     """
-    used = materialize(runs.select("aid", "pkgname").dropna().distinct(), "used")
+    named = runs.where(present("aid", "pkgname"))
+    used = materialize(named.select("aid", "pkgname").distinct(), "used")
     known = F.col("known_gp")
     apps = materialize(
         used.groupBy("pkgname")

@@ -11,9 +11,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay.functions.nulls import present
 from coplay.models.outcome import Outcome, conclude
 from coplay.operators.activity import is_game
 from coplay.operators.rates import AdLogs, ad_events, totals
+from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize, scratch_folder
@@ -33,27 +35,28 @@ def device_behaviour(runs: DataFrame, ads: AdLogs, rules: Rules = DEFAULT_RULES)
         effective number of categories among its games; ``shows``, ``clicks`` and ``installs``; and
         ``unshown_clicks``, its clicks on an app beyond the times that the app was shown to it.
     """
-    per_category = (
-        runs.dropna(subset="aid")
-        .groupBy("aid", "gp")
-        .agg(
-            F.count_distinct(F.when(is_game(rules), F.col("pkgname"))).alias("games"),
-            F.count("*").alias("runs"),
-            F.min("dt").alias("first_day"),
-            F.max("dt").alias("last_day"),
-        )
+    known = runs.where(present("aid")).select("aid", "pkgname", "gp", "dt")
+    playing = per_key(known, ["aid"], lambda part, _hot: _play_behaviour(part, rules))
+    unshown = F.sum(F.greatest(F.col("clicks") - F.col("shows"), F.lit(0))).alias("unshown_clicks")
+    per_app = ad_events(ads).where(present("aid")).groupBy("aid", "pkg").agg(*totals())
+    return playing.join(per_app.groupBy("aid").agg(*totals(), unshown), "aid", "full").fillna(0)
+
+
+def _play_behaviour(runs: DataFrame, rules: Rules) -> DataFrame:
+    per_category = runs.groupBy("aid", "gp").agg(
+        F.count_distinct(F.when(is_game(rules), F.col("pkgname"))).alias("games"),
+        F.count("*").alias("runs"),
+        F.min("dt").alias("first_day"),
+        F.max("dt").alias("last_day"),
     )
     games = F.nullif("games", F.lit(0))
     entropy = F.log(F.sum(games)) - F.sum(games * F.log(games)) / F.sum(games)
     days = F.datediff(F.max("last_day"), F.min("first_day")) + 1
-    playing = per_category.groupBy("aid").agg(
+    return per_category.groupBy("aid").agg(
         F.sum("runs").alias("runs"),
         (F.sum("runs") / days).alias("runs_per_day"),
         F.exp(entropy).alias("tastes"),
     )
-    unshown = F.sum(F.greatest(F.col("clicks") - F.col("shows"), F.lit(0))).alias("unshown_clicks")
-    per_app = ad_events(ads).dropna(subset="aid").groupBy("aid", "pkg").agg(*totals())
-    return playing.join(per_app.groupBy("aid").agg(*totals(), unshown), "aid", "full").fillna(0)
 
 
 def _signals() -> dict[str, Column]:

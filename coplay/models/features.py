@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coplay.concurrency import concurrently
 from coplay.functions.measures import ratio
+from coplay.functions.nulls import present
 from coplay.operators.categories import main_categories
 from coplay.operators.cousage import CoUsage
 from coplay.operators.skew import per_key
@@ -76,7 +77,7 @@ def learn_tastes(
     relevant = advertised.union(lists.select("pkg2name")).distinct()
     facts = categories.join(relevant.withColumn("hash", F.xxhash64("pkg")), "pkg", "full")
     sightings = installs.select("aid", "pkg", "dt").union(runs.select("aid", "pkgname", "dt"))
-    users = _describe_users(sightings.dropna(), materialize(facts, "app-facts"))
+    users = _describe_users(sightings.where(present("aid", "pkg")), materialize(facts, "facts"))
 
     entry = F.struct("rn", F.xxhash64("pkg2name").alias("hash"))
     related = lists.groupBy(F.col("pkg1name").alias("pkg")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import ratio
+from coplay.functions.nulls import present
 from coplay.models import classifier
 from coplay.models.outcome import Outcome, conclude
 from coplay.operators.activity import is_game
@@ -24,7 +25,7 @@ HALF_WEIGHT_RANK = 20
 
 def game_appeal(runs: DataFrame, conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per ``pkgname``, its ``appeal``: how close it is to the apps that ads get installed most."""
-    converted = conversions.dropna(subset=["aid", "pkg"]).groupBy("pkg")
+    converted = conversions.where(present("aid", "pkg")).groupBy("pkg")
     winners = materialize(converted.agg(F.count_distinct("aid").alias("users")), "winners")
     everyone = winners.agg(F.sum("users")).first()[0] or 1
     lists = as_lists(CoUsage.of(runs, rules).related(WIDEST_WAVE, winners.select("pkg")))
@@ -41,7 +42,7 @@ def describe_players(runs: DataFrame, appeal: DataFrame, rules: Rules = DEFAULT_
     """
     games, total = F.count_if("game"), F.zeroifnull(F.sum("appeal"))
     return (
-        runs.dropna(subset="aid")
+        runs.where(present("aid"))
         .groupBy("aid", "pkgname")
         .agg(F.bool_or(is_game(rules)).alias("game"), F.count("*").alias("runs"))
         .join(materialize(appeal, "appeal"), "pkgname", "left")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from coplay.concurrency import concurrently
 from coplay.functions.measures import ratio
+from coplay.functions.nulls import present
 from coplay.models import classifier
 from coplay.models.features import learn_tastes, record_features, taste_features, with_track_records
 from coplay.models.outcome import Outcome, conclude
+from coplay.operators.audience import distinct_offers
 from coplay.operators.days import days_before, load_days, split_by_age
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
@@ -28,7 +30,7 @@ def response_cases(attempts: DataFrame, successes: DataFrame) -> DataFrame:
         successes.select(*case, F.lit(True))
     )
     return (
-        events.dropna()
+        events.where(present("aid", "pkg"))
         .groupBy(*case)
         .agg(F.bool_or("later").alias("label"), F.bool_and("later").alias("stray"))
         .where(~F.col("stray"))
@@ -60,7 +62,7 @@ def predict_response(
         return materialize_measured(with_track_records(cases, is_training), "records", **tally)
 
     def tastes() -> tuple[DataFrame, DataFrame]:
-        advertised = materialize(attempts.select("pkg").dropna().distinct(), "advertised")
+        advertised = materialize(distinct_offers(attempts), "advertised")
         known = (split_by_age(log, last_day, 1)[0] for log in (runs, installs))
         return learn_tastes(*known, advertised, rules)
 

@@ -1,13 +1,20 @@
-"""Taste segments of the active players, by the game categories that they run."""
+"""Taste segments of the active players, by the game categories that they run.
+
+The segments are found by k-means, started from the obvious grouping by favourite category. Every
+pass tightens that grouping, and the result is the same on every run. Random starts, the only ones
+that Spark ML offers, tend to end up looser than it.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import best_by
+from coplay.functions.nulls import present
 from coplay.operators.activity import game_runs, is_active
 from coplay.operators.groups import gather_small_groups
 from coplay.rules import DEFAULT_RULES, Rules
@@ -15,14 +22,17 @@ from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
 from coplay.sources.workspace import materialize, scratch_folder
 
-# The commonest categories span the space in which segments are found. Means and distances are
-# computed over all categories.
-MAX_AXES = 128
+# A centre has a share for this many of the commonest categories. Rarer ones favour no segment, but
+# count in the means and distances that are reported.
+MAX_AXES = 256
+
+# A point in the space of profiles: category to share.
+Centre = dict[str, float]
 
 
 def category_profiles(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per active ``aid``, a ``profile`` that maps each category to its share of the game runs."""
-    known = game_runs(runs, rules).dropna(subset="aid")
+    known = game_runs(runs, rules).where(present("aid"))
     users = gather_small_groups(known, "aid", F.col("gp"), rules.max_runs, "gps")
     rows, categories = F.size("gps"), F.array_distinct("gps")
     shares = F.transform(categories, lambda gp: (rows - F.size(F.array_remove("gps", gp))) / rows)
@@ -30,26 +40,81 @@ def category_profiles(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return users.where(is_active(rows, rules)).select("aid", profile)
 
 
-def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment`` to stored profiles by k-means."""
-    usage = profiles.select(F.explode("profile")).groupBy("key").count()
-    axes = [row.key for row in usage.orderBy(F.desc("count"), "key").take(MAX_AXES)]
+def _commonest(rows: DataFrame, value: Column, limit: int) -> list:
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+
+
+def _top_category() -> Column:
+    """The category with the largest share in a profile, ties going to the smallest."""
+    largest = F.array_max(F.map_values("profile"))
+    return F.array_min(F.map_keys(F.map_filter("profile", lambda _, share: share == largest)))
+
+
+def _centres(profiles: DataFrame, group: Column, axes: list[str]) -> list[Centre]:
+    """The mean profile of every group that has a member."""
+    shares = profiles.withColumn("group", group).select("group", F.explode("profile"))
+    axis = F.when(F.col("key").isin(axes), F.col("key"))
+    totals: dict[int, dict[str | None, float]] = defaultdict(dict)
+    for number, category, total in shares.groupBy("group", axis).sum("value").collect():
+        totals[number][category] = total
+    # The shares of a profile add up to 1, so a group's totals add up to its size.
+    return [
+        {gp: round(total[gp] / sum(total.values()), 9) for gp in axes if gp in total}
+        for _, total in sorted(totals.items())
+    ]
+
+
+def _nearest(centres: list[Centre]) -> Column:
+    """The number of the centre that is nearest to a profile.
+
+    The squared distances leave out the profile's own length, which is the same for every centre.
+    """
+    means = F.from_json(F.lit(json.dumps(centres)), "array<map<string,double>>")
+    lengths = [sum((share**2 for share in centre.values()), 0.0) for centre in centres]
+
+    def closer(distances: Column, entry: Column) -> Column:
+        products = F.transform(means, lambda mean: mean[entry["key"]] * entry["value"])
+        return F.zip_with(distances, products, lambda far, dot: F.coalesce(far - 2 * dot, far))
+
+    return F.aggregate(
+        F.map_entries("profile"),
+        F.lit(lengths),
+        closer,
+        lambda distances: (F.array_position(distances, F.array_min(distances)) - 1).cast("int"),
+    )
+
+
+def _learn_segment(profiles: DataFrame, segments: int, passes: int) -> Column:
+    """An expression for the segment of each of the stored profiles."""
+    axes = _commonest(profiles, F.explode(F.map_keys("profile")), MAX_AXES)
     if not axes:
-        return profiles.withColumn("segment", F.lit(0))
-    position = F.transform(F.lit(axes), lambda gp: F.zeroifnull(F.col("profile")[gp]))
-    points = materialize(profiles.withColumn("position", position), "points")
-    points = points.withColumn("features", array_to_vector("position"))
-    means = KMeans(k=segments, maxIter=15, tol=1e-3, seed=1, predictionCol="segment")
-    return means.fit(points).transform(points).select("aid", "profile", "segment")
+        return F.lit(0)
+    favourites = _commonest(profiles, _top_category(), segments - 1)
+    segment, centres = F.array_position(F.lit(favourites), _top_category()), []
+    for _ in range(passes):
+        previous, centres = centres, _centres(profiles, segment, axes)
+        if centres == previous:
+            break
+        if len(centres) < segments:
+            usual = _commonest(profiles, F.sort_array(F.map_entries("profile")), segments)
+            spare = [dict(profile) for profile in usual if dict(profile) not in centres]
+            centres = (centres + spare)[:segments]
+        segment = _nearest(centres)
+    return segment
 
 
-def segment_players(profiles: DataFrame, path: str, segments: int = 8) -> DataFrame:
+def segment_players(
+    profiles: DataFrame, path: str, segments: int = 8, passes: int = 4
+) -> DataFrame:
     """Cluster the profiles, and write each segment's ``users`` and ``mean_share`` per ``gp``.
 
     Returns:
         ``aid``, ``top_gp``, ``segment``, and the squared ``distance`` to the segment's mean.
     """
-    players = materialize(_with_segment(materialize(profiles, "profiles"), segments), "segments")
+    profiles = materialize(profiles, "profiles")
+    segment = _learn_segment(profiles, segments, passes)
+    players = materialize(profiles.withColumn("segment", segment), "segments")
     shares = players.select("aid", "segment", F.explode("profile").alias("gp", "share"))
     share, mean = F.col("share"), F.col("mean_share")
     means = replace_table(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import wave_of
+from coplay.functions.nulls import present
 from coplay.operators.cousage import CoUsage
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.workspace import broadcast_if_small, materialize
@@ -13,7 +14,7 @@ from coplay.sources.workspace import broadcast_if_small, materialize
 
 def distinct_offers(offers: DataFrame) -> DataFrame:
     """Every advertised ``pkg`` once."""
-    return offers.select("pkg").dropna().distinct()
+    return offers.where(present("pkg")).select("pkg").distinct()
 
 
 def as_lists(ranking: DataFrame) -> DataFrame:

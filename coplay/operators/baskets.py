@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import cosine, highest_first
+from coplay.functions.nulls import present
 from coplay.operators.activity import game_runs, is_active
 from coplay.operators.apps import AppIndex, gather_as_ids
 from coplay.operators.cousage import SIDES
@@ -35,7 +36,7 @@ class Baskets:
         """The named games of each active player. Runs without a name count towards the band."""
 
         def gather(encoded: DataFrame) -> DataFrame:
-            known = encoded.dropna(subset="aid")
+            known = encoded.where(present("aid"))
             users = gather_small_groups(known, "aid", F.struct("app"), rules.max_runs, "runs")
             basket = F.sort_array(F.array_distinct(F.array_compact("runs.app"))).alias("basket")
             active = users.where(is_active(F.size("runs"), rules))
@@ -48,7 +49,7 @@ class Baskets:
         """The installed apps of each user whose number of different apps is in the band."""
 
         def gather(encoded: DataFrame) -> DataFrame:
-            held = encoded.select("aid", "app").dropna().distinct()
+            held = encoded.where(present("aid", "pkgname")).select("aid", "app").distinct()
             users = gather_small_groups(held, "aid", F.col("app"), rules.max_runs, "basket")
             active = users.where(is_active(F.size("basket"), rules))
             return active.withColumn("basket", F.sort_array("basket"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import best_by
+from coplay.functions.nulls import present
 
 
 def main_categories(runs: DataFrame) -> DataFrame:
     """``pkgname`` and ``gp``, its most frequent category. Apps that never have one are absent."""
-    counts = runs.select("pkgname", "gp").dropna().groupBy("pkgname", "gp").count()
+    counts = runs.where(present("pkgname", "gp")).groupBy("pkgname", "gp").count()
     return counts.groupBy("pkgname").agg(best_by(F.col("gp"), F.col("count")).alias("gp"))

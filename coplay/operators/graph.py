@@ -114,7 +114,7 @@ def spread_scores(
     """Random walks that return to their start with probability ``restart`` (PageRank).
 
     Args:
-        edges: Stored rows of ``src``, ``dst`` and the ``share`` of its score that ``src`` passes on.
+        edges: Stored ``src``, ``dst`` and the ``share`` of its score that ``src`` passes on.
         start: ``node`` and one column in ``scores`` per walk. Any other columns divide the rows
             into independent sets of walks.
     """

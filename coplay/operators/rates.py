@@ -79,7 +79,7 @@ def rate_report(
     offer that lacks either kind of event is left out, and a repeated listing repeats its row.
     """
     if audience is None:
-        counted = ad_events(ads, offers)
+        counted = ad_events(ads)
     else:
         counted = user_counts(ads, offers).join(audience, "aid", "left_semi")
     rates = counted.groupBy("pkg").agg(*totals()).select("pkg", observed_rate(name).alias(name))

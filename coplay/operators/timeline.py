@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.functions.nulls import present
 from coplay.operators.ordering import with_running
 from coplay.operators.rates import AdLogs, ad_events
 
@@ -23,7 +24,8 @@ def is_kind(kind: str) -> Column:
 
 def timed_events(ads: AdLogs, offers: DataFrame | None = None) -> DataFrame:
     """``kind``, ``aid``, ``pkg`` and ``ts`` of the events that have all four, resends included."""
-    return ad_events(ads, offers).select("kind", *USER_AND_APP, "ts").dropna()
+    complete = ad_events(ads, offers).where(present(*USER_AND_APP, "ts"))
+    return complete.select("kind", *USER_AND_APP, "ts")
 
 
 def with_last_show(events: DataFrame, hot: bool) -> DataFrame:

@@ -9,10 +9,10 @@ from coplay.functions.measures import highest_first, strength
 from coplay.operators.audience import distinct_offers
 from coplay.operators.cousage import CoUsage
 from coplay.operators.graph import nearest_origins, spread_scores
-from coplay.operators.ordering import number_rows, top_per_key
+from coplay.operators.ordering import top_per_key
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize, materialize_counted
+from coplay.sources.workspace import broadcast_if_small, materialize, materialize_counted
 
 # Walks that travel together as columns of one row, sharing its lookups and its place in a shuffle.
 WALKS_PER_ROW = 16
@@ -43,14 +43,11 @@ def walk_from_offers(
     """Per offer, the games where a walk that keeps returning to the offer is most often found."""
     edges = materialize(weighted_edges(related), "edges")
     origins = distinct_offers(offers).join(edges, F.col("pkg") == F.col("src"), "left_semi")
-    number = F.col("number") - 1
-    walks = materialize(
-        number_rows(origins, [], ["pkg"], "number").select(
-            "pkg",
-            F.floor(number / WALKS_PER_ROW).alias("team"),
-            (number % WALKS_PER_ROW).alias("lane"),
-        ),
-        "walks",
+    numbered = materialize(origins.withColumn("number", F.monotonically_increasing_id()), "walks")
+    walks = numbered.select(
+        "pkg",
+        F.floor(F.col("number") / WALKS_PER_ROW).alias("team"),
+        (F.col("number") % WALKS_PER_ROW).alias("lane"),
     )
     lanes = {f"lane{lane}": (F.col("lane") == lane).cast("double") for lane in range(WALKS_PER_ROW)}
     start = walks.withColumns(lanes).select("team", F.col("pkg").alias("node"), *lanes)
@@ -58,7 +55,7 @@ def walk_from_offers(
         spread_scores(edges, start, list(lanes), iterations)
         .select("team", "node", F.posexplode(F.array(*lanes)).alias("lane", "score"))
         .where(F.col("score") > 0)
-        .join(walks, ["team", "lane"])
+        .join(broadcast_if_small(walks), ["team", "lane"])
         .where(F.col("node") != F.col("pkg"))
     )
     order = [highest_first(F.log10("score"), rules.rank_digits), "node"]

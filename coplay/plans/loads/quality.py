@@ -3,56 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import best_by
 from coplay.operators.activity import is_game
+from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import AD_TABLES, Inputs
 
 LOGS = ("app_runs", "device_installs", *AD_TABLES.values())
 
+# What tells one daily load from another.
+LOAD = ["source", "dt"]
+
 
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
 
-def _distinct_rows(source: str, log: DataFrame) -> DataFrame:
-    """A log's distinct rows, reduced to ``source``, ``dt``, ``aid``, ``app`` and their ``rows``."""
-    app = F.col("pkgname" if "pkgname" in log.columns else "pkg").alias("app")
-    counted = log.groupBy(*log.columns).agg(F.count("*").alias("rows"))
-    return counted.select(F.lit(source).alias("source"), "dt", "aid", app, "rows")
+def _as_records(source: str, log: DataFrame) -> DataFrame:
+    """A log's rows with its name as ``source``, and with the app as ``pkg`` in every log."""
+    return log.withColumnRenamed("pkgname", "pkg").withColumn("source", F.lit(source))
+
+
+def _count_per_user(records: DataFrame, _hot: bool) -> DataFrame:
+    copies = records.groupBy(*records.columns).count()
+    return copies.groupBy(*LOAD, "aid").agg(
+        F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("repeats")
+    )
+
+
+def _describe(key: str, name: str, distinct: str) -> list[Column]:
+    """Aggregates over the ``rows`` per ``key``: its nulls, its distinct values, the hottest one."""
+    value = F.col(key)
+    return [
+        _rows_where(value.isNull()).alias(f"null_{name}s"),
+        F.count(value).alias(distinct),
+        best_by(value, F.col("rows")).alias(f"top_{name}"),
+        F.max(F.when(value.isNotNull(), F.col("rows")).otherwise(0)).alias(f"top_{name}_rows"),
+    ]
 
 
 def profile_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per log and load day: nulls, repeats, distinct users and apps, and the hottest of each.
 
-    Every log is scanned once, and each aggregation feeds on the smaller result of the one before.
+    Copies of a row have the same user, so one shuffle by user finds both repeats and hot users.
     """
-    values = (
-        reduce(DataFrame.union, (_distinct_rows(source, log) for source, log in logs.items()))
-        .unpivot(["source", "dt", "rows"], ["aid", "app"], "field", "value")
-        .groupBy("source", "dt", "field", "value")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct_rows"))
-    )
-    is_aid, is_app = F.col("field") == "aid", F.col("field") == "app"
-    value, rows = F.col("value"), F.col("rows")
-    aid, app = F.when(is_aid, value), F.when(is_app, value)
-    return values.groupBy("source", "dt").agg(
-        _rows_where(is_aid).alias("row_count"),
-        _rows_where(is_aid & value.isNull()).alias("null_aids"),
-        _rows_where(is_app & value.isNull()).alias("null_apps"),
-        F.sum(F.when(is_aid, rows - F.col("distinct_rows"))).alias("repeated_rows"),
-        F.count(aid).alias("users"),
-        F.count(app).alias("apps"),
-        best_by(aid, rows).alias("top_aid"),
-        F.max(F.when(aid.isNotNull(), rows).otherwise(0)).alias("top_aid_rows"),
-        best_by(app, rows).alias("top_app"),
-        F.max(F.when(app.isNotNull(), rows).otherwise(0)).alias("top_app_rows"),
-    )
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    records = reduce(union, (_as_records(source, log) for source, log in logs.items()))
+    totals = [F.sum("rows").alias("row_count"), F.sum("repeats").alias("repeated_rows")]
+    per_user = per_key(records, ["aid"], _count_per_user)
+    users = per_user.groupBy(*LOAD).agg(*totals, *_describe("aid", "aid", "users"))
+    per_app = records.groupBy(*LOAD, "pkg").agg(F.count("*").alias("rows"))
+    apps = per_app.groupBy(*LOAD).agg(*_describe("pkg", "app", "apps"))
+    counts = ["row_count", "null_aids", "null_apps", "repeated_rows", "users", "apps"]
+    hottest = ["top_aid", "top_aid_rows", "top_app", "top_app_rows"]
+    return users.join(apps, LOAD).select(*LOAD, *counts, *hottest)
 
 
 def summarize_categories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -40,12 +40,12 @@ def load_runs(runs: DataFrame, output_dir: str) -> DataFrame:
     checked = validate_runs(runs)
     days, is_sound = load_days(runs), F.col("status") == ACCEPTED
     sound = checked.where(is_sound).drop("raw_uptime", "status")
-    faulty = checked.where(~is_sound)
-    # Rebalanced, or every task would open a small file for each of the days.
+    # The few faulty rows are gathered, or every task would leave a tiny file for each day.
+    faulty = checked.where(~is_sound).hint("rebalance", "dt")
     accepted, quarantine = concurrently(
         runs.sparkSession,
-        lambda: replace_days(sound.hint("rebalance", "dt"), f"{output_dir}/app_runs", days),
-        lambda: replace_days(faulty.hint("rebalance", "dt"), f"{output_dir}/quarantine", days),
+        lambda: replace_days(sound, f"{output_dir}/app_runs", days),
+        lambda: replace_days(faulty, f"{output_dir}/quarantine", days),
     )
     return accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantine.drop("raw_uptime"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coplay.operators.activity import (
@@ -16,9 +16,9 @@ from coplay.operators.cousage import CoUsage
 from coplay.operators.groups import turn_around
 from coplay.operators.ordering import with_running
 from coplay.operators.pairs import run_pairs, sums_with_users
+from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize
 
 
 def ordered_histories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,13 +63,16 @@ def pair_volume(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def popularity_breakdown(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each game's popularity ``num``, the ``users`` behind it, and the ``heavy_rows`` left out."""
-    plays = materialize(game_runs(runs, rules).groupBy("aid", "pkgname").count(), "plays")
-    heavy_users = (
-        plays.groupBy("aid").agg((F.sum("count") > rules.max_runs).alias("heavy")).where("heavy")
-    )
-    counts = F.col("heavy").isNull()
+
+    def with_user_total(part: DataFrame, hot: bool) -> DataFrame:
+        plays = part.groupBy("aid", "pkgname").count()
+        if hot:
+            return plays.join(part.groupBy("aid").count().toDF("aid", "total"), "aid", "left")
+        return plays.withColumn("total", F.sum("count").over(Window.partitionBy("aid")))
+
+    counts = F.col("aid").isNull() | (F.col("total") <= rules.max_runs)
     return (
-        plays.join(materialize(heavy_users, "heavy-users"), "aid", "left")
+        per_key(game_runs(runs, rules).select("aid", "pkgname"), ["aid"], with_user_total)
         .groupBy("pkgname")
         .agg(
             F.sum(F.when(counts, F.col("count"))).alias("num"),

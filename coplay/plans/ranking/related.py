@@ -19,13 +19,13 @@ from coplay.sources.workspace import broadcast_if_small, materialize
 
 def score_categories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score pairs of categories like pairs of games. A game paired with itself says nothing."""
-    users = materialize(light_users(runs, rules, carry=["gp"]).toDF("user", "runs"), "users")
+    users = light_users(runs, rules, carry=["gp"]).toDF("user", "runs")
     anonymous = game_runs(runs, rules).where(F.col("aid").isNull())
     counted = anonymous.select("gp").union(users.select(F.explode("runs.gp")))
-    sizes = broadcast_if_small(materialize(counted.groupBy("gp").count(), "categories"))
+    sizes = counted.groupBy("gp").count()
     categories = ("first.gp", "second.gp")
     pairs = (
-        run_pairs(usable_histories(users, rules).repartition("user"))
+        run_pairs(usable_histories(users, rules))
         .where(F.col("app1") != F.col("app2"))
         .withColumns({"gp1": F.least(*categories), "gp2": F.greatest(*categories)})
     )

@@ -55,7 +55,6 @@ def export_target_lists(installs: DataFrame, lists: DataFrame, path: str) -> Dat
         prospects(installs, lists)
         .join(broadcast_if_small(entries), ["pkg", "best_rn"])
         .select("pkg", "aid", "best_rn", "via", "matches", wave, "offer_key")
-        .hint("rebalance", "offer_key")
     )
     return replace_table(targets, path, ["offer_key"], "parquet").drop("offer_key")
 

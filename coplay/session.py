@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These affect speed only. Every job gives the same rows under Spark's own defaults.
+# These affect speed and memory only. Every job gives the same rows under Spark's own defaults.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
@@ -19,6 +19,10 @@ SQL_DEFAULTS = {
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # All iterations of a graph algorithm then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # The state of the membership stream grows with the audience, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -121,16 +121,20 @@ def _first_data_file(system, status):
     return None
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent`` that lasts at most as long as the application."""
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. These are all that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _open(spark, self.path)
         self._system.mkdirs(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Remove the folder that this object made, without waiting for the application to end."""
+        """Remove the folder now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ class KeyedTable:
     the last commit, so they never see an interrupted merge. The commit also holds the writer's
     ``progress``: data and progress change together, which makes resuming exact.
 
-    After ``compact_after`` merges, the next one rewrites the table as a single folder.
+    After ``compact_after`` merges, the next one rewrites the table as a single folder. Folders
+    that this object wrote itself are removed one rewrite later, when no reader needs them any more.
     """
 
     def __init__(
@@ -37,6 +37,7 @@ class KeyedTable:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._fields = StructType.fromDDL(schema).fields
         self._compact_after = compact_after
+        self._written: list[files.OwnFolder] = []
         self._commit: dict[str, Any] = {"version": 0, "folders": [], "progress": {}}
         if commits := files.list_names(spark, f"{path}/commits"):
             self._commit = json.loads(files.read_text(spark, f"{path}/commits/{commits[-1]}"))
@@ -77,15 +78,17 @@ class KeyedTable:
             deleted.alias("_deleted"),
         )
         if len(kept) >= self._compact_after:
+            self._remove_own_retired()
             rows, kept = self._latest(rows.unionByName(self._versions())), []
         if not kept:
             rows = rows.where(~F.col("_deleted"))
-        folder = f"{version:010d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        commit = {"version": version, "folders": [*kept, folder], "progress": dict(progress)}
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", f"{version:010d}")
+        rows.write.mode("append").parquet(folder.path)
+        commit = {"version": version, "folders": [*kept, folder.name], "progress": dict(progress)}
         name = f"{version:010d}.json"
         files.publish_text(self.spark, f"{self.path}/commits", name, json.dumps(commit))
         self._commit = commit
+        self._written.append(folder)
 
     def accumulate(
         self,
@@ -107,10 +110,16 @@ class KeyedTable:
         self.merge(changes, progress, delete_when)
 
     def retired_folders(self) -> list[str]:
-        """Folders left by compactions and interrupted merges, for a retention job to clear."""
+        """Folders that the table no longer uses, for a retention job to clear."""
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in self._commit["folders"]]
 
+    def _remove_own_retired(self) -> None:
+        for folder in list(self._written):
+            if folder.name not in self._commit["folders"]:
+                folder.remove()
+                self._written.remove(folder)
+
     def _versions(self) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version int, _deleted boolean")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in self._commit["folders"]))

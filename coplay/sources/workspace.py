@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.sources import files
-from coplay.sources.files import TemporaryFolder
+from coplay.sources.files import OwnFolder
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the enclosing scope, or else the application, ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), f"coplay-{label}")
+    folder = OwnFolder(spark, shared_folder(spark), f"coplay-{label}")
+    folder.remove_at_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path
@@ -43,7 +44,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, so that streams leave none."""
-    made: list[TemporaryFolder] = []
+    made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
         yield

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.functions.exact_sum import PART_TYPE, join_parts, split_term
+from coplay.functions.exact_sum import PARTS, join_parts, split_term
 from coplay.functions.measures import affinity
 from coplay.operators.activity import game_runs, gather_runs, usable_histories
 from coplay.operators.cousage import as_ranking, closest_first
@@ -29,6 +29,9 @@ from coplay.streaming.runner import Progress, has_merged, maintain
 # Of a heavy user only the id is kept, with null runs.
 _USERS_SCHEMA = "aid string, runs array<struct<uptime:bigint,app:string>>"
 
+_SUM_PARTS = [f"part{place}" for place in range(PARTS)]
+_PAIR_MEASURES = ["row_pairs", *_SUM_PARTS]
+
 # Changes a table by the runs of a batch's users, old (``sign`` -1) and new (+1), and by the batch.
 Update = Callable[[KeyedTable, DataFrame, DataFrame, Progress], None]
 
@@ -87,23 +90,22 @@ def _update_popularity(
 
 
 def _pair_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    schema = f"pkg1 string, pkg2 string, row_pairs bigint, coarse {PART_TYPE}, fine {PART_TYPE}"
+    schema = ", ".join(["pkg1 string, pkg2 string", *(f"{name} bigint" for name in _PAIR_MEASURES)])
     return KeyedTable(spark, f"{output_dir}/pair_sums", schema, ["pkg1", "pkg2"])
 
 
 def _update_pairs(
     rules: Rules, table: KeyedTable, users: DataFrame, _batch: DataFrame, progress: Progress
 ) -> None:
-    measures = ["row_pairs", "coarse", "fine"]
-    parts = split_term(F.col("sign") * F.col("contribution"))
+    parts = [F.col("sign") * part for part in split_term(F.col("contribution"))]
     pairs = run_pairs(usable_histories(users, rules))
-    steps = pairs.select("app1", "app2", "sign", *parts).toDF(*table.keys, *measures)
-    sums = [F.sum(name).alias(name) for name in measures]
+    steps = pairs.select("app1", "app2", "sign", *parts).toDF(*table.keys, *_PAIR_MEASURES)
+    sums = [F.sum(name).alias(name) for name in _PAIR_MEASURES]
     table.accumulate(steps, sums, progress, F.col("row_pairs") == 0)
 
 
 def _read_pairs(table: KeyedTable) -> DataFrame:
-    pair_sum = join_parts(F.col("coarse"), F.col("fine")).alias("pair_sum")
+    pair_sum = join_parts([F.col(name) for name in _SUM_PARTS]).alias("pair_sum")
     return table.read().select("pkg1", "pkg2", "row_pairs", pair_sum)
 
 

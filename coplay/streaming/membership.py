@@ -10,8 +10,8 @@ from coplay.functions.nulls import present
 from coplay.operators.audience import offer_lists, seed_games
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
-from coplay.sources.workspace import scratch_folder
-from coplay.streaming.runner import Progress, maintain
+from coplay.sources.workspace import materialize, scratch_folder
+from coplay.streaming.runner import maintain
 
 
 def track_membership(
@@ -19,24 +19,26 @@ def track_membership(
 ) -> DataFrame:
     """Keep each member's best rank and wave, and the times of the installs that qualify them.
 
+    Spark's state holds one small row per member, and only the members of a batch are written.
+
     Args:
         installs: A stream of installs.
         lists: The offers' neighbour lists, which stay fixed.
     """
     schema = "aid string, best_rn int, wave int, first_ts timestamp_ntz, last_ts timestamp_ntz"
     table = KeyedTable(lists.sparkSession, f"{output_dir}/members", schema, ["aid"])
-    aggregates = [F.min(name).alias(name) for name in ("best_rn", "wave", "first_ts")]
-    aggregates.append(F.max("last_ts").alias("last_ts"))
-
-    def merge(batch: DataFrame, progress: Progress) -> None:
-        rank, time = F.col("rn"), F.col("ts")
-        qualifying = batch.join(seed_games(lists), "pkg").withColumns(
-            {"best_rn": rank, "wave": wave_of(rank), "first_ts": time, "last_ts": time}
+    members = (
+        installs.where(present("aid"))
+        .join(materialize(seed_games(lists), "seeds"), "pkg")
+        .groupBy("aid")
+        .agg(
+            F.min("rn").alias("best_rn"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
-        table.accumulate(qualifying, aggregates, progress)
-
-    known = installs.where(present("aid")).select("aid", "pkg", "ts")
-    return maintain(table, known, merge, interval)
+        .withColumn("wave", wave_of(F.col("best_rn")))
+    )
+    return maintain(table, members, table.merge, interval, "update")
 
 
 def stream_audience_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,19 @@ import pytest
 from coplay.cli import main
 from coplay.jobs import BATCH_JOBS, STREAM_JOBS
 from coplay.plans import ranking, targeting
+from coplay.session import SQL_DEFAULTS
 from coplay.sources.catalog import name_inputs
 from coplay.sources.inputs import Inputs
 from tests.compare import assert_as_stated, sql_rows
 
 
+@pytest.fixture(autouse=True)
+def command_line_settings(configure):
+    """Have the settings that a command gives the shared session taken back after the test."""
+    for key, value in SQL_DEFAULTS.items():
+        configure(key, value)
+
+
 @pytest.mark.parametrize("arguments", ["", "rank", "rank in", "rank in out --max-runs 1"])
 def test_bad_arguments_print_the_usage_and_write_nothing(arguments, capsys, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
@@ -43,6 +51,14 @@ def test_ranking_waves_and_rates_chain_through_named_tables(spark, small, output
     assert_as_stated(spark.read.orc(f"{output}/ctr"), targeting.audience_ctr_report, small)
 
 
+def test_a_table_can_be_ranked_and_the_ranking_used_again(spark, small, output):
+    [table] = name_inputs(Inputs(spark, small), ["app_runs"], "nightly_").values()
+    assert main(["rank", table, f"{output}/ranking", "--table"]) == 0
+    assert main(["export-lists", small, f"{output}/lists", f"--ranking={output}/ranking"]) == 0
+    exported = spark.read.parquet(f"{output}/lists").drop("offer_key")
+    assert_as_stated(exported, targeting.offer_audience_export, small)
+
+
 def test_any_query_can_be_written(spark, small, output):
     assert main(["query", "game_popularity", small, output, "--format=parquet"]) == 0
     assert_as_stated(spark.read.parquet(output), ranking.game_popularity, small)

@@ -42,6 +42,7 @@ def test_the_best_value_is_never_null_and_ties_go_to_the_smallest(spark):
 
 def test_withdrawing_large_terms_leaves_a_tiny_one_intact(spark):
     tiny = 3.3e-20
-    terms = frame(spark, zip([2.09, tiny, 0.7, -2.09, -0.7]), "term double")
-    total = join_parts(*map(F.sum, split_term(F.col("term"))))
+    steps = [(1, 2.09), (1, tiny), (1, 0.7), (-1, 2.09), (-1, 0.7)]
+    terms = frame(spark, steps, "sign int, term double")
+    total = join_parts([F.sum(F.col("sign") * part) for part in split_term(F.col("term"))])
     assert terms.agg(total).first()[0] == tiny

@@ -135,7 +135,7 @@ def test_embeddings_put_games_of_one_category_together(spark, medium):
     assert np.mean([category[row.pkgname] == category[row.nearest] for row in rows]) > 0.8
 
 
-def test_segments_are_about_as_tight_as_grouping_by_top_category(spark, medium, output):
+def test_segments_are_tighter_than_grouping_by_top_category(spark, medium, output):
     runs = pd.DataFrame(sql_rows(medium, "SELECT aid, gp FROM active_rows"), columns=["aid", "gp"])
     profiles = pd.crosstab(runs.aid, runs.gp, normalize="index")
     found = segment_players(category_profiles(Inputs(spark, medium).runs), output)
@@ -147,12 +147,20 @@ def test_segments_are_about_as_tight_as_grouping_by_top_category(spark, medium,
     assert players.top_gp.to_dict() == profiles.idxmax(axis=1).to_dict()
     assert np.allclose(players.distance, distances(players.segment))
     assert players.groupby(profiles.apply(tuple, axis=1)).segment.nunique().max() == 1
-    common = players.top_gp.isin(players.top_gp.value_counts().index[:7])
-    assert players.distance.sum() <= 1.2 * distances(players.top_gp.where(common, "rest")).sum()
+    fans = Counter(players.top_gp)
+    common = players.top_gp.isin(sorted(fans, key=lambda gp: (-fans[gp], gp))[:7])
+    assert players.distance.sum() <= distances(players.top_gp.where(common, "rest")).sum()
     sizes = dict(spark.read.orc(output).select("segment", "users").collect())
     assert sizes == players.segment.value_counts().to_dict() and sorted(sizes) == list(range(8))
 
 
+def test_all_segments_are_used_even_with_few_categories(spark, output):
+    mixes = [(user, run, run > user % 11) for user in range(60) for run in range(12)]
+    rows = [game(f"u{user}", "a", run, f"game_{kind}") for user, run, kind in mixes]
+    players = segment_players(category_profiles(frame(spark, rows, schema_of("app_runs"))), output)
+    assert {row.segment for row in players.collect()} == set(range(8))
+
+
 def test_categories_are_inferred_without_the_held_out_labels(spark, medium, output):
     runs = Inputs(spark, medium).runs
     outcome = infer_categories(runs, output)

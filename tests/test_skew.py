@@ -35,6 +35,8 @@ def test_even_keys_are_all_ordinary(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "game_popularity",
+        "input_quality_profile",
         "install_click_attribution",
         "offer_frequency_response",
         "offer_user_funnel",

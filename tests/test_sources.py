@@ -70,6 +70,18 @@ def test_a_keyed_table_follows_its_merges(spark, output, compact_after):
     assert len(table.retired_folders()) == (2 if compact_after == 2 else 0)
 
 
+def test_a_writer_clears_its_own_old_folders_and_no_others(spark, output):
+    def merge(table, times):
+        for number in range(times):
+            table.merge(frame(spark, [(str(number), number)], SCHEMA), {})
+
+    merge(KeyedTable(spark, output, SCHEMA, ["name"]), 1)
+    table = KeyedTable(spark, output, SCHEMA, ["name"], compact_after=1)
+    merge(table, 5)
+    assert [int(Path(path).name[:10]) for path in table.retired_folders()] == [1, 5]
+    assert dict(table.read().collect()) == {str(number): number for number in range(5)}
+
+
 def test_an_interrupted_merge_is_invisible(spark, output):
     table = KeyedTable(spark, output, SCHEMA, ["name"])
     table.merge(frame(spark, [("a", 1)], SCHEMA), {"step": 1})
