@@ -14,7 +14,7 @@ from coplay.functions.measures import ratio
 from coplay.functions.nulls import present
 from coplay.operators.categories import main_categories
 from coplay.operators.cousage import CoUsage
-from coplay.operators.skew import per_key
+from coplay.operators.skew import per_key, regroup
 from coplay.rules import WAVES, WIDEST_WAVE, Rules
 from coplay.sources.workspace import materialize
 
@@ -92,11 +92,10 @@ def _describe_users(sightings: DataFrame, facts: DataFrame) -> DataFrame:
     holding = F.when(F.col("hash").isNotNull(), F.struct("hash", "since"))
     in_category = F.when(F.col("gp").isNotNull(), F.struct("gp", "apps"))
 
-    def describe(part: DataFrame, _hot: bool) -> DataFrame:
+    def describe(part: DataFrame, hot: bool) -> DataFrame:
+        owned = part.groupBy("aid", "pkg").agg(F.min("dt").alias("since"))
         return (
-            part.groupBy("aid", "pkg")
-            .agg(F.min("dt").alias("since"))
-            .join(facts, "pkg", "left")
+            regroup(owned.join(facts, "pkg", "left"), ["aid"], hot)
             .groupBy("aid", "gp")
             .agg(F.count("*").alias("apps"), F.collect_list(holding).alias("holdings"))
             .groupBy("aid")

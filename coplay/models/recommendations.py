@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.concurrency import concurrently
@@ -119,21 +119,21 @@ def _cluster_games(baskets: Baskets) -> DataFrame:
 def _mixtures(baskets: Baskets, games: DataFrame) -> DataFrame:
     """One row per ``aid`` and ``taste`` of theirs, with its ``weight`` and their ``basket``."""
     tastes = baskets.apps.rows.join(games, "pkgname").select("app", "taste")
-    own_and_general = F.explode(F.array("taste", F.lit(GENERAL_TASTE)))
-    is_general = F.col("taste") == GENERAL_TASTE
-    weight = F.when(is_general, GENERAL_WEIGHT).otherwise(F.col("count") / F.size("basket"))
-    shares = (
-        baskets.users.repartition("aid")
-        .withColumn("app", F.explode("basket"))
+    users = (
+        baskets.users.select("aid", F.explode("basket").alias("app"))
         .join(broadcast_if_small(tastes), "app", "left")
-        .withColumn("taste", own_and_general)
-        .dropna(subset="taste")
-        .groupBy("aid", "basket", "taste")
-        .count()
+        .groupBy("aid")
+        .agg(F.collect_list("app").alias("basket"), F.collect_list("taste").alias("tastes"))
     )
-    # The general taste counts all of a user's games, so it comes first.
-    strongest = top_per_key(shares, ["aid"], [F.desc("count"), "taste"], 1 + TASTES_PER_USER)
-    return strongest.select("aid", "basket", "taste", weight.alias("weight"))
+
+    def weighed(taste: Column) -> Column:
+        share = 1 - F.size(F.array_remove("tastes", taste)) / F.size("tastes")
+        return F.struct(share.alias("weight"), taste.alias("taste"))
+
+    own = F.sort_array(F.transform(F.array_distinct("tastes"), weighed), asc=False)
+    general = F.struct(F.lit(GENERAL_WEIGHT).alias("weight"), F.lit(GENERAL_TASTE).alias("taste"))
+    mixture = F.array_append(F.slice(own, 1, TASTES_PER_USER), general)
+    return users.withColumn("mixture", mixture).select("aid", "basket", F.inline_outer("mixture"))
 
 
 def recommend_by_taste(

@@ -37,6 +37,10 @@ class AppIndex:
     size: int
     seed: int
 
+    def encode(self, name: str) -> Column:
+        """The ids of a column of names that all occur in the table that the index was made of."""
+        return app_id(F.col(name), self.seed)
+
     def ids_of(self, names: DataFrame) -> DataFrame:
         """The ``app`` of each indexed name in a column of names from anywhere."""
         return self.rows.join(names.toDF("pkgname"), "pkgname", "left_semi").select("app")

@@ -39,6 +39,14 @@ def per_key(
     return ordinary.unionByName(work(rows.where(is_hot), True))
 
 
+def regroup(part: DataFrame, keys: Sequence[str], hot: bool) -> DataFrame:
+    """Restore the partitioning of an ordinary part after a lookup that may have shuffled it.
+
+    If the lookup was broadcast, Spark sees that nothing needs to move.
+    """
+    return part if hot else part.repartition(*keys)
+
+
 def _hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the rows of hot keys and of the few that share their buckets; None without any."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))

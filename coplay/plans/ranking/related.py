@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import affinity, highest_first, strength
@@ -11,7 +11,7 @@ from coplay.operators.baskets import Baskets
 from coplay.operators.cousage import CoUsage
 from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import run_pairs, sums_with_users
-from coplay.operators.skew import per_key
+from coplay.operators.skew import per_key, regroup
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import broadcast_if_small, materialize
@@ -49,48 +49,48 @@ def rank_coinstalls(
     return closest.select("pkg1", "pkg2", "shared", "cosine", "rn")
 
 
-def recommend_related(
-    plays: DataFrame, related: DataFrame, limit: int = 10, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def recommend_related(runs: DataFrame, limit: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The best unplayed games for each user, by how strongly the played ones point to them.
 
-    The plays are shuffled by user before they fan out to twenty candidates each.
-
-    Args:
-        plays: ``aid`` and ``pkgname``; repeats do not matter.
-        related: Every game's list of other games, as from :meth:`CoUsage.related`.
+    A play fans out to its twenty candidates only where its user's rows lie together, so the
+    candidates are never shuffled, and only the best of them are given their names.
     """
-    pointers = broadcast_if_small(materialize(_pointers(related), "pointers"))
-    order = [highest_first(F.col("score"), rules.rank_digits), "pkgname"]
-
-    def recommend(part: DataFrame, _hot: bool) -> DataFrame:
-        candidates = (
-            part.distinct()
-            .withColumnRenamed("pkgname", "source")
-            .join(pointers, "source")
-            .groupBy("aid", "pkgname")
+    usage = CoUsage.of(runs, rules)
+    lists = broadcast_if_small(materialize(_pointer_lists(usage), "pointers"))
+    by_score = highest_first(F.col("score"), rules.rank_digits)
+    place = F.rank().over(Window.partitionBy("aid").orderBy(by_score))
+
+    def recommend(plays: DataFrame, hot: bool) -> DataFrame:
+        contenders = (
+            regroup(plays.distinct().join(lists, "source"), ["aid"], hot)
+            .select("aid", F.inline("pointers"))
+            .groupBy("aid", "app")
             .agg(
                 F.log10(F.sum("weight")).alias("score"),
                 F.count("weight").alias("sources"),
                 F.bool_or(F.col("weight").isNull()).alias("played"),
             )
+            .where(~F.col("played"))
+            .withColumn("place", place)
+            .where(F.col("place") <= limit)
         )
-        return top_per_key(candidates.where(~F.col("played")), ["aid"], order, limit)
+        return top_per_key(usage.games.name(contenders), ["aid"], [by_score, "pkgname"], limit)
 
+    plays = game_plays(runs, rules).select("aid", usage.games.encode("pkgname").alias("source"))
     return per_key(plays, ["aid"], recommend).select("aid", "rn", "pkgname", "score", "sources")
 
 
-def _pointers(related: DataFrame) -> DataFrame:
-    """The ``weight`` with which each ``source`` game points to a ``pkgname``.
+def _pointer_lists(usage: CoUsage) -> DataFrame:
+    """Per ``source`` game, its ``pointers``: the ``app`` and ``weight`` of each related game.
 
     A game also points to itself, without a weight. That marks played games in the aggregation that
     scores the candidates, and saves an anti join.
     """
-    target, itself = F.col("pkg2name"), F.col("pkg1name")
-    targets = F.when(F.col("rn") == 1, F.array(target, itself)).otherwise(F.array(target))
-    weight = F.when(F.col("pkgname") != itself, strength(F.col("value")))
-    entries = related.withColumn("pkgname", F.explode(targets))
-    return entries.select(itself.alias("source"), "pkgname", weight.alias("weight"))
+    source, target = usage.games.encode("pkg1name"), usage.games.encode("pkg2name")
+    pointer = F.struct(target.alias("app"), strength(F.col("value")).alias("weight"))
+    itself = F.struct(F.col("source").alias("app"), F.lit(None).cast("double").alias("weight"))
+    entries = usage.related().withColumn("source", source).groupBy("source")
+    return entries.agg(F.concat(F.collect_list(pointer), F.array(itself)).alias("pointers"))
 
 
 def top_game_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +110,4 @@ def coinstall_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_game_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unplayed games for every player, from the neighbours of the games they run."""
-    runs = Inputs(spark, data_dir, dated=False).runs
-    return recommend_related(game_plays(runs), CoUsage.of(runs).related())
+    return recommend_related(Inputs(spark, data_dir, dated=False).runs)
