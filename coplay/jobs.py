@@ -154,8 +154,8 @@ def train_conversions(run: Run) -> None:
 
 def train_lookalikes(run: Run) -> None:
     """Select the players who resemble those that installed from ads."""
-    ad_installs = run.inputs.read("ad_installs")
-    run.keep(find_lookalikes(run.inputs.runs, ad_installs, run.output, rules=run.rules))
+    tables = (run.inputs.runs, run.inputs.installs, run.inputs.read("ad_installs"))
+    run.keep(find_lookalikes(*tables, run.output, rules=run.rules))
 
 
 def train_tastes(run: Run) -> None:

@@ -14,50 +14,74 @@ from coplay.operators.audience import as_lists
 from coplay.operators.cousage import CoUsage
 from coplay.operators.days import last_load_day, split_by_age
 from coplay.operators.ordering import number_rows
+from coplay.operators.skew import per_key, regroup
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import materialize, scratch_folder
+from coplay.sources.workspace import materialize, materialize_measured, scratch_folder
 
 # The rank in a neighbour list at which a game counts half as much as at the very top.
 HALF_WEIGHT_RANK = 20
 
 
 def game_appeal(runs: DataFrame, conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per ``pkgname``, its ``appeal``: how close it is to the apps that ads get installed most."""
+    """Per ``pkgname``, its ``appeal``: how close it is to the apps that ads get installed most.
+
+    Those apps themselves are marked as ``advertised``.
+    """
     converted = conversions.where(present("aid", "pkg")).groupBy("pkg")
-    winners = materialize(converted.agg(F.count_distinct("aid").alias("users")), "winners")
-    everyone = winners.agg(F.sum("users")).first()[0] or 1
+    winners, total = materialize_measured(
+        converted.agg(F.count_distinct("aid").alias("users")), "winners", users=F.sum("users")
+    )
     lists = as_lists(CoUsage.of(runs, rules).related(WIDEST_WAVE, winners.select("pkg")))
-    weight = F.col("users") / everyone * HALF_WEIGHT_RANK / (HALF_WEIGHT_RANK + F.col("rn"))
-    games = lists.join(winners, "pkg").groupBy(F.col("neighbor").alias("pkgname"))
-    return games.agg(F.sum(weight).alias("appeal"))
+    share = F.col("users") / (total["users"] or 1)
+    closeness = HALF_WEIGHT_RANK / (HALF_WEIGHT_RANK + F.col("rn"))
+    advertised = winners.select(F.col("pkg").alias("pkgname"), F.lit(True).alias("advertised"))
+    return (
+        lists.join(winners, "pkg")
+        .groupBy(F.col("neighbor").alias("pkgname"))
+        .agg(F.sum(share * closeness).alias("appeal"))
+        .join(advertised, "pkgname", "full")
+    )
 
 
-def describe_players(runs: DataFrame, appeal: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per known ``aid``, features of how much it plays and how appealing its games are.
+def describe_players(
+    runs: DataFrame, installs: DataFrame, appeal: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per known ``aid`` with a run, features of how much it plays and how appealing its apps are.
 
-    Installs are left out on purpose: a seed's install history holds the very install that made it
+    Installs of advertised apps are left out: a seed's history holds the very install that made it
     a seed, and a model would learn to spot that instead of a taste.
     """
-    games, total = F.count_if("game"), F.zeroifnull(F.sum("appeal"))
-    return (
-        runs.where(present("aid"))
-        .groupBy("aid", "pkgname")
-        .agg(F.bool_or(is_game(rules)).alias("game"), F.count("*").alias("runs"))
-        .join(materialize(appeal, "appeal"), "pkgname", "left")
-        .groupBy("aid")
-        .agg(
-            F.log1p(F.sum("runs")).alias("run_volume"),
-            F.log1p(games).alias("game_variety"),
-            F.sqrt(F.zeroifnull(F.max("appeal"))).alias("best_appeal"),
-            F.sqrt(total / (games + 1)).alias("mean_appeal"),
+    apps = materialize(appeal, "appeal")
+    ran = runs.select("aid", "pkgname", is_game(rules).alias("game"), F.lit(1).alias("runs"))
+    sightings = ran.union(installs.select("aid", "pkg", F.lit(False), F.lit(0)))
+    played = F.col("runs") > 0
+    of_played, of_idle = F.when(played, F.col("appeal")), F.when(~played, F.col("appeal"))
+
+    def describe(part: DataFrame, hot: bool) -> DataFrame:
+        owned = part.groupBy("aid", "pkgname").agg(
+            F.bool_or("game").alias("game"), F.sum("runs").alias("runs")
+        )
+        return (
+            regroup(owned.join(apps, "pkgname", "left"), ["aid"], hot)
+            .where(played | F.col("advertised").isNull())
+            .groupBy("aid")
+            .agg(
+                F.log1p(F.sum("runs")).alias("run_volume"),
+                F.log1p(F.count_if("game")).alias("game_variety"),
+                F.sqrt(F.max(of_played)).alias("best_appeal"),
+                F.sqrt(F.sum(of_played) / (F.count_if("game") + 1)).alias("mean_appeal"),
+                F.sqrt(F.sum(of_idle) / (F.count_if(~played) + 1)).alias("idle_appeal"),
+            )
         )
-    )
+
+    return per_key(sightings.where(present("aid")), ["aid"], describe).where("run_volume > 0")
 
 
 def find_lookalikes(
     runs: DataFrame,
+    installs: DataFrame,
     ad_installs: DataFrame,
     output_dir: str,
     one_in: int = 5,
@@ -73,16 +97,19 @@ def find_lookalikes(
         ``aid``, ``score`` and ``selected``.
     """
     last_day, model_path = last_load_day(ad_installs), f"{output_dir}/model"
-    known_runs, _ = split_by_age(runs, last_day, 1)
+    known_runs, known_installs = (split_by_age(log, last_day, 1)[0] for log in (runs, installs))
     earlier, held_out = split_by_age(ad_installs, last_day, 1)
-    players = describe_players(known_runs, game_appeal(known_runs, earlier, rules), rules)
-    features = players.drop("aid").columns
-    players = materialize(_flag(players, earlier, "label"), "players")
+    appeal = game_appeal(known_runs, earlier, rules)
+    described = describe_players(known_runs, known_installs, appeal, rules)
+    features, is_candidate = described.drop("aid").columns, ~F.col("label")
+    players, counts = materialize_measured(
+        _flag(described, earlier, "label"), "players", candidates=F.count_if(is_candidate)
+    )
     classifier.train(players, features, model_path)
 
-    others = classifier.predict(players.where(~F.col("label")), features, model_path)
+    others = classifier.predict(players.where(is_candidate), features, model_path)
     scores = others.select("aid", F.col("probability").alias("score"))
-    in_audience = F.col("place") <= scores.count() // one_in
+    in_audience = F.col("place") <= counts["candidates"] // one_in
     placed = number_rows(scores, [], [F.desc("score"), "aid"], "place")
     scored = materialize(placed.select("aid", "score", in_audience.alias("selected")), "scored")
     replace_table(scored.where("selected").select("aid"), f"{output_dir}/audience")
@@ -104,4 +131,5 @@ def _flag(users: DataFrame, log: DataFrame, name: str) -> DataFrame:
 def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who most resemble those that installed from ads."""
     inputs, output_dir = Inputs(spark, data_dir), scratch_folder(spark, "model")
-    return find_lookalikes(inputs.runs, inputs.read("ad_installs"), output_dir).rows
+    ad_installs = inputs.read("ad_installs")
+    return find_lookalikes(inputs.runs, inputs.installs, ad_installs, output_dir).rows

@@ -2,8 +2,8 @@
 
 Games are clustered into tastes by their embeddings. A user is a mixture of the tastes of their
 games, and a taste is a distribution over the games that its users play. A game's score is the
-chance that the user's mixture picks it. Users only ever meet the short lists of their own tastes,
-never the whole catalogue.
+chance that the user picks it through the taste that suits it best. A user's best games are thus
+among the best of their own tastes, and are found exactly without scoring the whole catalogue.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from coplay.sources.workspace import (
 )
 
 MAX_TASTES = 512
-TASTES_PER_USER = 3
 
 # Everybody has a little of the general taste, which is plain popularity. It fills short lists.
 GENERAL_TASTE, GENERAL_WEIGHT = -1, 0.0625
@@ -87,7 +86,7 @@ class TasteModel:
             .join(F.broadcast(self._favourites_as_ids(baskets)), "taste")
             .where(within_reach & ~played)
             .groupBy("aid", "pkgname")
-            .agg(F.sum(F.col("weight") * F.col("chance")).alias("score"))
+            .agg(F.max(F.col("weight") * F.col("chance")).alias("score"))
         )
         best = top_per_key(scores, ["aid"], [F.desc("score"), "pkgname"], limit)
         return best.select("aid", "rn", "pkgname", "score")
@@ -130,9 +129,9 @@ def _mixtures(baskets: Baskets, games: DataFrame) -> DataFrame:
         share = 1 - F.size(F.array_remove("tastes", taste)) / F.size("tastes")
         return F.struct(share.alias("weight"), taste.alias("taste"))
 
-    own = F.sort_array(F.transform(F.array_distinct("tastes"), weighed), asc=False)
+    own = F.transform(F.array_distinct("tastes"), weighed)
     general = F.struct(F.lit(GENERAL_WEIGHT).alias("weight"), F.lit(GENERAL_TASTE).alias("taste"))
-    mixture = F.array_append(F.slice(own, 1, TASTES_PER_USER), general)
+    mixture = F.array_append(own, general)
     return users.withColumn("mixture", mixture).select("aid", "basket", F.inline_outer("mixture"))
 
 

@@ -14,6 +14,7 @@ from coplay.operators.apps import AppIndex, gather_as_ids
 from coplay.operators.cousage import SIDES
 from coplay.operators.groups import both_directions, gather_small_groups, member_pairs
 from coplay.operators.ordering import top_per_key
+from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 
 COSINE_DIGITS = 9
@@ -47,10 +48,14 @@ class Baskets:
     @classmethod
     def of_installs(cls, installs: DataFrame, rules: Rules = DEFAULT_RULES) -> Baskets:
         """The installed apps of each user whose number of different apps is in the band."""
+        limit = rules.max_runs
+
+        def as_sets(held: DataFrame, _hot: bool) -> DataFrame:
+            return gather_small_groups(held.distinct(), "aid", F.col("app"), limit, "basket")
 
         def gather(encoded: DataFrame) -> DataFrame:
-            held = encoded.where(present("aid", "pkgname")).select("aid", "app").distinct()
-            users = gather_small_groups(held, "aid", F.col("app"), rules.max_runs, "basket")
+            held = encoded.where(present("aid", "pkgname")).select("aid", "app")
+            users = per_key(held, ["aid"], as_sets)
             active = users.where(is_active(F.size("basket"), rules))
             return active.withColumn("basket", F.sort_array("basket"))
 

@@ -115,12 +115,11 @@ def run_targeting_job(
     """
     inputs = Inputs(spark, input_dir, dated=False)
     inputs.check(*COLUMNS)
-    paths = {table: inputs.locate(table) for table in COLUMNS}
-    for path in paths.values():
-        check_apart(spark, path, output_dir)
+    for table in COLUMNS:
+        check_apart(spark, inputs.locate(table), output_dir)
 
     def versions(*tables: str) -> list[str]:
-        return [files.fingerprint(spark, paths[table]) for table in tables]
+        return [inputs.version(table) for table in tables]
 
     outputs = _Outputs(spark, output_dir)
     sources = [repr(rules), *versions("app_runs")]

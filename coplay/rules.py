@@ -14,6 +14,9 @@ LIST_LENGTH = 20
 # Runs whose uptimes are at most this far apart (half an hour, in seconds) are one burst of play.
 SESSION_GAP = 1800
 
+# Up to this limit on a user's runs, Spark stops the surplus of heavy users before the shuffle.
+LARGEST_MAX_RUNS = 999
+
 # How many ranks a game that is paired with itself takes in its own list.
 SELF_PAIR_COPIES = {"twice": 2, "once": 1, "drop": 0}
 
@@ -45,6 +48,8 @@ class Rules:
     def __post_init__(self) -> None:
         if not 1 <= self.min_runs < self.max_runs:
             raise ValueError("min_runs must be at least 1 and below max_runs")
+        if self.max_runs > LARGEST_MAX_RUNS:
+            raise ValueError(f"max_runs must not exceed {LARGEST_MAX_RUNS}")
         if self.self_pairs not in SELF_PAIR_COPIES:
             raise ValueError(f"self_pairs must be one of {', '.join(SELF_PAIR_COPIES)}")
 

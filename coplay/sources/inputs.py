@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,12 @@ class Inputs:
         """Open several tables now and side by side, so that a faulty one stops a job early."""
         concurrently(self.spark, *(partial(self.read, table) for table in tables))
 
+    def version(self, table: str) -> str:
+        """A text that changes when files of a table are added, removed, resized or replaced."""
+        names = "\n".join(sorted(self.read(table).inputFiles()))
+        digest = sha256(names.encode()).hexdigest()
+        return f"{files.fingerprint(self.spark, self.locate(table))}, named {digest}"
+
     def stream(self, table: str) -> DataFrame:
         """A table as a file stream with its declared schema. An empty folder awaits Parquet."""
         path = self.locate(table)

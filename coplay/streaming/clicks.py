@@ -33,7 +33,7 @@ def _day(hour: Column) -> Column:
 def _archive(events: DataFrame, path: str, batch: int) -> None:
     """Store a batch's events by the number of their date. A replay replaces its own folders."""
     dated = events.withColumns({"day": _day(_hour()), "batch": F.lit(batch)})
-    writer = dated.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+    writer = dated.write.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day", "batch").parquet(path, mode="overwrite")
 
 

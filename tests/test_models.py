@@ -76,7 +76,7 @@ def test_lookalikes_install_more_often(spark, medium, output):
           AND NOT EXISTS (FROM ads WHERE NOT last AND ads.aid = r.aid)
     """
     installed, inputs = dict(sql_rows(medium, statement)), Inputs(spark, medium)
-    outcome = find_lookalikes(inputs.runs, inputs.read("ad_installs"), output)
+    outcome = find_lookalikes(inputs.runs, inputs.installs, inputs.read("ad_installs"), output)
     rows = sorted(outcome.rows.collect(), key=lambda row: (-row.score, row.aid))
     selected = [row.aid for row in rows if row.selected]
     assert sorted(row.aid for row in rows) == sorted(installed)

@@ -152,7 +152,9 @@ def test_lists_too_long_for_a_task_match_a_count_by_hand(spark, awkward, many_sl
     assert_same_rows(ranking, rank_by_hand(awkward_rows()["app_runs"]))
 
 
-@pytest.mark.parametrize("rules", [{"min_runs": 0}, {"max_runs": 2}, {"self_pairs": "thrice"}])
+@pytest.mark.parametrize(
+    "rules", [{"min_runs": 0}, {"max_runs": 2}, {"max_runs": 1000}, {"self_pairs": "thrice"}]
+)
 def test_senseless_rules_are_refused(rules):
     with pytest.raises(ValueError):
         Rules(**rules)

@@ -34,6 +34,15 @@ def test_absent_and_foreign_files_are_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "offers")
 
 
+def test_a_reloaded_day_of_the_same_size_changes_the_version(spark, tmp_path):
+    def version_after_loading(aid):
+        day = frame(spark, [(aid, "app")], "aid string, pkg string").coalesce(1)
+        day.write.mode("overwrite").parquet(str(tmp_path / "ad_shows" / "month=3" / "day=30"))
+        return Inputs(spark, str(tmp_path), dated=False).version("ad_shows")
+
+    assert version_after_loading("one") != version_after_loading("two")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
