@@ -14,6 +14,7 @@ from coplay.functions.measures import ratio
 from coplay.functions.nulls import present
 from coplay.operators.categories import main_categories
 from coplay.operators.cousage import CoUsage
+from coplay.operators.lookups import broadcast_offers
 from coplay.operators.skew import per_key, regroup
 from coplay.rules import WAVES, WIDEST_WAVE, Rules
 from coplay.sources.workspace import materialize
@@ -43,7 +44,7 @@ def with_track_records(cases: DataFrame, is_training: Column) -> DataFrame:
     return (
         tallied.repartition("aid")
         .withColumns(on_other_days("user", "aid") | on_other_days("pair", "aid", "pkg"))
-        .join(materialize(apps, "app-records"), ["pkg", "dt"])
+        .join(broadcast_offers(materialize(apps, "app-records")), ["pkg", "dt"])
         .drop(*tallies)
     )
 

@@ -20,16 +20,12 @@ from coplay.concurrency import concurrently
 from coplay.models.embeddings import embed_games
 from coplay.models.outcome import Outcome, conclude
 from coplay.operators.baskets import Baskets
+from coplay.operators.lookups import broadcast_if_small
 from coplay.operators.ordering import top_per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import (
-    broadcast_if_small,
-    materialize,
-    materialize_counted,
-    scratch_folder,
-)
+from coplay.sources.workspace import materialize, materialize_counted, scratch_folder
 
 MAX_TASTES = 512
 

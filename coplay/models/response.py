@@ -18,6 +18,7 @@ from coplay.models.features import learn_tastes, record_features, taste_features
 from coplay.models.outcome import Outcome, conclude
 from coplay.operators.audience import distinct_offers
 from coplay.operators.days import days_before, load_days, split_by_age
+from coplay.operators.lookups import broadcast_offers
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize, materialize_measured, scratch_folder
@@ -75,7 +76,7 @@ def predict_response(
     baselines = {"overall_share": overall, "app_share": by_app}
     described = materialize(
         cases.join(users, "aid", "left")
-        .join(apps, "pkg")
+        .join(broadcast_offers(apps), "pkg")
         .withColumns(features | baselines)
         .select("aid", "pkg", "dt", "label", *features, *baselines),
         "features",

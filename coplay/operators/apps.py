@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.sources.workspace import broadcast_if_small, materialize, materialize_measured
+from coplay.operators.lookups import broadcast_if_small
+from coplay.sources.workspace import materialize, materialize_measured
 
 
 def app_id(name: Column, seed: int) -> Column:
@@ -38,13 +39,9 @@ class AppIndex:
     seed: int
 
     def encode(self, name: str) -> Column:
-        """The ids of a column of names that all occur in the table that the index was made of."""
+        """The ids of a column of names. Only names of the indexed table are sure to differ."""
         return app_id(F.col(name), self.seed)
 
-    def ids_of(self, names: DataFrame) -> DataFrame:
-        """The ``app`` of each indexed name in a column of names from anywhere."""
-        return self.rows.join(names.toDF("pkgname"), "pkgname", "left_semi").select("app")
-
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Look up ``app1`` and ``app2``, adding ``pkg1``, ``num1``, ``pkg2`` and ``num2``."""
         lookup = broadcast_if_small(self.rows)

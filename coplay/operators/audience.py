@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from coplay.functions.measures import wave_of
 from coplay.functions.nulls import present
 from coplay.operators.cousage import CoUsage
+from coplay.operators.lookups import broadcast_offers, only_listed
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
-from coplay.sources.workspace import broadcast_if_small, materialize
+from coplay.sources.workspace import materialize
 
 
 def distinct_offers(offers: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def offer_lists(
 
 def select_lists(lists: DataFrame, offers: DataFrame, depth: int = WIDEST_WAVE) -> DataFrame:
     """Like :func:`offer_lists`, but taken from the lists of all games instead of from runs."""
-    close = lists.where(F.col("rn") <= depth).join(offers, "pkg", "left_semi")
+    close = only_listed(lists.where(F.col("rn") <= depth), "pkg", offers.select("pkg"))
     return materialize(close, "offer-lists")
 
 
@@ -48,7 +49,7 @@ def audience(installs: DataFrame, lists: DataFrame) -> DataFrame:
     Installs without a device id give one row with a null ``aid``, which no join matches.
     """
     return (
-        installs.join(broadcast_if_small(seed_games(lists)), "pkg")
+        installs.join(broadcast_offers(seed_games(lists)), "pkg")
         .groupBy("aid")
         .agg(F.min("rn").alias("best_rn"))
         .withColumn("wave", wave_of(F.col("best_rn")))
@@ -58,7 +59,7 @@ def audience(installs: DataFrame, lists: DataFrame) -> DataFrame:
 def listed_installs(installs: DataFrame, lists: DataFrame) -> DataFrame:
     """The installs of listed games by known users, as ``aid`` and ``neighbor``, with repeats."""
     known = installs.where(F.col("aid").isNotNull()).select("aid", F.col("pkg").alias("neighbor"))
-    return known.join(lists, "neighbor", "left_semi")
+    return only_listed(known, "neighbor", lists.select("neighbor"))
 
 
 def held_seeds(installs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def list_matches(installs: DataFrame, lists: DataFrame) -> DataFrame:
         F.min("rn").alias("rn"), F.max("value").alias("value")
     )
     held = held_seeds(installs, lists).select("aid", F.explode("held").alias("neighbor"))
-    return held.join(broadcast_if_small(entries), "neighbor")
+    return held.join(broadcast_offers(entries), "neighbor")
 
 
 def own_audiences(installs: DataFrame, lists: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from coplay.functions.measures import affinity, highest_first
 from coplay.operators.activity import game_runs, light_users, usable_histories
 from coplay.operators.apps import AppIndex, gather_as_ids
 from coplay.operators.groups import both_directions
+from coplay.operators.lookups import only_listed
 from coplay.operators.ordering import number_rows, top_per_key
 from coplay.operators.pairs import anchored_run_pairs, pair_sums, run_pairs
 from coplay.operators.skew import per_key
@@ -117,8 +118,10 @@ class CoUsage:
             scored = self.score(pair_sums(run_pairs(self.histories)))
             directed = both_directions(scored, SIDES, copies)
         else:
-            pairs = anchored_run_pairs(self.histories, self.games.ids_of(games))
+            anchors = games.toDF("pkgname").select(self.games.encode("pkgname"))
+            scored = self.score(pair_sums(anchored_run_pairs(self.histories, anchors)))
             repeats = F.when(F.col("app1") == F.col("app2"), copies).otherwise(1)
             value = F.explode(F.array_repeat("value", repeats))
-            directed = self.score(pair_sums(pairs)).withColumn("value", value)
+            # A name that never ran could have the id of another game, so the names decide.
+            directed = only_listed(scored, "pkg1", games).withColumn("value", value)
         return directed.select("app1", "pkg1", "pkg2", "value")

@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.operators.groups import both_directions
-from coplay.sources.workspace import (
-    broadcast_if_small,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-)
+from coplay.operators.lookups import broadcast_if_small
+from coplay.sources.workspace import materialize, materialize_counted, materialize_measured
 
 ENDS = {"src": "dst"}
 

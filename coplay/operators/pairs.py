@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coplay.functions.measures import damping, proximity
 from coplay.functions.uptime import uptime_gap
 from coplay.operators.groups import member_pairs
+from coplay.operators.lookups import only_listed
 
 
 def run_pairs(histories: DataFrame) -> DataFrame:
@@ -30,10 +31,9 @@ def anchored_run_pairs(histories: DataFrame, anchors: DataFrame) -> DataFrame:
     of listing everyone's. A pair of two different anchors appears under both.
     """
     anchor, partner = F.col("first.app"), F.col("second.app")
+    each_run = F.posexplode_outer("history").alias("_first_place", "first")
     pairs = (
-        _with_damping(histories)
-        .select("*", F.posexplode_outer("history").alias("_first_place", "first"))
-        .join(anchors.toDF("_anchor"), anchor == F.col("_anchor"), "left_semi")
+        only_listed(_with_damping(histories).select("*", each_run), "first.app", anchors)
         .select("*", F.posexplode("history").alias("_second_place", "second"))
         .where((anchor != partner) | (F.col("_first_place") < F.col("_second_place")))
         .drop("history", "_first_place", "_second_place")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import ratio
+from coplay.operators.lookups import only_listed
 
 # Ad logs by kind of event: "show", "click" or "install".
 AdLogs = Mapping[str, DataFrame]
@@ -31,7 +32,7 @@ def ad_events(ads: AdLogs, offers: DataFrame | None = None) -> DataFrame:
     events = reduce(DataFrame.unionByName, tagged).withColumns(
         {count: (F.col("kind") == kind).cast("bigint") for kind, count in COUNTS.items()}
     )
-    return events if offers is None else events.join(offers, "pkg", "left_semi")
+    return events if offers is None else only_listed(events, "pkg", offers.select("pkg"))
 
 
 def totals(where: Column | None = None) -> list[Column]:

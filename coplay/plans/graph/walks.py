@@ -9,10 +9,11 @@ from coplay.functions.measures import highest_first, strength
 from coplay.operators.audience import distinct_offers
 from coplay.operators.cousage import CoUsage
 from coplay.operators.graph import nearest_origins, spread_scores
+from coplay.operators.lookups import broadcast_offers
 from coplay.operators.ordering import top_per_key
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import broadcast_if_small, materialize, materialize_counted
+from coplay.sources.workspace import materialize, materialize_counted
 
 # Walks that travel together as columns of one row, sharing its lookups and its place in a shuffle.
 WALKS_PER_ROW = 16
@@ -55,7 +56,7 @@ def walk_from_offers(
         spread_scores(edges, start, list(lanes), iterations)
         .select("team", "node", F.posexplode(F.array(*lanes)).alias("lane", "score"))
         .where(F.col("score") > 0)
-        .join(broadcast_if_small(walks), ["team", "lane"])
+        .join(broadcast_offers(walks), ["team", "lane"])
         .where(F.col("node") != F.col("pkg"))
     )
     order = [highest_first(F.log10("score"), rules.rank_digits), "node"]

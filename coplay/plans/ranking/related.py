@@ -9,12 +9,13 @@ from coplay.functions.measures import affinity, highest_first, strength
 from coplay.operators.activity import game_plays, game_runs, light_users, usable_histories
 from coplay.operators.baskets import Baskets
 from coplay.operators.cousage import CoUsage
+from coplay.operators.lookups import broadcast_if_small
 from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import run_pairs, sums_with_users
 from coplay.operators.skew import per_key, regroup
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import broadcast_if_small, materialize
+from coplay.sources.workspace import materialize
 
 
 def score_categories(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

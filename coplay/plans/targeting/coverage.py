@@ -10,6 +10,7 @@ from coplay.operators.activity import is_game, light_users, usable_histories
 from coplay.operators.audience import as_lists, distinct_offers
 from coplay.operators.categories import main_categories
 from coplay.operators.cousage import CoUsage
+from coplay.operators.lookups import only_listed
 from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import anchored_run_pairs
 from coplay.operators.rates import RATES, AdLogs, ad_events, observed_rate, totals
@@ -27,9 +28,8 @@ def audit_offers(
     """Per offer, how far it gets towards a full seed list, and which rate reports it is in."""
     listings = offers.dropna().groupBy("pkg").agg(F.count("*").alias("listings"))
     usage = (
-        runs.withColumnRenamed("pkgname", "pkg")
-        .join(offers, "pkg", "left_semi")
-        .groupBy("pkg")
+        only_listed(runs, "pkgname", offers)
+        .groupBy(F.col("pkgname").alias("pkg"))
         .agg(F.count("*").alias("runs"), F.count_if(is_game(rules)).alias("game_rows"))
     )
     partners = (

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import highest_first, strength, wave_of
 from coplay.operators.audience import list_matches, offer_lists
+from coplay.operators.lookups import broadcast_offers
 from coplay.operators.ordering import top_per_key
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import broadcast_if_small, scratch_folder
+from coplay.sources.workspace import scratch_folder
 
 TARGET_LIST_SCHEMA = "pkg string, aid string, best_rn int, via string, matches int, wave int"
 
@@ -53,7 +54,7 @@ def export_target_lists(installs: DataFrame, lists: DataFrame, path: str) -> Dat
     wave = wave_of(F.col("best_rn")).alias("wave")
     targets = (
         prospects(installs, lists)
-        .join(broadcast_if_small(entries), ["pkg", "best_rn"])
+        .join(broadcast_offers(entries), ["pkg", "best_rn"])
         .select("pkg", "aid", "best_rn", "via", "matches", wave, "offer_key")
     )
     return replace_table(targets, path, ["offer_key"], "parquet").drop("offer_key")

@@ -9,6 +9,7 @@ from coplay.functions.measures import ratio
 from coplay.operators.audience import held_seeds, listed_installs, offer_lists, seed_games
 from coplay.operators.days import in_window, last_load_day
 from coplay.operators.groups import member_pairs
+from coplay.operators.lookups import broadcast_offers
 from coplay.rules import WAVES, WIDEST_WAVE
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import literal_rows
@@ -30,7 +31,7 @@ def reach_curve(
     is_recent = in_window(F.col("dt"), last_load_day(installs), recent_days)
     users = (
         installs.where(F.col("aid").isNotNull())
-        .join(seeds, "pkg", "left")
+        .join(broadcast_offers(seeds), "pkg", "left")
         .groupBy("aid")
         .agg(F.min("rn").alias("best"), F.min(F.when(is_recent, F.col("rn"))).alias("best_recent"))
     )
@@ -66,7 +67,7 @@ def audience_overlap(installs: DataFrame, lists: DataFrame) -> DataFrame:
     """
     sets = materialize(
         listed_installs(installs, lists)
-        .join(lists, "neighbor")
+        .join(broadcast_offers(lists), "neighbor")
         .groupBy("aid")
         .agg(F.sort_array(F.collect_set("pkg")).alias("offers"))
         .groupBy("offers")

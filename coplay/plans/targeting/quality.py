@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import ratio
 from coplay.functions.nulls import present
+from coplay.operators.lookups import only_listed
 from coplay.operators.rates import AdLogs
 from coplay.operators.skew import per_key
 from coplay.operators.timeline import USER_AND_APP, is_kind, timed_events, with_last_show
@@ -72,8 +73,7 @@ def count_activations(ad_installs: DataFrame, runs: DataFrame, offers: DataFrame
         allowMissingColumns=True,
     )
     return (
-        sightings.where(present("aid"))
-        .join(offers, "pkg", "left_semi")
+        only_listed(sightings.where(present("aid")), "pkg", offers)
         .groupBy(*USER_AND_APP)
         .agg(F.min(installed).alias("installed"), F.min(first_run).alias("first_run"))
         .where(installed.isNotNull())

@@ -13,8 +13,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Histories fan out into pairs, so a partition of few bytes is still worth a core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Lets the index of about two million apps be broadcast instead of shuffling the pairs twice.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Lets the index of about a million apps be broadcast instead of shuffling the pairs twice.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Histories are gathered from rows that are sorted by user already.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # All iterations of a graph algorithm then share one compiled class.

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import posixpath
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.sources import files
 from coplay.sources.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -81,18 +77,3 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     stored, measures = materialize_measured(rows, label, size=F.count("*"))
     return stored, measures["size"]
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark stored rows as the side to broadcast, if their files are within Spark's threshold.
-
-    Spark takes exploded rows to be no larger than their source, and left to itself might broadcast
-    those instead of a lookup table. Beyond the threshold, the join shuffles both sides.
-    """
-    spark = stored.sparkSession
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.strip().lower()).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
-    folders = {posixpath.dirname(unquote(file)) for file in stored.inputFiles()}
-    is_small = folders and sum(files.size(spark, folder) for folder in folders) <= limit
-    return F.broadcast(stored) if is_small else stored

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coplay.functions.measures import wave_of
 from coplay.functions.nulls import present
 from coplay.operators.audience import offer_lists, seed_games
+from coplay.operators.lookups import broadcast_offers
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
@@ -29,7 +30,7 @@ def track_membership(
     table = KeyedTable(lists.sparkSession, f"{output_dir}/members", schema, ["aid"])
     members = (
         installs.where(present("aid"))
-        .join(materialize(seed_games(lists), "seeds"), "pkg")
+        .join(broadcast_offers(materialize(seed_games(lists), "seeds")), "pkg")
         .groupBy("aid")
         .agg(
             F.min("rn").alias("best_rn"),

@@ -8,6 +8,7 @@ from coplay.operators.activity import light_users, usable_histories
 from coplay.operators.audience import audience, offer_lists
 from coplay.operators.cousage import CoUsage
 from coplay.operators.pairs import run_pairs
+from coplay.operators.rates import user_counts
 from coplay.plans import targeting
 from coplay.plans.targeting.delivery import choose_offers
 from coplay.sources.inputs import Inputs
@@ -62,8 +63,16 @@ def test_all_traffic_rates_read_only_the_app_column(spark, small, inputs, plan_o
     assert shuffles(plan) == ["pkg"]
 
 
-def test_nothing_depends_on_a_broadcast(spark, awkward, configure, plan_of):
+def test_no_log_is_shuffled_to_meet_the_offers(inputs, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lists = offer_lists(inputs.runs, inputs.offers)
+    for rows in (user_counts(inputs.ads(), inputs.offers), audience(inputs.installs, lists)):
+        assert "SortMergeJoin" not in plan_of(rows)
+
+
+def test_nothing_depends_on_a_broadcast(spark, awkward, configure, plan_of, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("coplay.operators.lookups.OFFER_BYTES", 0)
     result = targeting.user_best_offers(spark, awkward)
     assert "Broadcast" not in plan_of(result)
     assert_as_stated(result, targeting.user_best_offers, awkward)

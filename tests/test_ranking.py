@@ -141,6 +141,15 @@ def test_names_that_share_an_id_are_encoded_again(spark, monkeypatch):
     assert_same_rows(rounded(usage.ranking()), RANKING)
 
 
+def test_a_name_that_never_ran_gets_no_list_through_a_shared_id(spark, monkeypatch):
+    def ignoring_case(name, seed):
+        return app_id(F.lower(name), seed)
+
+    monkeypatch.setattr("coplay.operators.apps.app_id", ignoring_case)
+    lists = usage_of(spark, RUNS).top(9, frame(spark, zip(["A", "b"]), "pkg string"))
+    assert_same_rows(rounded(lists), [row for row in RANKING if row[0] == "b"])
+
+
 def test_a_pattern_can_choose_the_categories(spark):
     usage = usage_of(spark, RUNS, category_pattern="(?i)game_a$")
     assert dict(usage.popularity.collect()) == {"h": 2}
