@@ -110,16 +110,35 @@ def _describe_users(sightings: DataFrame, facts: DataFrame) -> DataFrame:
     return per_key(sightings, ["aid"], describe)
 
 
+def with_taste_counts(cases: DataFrame, users: DataFrame, apps: DataFrame) -> DataFrame:
+    """Compare each case's user with its app, by the two tables of :func:`learn_tastes`.
+
+    Adds ``own_since``, when the user got the app itself, and how many ``other_apps`` the user has:
+    in all, in the ``same_category``, and among the app's ``near`` and all its ``listed`` games.
+    """
+    own = F.col("own_since").isNotNull().cast("int")
+    held = F.map_keys("held_since")
+    counts = {
+        "other_apps": F.col("apps") - own,
+        "same_category": F.col("by_category")[F.col("gp")] - own,
+        "near": F.array_size(F.array_intersect(F.slice("related", 1, WAVES[0]), held)),
+        "listed": F.array_size(F.array_intersect("related", held)),
+    }
+    return (
+        cases.join(users, "aid", "left")
+        .join(broadcast_offers(apps), "pkg")
+        .withColumn("own_since", F.col("held_since")[F.xxhash64("pkg")])
+        .withColumns(counts)
+    )
+
+
 def taste_features() -> dict[str, Column]:
-    """Model inputs from the two tables of :func:`learn_tastes`."""
-    own_since = F.col("held_since")[F.xxhash64("pkg")]
-    own = own_since.isNotNull().cast("int")
-    others = F.col("apps") - own
-    counts = {"same_category": F.col("by_category")[F.col("gp")] - own}
-    for depth in (WAVES[0], WIDEST_WAVE):
-        near = F.array_intersect(F.slice("related", 1, depth), F.map_keys("held_since"))
-        counts[f"near_{depth}"] = F.array_size(near)
-    features = {"had_app": (own_since < F.col("dt")).cast("int"), "other_apps": F.log1p(others)}
-    for name, count in counts.items():
-        features |= {name: F.log1p(count), f"{name}_share": F.sqrt(ratio(count, others))}
+    """Model inputs from :func:`with_taste_counts`."""
+    features = {
+        "had_app": (F.col("own_since") < F.col("dt")).cast("int"),
+        "library_size": F.log1p("other_apps"),
+    }
+    for count in ("same_category", "near", "listed"):
+        features[f"{count}_size"] = F.log1p(count)
+        features[f"{count}_share"] = F.sqrt(ratio(count, "other_apps"))
     return features

@@ -14,11 +14,16 @@ from coplay.concurrency import concurrently
 from coplay.functions.measures import ratio
 from coplay.functions.nulls import present
 from coplay.models import classifier
-from coplay.models.features import learn_tastes, record_features, taste_features, with_track_records
+from coplay.models.features import (
+    learn_tastes,
+    record_features,
+    taste_features,
+    with_taste_counts,
+    with_track_records,
+)
 from coplay.models.outcome import Outcome, conclude
 from coplay.operators.audience import distinct_offers
 from coplay.operators.days import days_before, load_days, split_by_age
-from coplay.operators.lookups import broadcast_offers
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize, materialize_measured, scratch_folder
@@ -75,8 +80,7 @@ def predict_response(
     by_app = F.coalesce(ratio("app_hits", "app_cases"), overall)
     baselines = {"overall_share": overall, "app_share": by_app}
     described = materialize(
-        cases.join(users, "aid", "left")
-        .join(broadcast_offers(apps), "pkg")
+        with_taste_counts(cases, users, apps)
         .withColumns(features | baselines)
         .select("aid", "pkg", "dt", "label", *features, *baselines),
         "features",

@@ -20,11 +20,11 @@ STEPS_PER_PLAN = 10
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step``, which must read its argument only once, the given number of times."""
-    for done in range(times):
-        if done and done % STEPS_PER_PLAN == 0:
-            state = materialize(state, "iteration")
+    """Apply ``step``, which must read its argument only once, many times, and store the result."""
+    for done in range(1, times + 1):
         state = step(state)
+        if done % STEPS_PER_PLAN == 0 or done == times:
+            state = materialize(state, "iteration")
     return state
 
 

@@ -47,7 +47,7 @@ def find_communities(usage: CoUsage, closest: int = LIST_LENGTH, iterations: int
     """The communities that label propagation finds among mutually linked games."""
     links = mutual_links(usage.related(closest))
     labels = propagate_labels(usage.ranked_games().toDF("node"), links, iterations)
-    games = materialize(labels.toDF("pkgname", "community"), "communities")
+    games = labels.toDF("pkgname", "community")
     sizes = games.groupBy("community").agg(F.count("*").alias("community_size"))
     sized = games.join(materialize(sizes, "sizes"), "community")
     return sized.select("pkgname", "community", "community_size")

@@ -1,24 +1,29 @@
-"""The Spark session of the command line. Library functions use whichever session they are given."""
+"""The Spark settings that suit these jobs. They affect speed and memory, never the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These affect speed and memory only. Every job gives the same rows under Spark's own defaults.
-SQL_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
+# What the library's own writes run with, in any session that has no values of its own.
+STEP_SETTINGS = {
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Histories fan out into pairs, so a partition of few bytes is still worth a core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Lets the index of about a million apps be broadcast instead of shuffling the pairs twice.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Histories are gathered from rows that are sorted by user already.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # All iterations of a graph algorithm then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# What the command line gives its whole session.
+SQL_DEFAULTS = {
+    **STEP_SETTINGS,
+    # Lets the index of about a million apps be broadcast instead of shuffling the pairs twice.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # The state of the membership stream grows with the audience, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,3 +40,16 @@ def build_session(name: str = "coplay", settings: Mapping[str, str] | None = Non
         if key not in options and not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STEP_SETTINGS`` that the session leaves unset, until the block ends."""
+    unset = [key for key in STEP_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STEP_SETTINGS[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coplay.session import step_settings
 from coplay.sources import files
 from coplay.sources.workspace import materialize
 
@@ -83,7 +84,8 @@ class KeyedTable:
         if not kept:
             rows = rows.where(~F.col("_deleted"))
         folder = files.OwnFolder(self.spark, f"{self.path}/data", f"{version:010d}")
-        rows.write.mode("append").parquet(folder.path)
+        with step_settings(rows.sparkSession):
+            rows.write.mode("append").parquet(folder.path)
         commit = {"version": version, "folders": [*kept, folder.name], "progress": dict(progress)}
         name = f"{version:010d}.json"
         files.publish_text(self.spark, f"{self.path}/commits", name, json.dumps(commit))

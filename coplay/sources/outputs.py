@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from coplay.session import step_settings
 from coplay.sources import files
 from coplay.sources.schemas import InputError
 
@@ -32,7 +33,8 @@ def replace_table(
 ) -> DataFrame:
     """Write rows in place of everything at ``path``, and return them as read back from there."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*divided_by).format(file_format).save(path)
+    with step_settings(rows.sparkSession):
+        writer.partitionBy(*divided_by).format(file_format).save(path)
     stored = rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
     return stored.select(*rows.columns)
 

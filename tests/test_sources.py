@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from coplay.session import STEP_SETTINGS, step_settings
 from coplay.sources.inputs import Inputs, read_table
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.schemas import InputError, conform
@@ -51,6 +52,17 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(SimpleNamespace(conf=settings, sparkContext=context)) == "hdfs:///shared"
 
 
+def test_step_settings_yield_to_the_session_and_never_outlast_a_step(spark):
+    session, chosen = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.set(chosen, "false")
+    before = session.conf.getAll
+    with pytest.raises(InterruptedError), step_settings(session):
+        during = {key: session.conf.get(key) for key in STEP_SETTINGS}
+        raise InterruptedError
+    assert during == STEP_SETTINGS | {chosen: "false"}
+    assert session.conf.getAll == before
+
+
 def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
