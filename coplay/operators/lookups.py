@@ -6,27 +6,28 @@ import re
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from coplay.sources import files
 
-# The most stored bytes of the offers, or of their lists, that are broadcast: some 5,000 full lists.
-OFFER_BYTES = 16 * 2**20
+# The most bytes of the offers, or of their lists, that are broadcast: some 3,000 full lists.
+OFFER_BYTES = 64 * 2**20
 
 # The suffixes of a size in Spark's settings.
 _UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark stored rows as the side to broadcast, if their files are within Spark's threshold.
+def broadcast_if_small(stored: DataFrame, otherwise: str | None = None) -> DataFrame:
+    """Mark stored rows as the side to broadcast, if they are within Spark's threshold unpacked.
 
     Spark takes exploded rows to be no larger than their source, and left to itself might broadcast
-    those instead of the lookup table.
+    those instead of the lookup table. ``otherwise`` is a join hint for rows beyond the threshold.
     """
     threshold = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.strip().lower()).groups()
-    return _broadcast_within(stored, int(number) * _UNITS[unit])
+    return _broadcast_within(stored, int(number) * _UNITS[unit], otherwise)
 
 
 def broadcast_offers(stored: DataFrame) -> DataFrame:
@@ -44,7 +45,27 @@ def only_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return rows.join(listed, F.col(column) == F.col("_listed"), "left_semi")
 
 
-def _broadcast_within(stored: DataFrame, limit: int) -> DataFrame:
+def _broadcast_within(stored: DataFrame, limit: int, otherwise: str | None = None) -> DataFrame:
     paths = stored.inputFiles()
     totals = accumulate(files.size(stored.sparkSession, unquote(path)) for path in paths)
-    return F.broadcast(stored) if paths and all(total <= limit for total in totals) else stored
+    if not paths or any(total > limit for total in totals):
+        return stored.hint(otherwise) if otherwise else stored
+    # Repeated values shrink a thousandfold in a file, so small files are measured unpacked.
+    row = sum(_bytes(stored[field.name], field.dataType) for field in stored.schema)
+    [(unpacked,)] = stored.coalesce(1).agg(F.sum(row)).collect()
+    if (unpacked or 0) <= limit:
+        return F.broadcast(stored)
+    # Without any hint, Spark would go by the size of the files and broadcast them after all.
+    return stored.hint(otherwise or "merge")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows."""
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content += F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content += sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda sum_, x: sum_ + _bytes(x, kind.elementType))
+    return F.zeroifnull(content) + 8

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,8 @@ STEP_SETTINGS = {
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # All iterations of a graph algorithm then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Once a table is written, its shuffle files are freed without waiting for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # What the command line gives its whole session.
@@ -42,14 +46,38 @@ def build_session(name: str = "coplay", settings: Mapping[str, str] | None = Non
     return spark
 
 
+@dataclass
+class _OpenSteps:
+    """The settings that a session's running steps have added, and how many steps those are."""
+
+    added: list[str]
+    count: int = 0
+
+
+_open_steps: dict[str, _OpenSteps] = {}
+_open_steps_lock = Lock()
+
+
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STEP_SETTINGS`` that the session leaves unset, until the block ends."""
-    unset = [key for key in STEP_SETTINGS if spark.conf.get(key, None) is None]
+    """Apply those ``STEP_SETTINGS`` that the session leaves unset.
+
+    Blocks may overlap, also across threads. The settings are taken back when the last one ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _open_steps_lock:
+        if session not in _open_steps:
+            unset = [key for key in STEP_SETTINGS if spark.conf.get(key, None) is None]
+            for key in unset:
+                spark.conf.set(key, STEP_SETTINGS[key])
+            _open_steps[session] = _OpenSteps(unset)
+        steps = _open_steps[session]
+        steps.count += 1
     try:
-        for key in unset:
-            spark.conf.set(key, STEP_SETTINGS[key])
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _open_steps_lock:
+            steps.count -= 1
+            if not steps.count:
+                for key in _open_steps.pop(session).added:
+                    spark.conf.unset(key)

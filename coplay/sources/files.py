@@ -51,21 +51,31 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     system, location = _open(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def publish(spark: SparkSession, draft_path: str, path: str) -> None:
+    """Give a finished file its final name. Never replaces a file."""
+    system, draft = _open(spark, draft_path)
+    _, target = _open(spark, path)
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"{path} was written by another run")
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all. Never replaces a file."""
     draft_path = f"{folder}/.draft-{uuid4().hex}"
     write_text(spark, draft_path, text)
-    system, draft = _open(spark, draft_path)
-    _, target = _open(spark, f"{folder}/{name}")
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} was written by another run")
+    publish(spark, draft_path, f"{folder}/{name}")
 
 
 def absolute(spark: SparkSession, path: str) -> str:

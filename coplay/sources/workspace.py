@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,15 +19,14 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach. Only a single JVM may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coplay-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -39,18 +39,42 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, so that streams leave none."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made inside the block at its end.
+
+    The block gets a function ``keep``. It returns the DataFrame that it is given, after passing
+    the folders which that DataFrame reads on to the enclosing scope.
+    """
     made: list[OwnFolder] = []
+    enclosing = _scope.get()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        read = {part for path in rows.inputFiles() for part in path.split("/")}
+        if enclosing is not None:
+            enclosing.extend(folder for folder in made if folder.name in read)
+        made[:] = [folder for folder in made if folder.name not in read]
+        return rows
+
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in made:
             folder.remove()
 
 
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result, and remove its intermediate tables before it returns."""
+
+    @wraps(job)
+    def tidy_job(*arguments, **options) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(materialize(job(*arguments, **options), job.__name__.strip("_")))
+
+    return tidy_job
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, store them in the shared folder, and return a scan of them.
 

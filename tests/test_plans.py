@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from coplay.operators.activity import light_users, usable_histories
 from coplay.operators.audience import audience, offer_lists
 from coplay.operators.cousage import CoUsage
+from coplay.operators.lookups import broadcast_if_small
 from coplay.operators.pairs import run_pairs
 from coplay.operators.rates import user_counts
 from coplay.plans import targeting
 from coplay.plans.targeting.delivery import choose_offers
 from coplay.sources.inputs import Inputs
+from coplay.sources.workspace import materialize
 from tests.compare import assert_as_stated
 
 
@@ -76,3 +79,17 @@ def test_nothing_depends_on_a_broadcast(spark, awkward, configure, plan_of, monk
     result = targeting.user_best_offers(spark, awkward)
     assert "Broadcast" not in plan_of(result)
     assert_as_stated(result, targeting.user_best_offers, awkward)
+
+
+@pytest.mark.parametrize("nested", [False, True])
+def test_a_lookup_is_judged_by_its_content_and_not_by_its_files(spark, configure, plan_of, nested):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+
+    def plan_with_names_of(length):
+        name = F.lit("x" * length)
+        value = F.array(F.struct(name)) if nested else name
+        lookup = materialize(spark.range(2000).withColumn("name", value), "lookup")
+        return plan_of(spark.range(10**9).join(broadcast_if_small(lookup), "id"))
+
+    assert "Broadcast" in plan_with_names_of(20)
+    assert "Broadcast" not in plan_with_names_of(2000)

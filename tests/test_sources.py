@@ -1,5 +1,6 @@
 """Input checks, scratch folders and the keyed table."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -44,8 +45,9 @@ def test_a_reloaded_day_of_the_same_size_changes_the_version(spark, tmp_path):
     assert version_after_loading("one") != version_after_loading("two")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     settings = {"spark.checkpoint.dir": "hdfs:///shared"}
@@ -63,10 +65,31 @@ def test_step_settings_yield_to_the_session_and_never_outlast_a_step(spark):
     assert session.conf.getAll == before
 
 
-def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
-    def file_of(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def test_overlapping_steps_keep_their_settings_until_the_last_one_ends(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(step_settings(session))
+        second.enter_context(step_settings(session))
+        first.close()
+        assert {key: session.conf.get(key) for key in STEP_SETTINGS} == STEP_SETTINGS
+    assert session.conf.getAll == before
+
+
+def file_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path)
 
+
+def test_a_kept_table_lasts_as_long_as_the_enclosing_scope(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            dropped = file_of(materialize(spark.range(1), "dropped"))
+            kept = file_of(keep(materialize(spark.range(1), "kept").where("id = 0")))
+        assert kept.exists() and not dropped.exists()
+    assert not kept.exists()
+
+
+def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
     outer = file_of(materialize(spark.range(1), "outer"))
     with scratch_scope():
         inner = file_of(materialize(spark.range(1), "inner"))
