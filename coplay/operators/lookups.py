@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from coplay.sources import files
 
@@ -66,6 +66,9 @@ def _bytes(value: Column, kind: DataType) -> Column:
         content += F.octet_length(value)
     elif isinstance(kind, StructType):
         content += sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, MapType):
+        content += _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content += _bytes(F.map_values(value), ArrayType(kind.valueType))
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, content, lambda sum_, x: sum_ + _bytes(x, kind.elementType))
     return F.zeroifnull(content) + 8

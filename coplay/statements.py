@@ -9,14 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from importlib import resources
 
+# The first line of a statement that needs neither the shared terms nor the tables behind them.
+_STANDALONE = "-- standalone"
+
 
 def statement_of(query: Callable) -> str | None:
     """The self-contained statement of a query function, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
-    if not file.is_file():
+    file = package and resources.files(package) / f"{query.__name__}.sql"
+    if not file or not file.is_file():
         return None
-    return with_definitions(file.read_text(encoding="utf-8"))
+    statement = file.read_text(encoding="utf-8")
+    return statement if statement.startswith(_STANDALONE) else with_definitions(statement)
 
 
 def with_definitions(statement: str) -> str:
