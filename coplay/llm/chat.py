@@ -116,9 +116,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
-    Turns are ordered by ``turn``, nulls last, then by role and text. Null roles and texts are empty,
-    repeated rows are repeated turns, and rows without ``conv_id`` form one conversation. Other
-    columns are ignored.
+    Turns are ordered by ``turn``, nulls last, then by role and text. Null roles and texts are
+    empty, repeated rows are repeated turns, and rows without ``conv_id`` form one conversation.
+    Other columns are ignored.
 
     A conversation of more than ``part_chars`` characters goes on in further parts, cut between
     turns, so that no row grows without bound. Since markers are whole tokens, the parts' ids in

@@ -204,7 +204,7 @@ def _top(scores: DataFrame, k: int) -> DataFrame:
 
 def _true_neighbors(indexed: DataFrame, queries: DataFrame, sample: int, k: int) -> pa.Table:
     """By brute force, the ``k`` nearest of a sample of queries, with both vectors of each pair."""
-    drawn = queries.select("id", "embedding").orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
+    drawn = queries.select("id", "embedding").orderBy(F.xxhash64("id")).limit(sample).toArrow()
     query_ids, embeddings = drawn["id"].to_numpy(), drawn["embedding"].combine_chunks()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

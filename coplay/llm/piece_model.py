@@ -105,7 +105,7 @@ class PieceModel:
         return self._pair_keys.get_indexer(keys.ravel()).reshape(keys.shape)
 
     def _merge_short_words(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Work off the agendas of all words of one width together. A merge narrows a word by one."""
+        """Work off the agendas of all words of one width together. Each merge narrows a word."""
         merged, lengths = np.full_like(symbols, _NONE), np.diff(bounds)
         carried = ()
         for width in range(SHORT_WORD, 0, -1):

@@ -63,12 +63,12 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     joined = read.select("host", "tokens").join(as_lookup(members), "host")
     places = map_batches(joined, _place_classes, _PLACES)
 
-    key = ["host", "class"]
+    key, commonest_place = ["host", "class"], F.max(F.struct("count", "parent", "slot"))
     by_order = (
         places.groupBy(*places.columns)
         .count()
         .groupBy(*key, "tokens")
-        .agg(F.sum("count").alias("agreeing"), F.max(F.struct("count", "parent", "slot")).alias("at"))
+        .agg(F.sum("count").alias("agreeing"), commonest_place.alias("at"))
     )
     valid = by_order.join(classes, key).where(F.col("agreeing") >= AGREEMENT * F.col("pages"))
     return valid.select(*key, "tokens", "pages", "at.parent", "at.slot", "chars")

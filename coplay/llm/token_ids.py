@@ -129,7 +129,7 @@ class TokenStream:
         """The stream of a batch of documents, and their bounds in it."""
         ids, bounds = flat_values(self.encoder.encode(content) if self.encoder else content)
         if len(ids) and not 0 <= ids.min() <= ids.max() < min(256**self.id_bytes, 2**31):
-            raise ValueError(f"ids from {ids.min()} to {ids.max()} do not fit {self.id_bytes} bytes")
+            raise ValueError(f"ids {ids.min()} to {ids.max()} do not fit {self.id_bytes} bytes")
         stream = np.insert(ids.astype(f"<u{self.id_bytes}"), bounds[1:], self.end_id)
         return stream, bounds + np.arange(len(bounds))
 

@@ -36,7 +36,7 @@ def train_toxicity(
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (known.where(f"toxic = {c}").orderBy(*draw).limit(rows_per_class) for c in (0, 1))
+    clean, toxic = (known.where(f"toxic = {c}").sort(*draw).limit(rows_per_class) for c in (0, 1))
 
     so_far = Window.partitionBy("toxic").orderBy(*draw, "text")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)

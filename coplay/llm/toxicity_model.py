@@ -173,7 +173,7 @@ class ToxicityModel:
         return _Inputs(np.tanh(np.stack(sums, axis=1, dtype=np.float32)), sources)
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The word codes of all windows, -1 filling those of short texts, and each text's bounds."""
+        """The word codes of all windows, with -1 beyond a short text, and each text's bounds."""
         window, stride, sizes = self.design.window, self.design.stride, np.diff(words.bounds)
         last_start = np.maximum(sizes - window, 0)
         counts = (sizes > 0) + (last_start + stride - 1) // stride
@@ -213,7 +213,8 @@ def _first_embeddings(
 
     def counts(keys: pa.Array | np.ndarray, owners: np.ndarray) -> pa.Table:
         each = pa.table({"key": keys, "toxic": in_toxic[owners], "seen": seen[owners]})
-        sums = each.group_by("key", use_threads=False).aggregate([("toxic", "sum"), ("seen", "sum")])
+        groups = each.group_by("key", use_threads=False)
+        sums = groups.aggregate([("toxic", "sum"), ("seen", "sum")])
         return sums.rename_columns(each.column_names).filter(pc.field("seen") > 1)
 
     of_words = counts(words.distinct, np.arange(size))

@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows
 from tests.llm.tables import prose, stored, table, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
+FRAGMENTS = [" ", *'< > </ <p> </p> <div </div> <li> <a href=" <!-- <script> &# 9 x'.split()]
 
 
 def alone(html):
@@ -49,13 +50,13 @@ def test_markup_gives_furniture_away_even_on_a_lone_page():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div <li> <a href=\" <!-- <script> &# 9 x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_can_be_read(fragments):
     assert all(text == " ".join(text.split()) != "" for text in alone("".join(fragments)))
 
 
 def test_classes_must_keep_their_order_and_nest():
-    class_of = {1: "page", 2: "page", 3: "page", 4: "item", 5: "item", 6: "x", 7: "x", 8: "y", 9: "y"}
+    class_of = dict(enumerate("page page page item item crossing crossing mixed mixed".split(), 1))
     valid = nest_classes([1, 6, 2, 7, 4, 5, 4, 5, 8, 9, 9, 8, 3], class_of)
     assert list(valid) == [("page", [1, 2, 3], None, None), ("item", [4, 5], "page", 1)]
 
@@ -79,7 +80,8 @@ def test_copies_shared_lines_and_odd_pages_keep_their_text(spark):
         html = f"{advert}<article><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</article>"
         rows.append((len(rows) // 2, host and f"http://{host}/", html, "\n\n".join(blocks)))
 
-    rows = [(None, "http://mixed/", None, ""), (1, "", "", ""), (1, "::", "<div>" * 9000 + "x", "x")]
+    rows = [(None, "http://mixed/", None, ""), (1, "", "", "")]
+    rows.append((1, "::", "<div>" * 9000 + "x", "x"))
     for number in range(6):
         page("copies", "Same", prose(30, 1), prose(30, 2))
         page("edits", "Same", prose(30, 1), f"{prose(30, 2)} {number}")

@@ -32,7 +32,7 @@ def model():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 2, random).items()}
+    weights = {n: random.normal(size=w.shape) for n, w in initial_weights(3, 2, random).items()}
     inputs, present = random.normal(size=(5, 4, 3)), np.arange(5)[:, None] < [5, 3, 1, 5]
     slopes = random.normal(size=4)
     logits, backward = run_network(weights, inputs, present)
