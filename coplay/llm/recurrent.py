@@ -6,7 +6,7 @@ block and both directions advance in the same calls.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -21,8 +21,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
-    """Random weights for inputs of ``features`` numbers and ``hidden`` units per direction."""
+def initial_weights(
+    features: int, hidden: int, random: np.random.Generator, hints: Sequence[int] = ()
+) -> Weights:
+    """Random weights for inputs of ``features`` numbers and ``hidden`` units per direction.
+
+    The first unit starts out by passing the features in ``hints`` on to attention and output.
+    """
     weights = {
         "input": random.normal(0, features**-0.5, (2, 3 * hidden, features)),
         "state": random.normal(0, 0.5 * hidden**-0.5, (2, 3 * hidden, hidden)),
@@ -31,6 +36,8 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
         "output": random.normal(0, 0.1, 2 * hidden),
         "intercept": np.zeros(1),
     }
+    weights["input"][:, 2 * hidden, list(hints)] = 2
+    weights["attention"][::hidden] = weights["output"][::hidden] = 2
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

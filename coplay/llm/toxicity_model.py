@@ -34,17 +34,17 @@ class Design:
         window, stride: The words of a window, and those from one window's start to the next.
         embedding, hidden: The numbers per word or n-gram, and the units per direction.
         words, grams: The most words and n-grams that get an embedding.
-        steps, batch, rate: The updates, the texts behind each, and the initial learning rate.
+        steps, batch, rate: The updates, the texts of either class in each, and the first rate.
     """
 
-    window: int = 48
-    stride: int = 36
+    window: int = 80
+    stride: int = 60
     embedding: int = 8
     hidden: int = 16
     words: int = 50_000
     grams: int = 4_000
     steps: int = 250
-    batch: int = 32
+    batch: int = 16
     rate: float = 0.02
     seed: int = 0
 
@@ -127,11 +127,14 @@ class ToxicityModel:
         false alarm of a clean one. Without any text, all scores are about one half.
         """
         random, words = np.random.default_rng(design.seed), _split(texts)
-        weights = initial_weights(2 * design.embedding, design.hidden, random)
+        evidence = (0, design.embedding)
+        weights = initial_weights(2 * design.embedding, design.hidden, random, evidence)
         model = cls(design, *_first_embeddings(words, toxic, design), weights)
-        order, optimiser = random.permutation(np.flatnonzero(np.diff(words.bounds))), Adam(weights)
-        for step in range(design.steps if len(order) else 0):
-            drawn = order.take(step * design.batch + np.arange(design.batch), mode="wrap")
+        worded, optimiser = random.permutation(np.flatnonzero(np.diff(words.bounds))), Adam(weights)
+        classes = [own for label in (0, 1) if len(own := worded[toxic[worded] == label])]
+        for step in range(design.steps if classes else 0):
+            turn = step * design.batch + np.arange(design.batch)
+            drawn = np.concatenate([own.take(turn, mode="wrap") for own in classes])
             batch = _split(texts.take(drawn))
             inputs, (windows, bounds) = model._inputs(batch.distinct), model._windows(batch)
             logits = np.split(model._logits(inputs, windows), bounds[1:-1])
@@ -139,11 +142,11 @@ class ToxicityModel:
 
             logits, backward = run_network(weights, inputs.vectors[worst], worst >= 0)
             errors = (sigmoid(logits) - toxic[drawn]).astype(np.float32)
-            gradients, d_inputs = backward(errors / design.batch)
+            gradients, d_inputs = backward(errors / len(drawn))
             rate = design.rate * (1 - step / design.steps)
             optimiser.step(gradients, rate)
             # From texts that they have seen before, the embeddings would only learn them by heart.
-            if step * design.batch < len(order):
+            if turn[-1] < min(map(len, classes)):
                 d_vectors = np.zeros_like(inputs.vectors)
                 np.add.at(d_vectors, worst, d_inputs)
                 inputs.descend(rate * d_vectors)
@@ -219,7 +222,7 @@ def _first_embeddings(
 
     of_words = counts(words.distinct, np.arange(size))
     of_grams = pa.concat_tables(counts(keys, owners) for owners, keys in _grams(words.distinct))
-    return (
-        _Embedding.from_counts(of_words, usual, design.words, design.embedding),
-        _Embedding.from_counts(of_grams, usual, design.grams, design.embedding),
-    )
+    grams = _Embedding.from_counts(of_grams, usual, design.grams, design.embedding)
+    # The n-grams of all sizes tell the same about a stem, so they share its evidence.
+    grams.vectors[:] /= len(GRAM_BYTES)
+    return _Embedding.from_counts(of_words, usual, design.words, design.embedding), grams
