@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -42,15 +42,16 @@ def replace_table(
 def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> DataFrame:
     """Make ``rows`` the content of the given load days of an ORC table that is divided by ``dt``.
 
-    Other days are not touched. Returns the whole table.
+    Other days are not touched, and neither are these if computing the rows fails. Returns the
+    whole table.
     """
-    spark = rows.sparkSession
-    stored = set(files.list_names(spark, path))
-    # Dynamic overwriting skips a day that has no rows any more, so reloaded days are emptied first.
-    for folder in sorted(stored & {f"dt={day}" for day in days}):
+    spark, written = rows.sparkSession, Observation()
+    writer = rows.observe(written, F.collect_set(F.col("dt").cast("string")).alias("days")).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").orc(path)
+    # Dynamic overwriting skips a day that has no rows any more.
+    emptied = {f"dt={day}" for day in days if str(day) not in written.get["days"]}
+    for folder in sorted(emptied.intersection(files.list_names(spark, path))):
         rows.drop("dt").limit(0).write.mode("overwrite").orc(f"{path}/{folder}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("dt").orc(path)
     if not files.exists(spark, path):
         return rows.limit(0)
     return spark.read.schema(rows.schema).orc(path).select(*rows.columns)
