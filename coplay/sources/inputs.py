@@ -64,17 +64,21 @@ class Inputs:
         return f"{files.fingerprint(self.spark, self.locate(table))}, named {digest}"
 
     def stream(self, table: str) -> DataFrame:
-        """A table as a file stream with its declared schema. An empty folder awaits Parquet."""
+        """A table as a file stream, checked like :meth:`read` by the files that it has so far.
+
+        An empty folder awaits Parquet files of the declared types.
+        """
         path = self.locate(table)
-        reader = self.spark.readStream.schema(schema_of(table))
+        file_format = files.detect_format(self.spark, path)
+        schema = self.spark.read.load(path, file_format).schema if file_format else schema_of(table)
+        reader = self.spark.readStream.schema(schema).format(file_format or "parquet")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        reader = reader.format(files.detect_format(self.spark, path) or "parquet")
-        if files.is_folder(self.spark, path):
-            return reader.load(path)
-        # A file stream takes folders and patterns, so a lone file becomes a pattern for itself.
-        folder, _, name = path.rpartition("/")
-        return reader.load(f"{folder}/{{{name}}}")
+        if not files.is_folder(self.spark, path):
+            # A file stream takes folders and patterns, so a lone file becomes a pattern for itself.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+        return conform(reader.load(path), table)
 
     def ads(self, *kinds: str) -> dict[str, DataFrame]:
         """The ad logs of the given kinds ("show", "click", "install"), by default all three."""
