@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,15 @@ def last_load_day(*tables: DataFrame) -> date | None:
     return max(load_days(*tables), default=None)
 
 
+def not_loaded_on(days: Iterable[date]) -> Column:
+    """Whether ``dt`` is none of the days, as comparisons by which files can be skipped."""
+    days, step = set(days), timedelta(1)
+    firsts = sorted(day for day in days if day - step not in days)
+    lasts = sorted(day for day in days if day + step not in days)
+    outside = ((F.col("dt") < first) | (F.col("dt") > last) for first, last in zip(firsts, lasts))
+    return reduce(and_, outside, F.lit(True))
+
+
 def days_before(day: Column, end: date | None) -> Column:
     """How many dates a date or timestamp lies before ``end``; negative if it lies after it."""
     return F.datediff(F.lit(end and end.isoformat()).cast("date"), day.cast("date"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.concurrency import concurrently
-from coplay.operators.days import days_before, last_load_day, load_days
+from coplay.operators.days import days_before, last_load_day, load_days, not_loaded_on
 from coplay.operators.rates import (
     COUNTS,
     COUNTS_SCHEMA,
@@ -19,7 +21,7 @@ from coplay.operators.rates import (
     with_rates,
 )
 from coplay.sources.inputs import AD_TABLES, Inputs
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import AggregateTable
 from coplay.sources.outputs import replace_table
 from coplay.sources.schemas import conform
 from coplay.sources.workspace import materialize, scratch_folder, scratch_scope
@@ -64,10 +66,18 @@ def load_event_window(ads: AdLogs, output_dir: str, window_days: int = 3) -> Dat
     return reduce(DataFrame.union, tables)
 
 
-def daily_counts(spark: SparkSession, output_dir: str) -> KeyedTable:
+def daily_counts(spark: SparkSession, output_dir: str) -> AggregateTable:
     """The stored counts per event day and app, with the last load day that added to them."""
     schema = f"event_day date, pkg string, {COUNTS_SCHEMA}, last_dt date"
-    return KeyedTable(spark, f"{output_dir}/daily_counts", schema, ["event_day", "pkg"])
+    keys, aggregates = ["event_day", "pkg"], [*totals(), F.max("last_dt").alias("last_dt")]
+    return AggregateTable(spark, f"{output_dir}/daily_counts", schema, keys, aggregates)
+
+
+def count_new_days(ads: AdLogs, applied: Iterable[date]) -> DataFrame:
+    """The counts per load day, ``event_day`` and app, skipping the files of the applied days."""
+    event_day = F.coalesce(F.col("ts").cast("date"), "dt").alias("event_day")
+    events = ad_events(ads).where(F.col("pkg").isNotNull() & not_loaded_on(applied))
+    return events.groupBy("dt", event_day, "pkg").agg(*totals())
 
 
 def merge_daily_counts(ads: AdLogs, output_dir: str) -> DataFrame:
@@ -76,22 +86,14 @@ def merge_daily_counts(ads: AdLogs, output_dir: str) -> DataFrame:
     An event counts on the day of its own time, so late events correct earlier days. A day is
     recorded in the same commit as its counts, so no stop or replay can count it twice.
     """
-    events = ad_events(ads)
-    table = daily_counts(events.sparkSession, output_dir)
+    table = daily_counts(next(iter(ads.values())).sparkSession, output_dir)
     applied = list(table.progress.get("days", []))
-    event_day = F.coalesce(F.col("ts").cast("date"), "dt").alias("event_day")
-    aggregates = [*totals(), F.max("last_dt").alias("last_dt")]
     with scratch_scope():
-        pending = materialize(
-            events.where(F.col("pkg").isNotNull() & ~F.col("dt").cast("string").isin(applied))
-            .groupBy("dt", event_day, "pkg")
-            .agg(*totals()),
-            "pending-counts",
-        )
+        pending = materialize(count_new_days(ads, map(date.fromisoformat, applied)), "new-counts")
         for day in load_days(pending):
             applied.append(day.isoformat())
             counts = pending.where(F.col("dt") == day).withColumnRenamed("dt", "last_dt")
-            table.accumulate(counts, aggregates, {"days": sorted(applied)})
+            table.add(counts, {"days": sorted(applied)})
     return with_rates(table.read()).select("event_day", "pkg", *COUNTS.values(), *RATES, "last_dt")
 
 

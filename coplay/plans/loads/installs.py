@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.days import in_window, load_days
+from coplay.operators.days import load_days, not_loaded_on
 from coplay.sources.inputs import Inputs
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import AggregateTable
 from coplay.sources.outputs import replace_days
 from coplay.sources.workspace import scratch_folder
 
 
-def install_history(spark: SparkSession, output_dir: str) -> KeyedTable:
+def install_history(spark: SparkSession, output_dir: str) -> AggregateTable:
     """The stored history: each user's latest install of each app, and the day it first arrived."""
     schema = "aid string, pkg string, last_ts timestamp_ntz, loaded_on date"
-    return KeyedTable(spark, f"{output_dir}/history", schema, ["aid", "pkg"])
+    # The latest install wins, and among its copies the one that arrived first.
+    latest = F.max(F.struct("last_ts", (-F.unix_date("loaded_on")).alias("earliness"), "loaded_on"))
+    columns = [latest[name].alias(name) for name in ("last_ts", "loaded_on")]
+    return AggregateTable(spark, f"{output_dir}/history", schema, ["aid", "pkg"], columns, _expired)
+
+
+def _expired(progress: Mapping[str, Any]) -> Column:
+    """Whether an entry has left the window. It is hidden at once, and erased by compaction."""
+    return F.col("last_ts") < F.lit(progress.get("window_start")).cast("timestamp_ntz")
 
 
 def _rejection() -> Column:
@@ -28,37 +38,19 @@ def _rejection() -> Column:
     )
 
 
-def _changes(stored: DataFrame, accepted: DataFrame, expired: Column) -> DataFrame:
-    """The entries that accepted installs add or move forward, and those that are ``expired``.
-
-    Finding the expired entries takes a pass over the stored ones anyway, so one join does both.
-    """
-    # The latest install wins, and among its copies the one that arrived first.
-    recency = F.struct("last_ts", (-F.unix_date("loaded_on")).alias("earliness"), "loaded_on")
-    old, new = F.col("old"), F.col("new")
-    arrived = accepted.withColumnsRenamed({"ts": "last_ts", "dt": "loaded_on"})
-    return (
-        arrived.groupBy("aid", "pkg")
-        .agg(F.max(recency).alias("new"))
-        .join(stored.select("aid", "pkg", recency.alias("old")), ["aid", "pkg"], "full")
-        .withColumn("latest", F.greatest(old, new))
-        .select("*", "latest.*")
-        .where(F.when(expired, old.isNotNull()).otherwise(old.isNull() | (new > old)))
-    )
-
-
 def merge_installs(
     installs: DataFrame, output_dir: str, window_days: int = 30, days_per_merge: int = 15
 ) -> DataFrame:
     """Merge the load days that the stored history lacks, oldest first, and return the history.
 
     Every merge takes up to ``days_per_merge`` days, drops the entries that have left the window,
-    and records its days, so a stopped run continues after its last finished merge. Refused rows go
-    to the folder ``quarantine`` with their ``reason``.
+    and records its days, so a stopped run continues after its last finished merge. Neither the
+    history nor the days already merged are read for that. Refused rows go to the folder
+    ``quarantine`` with their ``reason``.
     """
     history = install_history(installs.sparkSession, output_dir)
     merged = {date.fromisoformat(day) for day in history.progress.get("days", [])}
-    pending = [day for day in load_days(installs) if day not in merged]
+    pending = load_days(installs.where(not_loaded_on(merged)))
     checked, is_refused = installs.withColumn("reason", _rejection()), F.col("reason").isNotNull()
     refused = checked.where(is_refused & F.col("dt").isin(pending)).hint("rebalance", "dt")
     replace_days(refused, f"{output_dir}/quarantine", pending)
@@ -67,9 +59,12 @@ def merge_installs(
         days = pending[start : start + days_per_merge]
         merged.update(days)
         accepted = checked.where(~is_refused & F.col("dt").isin(days))
-        expired = ~in_window(F.col("last_ts"), max(merged), window_days)
-        progress = {"days": sorted(day.isoformat() for day in merged)}
-        history.merge(_changes(history.read(), accepted, expired), progress, delete_when=expired)
+        progress = {
+            "days": sorted(day.isoformat() for day in merged),
+            "window_start": (max(merged) - timedelta(window_days - 1)).isoformat(),
+        }
+        entries = accepted.withColumnsRenamed({"ts": "last_ts", "dt": "loaded_on"})
+        history.add(entries.where(~_expired(progress)), progress)
     return history.read()
 
 

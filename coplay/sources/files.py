@@ -44,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
+def list_parts(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a column by which an existing folder is divided, as they stand in its names."""
+    system, location = _open(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _open(spark, path)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from coplay.session import step_settings
 from coplay.sources import files
-from coplay.sources.workspace import materialize
+
+# For some buckets, the names of the folders that hold rows of them, oldest first.
+Layers = Mapping[int, Sequence[str]]
 
 
 class KeyedTable:
@@ -23,8 +26,10 @@ class KeyedTable:
     the last commit, so they never see an interrupted merge. The commit also holds the writer's
     ``progress``: data and progress change together, which makes resuming exact.
 
-    After ``compact_after`` merges, the next one rewrites the table as a single folder. Folders
-    that this object wrote itself are removed one rewrite later, when no reader needs them any more.
+    Folders are divided by a hash of the ``bucket_by`` keys (by default all), so a lookup reads only
+    its buckets. Their number, by default the cluster's cores, is fixed by the first merge. A bucket
+    that has ``compact_after`` folders is compacted with the next merge. Folders that this object
+    wrote itself are removed one compaction later, when no reader needs them any more.
     """
 
     def __init__(
@@ -34,14 +39,20 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 16,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._fields = StructType.fromDDL(schema).fields
         self._compact_after = compact_after
         self._written: list[files.OwnFolder] = []
-        self._commit: dict[str, Any] = {"version": 0, "folders": [], "progress": {}}
+        empty = [[]] * (buckets or spark.sparkContext.defaultParallelism)
+        self._commit: dict[str, Any] = {"version": 0, "buckets": empty, "progress": {}}
         if commits := files.list_names(spark, f"{path}/commits"):
             self._commit = json.loads(files.read_text(spark, f"{path}/commits/{commits[-1]}"))
+        types = {field.name: field.dataType for field in self._fields}
+        hashed = F.xxhash64(*(F.col(name).cast(types[name]) for name in bucket_by or keys))
+        self._bucket = F.pmod(hashed, F.lit(len(self._commit["buckets"])))
 
     @property
     def progress(self) -> Mapping[str, Any]:
@@ -51,86 +62,146 @@ class KeyedTable:
     @property
     def is_new(self) -> bool:
         """Whether no merge has finished yet."""
-        return not self._commit["folders"]
+        return not self._commit["version"]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._versions())
+        return self._current(self._scan(self._layers))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted`` in the key columns that it has.
 
-        If Spark knows ``wanted`` to be small, the other stored rows are scanned but not shuffled.
+        ``wanted`` is stored and has the ``bucket_by`` keys. If Spark knows it to be small, the
+        other rows of its buckets are scanned but not shuffled.
         """
         columns = [name for name in self.keys if name in wanted.columns]
         probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in columns))
         agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in columns]
-        return self._current(self._versions().join(probes, agree, "left_semi"))
+        return self._current(self.versions_near(wanted).join(probes, agree, "left_semi"))
+
+    def versions_near(self, wanted: DataFrame) -> DataFrame:
+        """A plain scan of the buckets of ``wanted``, outdated and deleted rows included."""
+        touched, layers = wanted.select(self._bucket).distinct().collect(), self._layers
+        return self._scan({bucket: layers[bucket] for (bucket,) in touched})
 
     def merge(
         self, changes: DataFrame, progress: Mapping[str, Any], delete_when: Column | None = None
     ) -> None:
         """Upsert ``changes``, one row per key; a row meeting ``delete_when`` deletes its key."""
-        version, kept = self._commit["version"] + 1, self._commit["folders"]
+        version = self._commit["version"] + 1
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         rows = changes.select(
             *(F.col(field.name).cast(field.dataType) for field in self._fields),
             F.lit(version).alias("_version"),
             deleted.alias("_deleted"),
         )
-        if len(kept) >= self._compact_after:
+        if folded := self._due_for_compaction():
             self._remove_own_retired()
-            rows, kept = self._latest(rows.unionByName(self._versions())), []
-        if not kept:
-            rows = rows.where(~F.col("_deleted"))
+            rows = self._fold(rows.unionByName(self._scan(folded)))
+        kept = [
+            [name for name in names if name not in folded.get(bucket, ())]
+            for bucket, names in self._layers.items()
+        ]
+        # A row that is gone can be forgotten only where no older version of it may remain.
+        is_whole = self._bucket.isin([bucket for bucket, names in enumerate(kept) if not names])
+        rows = rows.where(~(is_whole & self._is_gone(progress))).withColumn("_bucket", self._bucket)
+        rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys)
+
         folder = files.OwnFolder(self.spark, f"{self.path}/data", f"{version:010d}")
         with step_settings(rows.sparkSession):
-            rows.write.mode("append").parquet(folder.path)
-        commit = {"version": version, "folders": [*kept, folder.name], "progress": dict(progress)}
+            rows.write.mode("append").partitionBy("_bucket").parquet(folder.path)
+        for part in files.list_parts(self.spark, folder.path, "_bucket"):
+            kept[int(part)].append(folder.name)
+        commit = {"version": version, "buckets": kept, "progress": dict(progress)}
         name = f"{version:010d}.json"
         files.publish_text(self.spark, f"{self.path}/commits", name, json.dumps(commit))
         self._commit = commit
-        self._written.append(folder)
-
-    def accumulate(
-        self,
-        rows: DataFrame,
-        aggregates: Sequence[Column],
-        progress: Mapping[str, Any],
-        delete_when: Column | None = None,
-    ) -> None:
-        """Combine new rows with the stored ones of their keys, by sums, minima and the like.
-
-        ``rows`` have the table's columns and may repeat keys. ``aggregates`` give every other
-        column, and must not care in which portions they are applied.
-        """
-        changes = rows.groupBy(*self.keys).agg(*aggregates)
-        if not self.is_new:
-            changes = materialize(changes, "changes")
-            both = changes.unionByName(self.lookup(changes))
-            changes = both.groupBy(*self.keys).agg(*aggregates)
-        self.merge(changes, progress, delete_when)
+        if folder.name in self._folders_in_use():
+            self._written.append(folder)
+        else:
+            folder.remove()
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear."""
-        names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in self._commit["folders"]]
+        names = set(files.list_names(self.spark, f"{self.path}/data")) - self._folders_in_use()
+        return [f"{self.path}/data/{name}" for name in sorted(names)]
+
+    @property
+    def _layers(self) -> Layers:
+        return dict(enumerate(self._commit["buckets"]))
+
+    def _folders_in_use(self) -> set[str]:
+        return set().union(*self._commit["buckets"])
+
+    def _due_for_compaction(self) -> Layers:
+        """The folders to fold. A bucket's oldest is spared until the others have outgrown it."""
+
+        @cache
+        def bytes_per_bucket(name: str) -> float:
+            path = f"{self.path}/data/{name}"
+            return files.size(self.spark, path) / len(files.list_parts(self.spark, path, "_bucket"))
+
+        due = {}
+        for bucket, names in self._layers.items():
+            if len(names) >= self._compact_after:
+                oldest, *others = map(bytes_per_bucket, names)
+                due[bucket] = names[1:] if len(others) > 1 and oldest > sum(others) else names
+        return due
 
     def _remove_own_retired(self) -> None:
+        in_use = self._folders_in_use()
         for folder in list(self._written):
-            if folder.name not in self._commit["folders"]:
+            if folder.name not in in_use:
                 folder.remove()
                 self._written.remove(folder)
 
-    def _versions(self) -> DataFrame:
+    def _scan(self, layers: Layers) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version int, _deleted boolean")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in self._commit["folders"]))
+        parts = (f"{name}/_bucket={bucket}" for bucket, names in layers.items() for name in names)
+        return reader.parquet(*(f"{self.path}/data/{part}" for part in parts))
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        latest = self._latest(versions) if len(self._commit["folders"]) > 1 else versions
-        return latest.where(~F.col("_deleted")).drop("_version", "_deleted")
+        if any(len(names) > 1 for names in self._commit["buckets"]):
+            versions = self._fold(versions)
+        return versions.where(~self._is_gone(self.progress)).drop("_version", "_deleted")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _fold(self, versions: DataFrame) -> DataFrame:
+        """One row per key that stands for all the given versions of it."""
         others = [name for name in versions.columns if name not in self.keys]
         newest = [F.max_by(name, "_version").alias(name) for name in others]
         return versions.groupBy(*self.keys).agg(*newest).select(*versions.columns)
+
+    def _is_gone(self, progress: Mapping[str, Any]) -> Column:
+        return F.col("_deleted")
+
+
+class AggregateTable(KeyedTable):
+    """A keyed table of sums, maxima and the like. Adding to it reads nothing that is stored.
+
+    ``aggregates`` give every column but the keys, and must not care in which portions they are
+    applied. A key is deleted while its totals meet ``gone``, a condition made from the progress.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        aggregates: Sequence[Column],
+        gone: Callable[[Mapping[str, Any]], Column] = lambda _: F.lit(False),
+        **layout: Any,
+    ) -> None:
+        super().__init__(spark, path, schema, keys, **layout)
+        self._aggregates, self._gone = aggregates, gone
+
+    def add(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Count in ``rows``, which have the table's columns and may repeat keys."""
+        self.merge(rows.groupBy(*self.keys).agg(*self._aggregates), progress)
+
+    def _fold(self, versions: DataFrame) -> DataFrame:
+        marks = [F.max(name).alias(name) for name in ("_version", "_deleted")]
+        return versions.groupBy(*self.keys).agg(*self._aggregates, *marks).select(*versions.columns)
+
+    def _is_gone(self, progress: Mapping[str, Any]) -> Column:
+        return self._gone(progress).eqNullSafe(True)

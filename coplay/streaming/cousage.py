@@ -2,12 +2,13 @@
 
 A user's new run can change what all of that user's earlier runs count for. The streams therefore
 store each user's bounded history, and for the users of a batch they withdraw what the old history
-added and add what the new one does. Other users are not recomputed.
+added and add what the new one does. A batch reads only the buckets of its users' histories, and
+appends its differences to the sums without reading those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import run_pairs
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import AggregateTable, KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
 from coplay.streaming.runner import Progress, has_merged, maintain
 
@@ -33,7 +34,7 @@ _SUM_PARTS = [f"part{place}" for place in range(PARTS)]
 _PAIR_MEASURES = ["row_pairs", *_SUM_PARTS]
 
 # Changes a table by the runs of a batch's users, old (``sign`` -1) and new (+1), and by the batch.
-Update = Callable[[KeyedTable, DataFrame, DataFrame, Progress], None]
+Update = Callable[[AggregateTable, DataFrame, DataFrame, Progress], None]
 
 
 def _extend_histories(users: KeyedTable, batch: DataFrame, rules: Rules) -> DataFrame:
@@ -56,7 +57,7 @@ def _extend_histories(users: KeyedTable, batch: DataFrame, rules: Rules) -> Data
 def _follow_histories(
     runs: DataFrame,
     users_path: str,
-    updates: Mapping[KeyedTable, Update],
+    updates: Mapping[AggregateTable, Update],
     rules: Rules,
     interval: str | None,
 ) -> None:
@@ -76,35 +77,41 @@ def _follow_histories(
     maintain(users, games, merge, interval)
 
 
-def _popularity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/popularity", "pkgname string, num bigint", ["pkgname"])
+def _table_of_sums(
+    spark: SparkSession, path: str, names: Sequence[str], sums: Sequence[str]
+) -> AggregateTable:
+    """Integer ``sums`` per ``names``. The first one counts rows, and without rows a key is gone."""
+    schema = ", ".join([*(f"{n} string" for n in names), *(f"{name} bigint" for name in sums)])
+    totals = [F.sum(name).alias(name) for name in sums]
+    return AggregateTable(spark, path, schema, names, totals, lambda _: F.col(sums[0]) == 0)
+
+
+def _popularity_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    return _table_of_sums(spark, f"{output_dir}/popularity", ["pkgname"], ["num"])
 
 
 def _update_popularity(
-    table: KeyedTable, users: DataFrame, batch: DataFrame, progress: Progress
+    table: AggregateTable, users: DataFrame, batch: DataFrame, progress: Progress
 ) -> None:
     known = users.select(F.explode("runs.app"), "sign")
     anonymous = batch.where(F.col("aid").isNull()).select("pkgname", F.lit(1))
-    steps = known.union(anonymous).toDF("pkgname", "num")
-    table.accumulate(steps, [F.sum("num").alias("num")], progress, F.col("num") == 0)
+    table.add(known.union(anonymous).toDF("pkgname", "num"), progress)
 
 
-def _pair_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    schema = ", ".join(["pkg1 string, pkg2 string", *(f"{name} bigint" for name in _PAIR_MEASURES)])
-    return KeyedTable(spark, f"{output_dir}/pair_sums", schema, ["pkg1", "pkg2"])
+def _pair_table(spark: SparkSession, output_dir: str) -> AggregateTable:
+    return _table_of_sums(spark, f"{output_dir}/pair_sums", ["pkg1", "pkg2"], _PAIR_MEASURES)
 
 
 def _update_pairs(
-    rules: Rules, table: KeyedTable, users: DataFrame, _batch: DataFrame, progress: Progress
+    rules: Rules, table: AggregateTable, users: DataFrame, _batch: DataFrame, progress: Progress
 ) -> None:
     parts = [F.col("sign") * part for part in split_term(F.col("contribution"))]
     pairs = run_pairs(usable_histories(users, rules))
     steps = pairs.select("app1", "app2", "sign", *parts).toDF(*table.keys, *_PAIR_MEASURES)
-    sums = [F.sum(name).alias(name) for name in _PAIR_MEASURES]
-    table.accumulate(steps, sums, progress, F.col("row_pairs") == 0)
+    table.add(steps, progress)
 
 
-def _read_pairs(table: KeyedTable) -> DataFrame:
+def _read_pairs(table: AggregateTable) -> DataFrame:
     pair_sum = join_parts([F.col(name) for name in _SUM_PARTS]).alias("pair_sum")
     return table.read().select("pkg1", "pkg2", "row_pairs", pair_sum)
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.uptime import parse_uptime
 from coplay.operators.activity import game_runs
+from coplay.operators.lookups import broadcast_if_small
 from coplay.operators.sessions import with_session_start
 from coplay.operators.skew import per_key
 from coplay.rules import DEFAULT_RULES, SESSION_GAP, Rules
@@ -20,6 +21,34 @@ from coplay.streaming.runner import Progress, has_merged, maintain
 _SESSION = ["aid", "first_uptime"]
 _SPAN = "aid string, first_uptime bigint, last_uptime bigint, runs bigint"
 
+# With the usual gap of half an hour, a period is a little more than a day.
+_GAPS_PER_PERIOD = 64
+
+
+def _plays_near(plays: KeyedTable, arrived: DataFrame, max_gap: int) -> DataFrame:
+    """The stored plays of just those sessions that lie within ``max_gap`` of a new run.
+
+    Both meet on the user and a coarse period of the clock, so a shared id's past is not sorted
+    again. Sessions only grow, which lets even outdated rows point to the right ones.
+    """
+
+    def periods(first: str, last: str) -> Column:
+        length = _GAPS_PER_PERIOD * (max_gap + 1)
+        return F.explode(F.expr(f"sequence({first} div {length}, {last} div {length})"))
+
+    since = F.coalesce(F.try_subtract(F.min("first_uptime"), F.lit(max_gap)), F.lit(-(2**63)))
+    until = F.coalesce(F.try_add(F.max("first_uptime"), F.lit(max_gap)), F.lit(2**63 - 1))
+    bursts = arrived.groupBy("aid", F.expr(f"first_uptime div {max_gap + 1}").alias("burst"))
+    reach = bursts.agg(since.alias("since"), until.alias("until"))
+    reach = materialize(reach.withColumn("period", periods("since", "until")), "reach")
+    touched = (
+        plays.versions_near(reach)
+        .withColumn("period", periods("first_uptime", "last_uptime"))
+        .join(broadcast_if_small(reach), ["aid", "period"])
+        .where("first_uptime <= until AND last_uptime >= since")
+    )
+    return plays.lookup(materialize(touched.select(*_SESSION).distinct(), "touched"))
+
 
 def _regroup(max_gap: int, pieces: DataFrame, hot: bool) -> DataFrame:
     """Sort new runs and stored plays into sessions: one row per session and game.
@@ -68,15 +97,14 @@ def track_sessions(
     """
     spark, gone = runs.sparkSession, F.col("runs").isNull()
     sessions = KeyedTable(spark, f"{output_dir}/sessions", f"{_SPAN}, games bigint", _SESSION)
-    plays = KeyedTable(
-        spark, f"{output_dir}/plays", f"{_SPAN}, pkgname string", [*_SESSION, "pkgname"]
-    )
+    schema, keys = f"{_SPAN}, pkgname string", [*_SESSION, "pkgname"]
+    plays = KeyedTable(spark, f"{output_dir}/plays", schema, keys, bucket_by=["aid"])
     as_span = {"last_uptime": F.col("first_uptime"), "runs": F.lit(1), "is_new": F.lit(True)}
 
     def merge(batch: DataFrame, progress: Progress) -> None:
         pieces = materialize(batch, "arrived").withColumns(as_span)
         if not plays.is_new:
-            stored = plays.lookup(materialize(pieces.select("aid").distinct(), "users"))
+            stored = _plays_near(plays, pieces, max_gap)
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
             pieces = materialize(pieces, "pieces")
         regrouped = materialize(per_key(pieces, ["aid"], partial(_regroup, max_gap)), "plays")

@@ -1,5 +1,6 @@
 """Daily loads can be repeated, stopped and resumed."""
 
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,8 +14,10 @@ from coplay.plans.loads.installs import merge_installs
 from coplay.plans.loads.runs import load_runs
 from coplay.sources.inputs import Inputs
 from coplay.sources.schemas import InputError, schema_of
+from coplay.sources.workspace import materialize
 from tests.compare import assert_as_stated, assert_same_rows, sql_rows
 from tests.failures import stopping_at_commit
+from tests.plans import recorded_plans
 from tests.tables import LAST_DAY, frame, game
 
 YESTERDAY = LAST_DAY - timedelta(1)
@@ -38,6 +41,16 @@ def test_reloading_a_day_replaces_that_day_in_both_tables(spark, output):
     assert list(Path(output, "app_runs", f"dt={YESTERDAY}").glob("*.orc"))
 
 
+def test_a_reload_that_fails_leaves_the_stored_day(spark, output):
+    runs = frame(spark, [game("u", "a", 1), game("u", "b", "n/a")], schema_of("app_runs"))
+    load_runs(runs, output)
+    unreadable = F.when(F.col("aid") == "u", F.raise_error("unreadable")).otherwise(F.col("aid"))
+    with pytest.raises(Exception, match="unreadable"):
+        load_runs(materialize(runs, "runs").withColumn("aid", unreadable), output)
+    for table, name in {"app_runs": "a", "quarantine": "b"}.items():
+        assert [row.pkgname for row in spark.read.orc(f"{output}/{table}").collect()] == [name]
+
+
 def test_runs_without_a_load_day_are_refused(inputs, output):
     with pytest.raises(InputError, match="dt is missing"):
         load_runs(inputs.runs.drop("dt"), output)
@@ -72,6 +85,24 @@ def test_installs_leave_the_window_and_late_rows_never_move_time_back(spark, out
     assert merge(9, ("b", 8), ("a", 2)) == {"b": (8, 9)}
 
 
+def test_a_new_day_of_installs_is_merged_without_reading_the_history(inputs, output):
+    merge_installs(inputs.installs.where(F.col("dt") < LAST_DAY), output)
+    with recorded_plans(inputs.spark) as plans:
+        history = merge_installs(inputs.installs, output)
+    assert plans and not any(re.search(r"Join|ReadSchema: .*last_ts", plan) for plan in plans)
+    assert_as_stated(history, loads.install_window_merge, inputs.folder)
+
+
+def test_applied_days_of_ad_events_are_skipped_in_the_files(inputs, output, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    ads = inputs.ads()
+    merge_daily_counts({k: log.where(F.col("dt") < LAST_DAY) for k, log in ads.items()}, output)
+    with recorded_plans(inputs.spark) as plans:
+        merge_daily_counts(ads, output)
+    scans = re.findall(r"FileScan .*ad_shows\.parquet.*", "\n".join(plans))
+    assert scans and all(f"GreaterThan(dt,{YESTERDAY})" in scan for scan in scans)
+
+
 def test_the_event_window_accounts_for_every_row_and_moves_on(spark, inputs, output):
     ads = inputs.ads()
     earlier = {kind: log.where(F.col("dt") < LAST_DAY) for kind, log in ads.items()}

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from coplay.session import STEP_SETTINGS, step_settings
 from coplay.sources.inputs import Inputs, read_table
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import AggregateTable, KeyedTable
 from coplay.sources.schemas import InputError, conform
 from coplay.sources.workspace import materialize, scratch_scope, shared_folder
+from tests.compare import assert_same_rows
 from tests.failures import stopping_at_commit
 from tests.tables import frame
 
@@ -98,18 +99,19 @@ def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
 
 
 @pytest.mark.parametrize("compact_after", [2, 16])
-def test_a_keyed_table_follows_its_merges(spark, output, compact_after):
+def test_a_table_of_sums_follows_its_merges(spark, output, compact_after):
     steps = [
         ([("a", 1), ("b", 2), (None, 3), ("a", 1)], {"a": 2, "b": 2, None: 3}),
         ([("a", -2), (None, 1)], {"b": 2, None: 4}),
         ([], {"b": 2, None: 4}),
         ([("a", 5), ("b", -2)], {"a": 5, None: 4}),
     ]
+    rules = {"aggregates": [F.sum("n").alias("n")], "gone": lambda _: F.col("n") == 0}
+    layout = {"compact_after": compact_after, "buckets": 1}
     for number, (rows, expected) in enumerate(steps):
-        table = KeyedTable(spark, output, SCHEMA, ["name"], compact_after)
+        table = AggregateTable(spark, output, SCHEMA, ["name"], **rules, **layout)
         assert table.progress.get("step", -1) == number - 1
-        added = [F.sum("n").alias("n")]
-        table.accumulate(frame(spark, rows, SCHEMA), added, {"step": number}, F.col("n") == 0)
+        table.add(frame(spark, rows, SCHEMA), {"step": number})
         assert dict(table.read().collect()) == expected
     assert len(table.retired_folders()) == (2 if compact_after == 2 else 0)
 
@@ -119,13 +121,26 @@ def test_a_writer_clears_its_own_old_folders_and_no_others(spark, output):
         for number in range(times):
             table.merge(frame(spark, [(str(number), number)], SCHEMA), {})
 
-    merge(KeyedTable(spark, output, SCHEMA, ["name"]), 1)
+    merge(KeyedTable(spark, output, SCHEMA, ["name"], buckets=1), 1)
     table = KeyedTable(spark, output, SCHEMA, ["name"], compact_after=1)
     merge(table, 5)
     assert [int(Path(path).name[:10]) for path in table.retired_folders()] == [1, 5]
     assert dict(table.read().collect()) == {str(number): number for number in range(5)}
 
 
+def test_small_changes_read_one_bucket_and_rewrite_none(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["name"], compact_after=3, buckets=4)
+    table.merge(spark.range(9000).selectExpr("id AS name", "id AS n"), {})
+    bulk = set(table.read().inputFiles())
+    for value in (-1, -2, None, None):
+        change = frame(spark, [("7", value)], SCHEMA)
+        table.merge(change, {}, delete_when=F.col("n").isNull())
+        assert_same_rows(table.lookup(change), [("7", value)] if value else [])
+    read = set(table.lookup(change).inputFiles())
+    assert len(read & bulk) == 1 and len(read) <= 3
+    assert bulk < set(table.read().inputFiles()) and table.read().count() == 8999
+
+
 def test_an_interrupted_merge_is_invisible(spark, output):
     table = KeyedTable(spark, output, SCHEMA, ["name"])
     table.merge(frame(spark, [("a", 1)], SCHEMA), {"step": 1})

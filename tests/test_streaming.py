@@ -1,13 +1,16 @@
 """Streams give the batch answer, however their rows are ordered, cut and interrupted."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
 
 from coplay import streaming
 from coplay.operators.audience import audience, offer_lists
+from coplay.operators.skew import per_key
 from coplay.sources.inputs import Inputs
+from coplay.sources.schemas import InputError, schema_of
 from coplay.streaming.clicks import track_click_matches
 from coplay.streaming.cousage import refresh_neighbors, track_pair_sums, track_popularity
 from coplay.streaming.membership import track_membership
@@ -15,7 +18,8 @@ from coplay.streaming.rates import track_audience_rates, track_hourly_rates
 from coplay.streaming.sessions import track_sessions
 from tests.compare import assert_as_stated, assert_same_rows
 from tests.failures import stopping_at_commit
-from tests.tables import LAST_DAY, awkward_rows, game, write_tables
+from tests.plans import recorded_plans
+from tests.tables import LAST_DAY, awkward_rows, frame, game, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +105,41 @@ def test_a_late_show_corrects_a_click_and_serves_a_later_one(arriving, output):
     assert after(0, "ad_clicks", datetime(2025, 3, 21, 0, 30)) == [None]
     assert after(1, "ad_shows", show) == [show]
     assert after(2, "ad_clicks", datetime(2025, 3, 21, 0, 10)) == [show, show]
+
+
+def test_a_new_run_of_a_busy_id_revisits_only_the_sessions_beside_it(arriving, output, monkeypatch):
+    write_tables(arriving.folder, 0, app_runs=[game("u", "a", 3000 * n) for n in range(2000)])
+    track_sessions(arriving.stream("app_runs"), output)
+    regrouped = []
+
+    def counting(rows, *arguments):
+        regrouped.append(rows.count())
+        return per_key(rows, *arguments)
+
+    monkeypatch.setattr("coplay.streaming.sessions.per_key", counting)
+    write_tables(arriving.folder, 1, app_runs=[game("u", "b", 301_500)])
+    sessions = track_sessions(arriving.stream("app_runs"), output)
+    assert regrouped == [3] and sessions.count() == 1999
+    assert_same_rows(sessions.where("runs > 1"), [("u", 300_000, 303_000, 3, 2)])
+
+
+def test_a_small_batch_reads_one_bucket_of_histories_and_no_sums(spark, arriving, output):
+    runs = [game(f"u{n}", f"g{n % 7 + k}", k) for n in range(200) for k in range(2)]
+    write_tables(arriving.folder, 0, app_runs=runs)
+    track_pair_sums(arriving.stream("app_runs"), output)
+    write_tables(arriving.folder, 1, app_runs=[game("u1", "new", 5)])
+    with recorded_plans(spark) as plans:
+        track_pair_sums(arriving.stream("app_runs"), output)
+    [scan] = re.findall(r"FileScan .*_deleted.*", "\n".join(plans))
+    assert "[aid#" in scan and "(1 paths)" in scan
+
+
+def test_a_stream_checks_its_input_like_a_batch(spark, arriving, output):
+    path = f"{arriving.folder}/app_runs"
+    runs = frame(spark, [game("u", "a", 1), game("u", "b", 1)], schema_of("app_runs"))
+    runs.withColumnRenamed("aid", "device").write.parquet(path)
+    with pytest.raises(InputError, match="column aid is missing"):
+        arriving.stream("app_runs")
+    runs.withColumn("uptime", runs.uptime.cast("bigint")).write.parquet(path, "overwrite", "dt")
+    pairs = track_pair_sums(arriving.stream("app_runs"), output)
+    assert_same_rows(pairs.drop("pair_sum"), [("a", "b", 1)])
