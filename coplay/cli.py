@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +59,13 @@ def _target(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     check_apart(spark, args.input, args.output)
-    replace_table(QUERIES[args.name](spark, args.input), args.output, file_format=args.format)
+    query = QUERIES[args.name]
+    if args.ranking:
+        if "ranking" not in signature(query).parameters:
+            raise InputError(f"{args.name} cannot start from a written ranking")
+        check_apart(spark, args.ranking, args.output)
+        query = partial(query, ranking=args.ranking)
+    replace_table(query(spark, args.input), args.output, file_format=args.format)
 
 
 def _job(job: Callable[[Run], None], spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +134,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     _add_paths(query)
     query.add_argument("--format", choices=("orc", "parquet"), default="orc")
+    query.add_argument("--ranking", help="a written ranking to use instead of the runs")
 
     for job in (*BATCH_JOBS, *STREAM_JOBS):
         subparser = add(job.__name__.replace("_", "-"), partial(_job, job), job.__doc__)

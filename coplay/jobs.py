@@ -18,10 +18,10 @@ from coplay.models.outcome import Outcome
 from coplay.models.recommendations import recommend_by_taste
 from coplay.models.response import predict_response
 from coplay.models.segments import category_profiles, segment_players
-from coplay.operators.audience import as_lists, audience, offer_lists, select_lists
+from coplay.operators.audience import audience
 from coplay.operators.baskets import Baskets
-from coplay.operators.cousage import RANKING_SCHEMA
 from coplay.plans.estimates.distinct_users import store_daily_players
+from coplay.plans.lists import lists_from
 from coplay.plans.loads import ad_events, audience_changes, installs, runs
 from coplay.plans.targeting.delivery import export_target_lists
 from coplay.rules import DEFAULT_RULES, Rules
@@ -47,10 +47,7 @@ class Run:
 
     def offer_lists(self) -> DataFrame:
         """The offers' neighbour lists, from the written ranking or else from the input runs."""
-        if self.ranking is None:
-            return offer_lists(self.inputs.runs, self.inputs.offers, rules=self.rules)
-        written = self.inputs.spark.read.schema(RANKING_SCHEMA).orc(self.ranking)
-        return select_lists(as_lists(written), self.inputs.offers)
+        return lists_from(self.inputs, self.ranking, rules=self.rules)
 
     def keep(self, outcome: Outcome) -> None:
         """Store a model's rows as ``scores`` beside its other artefacts."""

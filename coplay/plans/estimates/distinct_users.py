@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from coplay.functions.nulls import present
 from coplay.operators.activity import game_runs
-from coplay.operators.audience import distinct_offers, listed_installs, offer_lists
+from coplay.operators.audience import distinct_offers, listed_installs
 from coplay.operators.days import load_days
+from coplay.plans.lists import lists_from
 from coplay.rules import DEFAULT_RULES, WAVES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_days
@@ -69,10 +70,10 @@ def rolling_players(summaries: DataFrame, days: int = 7) -> DataFrame:
     return summaries.select("pkgname", "dt", "runs", players.alias(f"players_{days}d"))
 
 
-def approx_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_offer_reach(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """About how many users each offer reaches in each wave, for quick campaign planning."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return estimate_reach(inputs.installs, offer_lists(inputs.runs, inputs.offers), inputs.offers)
+    return estimate_reach(inputs.installs, lists_from(inputs, ranking), inputs.offers)
 
 
 def approx_rolling_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.cousage import CoUsage
 from coplay.operators.graph import ENDS, connected_components, propagate_labels
 from coplay.operators.groups import both_directions
+from coplay.plans.lists import Neighbors, neighbors_from
 from coplay.rules import LIST_LENGTH
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize
+from coplay.sources.workspace import leaves_only_result, materialize
 
 
 def mutual_links(related: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def mutual_links(related: DataFrame) -> DataFrame:
     return listings.count().where(F.col("count") == 2).drop("count")
 
 
-def cluster_games(usage: CoUsage, closest: int = 3) -> DataFrame:
+def cluster_games(usage: Neighbors, closest: int = 3) -> DataFrame:
     """The clusters that chains of mutual links among each game's ``closest`` games form."""
     links = materialize(mutual_links(usage.related(closest)), "links")
     degrees = both_directions(links, ENDS).groupBy(F.col("src").alias("node")).count()
@@ -43,7 +43,9 @@ def cluster_games(usage: CoUsage, closest: int = 3) -> DataFrame:
     return named.select("pkgname", "cluster_name", "cluster_size", "links")
 
 
-def find_communities(usage: CoUsage, closest: int = LIST_LENGTH, iterations: int = 10) -> DataFrame:
+def find_communities(
+    usage: Neighbors, closest: int = LIST_LENGTH, iterations: int = 10
+) -> DataFrame:
     """The communities that label propagation finds among mutually linked games."""
     links = mutual_links(usage.related(closest))
     labels = propagate_labels(usage.ranked_games().toDF("node"), links, iterations)
@@ -53,11 +55,13 @@ def find_communities(usage: CoUsage, closest: int = LIST_LENGTH, iterations: int
     return sized.select("pkgname", "community", "community_size")
 
 
-def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def game_clusters(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """Clusters of games that are connected by mutual closest-neighbour links."""
-    return cluster_games(CoUsage.of(Inputs(spark, data_dir, dated=False).runs))
+    return cluster_games(neighbors_from(Inputs(spark, data_dir, dated=False), ranking))
 
 
-def game_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def game_communities(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """Taste communities in the neighbour graph, which store categories do not show."""
-    return find_communities(CoUsage.of(Inputs(spark, data_dir, dated=False).runs))
+    return find_communities(neighbors_from(Inputs(spark, data_dir, dated=False), ranking))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import highest_first, strength
 from coplay.operators.audience import distinct_offers
-from coplay.operators.cousage import CoUsage
 from coplay.operators.graph import nearest_origins, spread_scores
 from coplay.operators.lookups import broadcast_offers
 from coplay.operators.ordering import top_per_key
+from coplay.plans.lists import neighbors_from
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.workspace import materialize, materialize_counted
+from coplay.sources.workspace import leaves_only_result, materialize, materialize_counted
 
 # Walks that travel together as columns of one row, sharing its lookups and its place in a shuffle.
 WALKS_PER_ROW = 16
@@ -77,18 +77,24 @@ def users_by_distance(related: DataFrame, installs: DataFrame, offers: DataFrame
     )
 
 
-def game_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def game_centrality(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """How central each game is in the neighbour graph, to find hubs for cross-promotion."""
-    return centrality(CoUsage.of(Inputs(spark, data_dir, dated=False).runs).related())
+    return centrality(neighbors_from(Inputs(spark, data_dir, dated=False), ranking).related())
 
 
-def offer_walk_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def offer_walk_neighbors(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Each offer's seed list, widened with the games that are related to it only indirectly."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return walk_from_offers(CoUsage.of(inputs.runs).related(), inputs.offers)
+    return walk_from_offers(neighbors_from(inputs, ranking).related(), inputs.offers)
 
 
-def offer_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def offer_hop_audience(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """Each user's distance from the nearest offer, in steps to one of a game's five closest."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return users_by_distance(CoUsage.of(inputs.runs).related(5), inputs.installs, inputs.offers)
+    related = neighbors_from(inputs, ranking).related(5)
+    return users_by_distance(related, inputs.installs, inputs.offers)

@@ -14,6 +14,7 @@ from coplay.operators.lookups import only_listed
 from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import anchored_run_pairs
 from coplay.operators.rates import RATES, AdLogs, ad_events, observed_rate, totals
+from coplay.plans.lists import neighbors_from
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
@@ -23,9 +24,21 @@ SEED_SOURCES = ["similar", "category", "popular"]
 
 
 def audit_offers(
-    runs: DataFrame, offers: DataFrame, ads: AdLogs, rules: Rules = DEFAULT_RULES
+    runs: DataFrame,
+    offers: DataFrame,
+    ads: AdLogs,
+    rules: Rules = DEFAULT_RULES,
+    ranking: DataFrame | None = None,
 ) -> DataFrame:
-    """Per offer, how far it gets towards a full seed list, and which rate reports it is in."""
+    """Per offer, how far it gets towards a full seed list, and which rate reports it is in.
+
+    With the rows of a written ``ranking``, the runs are only counted and not shuffled.
+    """
+    if ranking is None:
+        pairs = anchored_run_pairs(usable_histories(light_users(runs, rules), rules), offers)
+    else:
+        names = ranking.select("pkg1name", "pkg2name").toDF("app1", "app2")
+        pairs = only_listed(names, "app1", offers)
     listings = offers.dropna().groupBy("pkg").agg(F.count("*").alias("listings"))
     usage = (
         only_listed(runs, "pkgname", offers)
@@ -33,8 +46,7 @@ def audit_offers(
         .agg(F.count("*").alias("runs"), F.count_if(is_game(rules)).alias("game_rows"))
     )
     partners = (
-        anchored_run_pairs(usable_histories(light_users(runs, rules), rules), offers)
-        .where(F.col("app1") != F.col("app2"))
+        pairs.where(F.col("app1") != F.col("app2"))
         .groupBy(F.col("app1").alias("pkg"))
         .agg(F.count_distinct("app2").alias("neighbors"))
     )
@@ -94,10 +106,13 @@ def fill_seed_lists(
     return best.select("pkg", "rn", "neighbor", source)
 
 
-def offer_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_coverage_audit(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Why an offer gets no audience, or is missing or repeated in the rate reports."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return audit_offers(inputs.runs, inputs.offers, inputs.ads())
+    written = neighbors_from(inputs, ranking).rows if ranking else None
+    return audit_offers(inputs.runs, inputs.offers, inputs.ads(), ranking=written)
 
 
 def cold_offer_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

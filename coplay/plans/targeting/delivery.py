@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import highest_first, strength, wave_of
-from coplay.operators.audience import list_matches, offer_lists
+from coplay.operators.audience import list_matches
 from coplay.operators.lookups import broadcast_offers
 from coplay.operators.ordering import top_per_key
+from coplay.plans.lists import lists_from
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
@@ -76,14 +77,16 @@ def choose_offers(
     return best.select("aid", "rn", "pkg", "score")
 
 
-def offer_audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_audience_export(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """A separate target list for each offer, without the users who already have the app."""
     inputs = Inputs(spark, data_dir, dated=False)
     path = f"{scratch_folder(spark, 'export')}/target_lists"
-    return export_target_lists(inputs.installs, offer_lists(inputs.runs, inputs.offers), path)
+    return export_target_lists(inputs.installs, lists_from(inputs, ranking), path)
 
 
-def user_best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_best_offers(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """The three offers that best fit each user's installed games."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return choose_offers(inputs.installs, offer_lists(inputs.runs, inputs.offers))
+    return choose_offers(inputs.installs, lists_from(inputs, ranking))

@@ -139,4 +139,5 @@ def run_targeting_job(
 
 def targeting_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the games, build the audiences, and report each offer's rates without and with them."""
-    return run_targeting_job(spark, data_dir, scratch_folder(spark, "targeting")).report
+    output_dir = scratch_folder(spark, "targeting")
+    return run_targeting_job(spark, data_dir, output_dir, prefix=waves.SCRATCH_PREFIX).report

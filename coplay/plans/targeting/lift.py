@@ -14,10 +14,10 @@ from coplay.operators.audience import (
     offer_lists,
     own_audiences,
 )
-from coplay.operators.cousage import CoUsage
 from coplay.operators.days import load_days, split_by_age
 from coplay.operators.rates import RATES, AdLogs, rate, totals, user_counts, with_rates
 from coplay.rules import DEFAULT_RULES, WAVES, Rules
+from coplay.plans.lists import lists_from, neighbors_from
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import literal_rows
 from coplay.sources.workspace import materialize
@@ -103,17 +103,17 @@ def rates_by_seed(ads: AdLogs, installs: DataFrame, lists: DataFrame) -> DataFra
     return with_rates(padded.groupBy("pkg", "neighbor").agg(installers, *totals()))
 
 
-def wave_rate_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def wave_rate_lift(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """Every offer's rates in each of the four waves, against its rates over all traffic."""
     inputs = Inputs(spark, data_dir, dated=False)
-    members = audience(inputs.installs, offer_lists(inputs.runs, inputs.offers))
+    members = audience(inputs.installs, lists_from(inputs, ranking))
     return lift_by_wave(inputs.ads(), inputs.offers, members)
 
 
-def wave_ring_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def wave_ring_rates(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """What each widening of the audience is worth: the rates of the users that it adds."""
     inputs = Inputs(spark, data_dir, dated=False)
-    members = audience(inputs.installs, offer_lists(inputs.runs, inputs.offers))
+    members = audience(inputs.installs, lists_from(inputs, ranking))
     return rates_by_ring(inputs.ads(), inputs.offers, members)
 
 
@@ -125,8 +125,10 @@ def own_audience_click_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_click_shares(ads, inputs.offers, audiences)
 
 
-def neighbor_seed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_seed_rates(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Which of an offer's 20 closest games bring users who click and install."""
     inputs = Inputs(spark, data_dir, dated=False)
-    lists = as_lists(CoUsage.of(inputs.runs).related(games=inputs.offers))
+    lists = as_lists(neighbors_from(inputs, ranking).related(games=inputs.offers))
     return rates_by_seed(inputs.ads(), inputs.installs, materialize(lists, "offer-lists"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import ratio
-from coplay.operators.audience import held_seeds, listed_installs, offer_lists, seed_games
+from coplay.operators.audience import held_seeds, listed_installs, seed_games
 from coplay.operators.days import in_window, last_load_day
 from coplay.operators.groups import member_pairs
 from coplay.operators.lookups import broadcast_offers
+from coplay.plans.lists import lists_from
 from coplay.rules import WAVES, WIDEST_WAVE
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import literal_rows
@@ -115,19 +116,25 @@ def pick_seeds(installs: DataFrame, lists: DataFrame, picks: int = 20) -> DataFr
     return literal_rows(installs.sparkSession, rows, schema)
 
 
-def audience_reach_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_reach_curve(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """The audience's size for every rank cut, with the whole and a 14-day install history."""
     inputs = Inputs(spark, data_dir)
-    return reach_curve(inputs.installs, offer_lists(inputs.runs, inputs.offers))
+    return reach_curve(inputs.installs, lists_from(inputs, ranking))
 
 
-def offer_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_audience_overlap(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Offers that compete for the same users in their narrowest own audiences."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return audience_overlap(inputs.installs, offer_lists(inputs.runs, inputs.offers, WAVES[0]))
+    return audience_overlap(inputs.installs, lists_from(inputs, ranking, WAVES[0]))
 
 
-def audience_greedy_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_greedy_seeds(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Twenty seed games that together reach as much of the audience as a greedy choice can."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return pick_seeds(inputs.installs, offer_lists(inputs.runs, inputs.offers))
+    return pick_seeds(inputs.installs, lists_from(inputs, ranking))

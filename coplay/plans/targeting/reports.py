@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.audience import audience, distinct_offers, offer_lists
+from coplay.operators.audience import audience, distinct_offers
 from coplay.operators.rates import COUNTS, RATES, AdLogs, ad_events, rate_report, totals
-from coplay.plans.targeting.waves import TABLE_PREFIX, write_wave
+from coplay.plans.lists import lists_from
+from coplay.plans.targeting.waves import SCRATCH_PREFIX, write_wave
 from coplay.rules import WIDEST_WAVE
 from coplay.sources.catalog import name_inputs, read_named
 from coplay.sources.inputs import AD_TABLES, Inputs
@@ -49,14 +50,16 @@ def count_app_events(ads: AdLogs, offers: DataFrame) -> DataFrame:
 
 def _all_traffic_report(spark: SparkSession, data_dir: str, rate: str) -> DataFrame:
     tables = ["offers", *(AD_TABLES[kind] for kind in RATES[rate])]
-    names = name_inputs(Inputs(spark, data_dir, dated=False), tables, TABLE_PREFIX)
+    names = name_inputs(Inputs(spark, data_dir, dated=False), tables, SCRATCH_PREFIX)
     return report_from_tables(spark, rate, names)
 
 
-def _audience_report(spark: SparkSession, data_dir: str, rate: str) -> DataFrame:
+def _audience_report(
+    spark: SparkSession, data_dir: str, rate: str, ranking: str | None
+) -> DataFrame:
     inputs = Inputs(spark, data_dir, dated=False)
-    members = audience(inputs.installs, offer_lists(inputs.runs, inputs.offers))
-    stored = write_wave(members, WIDEST_WAVE, scratch_folder(spark, "waves"), TABLE_PREFIX)
+    members = audience(inputs.installs, lists_from(inputs, ranking))
+    stored = write_wave(members, WIDEST_WAVE, scratch_folder(spark, "waves"), SCRATCH_PREFIX)
     return rate_report(rate, inputs.ads(*RATES[rate]), inputs.offers, stored)
 
 
@@ -70,14 +73,18 @@ def offer_cvr_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_traffic_report(spark, data_dir, "cvr")
 
 
-def audience_ctr_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_ctr_report(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Clicks per show of each offer among the users of the widest wave."""
-    return _audience_report(spark, data_dir, "ctr")
+    return _audience_report(spark, data_dir, "ctr", ranking)
 
 
-def audience_cvr_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_cvr_report(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Installs per click of each offer among the users of the widest wave."""
-    return _audience_report(spark, data_dir, "cvr")
+    return _audience_report(spark, data_dir, "cvr", ranking)
 
 
 def app_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from coplay.concurrency import concurrently
 from coplay.functions.measures import wave_of
-from coplay.operators.audience import audience, listed_installs, offer_lists, select_lists
+from coplay.operators.audience import audience, listed_installs, select_lists
 from coplay.operators.cousage import RANKING_SCHEMA, CoUsage
+from coplay.plans.lists import lists_from
 from coplay.rules import WAVES
 from coplay.sources.catalog import lay_table, save_named
 from coplay.sources.inputs import Inputs
@@ -21,6 +22,9 @@ from coplay.sources.workspace import materialize, scratch_folder
 # Put in front of every table name. A prefix such as "ads." places the tables in a database.
 TABLE_PREFIX = "coplay_"
 
+# For tables in scratch folders, which must never take the names of those that are meant to last.
+SCRATCH_PREFIX = "coplay_scratch_"
+
 
 def wave_table(wave: int, prefix: str = TABLE_PREFIX) -> str:
     """The name of a wave's table of device ids."""
@@ -104,10 +108,11 @@ def audience_wave_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, output_dir = Inputs(spark, data_dir, dated=False), scratch_folder(spark, "waves")
     ranking_path = f"{output_dir}/ranking"
     replace_table(CoUsage.of(inputs.runs).ranking(), ranking_path)
-    return build_waves(ranking_path, inputs.installs, inputs.offers, output_dir)
+    tables = (inputs.installs, inputs.offers)
+    return build_waves(ranking_path, *tables, output_dir, prefix=SCRATCH_PREFIX)
 
 
-def offer_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_neighbors(spark: SparkSession, data_dir: str, ranking: str | None = None) -> DataFrame:
     """The games that seed each offer's audience, and how many users each of them reaches."""
     inputs = Inputs(spark, data_dir, dated=False)
-    return describe_lists(offer_lists(inputs.runs, inputs.offers), inputs.installs)
+    return describe_lists(lists_from(inputs, ranking), inputs.installs)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import wave_of
 from coplay.functions.nulls import present
-from coplay.operators.audience import offer_lists, seed_games
+from coplay.operators.audience import seed_games
 from coplay.operators.lookups import broadcast_offers
+from coplay.plans.lists import lists_from
 from coplay.sources.inputs import Inputs
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
@@ -42,8 +43,10 @@ def track_membership(
     return maintain(table, members, table.merge, interval, "update")
 
 
-def stream_audience_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audience_membership(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """The audience's members and their waves, from the installs read as a stream."""
     inputs, output_dir = Inputs(spark, data_dir), scratch_folder(spark, "stream")
-    lists = offer_lists(inputs.runs, inputs.offers)
+    lists = lists_from(inputs, ranking)
     return track_membership(inputs.stream("device_installs"), lists, output_dir)

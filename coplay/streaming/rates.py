@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.nulls import present
-from coplay.operators.audience import audience, offer_lists
+from coplay.operators.audience import audience
 from coplay.operators.rates import COUNTS_SCHEMA, AdLogs, ad_events, totals, with_rates
+from coplay.plans.lists import lists_from
 from coplay.sources.inputs import Inputs
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import AggregateTable, KeyedTable
 from coplay.sources.workspace import materialize, scratch_folder
 from coplay.streaming.runner import Progress, maintain
 
@@ -41,7 +42,8 @@ def track_audience_rates(
     """Keep every offer's counts over rolling days, among ``members`` and among all other users."""
     keys = ["pkg", "last_day", "in_audience"]
     schema = f"pkg string, last_day date, in_audience boolean, {COUNTS_SCHEMA}"
-    table = KeyedTable(offers.sparkSession, f"{output_dir}/audience_rates", schema, keys)
+    path = f"{output_dir}/audience_rates"
+    table = AggregateTable(offers.sparkSession, path, schema, keys, totals())
     inside = materialize(members.select("aid", F.lit(True).alias("inside")), "members")
     day = F.col("day")
 
@@ -54,7 +56,7 @@ def track_audience_rates(
             .agg(*totals())
             .withColumn("last_day", F.explode(F.sequence(day, F.date_add(day, window_days - 1))))
         )
-        table.accumulate(counts, totals(), progress)
+        table.add(counts, progress)
 
     timed = ad_events(ads, offers).where(present("ts"))
     return with_rates(maintain(table, timed, merge, interval))
@@ -66,8 +68,10 @@ def stream_hourly_offer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_hourly_rates(inputs.ad_streams(), inputs.offers, scratch_folder(spark, "stream"))
 
 
-def stream_audience_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audience_rates(
+    spark: SparkSession, data_dir: str, ranking: str | None = None
+) -> DataFrame:
     """Each offer's rolling three-day rates inside and outside the audience, from streams."""
     inputs, output_dir = Inputs(spark, data_dir), scratch_folder(spark, "stream")
-    members = audience(inputs.installs, offer_lists(inputs.runs, inputs.offers))
+    members = audience(inputs.installs, lists_from(inputs, ranking))
     return track_audience_rates(inputs.ad_streams(), inputs.offers, members, output_dir)

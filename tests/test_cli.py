@@ -7,10 +7,13 @@ import pytest
 from coplay.cli import main
 from coplay.jobs import BATCH_JOBS, STREAM_JOBS
 from coplay.plans import ranking, targeting
+from coplay.plans.ranking.job import run_ranking_job
+from coplay.queries import QUERIES
 from coplay.session import SQL_DEFAULTS
 from coplay.sources.catalog import name_inputs
 from coplay.sources.inputs import Inputs
 from tests.compare import assert_as_stated, sql_rows
+from tests.tables import awkward_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -64,7 +67,25 @@ def test_any_query_can_be_written(spark, small, output):
     assert_as_stated(spark.read.parquet(output), ranking.game_popularity, small)
 
 
-@pytest.mark.exhaustive
+@pytest.fixture(scope="module")
+def ranked(spark, awkward, tmp_path_factory):
+    """A written ranking, and a folder with all inputs that it came from except for the runs."""
+    folder = tmp_path_factory.mktemp("ranked")
+    run_ranking_job(spark, f"{awkward}/app_runs.parquet", f"{folder}/ranking")
+    return f"{folder}/ranking", write_tables(folder / "inputs", **awkward_rows() | {"app_runs": []})
+
+
+@pytest.mark.parametrize(
+    "name", ["wave_rate_lift", "neighbor_seed_rates", "game_clusters", "offer_coverage_audit"]
+)
+def test_reports_can_start_from_a_written_ranking(spark, awkward, ranked, output, name):
+    path, without_runs = ranked
+    inputs = awkward if name == "offer_coverage_audit" else without_runs
+    assert main(["query", name, inputs, output, f"--ranking={path}"]) == 0
+    assert_as_stated(spark.read.orc(output), QUERIES[name], awkward)
+    assert main(["query", "game_popularity", inputs, output, f"--ranking={path}"]) == 1
+
+
 @pytest.mark.parametrize("job", ["target", *(job.__name__ for job in BATCH_JOBS + STREAM_JOBS)])
 def test_every_job_can_run_twice_into_one_folder(spark, small, output, job):
     for _ in range(2):

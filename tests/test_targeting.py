@@ -1,22 +1,25 @@
 """Audiences and rates on hand-made tables, and the jobs that store them."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from coplay import Rules
+from coplay import WAVES, Rules
 from coplay.operators.audience import as_lists, audience, offer_lists
 from coplay.operators.cousage import RANKING_SCHEMA
 from coplay.operators.rates import rate_report
+from coplay.plans import targeting
 from coplay.plans.targeting import targeting_report_job
 from coplay.plans.targeting.delivery import export_target_lists, read_target_list
 from coplay.plans.targeting.job import run_targeting_job
-from coplay.plans.targeting.waves import build_waves
+from coplay.plans.targeting.waves import build_waves, wave_table
+from coplay.sources.catalog import lay_table
 from coplay.sources.inputs import Inputs
 from coplay.sources.schemas import InputError
 from tests.compare import assert_as_stated, assert_same_rows
 from tests.failures import stopping_at_commit
-from tests.tables import LAST_DAY, frame, write_tables
+from tests.tables import LAST_DAY, frame, game, write_tables
 from tests.test_ranking import RANKING, RUNS
 
 
@@ -114,3 +117,45 @@ def test_each_list_can_be_read_alone_and_ended_offers_disappear(spark, awkward,
     export_target_lists(inputs.installs, lists.where("pkg = 'g1'"), output)
     assert len(list(Path(output).glob("offer_key=*"))) == 1
     assert read_target_list(spark, output, "G1").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name", ["audience_ctr_report", "audience_wave_tables", "targeting_report_job"]
+)
+def test_a_query_leaves_the_tables_of_the_job_where_they_are(spark, inputs, tmp_path, name):
+    tables = ["coplay_ranking", *(wave_table(wave) for wave in WAVES)]
+    for table in tables:
+        schema = RANKING_SCHEMA if table == "coplay_ranking" else "aid string"
+        lay_table(spark, table, str(tmp_path / "production"), schema)
+    getattr(targeting, name)(spark, inputs.folder)
+    for table in tables:
+        location = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()
+        assert location.data_type.endswith("/production")
+
+
+def timed(*events):
+    start = datetime(2025, 3, 28)
+    return [(aid, "a", start + timedelta(seconds=at), LAST_DAY) for aid, at in events]
+
+
+def test_a_click_counts_for_the_last_show_before_it(spark, tmp_path):
+    shows = timed(("u", 0), ("u", 0), ("u", 60), ("u", 120), ("v", 10))
+    clicks = timed(("u", 70), ("u", 80), ("v", 5), ("w", 5))
+    folder = write_tables(tmp_path, ad_shows=shows, ad_clicks=clicks, offers=[("a",)])
+    expected = [("a", 1, 2, 0, 0.0), ("a", 2, 1, 1, 1.0), ("a", 3, 1, 0, 0.0)]
+    assert_same_rows(targeting.offer_frequency_response(spark, folder), expected)
+
+
+def test_install_delays_are_counted_from_the_last_click(spark, tmp_path):
+    clicks = timed(("fast", 0), ("fast", 5000), ("usual", 0), ("slow", 0), ("stale", 0))
+    installs = timed(("fast", 5010), ("usual", 11), ("slow", 3601), ("stale", 86_401), ("none", 9))
+    folder = write_tables(tmp_path, ad_clicks=clicks, ad_installs=installs)
+    assert_same_rows(targeting.click_install_delays(spark, folder), [("a", 5, 4, 1, 2, 3)])
+
+
+def test_only_users_who_are_new_to_an_app_can_be_activated(spark, tmp_path):
+    installs = events(*((aid, "a") for aid in ("back", "keen", "keen", "idle", None)))
+    runs = [game("back", "a", 1, dt=LAST_DAY - timedelta(1)), game("keen", "a", 1)]
+    runs += [game("idle", "b", 1), game("organic", "a", 1)]
+    folder = write_tables(tmp_path, ad_installs=installs, app_runs=runs, offers=[("a",)])
+    assert_same_rows(targeting.ad_install_activation(spark, folder), [("a", 3, 1, 1, 0.5)])
