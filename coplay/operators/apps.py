@@ -9,7 +9,7 @@ share an id, so results stay exact.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ class AppIndex:
             Spark knows their size, and broadcasts them only below its threshold.
         size: An upper bound on the number of rows.
         seed: Chooses the hash function under which the table's names all differ.
+        flagged: How many of the table's rows met the ``flag`` of :func:`gather_as_ids`.
     """
 
     rows: DataFrame
     size: int
     seed: int
+    flagged: int = 0
 
     def encode(self, name: str) -> Column:
         """The ids of a column of names. Only names of the indexed table are sure to differ."""
@@ -54,7 +56,7 @@ class AppIndex:
 
     def at_least(self, num: int) -> AppIndex:
         """The index of the apps that count ``num`` times or more."""
-        return AppIndex(self.rows.where(F.col("num") >= num), self.size, self.seed)
+        return replace(self, rows=self.rows.where(F.col("num") >= num))
 
 
 def gather_as_ids(
@@ -62,6 +64,7 @@ def gather_as_ids(
     gather: Callable[[DataFrame], DataFrame],
     members: str,
     counts_alone: Column | None = None,
+    flag: Column | None = None,
 ) -> tuple[DataFrame, AppIndex]:
     """Store groups of app ids, and index the apps with how often they occur in the groups.
 
@@ -73,26 +76,30 @@ def gather_as_ids(
         gather: Makes the groups from ``rows`` with the added column ``app``.
         members: The groups' array of ids.
         counts_alone: Tells the rows that count towards their app without being in a group.
+        flag: Tells rows to count on the way, which saves a caller a scan of its own.
     """
-    alone = F.lit(0) if counts_alone is None else counts_alone.cast("int")
+    alone, flagged = (F.lit(0) if c is None else c.cast("int") for c in (counts_alone, flag))
+    measures = {
+        "size": F.count("app"),
+        "flagged": F.zeroifnull(F.sum("flagged")),
+        "collisions": F.count_if(F.col("names") > 1),
+    }
     seed = 0
     while True:
         encoded = rows.withColumn("app", app_id(F.col("pkgname"), seed))
         groups = materialize(gather(encoded), "groups")
         grouped = groups.select(F.explode(members).alias("app"), F.lit(1).alias("num"))
         apps = (
-            encoded.select("app", "pkgname", alone.alias("num"))
+            encoded.select("app", "pkgname", alone.alias("num"), flagged.alias("flagged"))
             .unionByName(grouped, allowMissingColumns=True)
-            .dropna(subset="app")
             .groupBy("app", "pkgname")
-            .agg(F.sum("num").alias("num"))
+            .agg(F.sum("num").alias("num"), F.sum("flagged").alias("flagged"))
             .groupBy("app")
-            .agg(F.max("pkgname"), F.sum("num"), F.count("pkgname"))
-            .toDF("app", "pkgname", "num", "names")
+            .agg(F.max("pkgname"), F.sum("num"), F.count("pkgname"), F.sum("flagged"))
+            .toDF("app", "pkgname", "num", "names", "flagged")
         )
-        apps, found = materialize_measured(
-            apps, "apps", size=F.count("*"), collisions=F.count_if(F.col("names") > 1)
-        )
-        if not found["collisions"]:
-            return groups, AppIndex(apps.drop("names"), found["size"], seed).at_least(1)
+        apps, found = materialize_measured(apps, "apps", **measures)
+        if not found.pop("collisions"):
+            named = apps.where(F.col("app").isNotNull()).select("app", "pkgname", "num")
+            return groups, AppIndex(named, seed=seed, **found).at_least(1)
         seed += 1

@@ -56,15 +56,20 @@ class CoUsage:
     rules: Rules = DEFAULT_RULES
 
     @classmethod
-    def of(cls, runs: DataFrame, rules: Rules = DEFAULT_RULES) -> CoUsage:
-        """Shuffle the runs by user once, and store the users and the games."""
+    def of(
+        cls, runs: DataFrame, rules: Rules = DEFAULT_RULES, flag: Column | None = None
+    ) -> CoUsage:
+        """Shuffle the runs by user once, and store the users and the games.
+
+        The game runs that meet ``flag`` are counted on the way, as ``games.flagged``.
+        """
 
         def gather(encoded: DataFrame) -> DataFrame:
             users = light_users(encoded, rules, "app")
             return users.select(F.monotonically_increasing_id().alias("user"), "runs")
 
         anonymous = F.col("aid").isNull()
-        users, games = gather_as_ids(game_runs(runs, rules), gather, "runs.app", anonymous)
+        users, games = gather_as_ids(game_runs(runs, rules), gather, "runs.app", anonymous, flag)
         return cls(users, games, rules)
 
     @property

@@ -54,7 +54,7 @@ def write_ranking(
     user's activity and its game's popularity, but forms no pairs.
 
     Args:
-        strict: Refuse such runs instead, before anything is written.
+        strict: Refuse such runs instead, before the output is touched.
         cache: Keep the game runs on the executors during the job. That pays only if the source is
             slow, because each pass reads few columns.
 
@@ -65,12 +65,12 @@ def write_ranking(
     with scratch_scope(), ExitStack() as cleanup:
         if cache:
             cleanup.callback(games.persist().unpersist)
-        malformed = games.where(is_malformed(F.col("uptime"))).count()
+        usage = CoUsage.of(games, rules, flag=is_malformed(F.col("uptime")))
+        malformed = usage.games.flagged
         if malformed and strict:
             raise InputError(f"app_runs: {malformed} game runs have a malformed uptime")
         if malformed:
             log.warning("%d game runs have a malformed uptime and form no pairs", malformed)
-        usage = CoUsage.of(games, rules)
         ranking, row_pairs = concurrently(
             runs.sparkSession,
             lambda: replace_table(usage.ranking(), output_path),

@@ -1,6 +1,7 @@
 """The ranking on a hand-made table that reaches every rule, and the job around it."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from coplay import Rules
 from coplay.operators.apps import app_id
 from coplay.operators.cousage import CoUsage
+from coplay.plans.ranking.follow_ups import rank_follow_ups
 from coplay.plans.ranking.job import run_ranking_job
 from coplay.sources.inputs import Inputs
 from coplay.sources.schemas import InputError, schema_of
 from tests.compare import assert_same_rows
+from tests.plans import recorded_plans
 from tests.tables import MALFORMED_UPTIMES, awkward_rows, frame, game, write_tables
 
 RUNS = [
@@ -84,7 +87,10 @@ def rank_by_hand(rows):
 @pytest.mark.parametrize("cache", [False, True])
 def test_the_job_writes_the_expected_ranking_and_counts_its_pairs(spark, tmp_path, output, cache):
     path = write_tables(tmp_path, app_runs=RUNS) + "/app_runs.parquet"
-    run = run_ranking_job(spark, path, output, cache=cache)
+    with recorded_plans(spark) as plans:
+        run = run_ranking_job(spark, path, output, cache=cache)
+    reading_runs = [plan for plan in plans if re.search(r"FileScan parquet \[aid#", plan)]
+    assert ["InMemoryTableScan" in plan for plan in reading_runs] == [cache, cache]
     assert (run.row_pairs, run.malformed_uptimes) == (3 + 1 + 1 + 1176, 0)
     assert_same_rows(rounded(run.ranking), RANKING)
     assert_same_rows(rounded(spark.read.orc(output)), RANKING)
@@ -167,3 +173,16 @@ def test_lists_too_long_for_a_task_match_a_count_by_hand(spark, awkward, many_sl
 def test_senseless_rules_are_refused(rules):
     with pytest.raises(ValueError):
         Rules(**rules)
+
+
+def test_follow_ups_have_a_direction_and_count_each_user_once(spark):
+    histories = {
+        "twice": [("a", 0), ("b", 10), ("b", 20)],
+        "just-in-time": [("a", 0), ("b", 1800)],
+        "too-late": [("a", 0), ("b", 1801)],
+        "backwards": [("b", 0), ("a", 5)],
+        "at-once": [("a", 7), ("c", 7)],
+    }
+    rows = [game(aid, name, at) for aid, runs in histories.items() for name, at in runs]
+    follow_ups = rank_follow_ups(usage_of(spark, rows))
+    assert_same_rows(follow_ups, [("a", "b", 2, 1, 1), ("b", "a", 1, 2, 1)])
