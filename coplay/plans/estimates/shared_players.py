@@ -3,24 +3,40 @@
 No activity limit applies here, so a shared id may hold every game, and a hit every player. Two
 things keep the work bounded. A game is represented by the players with the lowest hashes, the same
 ones for every game. And candidates are found by prefix filtering: two games that overlap enough
-must share one of their less busy players, so the busiest ones never have to be paired up.
+must share one of their less busy players. An id that holds many games pairs only those whose sizes
+let such ids alone make up the overlap, and does so in tiles that are spread over all tasks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.operators.activity import game_plays
 from coplay.operators.ordering import top_per_key
+from coplay.operators.tiles import in_tiles
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
 
+# A player of more games than this is busy. Any other yields at most its square of pairs.
+BUSY_GAMES = 100
+
+# Games meet on a busy player by classes of sizes that are this factor apart, in tiles of this side.
+SIZE_STEP = 1.05
+TILE_GAMES = 256
+
+# The part of the expected shared players that a sample is trusted to hold. For 1,000 players and an
+# overlap of 0.27, the rest is about three standard errors.
+SAMPLE_SLACK = 0.85
+
 
 def sample_players(plays: DataFrame, min_players: int, sample_size: int) -> DataFrame:
-    """Per game with enough ``players``, a ``sample`` of their hashes, least busy player first."""
+    """Per game with enough ``players``, a ``sample`` of their hashes, least busy player first.
+
+    ``busy`` counts the busy players, with which the sample ends.
+    """
     hashed = plays.distinct().select("pkgname", F.xxhash64("aid").alias("player"))
     hashed = materialize(hashed, "players")
     games = hashed.groupBy("pkgname").agg(F.count("*").alias("players"))
@@ -36,28 +52,76 @@ def sample_players(plays: DataFrame, min_players: int, sample_size: int) -> Data
     return (
         sampled.join(loads, "player", "left")
         .groupBy("pkgname", "players")
-        .agg(F.sort_array(F.collect_list(entry))["player"].alias("sample"))
+        .agg(
+            F.sort_array(F.collect_list(entry))["player"].alias("sample"),
+            F.count_if(F.col("count") > BUSY_GAMES).cast("int").alias("busy"),
+        )
     )
 
 
 def _prefixes(games: DataFrame, side: str, skipped_share: float, skipped_least: int) -> DataFrame:
     """One row per game (the struct ``side``) and sampled ``player``, without the busiest."""
     size = F.size("sample")
-    skipped = F.greatest(F.floor(size * skipped_share), F.lit(skipped_least)).cast("int")
+    skipped = F.greatest(F.floor(size * skipped_share), F.lit(skipped_least), "busy").cast("int")
     scale = F.col("players") / size
     game = F.struct("players", "pkgname", scale.alias("scale"), (skipped * scale).alias("skipped"))
     prefix = F.slice("sample", 1, size - skipped)
     return games.withColumn(side, game).select(side, F.explode(prefix).alias("player"))
 
 
+def busy_meetings(games: DataFrame, min_overlap: float, min_players: int) -> DataFrame:
+    """Pairs of games (structs ``small``, ``large``) that busy players alone may make overlap.
+
+    If a player is the least busy one that two games share, they share at most that player and the
+    busier ones. This limits the size of a game's partner to its ``room``.
+    """
+    players, size = F.col("players"), F.size("sample")
+    each = F.when(players > size, players / size / SAMPLE_SLACK).otherwise(1)
+    most_shared = (F.col("busy") - F.col("place")) * each
+    busy = F.posexplode(F.slice("sample", size - F.col("busy") + 1, size)).alias("place", "player")
+    entries = games.select("*", busy).select(
+        "player",
+        "players",
+        F.struct("players", "pkgname").alias("game"),
+        F.floor(most_shared * (1 + 1 / min_overlap) - players + 1e-9).alias("room"),
+    )
+
+    def size_class(count: Column) -> Column:
+        return F.floor(F.log(SIZE_STEP, count))
+
+    def with_partners(side: str, other: str, least: Column, most: Column) -> DataFrame:
+        return entries.where(least <= most).select(
+            "player",
+            F.col("game").alias(side),
+            size_class(players).alias(f"{side}_class"),
+            F.explode(F.sequence(size_class(least), size_class(most))).alias(f"{other}_class"),
+        )
+
+    fewest = F.greatest(F.floor(min_overlap * players), F.lit(max(min_players, 1)))
+    small = with_partners("small", "large", players, F.col("room"))
+    large = with_partners("large", "small", fewest, F.least(players, "room"))
+    small, large = in_tiles(small, large, ["player", "small_class", "large_class"], TILE_GAMES)
+    return small.join(large.hint("shuffle_hash"), "tile").where("small < large").drop("tile")
+
+
 def candidate_pairs(games: DataFrame, min_overlap: float, min_players: int) -> DataFrame:
-    """The pairs of games, ``small`` and ``large`` by players, that may overlap by ``min_overlap``.
+    """The pairs of stored games, ``small`` and ``large`` by players, that may overlap enough."""
+    names = [F.col(side)["pkgname"].alias(side) for side in ("small", "large")]
+    ordinary, busy = (
+        meetings(games, min_overlap, min_players).select(*names)
+        for meetings in (_ordinary_meetings, busy_meetings)
+    )
+    return ordinary.union(busy).distinct()
+
+
+def _ordinary_meetings(games: DataFrame, min_overlap: float, min_players: int) -> DataFrame:
+    """The pairs of games that share a player who is not busy, and may overlap enough.
 
     Such games share at least t/(1+t) of their players added together, where t is the overlap:
     twice that share of the smaller game, and t of the larger. Each side skips a little less than
     this, so that a few chance meetings among the remaining players do not make a candidate.
     """
-    needed, slack = min_overlap / (1 + min_overlap), 0.85
+    needed, slack = min_overlap / (1 + min_overlap), SAMPLE_SLACK
     skipped_least = math.ceil(2 * needed * min_players) - 1
     small, large = F.col("small"), F.col("large")
     fits = (small < large) & (small["players"] >= min_overlap * large["players"])
@@ -69,8 +133,7 @@ def candidate_pairs(games: DataFrame, min_overlap: float, min_players: int) -> D
         .count()
     )
     most_shared = F.col("count") * large["scale"] + F.greatest(small["skipped"], large["skipped"])
-    possible = met.where(most_shared >= needed * (small["players"] + large["players"]))
-    return possible.select(small["pkgname"].alias("small"), large["pkgname"].alias("large"))
+    return met.where(most_shared >= needed * (small["players"] + large["players"]))
 
 
 def overlapping_games(
@@ -87,8 +150,8 @@ def overlapping_games(
     games = materialize(sample_players(plays, min_players, sample_size), "samples")
     pairs = (
         candidate_pairs(games, min_overlap, min_players)
-        .join(games.toDF("small", "small_players", "small_sample"), "small")
-        .join(games.toDF("large", "large_players", "large_sample"), "large")
+        .join(games.drop("busy").toDF("small", "small_players", "small_sample"), "small")
+        .join(games.drop("busy").toDF("large", "large_players", "large_sample"), "large")
     )
     # Up to the lower of the two cut-offs, both samples hold all players of their games.
     cutoff = F.least(

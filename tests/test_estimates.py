@@ -1,5 +1,6 @@
 """Estimates stay within their stated errors of the exact answers."""
 
+import math
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 
 from coplay.plans import estimates
 from coplay.plans.estimates.distinct_users import players_between, store_daily_players
-from coplay.plans.estimates.shared_players import candidate_pairs, overlapping_games, sample_players
+from coplay.plans.estimates.shared_players import (
+    busy_meetings,
+    candidate_pairs,
+    overlapping_games,
+    sample_players,
+)
+from coplay.sources.workspace import materialize
 from tests.compare import sql_rows
 from tests.tables import LAST_DAY, frame
 
@@ -108,11 +115,36 @@ def test_shared_players_of_large_games_come_from_samples(spark):
     assert all(row[2:4] == (len(players[row.pkg1]), len(players[row.pkg2])) for row in found)
 
 
-def test_ids_that_hold_every_game_make_no_candidates(spark):
-    rows = [
-        (aid, f"g{game}")
-        for game in range(200)
-        for aid in ("shared-1", "shared-2", f"a{game}", f"b{game}", f"c{game}")
-    ]
+def test_most_pairs_of_many_large_games_are_found(spark):
+    # Game 2n shares just over 30% of its players with game 2n + 1, and six ids hold every game.
+    sizes = [(1100 + 40 * n, int((1100 + 40 * n) * (1 + n % 5 / 2))) for n in range(40)]
+    spans = []
+    for n, (small, large) in enumerate(sizes):
+        first = 10**6 * n + small - math.ceil(0.3 / 1.3 * (small + large))
+        spans += [(f"{n}a", 10**6 * n, small), (f"{n}b", first, large)]
+    games = frame(spark, spans, "pkgname string, first bigint, size bigint")
+    players = "explode(concat(sequence(first, first + size - 1), sequence(-6L, -1L))) AS aid"
+    found = overlapping_games(games.selectExpr(players, "pkgname")).collect()
+    assert len(found) >= 0.9 * len(sizes)
+    assert all(row.pkg1[:-1] == row.pkg2[:-1] and abs(row.overlap - 0.3) < 0.1 for row in found)
+
+
+def games_with_shared_ids(spark, shared, own):
+    rows = [(f"shared-{n}", f"g{game}") for game in range(300) for n in range(shared)]
+    rows += [(f"own-{game}-{n}", f"g{game}") for game in range(300) for n in range(own)]
     games = sample_players(frame(spark, rows, "aid string, pkgname string"), 5, 1000)
-    assert candidate_pairs(games, 0.27, 5).isEmpty()
+    return materialize(games, "samples")
+
+
+@pytest.mark.parametrize(("shared", "own"), [(2, 3), (3, 5), (6, 9)])
+def test_ids_that_hold_every_game_form_no_hopeless_pairs(spark, shared, own):
+    games = games_with_shared_ids(spark, shared, own)
+    assert busy_meetings(games, 0.27, 5).isEmpty() and candidate_pairs(games, 0.27, 5).isEmpty()
+
+
+def test_the_pairs_that_such_ids_do_make_are_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr("coplay.plans.estimates.shared_players.TILE_GAMES", 40)
+    games = games_with_shared_ids(spark, shared=3, own=2)
+    per_task = dict(busy_meetings(games, 0.27, 5).groupBy(F.spark_partition_id()).count().collect())
+    assert len(per_task) == 8 and max(per_task.values()) < sum(per_task.values()) / 4
+    assert candidate_pairs(games, 0.27, 5).count() == 300 * 299 // 2
