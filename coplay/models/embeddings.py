@@ -17,11 +17,14 @@ from coplay.operators.graph import spread_scores
 from coplay.operators.nearest import nearest_by_cosine
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import materialize, scratch_folder
+from coplay.sources.workspace import materialize, scratch_folder, scratch_scope
 
 # The share of its random start that a game keeps. It gives games without partners a vector too.
 OWN_SHARE = 0.02
 
+# The search for a game's nearest skips what could raise the cosine by no more than this.
+NEAREST_SLACK = 0.0009
+
 
 def embed_games(baskets: Baskets, dimensions: int = 32, iterations: int = 3) -> DataFrame:
     """``pkgname``, ``players`` and an ``embedding`` of length 1 for every indexed game."""
@@ -40,13 +43,15 @@ def embed_games(baskets: Baskets, dimensions: int = 32, iterations: int = 3) ->
 def write_embeddings(baskets: Baskets, path: str, min_players: int = 5) -> DataFrame:
     """Write and read back a table of each game's ``players``, ``embedding`` and ``nearest``."""
     known_well = replace(baskets, apps=baskets.apps.at_least(min_players))
-    games = materialize(embed_games(known_well), "vectors")
-    nearest = nearest_by_cosine(games.select("pkgname", "embedding").toDF("name", "vector"))
-    table = games.join(nearest.toDF("pkgname", "nearest"), "pkgname")
-    return replace_table(table, path, file_format="parquet")
+    with scratch_scope():
+        games = materialize(embed_games(known_well), "vectors")
+        vectors = games.select("pkgname", "embedding").toDF("name", "vector")
+        nearest = nearest_by_cosine(vectors, NEAREST_SLACK).selectExpr("name AS pkgname", "nearest")
+        return replace_table(games.join(nearest, "pkgname"), path, file_format="parquet")
 
 
 def game_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 32 numbers for each game with five active players, and the game nearest to it."""
-    baskets = Baskets.of_runs(Inputs(spark, data_dir, dated=False).runs)
-    return write_embeddings(baskets, f"{scratch_folder(spark, 'model')}/embeddings")
+    runs, folder = Inputs(spark, data_dir, dated=False).runs, scratch_folder(spark, "model")
+    with scratch_scope():
+        return write_embeddings(Baskets.of_runs(runs), f"{folder}/embeddings")

@@ -129,16 +129,34 @@ def test_the_search_follows_directions_to_any_depth(spark):
 
 
 @pytest.mark.parametrize("count", [1, 300])
-def test_the_nearest_vector_is_exact_despite_cells_and_a_crowd_of_copies(spark, count):
+def test_the_nearest_vector_is_exact_despite_cells_and_a_crowd_of_copies(spark, monkeypatch, count):
+    monkeypatch.setattr("coplay.operators.nearest.TILE_ROWS", 20)
     points = np.random.default_rng(3).normal(size=(count, 4))
     points[: count // 3] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
-    found = nearest_by_cosine(frame(spark, rows, "name string, vector array<double>"), 10).collect()
+    found = nearest_by_cosine(frame(spark, rows, "name string, vector array<double>")).collect()
     cosines = points @ points.T - 9 * np.eye(count)
     assert len(found) == count
-    for name, nearest in found:
+    for name, nearest, _ in found:
         if count == 1:
             assert nearest is None
         else:
             assert cosines[int(name), int(nearest)] == pytest.approx(cosines[int(name)].max())
+
+
+def test_the_share_of_compared_pairs_falls_as_the_catalogue_grows(spark):
+    def share_compared(count):
+        rng = np.random.default_rng(count)
+        tastes = rng.normal(size=(count // 40, 32))
+        points = tastes[np.arange(count) % len(tastes)] + 0.2 * rng.normal(size=(count, 32))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
+        vectors = frame(spark, rows, "name string, vector array<double>")
+        found = nearest_by_cosine(vectors, slack=0.001).collect()
+        cosines = points @ points.T - 9 * np.eye(count)
+        for name, nearest, _ in found:
+            assert cosines[int(name), int(nearest)] >= cosines[int(name)].max() - 0.001
+        return sum(row.compared for row in found) / count**2
+
+    assert share_compared(4000) < min(share_compared(400) / 2, 0.05)
