@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import best_by
 from coplay.functions.nulls import present
-from coplay.models.outcome import Outcome, conclude
+from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.categories import main_categories
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize, scratch_folder
@@ -38,6 +38,7 @@ def vote_categories(used: DataFrame, labels: DataFrame, targets: DataFrame) -> D
     )
 
 
+@model_job
 def infer_categories(runs: DataFrame, output_dir: str, min_users: int = 5) -> Outcome:
     """Predict the category of apps with ``min_users`` users that lack one, and of held-out apps.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.nulls import present
-from coplay.models.outcome import Outcome, conclude
+from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.activity import is_game
 from coplay.operators.rates import AdLogs, ad_events, totals
 from coplay.operators.skew import per_key
@@ -69,6 +69,7 @@ def _signals() -> dict[str, Column]:
     }
 
 
+@model_job
 def score_devices(behaviour: DataFrame, output_dir: str, threshold: float = 4.0) -> Outcome:
     """Score each device by how many standard deviations its signals lie above the usual.
 

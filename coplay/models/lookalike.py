@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coplay.functions.measures import ratio
 from coplay.functions.nulls import present
 from coplay.models import classifier
-from coplay.models.outcome import Outcome, conclude
+from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.activity import is_game
 from coplay.operators.audience import as_lists
 from coplay.operators.cousage import CoUsage
@@ -79,6 +79,7 @@ def describe_players(
     return per_key(sightings.where(present("aid")), ["aid"], describe).where("run_volume > 0")
 
 
+@model_job
 def find_lookalikes(
     runs: DataFrame,
     installs: DataFrame,

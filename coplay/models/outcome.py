@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from coplay.sources import files
+from coplay.sources.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -27,3 +30,16 @@ def conclude(rows: DataFrame, report: dict[str, Any], output_dir: str) -> Outcom
     log.info("%s: %s", output_dir, report)
     files.write_text(rows.sparkSession, f"{output_dir}/report.json", json.dumps(report, indent=2))
     return Outcome(rows, report)
+
+
+def model_job(job: Callable[..., Outcome]) -> Callable[..., Outcome]:
+    """Make a job remove its intermediate tables, but for those that its rows are read from."""
+
+    @wraps(job)
+    def tidy_job(*arguments, **options) -> Outcome:
+        with scratch_scope() as keep:
+            outcome = job(*arguments, **options)
+            keep(outcome.rows)
+        return outcome
+
+    return tidy_job

@@ -8,7 +8,6 @@ among the best of their own tastes, and are found exactly without scoring the wh
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coplay.concurrency import concurrently
 from coplay.models.embeddings import embed_games
-from coplay.models.outcome import Outcome, conclude
+from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.baskets import Baskets
 from coplay.operators.lookups import broadcast_if_small
 from coplay.operators.ordering import top_per_key
@@ -27,8 +26,6 @@ from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
 from coplay.sources.workspace import materialize, materialize_counted, scratch_folder
 
-MAX_TASTES = 512
-
 # Everybody has a little of the general taste, which is plain popularity. It fills short lists.
 GENERAL_TASTE, GENERAL_WEIGHT = -1, 0.0625
 
@@ -46,9 +43,9 @@ class TasteModel:
     favourites: DataFrame
 
     @classmethod
-    def fit(cls, baskets: Baskets, list_length: int) -> TasteModel:
-        """Learn from baskets, keeping ``list_length`` favourites for each taste."""
-        games = materialize(_cluster_games(baskets), "tastes")
+    def fit(cls, baskets: Baskets, tastes: int, list_length: int) -> TasteModel:
+        """Learn ``tastes`` tastes from baskets, keeping ``list_length`` favourites for each."""
+        games = materialize(_cluster_games(baskets, tastes), "tastes")
         weighed = (
             _mixtures(baskets, games)
             .select("taste", "weight", F.explode("basket").alias("app"))
@@ -79,7 +76,7 @@ class TasteModel:
         within_reach = F.col("rn") <= F.size("basket") + limit
         scores = (
             _mixtures(baskets, self.games)
-            .join(F.broadcast(self._favourites_as_ids(baskets)), "taste")
+            .join(broadcast_if_small(self._favourites_as_ids(baskets)), "taste")
             .where(within_reach & ~played)
             .groupBy("aid", "pkgname")
             .agg(F.max(F.col("weight") * F.col("chance")).alias("score"))
@@ -96,16 +93,17 @@ class TasteModel:
         return baskets.apps.name(picks).select("aid", "pkgname")
 
     def _favourites_as_ids(self, baskets: Baskets) -> DataFrame:
-        """The favourites with their ``app`` in the baskets: at most MAX_TASTES + 1 short lists."""
-        return self.favourites.join(baskets.apps.rows, "pkgname", "left")
+        """The stored favourites with their ``app`` in the baskets: one short list per taste."""
+        return materialize(self.favourites.join(baskets.apps.rows, "pkgname", "left"), "favourites")
 
 
-def _cluster_games(baskets: Baskets) -> DataFrame:
-    """``pkgname`` and ``taste``. The number of tastes grows with the root of the catalogue."""
+def _cluster_games(baskets: Baskets, tastes: int) -> DataFrame:
+    """``pkgname`` and ``taste`` of every game."""
     vectors, games = materialize_counted(embed_games(baskets), "vectors")
-    tastes = min(MAX_TASTES, math.isqrt(games))
-    if tastes < 2:
-        return vectors.select("pkgname", F.lit(0).alias("taste"))
+    if games <= tastes:
+        # This is the answer of k-means too, but Spark ML fails on fewer points than clusters.
+        own = F.monotonically_increasing_id().cast("int")
+        return vectors.coalesce(1).select("pkgname", own.alias("taste"))
     points = vectors.select("pkgname", array_to_vector("embedding").alias("features"))
     means = KMeans(k=tastes, initMode="random", maxIter=8, seed=1, predictionCol="taste")
     return means.fit(points).transform(points).drop("features")
@@ -131,20 +129,26 @@ def _mixtures(baskets: Baskets, games: DataFrame) -> DataFrame:
     return users.withColumn("mixture", mixture).select("aid", "basket", F.inline_outer("mixture"))
 
 
+@model_job
 def recommend_by_taste(
     runs: DataFrame,
     installs: DataFrame,
     output_dir: str,
     limit: int = 10,
     rules: Rules = DEFAULT_RULES,
+    tastes: int = 64,
 ) -> Outcome:
     """Learn and save a model from the runs, and recommend to every active user with the saved copy.
 
     The installs serve only as the test: the report counts the users who installed a recommended
     game, and those who installed one from a list of the most popular unplayed games.
+
+    Args:
+        tastes: The number of clusters of games, at least two, whatever the size of the catalogue.
+            More give finer lists from fewer users each. Fewer games than that get one each.
     """
     spark, baskets, path = runs.sparkSession, Baskets.of_runs(runs, rules), f"{output_dir}/model"
-    TasteModel.fit(baskets, limit + rules.max_runs).save(path)
+    TasteModel.fit(baskets, tastes, limit + rules.max_runs).save(path)
     model = TasteModel.load(spark, path)
     recommended = materialize(model.recommend(baskets, limit), "recommended")
     installed = installs.select("aid", F.col("pkg").alias("pkgname"))

@@ -21,7 +21,7 @@ from coplay.models.features import (
     with_taste_counts,
     with_track_records,
 )
-from coplay.models.outcome import Outcome, conclude
+from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.audience import distinct_offers
 from coplay.operators.days import days_before, load_days, split_by_age
 from coplay.rules import DEFAULT_RULES, Rules
@@ -44,6 +44,7 @@ def response_cases(attempts: DataFrame, successes: DataFrame) -> DataFrame:
     )
 
 
+@model_job
 def predict_response(
     attempts: DataFrame,
     successes: DataFrame,

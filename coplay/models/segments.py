@@ -7,27 +7,22 @@ that Spark ML offers, tend to end up looser than it.
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import best_by
 from coplay.functions.nulls import present
 from coplay.operators.activity import game_runs, is_active
 from coplay.operators.groups import gather_small_groups
+from coplay.operators.lookups import broadcast_if_small
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
-from coplay.sources.outputs import replace_table
-from coplay.sources.workspace import materialize, scratch_folder
+from coplay.sources.outputs import literal_rows, replace_table
+from coplay.sources.workspace import leaves_only_result, materialize, scratch_folder
 
-# A centre has a share for this many of the commonest categories. Rarer ones favour no segment, but
-# count in the means and distances that are reported.
-MAX_AXES = 256
-
-# A point in the space of profiles: category to share.
-Centre = dict[str, float]
+# Distances are summed as multiples of this, so equal profiles get equal sums in any order.
+_RESOLUTION = 2.0**-40
 
 
 def category_profiles(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -51,59 +46,77 @@ def _top_category() -> Column:
     return F.array_min(F.map_keys(F.map_filter("profile", lambda _, share: share == largest)))
 
 
-def _centres(profiles: DataFrame, group: Column, axes: list[str]) -> list[Centre]:
-    """The mean profile of every group that has a member."""
-    shares = profiles.withColumn("group", group).select("group", F.explode("profile"))
-    axis = F.when(F.col("key").isin(axes), F.col("key"))
-    totals: dict[int, dict[str | None, float]] = defaultdict(dict)
-    for number, category, total in shares.groupBy("group", axis).sum("value").collect():
-        totals[number][category] = total
-    # The shares of a profile add up to 1, so a group's totals add up to its size.
-    return [
-        {gp: round(total[gp] / sum(total.values()), 9) for gp in axes if gp in total}
-        for _, total in sorted(totals.items())
-    ]
+def _mean_shares(players: DataFrame) -> DataFrame:
+    """The table of centres: per ``segment``, its ``users`` and their ``mean_share`` of a ``gp``."""
+    sizes = players.groupBy("segment").agg(F.count("*").alias("users"))
+    return (
+        players.select("segment", F.explode("profile").alias("gp", "share"))
+        .groupBy("segment", "gp")
+        .agg(F.sum("share").alias("total"))
+        .join(sizes, "segment")
+        .select("segment", "users", "gp", (F.col("total") / F.col("users")).alias("mean_share"))
+    )
+
+
+def _distinct_centres(centres: DataFrame) -> list[Row]:
+    """In order, each different centre's ``segment``, ``digest`` and squared ``length``."""
+    mean = F.col("mean_share")
+    digest = F.bit_xor(F.xxhash64("gp", F.round(mean, 9))).alias("digest")
+    summaries = centres.groupBy("segment").agg(digest, F.sum(mean * mean).alias("length")).collect()
+    return sorted({row.digest: row for row in sorted(summaries, reverse=True)}.values())
+
 
+def _spare_centres(profiles: DataFrame, segments: int) -> DataFrame:
+    """The commonest profiles as further centres, for segments that have no members."""
+    usual = _commonest(profiles, F.sort_array(F.map_entries("profile")), segments)
+    rows = [(segments + n, 0, *entry) for n, profile in enumerate(usual) for entry in profile]
+    schema = "segment int, users bigint, gp string, mean_share double"
+    return literal_rows(profiles.sparkSession, rows, schema)
 
-def _nearest(centres: list[Centre]) -> Column:
-    """The number of the centre that is nearest to a profile.
+
+def _assign(profiles: DataFrame, centres: DataFrame, chosen: list[Row]) -> DataFrame:
+    """Give each profile the ``segment`` of the nearest chosen centre, numbered by their order.
 
     The squared distances leave out the profile's own length, which is the same for every centre.
     """
-    means = F.from_json(F.lit(json.dumps(centres)), "array<map<string,double>>")
-    lengths = [sum((share**2 for share in centre.values()), 0.0) for centre in centres]
-
-    def closer(distances: Column, entry: Column) -> Column:
-        products = F.transform(means, lambda mean: mean[entry["key"]] * entry["value"])
-        return F.zip_with(distances, products, lambda far, dot: F.coalesce(far - 2 * dot, far))
-
-    return F.aggregate(
-        F.map_entries("profile"),
-        F.lit(lengths),
-        closer,
-        lambda distances: (F.array_position(distances, F.array_min(distances)) - 1).cast("int"),
+    own = (F.when(F.col("segment") == centre.segment, F.col("mean_share")) for centre in chosen)
+    means = centres.groupBy("gp").agg(F.array(*map(F.max, own)).alias("means"))
+
+    def distance(number: int) -> Column:
+        product = (F.col("share") * F.col("means")[number] / _RESOLUTION).cast("bigint")
+        return int(chosen[number].length / _RESOLUTION) - 2 * F.zeroifnull(F.sum(product))
+
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return (
+        profiles.withColumn("entries", F.map_entries("profile"))
+        .select("aid", "entries", F.inline("entries").alias("gp", "share"))
+        .join(broadcast_if_small(materialize(means, "means")), "gp")
+        .groupBy("aid", "entries")
+        .agg(F.array(*map(distance, range(len(chosen)))).alias("distances"))
+        .select("aid", F.map_from_entries("entries"), nearest.cast("int"))
+        .toDF("aid", "profile", "segment")
     )
 
 
-def _learn_segment(profiles: DataFrame, segments: int, passes: int) -> Column:
-    """An expression for the segment of each of the stored profiles."""
-    axes = _commonest(profiles, F.explode(F.map_keys("profile")), MAX_AXES)
-    if not axes:
-        return F.lit(0)
-    favourites = _commonest(profiles, _top_category(), segments - 1)
-    segment, centres = F.array_position(F.lit(favourites), _top_category()), []
+def _learn_segments(profiles: DataFrame, segments: int, passes: int) -> DataFrame:
+    """Add the ``segment`` to stored profiles. Only one row per segment is ever collected."""
+    favourites = F.lit(_commonest(profiles, _top_category(), segments - 1)).cast("array<string>")
+    group = F.array_position(favourites, _top_category()).cast("int")
+    players, digests = profiles.withColumn("segment", group), []
     for _ in range(passes):
-        previous, centres = centres, _centres(profiles, segment, axes)
-        if centres == previous:
+        centres = materialize(_mean_shares(players), "centres")
+        chosen = _distinct_centres(centres)
+        if [centre.digest for centre in chosen] == digests:
             break
-        if len(centres) < segments:
-            usual = _commonest(profiles, F.sort_array(F.map_entries("profile")), segments)
-            spare = [dict(profile) for profile in usual if dict(profile) not in centres]
-            centres = (centres + spare)[:segments]
-        segment = _nearest(centres)
-    return segment
+        if len(chosen) < segments:
+            centres = centres.union(_spare_centres(profiles, segments))
+            chosen = _distinct_centres(centres)[:segments]
+        players = materialize(_assign(profiles, centres, chosen), "segments")
+        digests = [centre.digest for centre in chosen]
+    return players
 
 
+@leaves_only_result
 def segment_players(
     profiles: DataFrame, path: str, segments: int = 8, passes: int = 4
 ) -> DataFrame:
@@ -112,18 +125,10 @@ def segment_players(
     Returns:
         ``aid``, ``top_gp``, ``segment``, and the squared ``distance`` to the segment's mean.
     """
-    profiles = materialize(profiles, "profiles")
-    segment = _learn_segment(profiles, segments, passes)
-    players = materialize(profiles.withColumn("segment", segment), "segments")
+    players = _learn_segments(materialize(profiles, "profiles"), segments, passes)
     shares = players.select("aid", "segment", F.explode("profile").alias("gp", "share"))
     share, mean = F.col("share"), F.col("mean_share")
-    means = replace_table(
-        shares.groupBy("segment", "gp")
-        .agg(F.sum(share).alias("total"))
-        .join(players.groupBy("segment").agg(F.count("*").alias("users")), "segment")
-        .select("segment", "users", "gp", (F.col("total") / F.col("users")).alias("mean_share")),
-        path,
-    )
+    means = replace_table(_mean_shares(players), path)
     # Start from the distance of an empty profile, and correct it for the player's own categories.
     from_empty = means.groupBy("segment").agg(F.sum(mean * mean).alias("from_empty"))
     distance = F.greatest(F.col("from_empty") + F.col("correction"), F.lit(0.0))

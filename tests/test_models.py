@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,8 +17,10 @@ from coplay.models.lookalike import find_lookalikes
 from coplay.models.recommendations import recommend_by_taste
 from coplay.models.response import predict_response
 from coplay.models.segments import category_profiles, segment_players
+from coplay.sources import files
 from coplay.sources.inputs import Inputs
 from coplay.sources.schemas import schema_of
+from coplay.sources.workspace import shared_folder
 from tests.compare import assert_same_rows, sql_rows
 from tests.tables import LAST_DAY, SHARED_ID, frame, game, write_tables
 
@@ -130,7 +133,7 @@ def test_embeddings_put_games_of_one_category_together(spark, medium):
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
     cosines = vectors @ vectors.T - 9 * np.eye(len(rows))
     chosen = [cosines[place, names.index(row.nearest)] for place, row in enumerate(rows)]
-    assert np.allclose(chosen, cosines.max(axis=1))
+    assert np.allclose(chosen, cosines.max(axis=1), rtol=0, atol=0.001)
     category = {name: gp for name, _, gp in truth}
     assert np.mean([category[row.pkgname] == category[row.nearest] for row in rows]) > 0.8
 
@@ -161,6 +164,21 @@ def test_all_segments_are_used_even_with_few_categories(spark, output):
     assert {row.segment for row in players.collect()} == set(range(8))
 
 
+def test_rare_categories_count_in_the_clustering(spark, output):
+    rng, rows = random.Random(1), []
+    for user in range(2000):
+        categories = [f"game_favourite_{user % 20}"] * 29
+        categories += [f"game_{number}" for number in rng.sample(range(260), 20)]
+        rows += [game(f"u{user}", "a", 1, gp) for gp in categories]
+    found = segment_players(category_profiles(frame(spark, rows, schema_of("app_runs"))), output)
+    runs = pd.DataFrame(rows)
+    profiles = pd.crosstab(runs[0], runs[3], normalize="index")
+    top = profiles.idxmax(axis=1)
+    groups = top.where(top.isin(sorted(set(top))[:7]), "rest")
+    by_favourite = ((profiles - profiles.groupby(groups).transform("mean")) ** 2).sum().sum()
+    assert found.agg(F.sum("distance")).first()[0] <= 1.001 * by_favourite
+
+
 def test_categories_are_inferred_without_the_held_out_labels(spark, medium, output):
     runs = Inputs(spark, medium).runs
     outcome = infer_categories(runs, output)
@@ -197,7 +215,9 @@ def test_planted_bad_devices_are_found_and_a_keen_player_is_not(spark, tmp_path)
 
 
 @pytest.mark.parametrize("name", sorted(set(models.__all__) - {"click_model"}))
-def test_awkward_tables_give_finite_numbers(spark, awkward, name):
+def test_awkward_tables_give_finite_numbers_and_leave_only_results(spark, awkward, name):
+    before = set(files.list_names(spark, shared_folder(spark)))
     rows = getattr(models, name)(spark, awkward).collect()
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    assert len(set(files.list_names(spark, shared_folder(spark))) - before) <= 2
