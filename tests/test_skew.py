@@ -35,6 +35,7 @@ def test_even_keys_are_all_ordinary(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "coinstall_neighbors",
         "game_popularity",
         "input_quality_profile",
         "install_click_attribution",
@@ -47,3 +48,13 @@ def test_even_keys_are_all_ordinary(spark):
 )
 def test_the_hot_route_gives_the_stated_rows(spark, awkward, many_slices, name):
     assert_as_stated(QUERIES[name](spark, awkward), QUERIES[name], awkward)
+
+
+@pytest.mark.parametrize(
+    "name", ["abnormal_device_scores", "click_model", "conversion_model", "lookalike_audience"]
+)
+def test_the_hot_route_gives_the_same_model(spark, awkward, monkeypatch, name):
+    ordinary = sorted(QUERIES[name](spark, awkward).collect())
+    monkeypatch.setattr("coplay.operators.skew.HOT_ROWS", 5)
+    hot = sorted(QUERIES[name](spark, awkward).collect())
+    assert [tuple(row) for row in hot] == [pytest.approx(tuple(row)) for row in ordinary]

@@ -26,7 +26,6 @@ def test_typical_tables(spark, small, name):
     assert_as_stated(QUERIES[name](spark, small), QUERIES[name], small)
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty, name):
     result = QUERIES[name](spark, empty)
