@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.llm.batches import Columns, with_computed
 from coplay.llm.columns import text_of, unused_name
 from coplay.llm.toxicity_model import Design, ToxicityModel
+from coplay.sources.workspace import materialize, scratch_scope
 
 # The score from which a document counts as toxic.
 THRESHOLD = 0.7
@@ -35,27 +37,27 @@ def train_toxicity(
     known = labels.select("doc_id", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (known.where(f"toxic = {c}").sort(*draw).limit(rows_per_class) for c in (0, 1))
-
-    so_far = Window.partitionBy("toxic").orderBy(*draw, "text")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    size = F.octet_length("text")
-    within = (F.sum(size).over(so_far) <= bytes_per_class) & (
-        F.row_number().over(so_far) <= rows_per_class
-    )
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .withColumn("text", text_of())
-        .where(size <= bytes_per_class)
-        .distinct()
-        .withColumn("within", within)
-        .where("within")
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    )
-    return ToxicityModel.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), design)
+    classes = (known.where(F.col("toxic") == label).sort(F.xxhash64("doc_id")) for label in (0, 1))
+    drawn = DataFrame.union(*(ids.limit(rows_per_class) for ids in classes))
+    candidates = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    candidates = candidates.withColumns({"text": text_of(), "draw": F.xxhash64("doc_id", "text")})
+    with scratch_scope():
+        candidates = materialize(candidates.dropDuplicates(["draw"]), "labelled")
+        clean, toxic = (
+            _first_texts(candidates.where(F.col("toxic") == label), rows_per_class, bytes_per_class)
+            for label in (0, 1)
+        )
+    is_toxic = np.repeat([0, 1], [len(clean), len(toxic)])
+    return ToxicityModel.fit(pa.concat_arrays([clean, toxic]), is_toxic, design)
+
+
+def _first_texts(candidates: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
+    """The texts of the smallest ``draw``, as many as fit both bounds."""
+    fitting = candidates.withColumn("size", F.octet_length("text")).where(f"size <= {most_bytes}")
+    sizes = fitting.select("draw", "size").sort("draw").limit(most_rows).toArrow()
+    count = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), most_bytes, "right")
+    chosen = fitting.where(F.col("draw") <= sizes["draw"][count - 1].as_py() if count else "false")
+    return chosen.select("draw", "text").toArrow().sort_by("draw")["text"].combine_chunks()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
