@@ -21,6 +21,17 @@ from coplay.llm.toxicity import THRESHOLD, is_held_out, score_toxicity, train_to
 from coplay.llm.vocabularies import vocabulary_path
 from coplay.sources.workspace import scratch_folder
 
+__all__ = [
+    "benchmark_overlap",
+    "nearest_embeddings",
+    "page_main_text",
+    "piece_round_trip",
+    "repeated_passages",
+    "simhash_groups",
+    "token_plane_round_trip",
+    "toxicity_scores",
+]
+
 # Files in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
