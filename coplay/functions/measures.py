@@ -35,12 +35,17 @@ def strength(value: Column) -> Column:
     return F.pow(10.0, value)
 
 
-def highest_first(score: Column, digits: int) -> Column:
-    """Sort order: by a score rounded half up to ``digits`` decimals, descending.
+def rounded(score: Column, digits: int) -> Column:
+    """A score rounded half up to ``digits`` decimals, as an integer count of the last one.
 
-    The key is an integer. Spark's ``round`` would take every row through a decimal string.
+    Spark's ``round`` would take every row through a decimal string.
     """
-    return F.floor(score * 10.0**digits + 0.5).desc()
+    return F.floor(score * 10.0**digits + 0.5)
+
+
+def highest_first(score: Column, digits: int) -> Column:
+    """Sort order: by a :func:`rounded` score, descending."""
+    return rounded(score, digits).desc()
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

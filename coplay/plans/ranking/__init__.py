@@ -23,6 +23,7 @@ from coplay.plans.ranking.related import (
     top_game_neighbors,
     user_game_recommendations,
 )
+from coplay.plans.ranking.retention import game_retention_cohorts
 
 __all__ = [
     "activity_limit_sweep",
@@ -31,6 +32,7 @@ __all__ = [
     "game_bundle_rules",
     "game_follow_ups",
     "game_popularity",
+    "game_retention_cohorts",
     "neighbor_drift",
     "neighbor_exposure",
     "neighbor_ranking_job",

@@ -1,8 +1,10 @@
 """Advertising by the ranking: audiences, the rates that they achieve, and campaign planning."""
 
+from coplay.plans.targeting.allocation import offer_user_allocation
 from coplay.plans.targeting.attribution import install_click_attribution, offer_user_funnel
 from coplay.plans.targeting.coverage import cold_offer_neighbors, offer_coverage_audit
 from coplay.plans.targeting.delivery import offer_audience_export, user_best_offers
+from coplay.plans.targeting.holdout import offer_incremental_lift
 from coplay.plans.targeting.job import targeting_report_job
 from coplay.plans.targeting.lift import (
     neighbor_seed_rates,
@@ -47,7 +49,9 @@ __all__ = [
     "offer_ctr_report",
     "offer_cvr_report",
     "offer_frequency_response",
+    "offer_incremental_lift",
     "offer_neighbors",
+    "offer_user_allocation",
     "offer_user_funnel",
     "own_audience_click_test",
     "targeting_report_job",

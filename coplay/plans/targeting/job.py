@@ -19,7 +19,6 @@ from coplay.sources import files
 from coplay.sources.catalog import lay_table
 from coplay.sources.inputs import AD_TABLES, Inputs
 from coplay.sources.outputs import check_apart, replace_table
-from coplay.sources.schemas import COLUMNS
 from coplay.sources.workspace import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -114,8 +113,9 @@ def run_targeting_job(
     skips finished outputs, and redoes those that were cut short or whose inputs have changed.
     """
     inputs = Inputs(spark, input_dir, dated=False)
-    inputs.check(*COLUMNS)
-    for table in COLUMNS:
+    tables = ("app_runs", "device_installs", *AD_TABLES.values(), "offers")
+    inputs.check(*tables)
+    for table in tables:
         check_apart(spark, inputs.locate(table), output_dir)
 
     def versions(*tables: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""The columns of the six input tables, and the check that a table has them."""
+"""The columns of the input tables, and the check that a table has them."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ COLUMNS = {
     "ad_clicks": _EVENT,
     "ad_installs": _EVENT,
     "offers": {"pkg": "string"},
+    "ad_test_groups": {**_EVENT, "arm": "string"},
 }
 
 _TIME_COLUMNS = ("ts", "dt")

@@ -25,6 +25,7 @@ VALID_UPTIMES = ["0", "-1", "+5", "0" * 30 + "7", "1741000000000", str(LARGEST),
 VALID_UPTIMES += [str(LARGEST - 1), str(SMALLEST + 1800)]
 MALFORMED_UPTIMES = ["", "n/a", " 7 ", "7\n", "3.5", "1e3", "+", "--1", "٣", str(LARGEST + 1)]
 ODD_CATEGORIES = [None, "", "game", "game_", "Game_a", "x_game_a", " game_a", "game_益", "tool"]
+ARMS = ["treated"] * 5 + ["holdout"] * 2 + [None, "Holdout"]
 
 _ARROW_TYPES = {"string": pa.string(), "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -39,7 +40,7 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 
 def write_tables(folder, part: int = 0, **rows) -> str:
-    """Add one file to the folder of each of the six tables; tables not given get an empty one."""
+    """Add one file to the folder of each input table; tables not given get an empty one."""
     for table, columns in COLUMNS.items():
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
         path = Path(folder, f"{table}.parquet")
@@ -107,4 +108,5 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "ad_clicks": with_resends([event(rng.choice(advertised), 3) for _ in range(500)]),
         "ad_installs": with_resends([event(rng.choice(advertised), 3) for _ in range(200)]),
         "offers": [(pkg,) for pkg in offers],
+        "ad_test_groups": [(*event(rng.choice(advertised), 4), arm) for arm in ARMS * 100],
     }

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from datetime import date, datetime, timezone
 from itertools import combinations
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from coplay.operators.apps import app_id
 from coplay.operators.cousage import CoUsage
 from coplay.plans.ranking.follow_ups import rank_follow_ups
 from coplay.plans.ranking.job import run_ranking_job
+from coplay.plans.ranking.retention import retention_cohorts
 from coplay.sources.inputs import Inputs
 from coplay.sources.schemas import InputError, schema_of
 from tests.compare import assert_same_rows
@@ -186,3 +188,16 @@ def test_follow_ups_have_a_direction_and_count_each_user_once(spark):
     rows = [game(aid, name, at) for aid, runs in histories.items() for name, at in runs]
     follow_ups = rank_follow_ups(usage_of(spark, rows))
     assert_same_rows(follow_ups, [("a", "b", 2, 1, 1), ("b", "a", 1, 2, 1)])
+
+
+def test_a_player_remains_in_a_cohort_until_their_last_day(spark):
+    def on(day):
+        return int(datetime(2025, 3, day, 23, 59, 59, tzinfo=timezone.utc).timestamp())
+
+    visits = {"loyal": [27, 28, 28, 30], "skips": [28, 30], "brief": [28, 29], "late": [30, 31]}
+    rows = [game(aid, "a", on(day)) for aid, days in visits.items() for day in days]
+    rows.append(game("first-load", "tool", 0, "tool", date(2025, 3, 28)))
+    cohorts = retention_cohorts(frame(spark, rows, schema_of("app_runs")))
+    expected = [(28, 0, 3, 3, 3), (28, 1, 3, 1, 3), (28, 2, 3, 2, 2), (30, 0, 1, 1, 1)]
+    days = cohorts.withColumn("cohort_day", F.day("cohort_day"))
+    assert_same_rows(days.drop("pkgname", "retention"), expected)

@@ -1,5 +1,7 @@
 """Audiences and rates on hand-made tables, and the jobs that store them."""
 
+import math
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +19,7 @@ from coplay.plans.targeting.waves import build_waves, wave_table
 from coplay.sources.catalog import lay_table
 from coplay.sources.inputs import Inputs
 from coplay.sources.schemas import InputError
-from tests.compare import assert_as_stated, assert_same_rows
+from tests.compare import assert_as_stated, assert_same_rows, sql_rows
 from tests.failures import stopping_at_commit
 from tests.tables import LAST_DAY, frame, game, write_tables
 from tests.test_ranking import RANKING, RUNS
@@ -159,3 +161,37 @@ def test_only_users_who_are_new_to_an_app_can_be_activated(spark, tmp_path):
     runs += [game("idle", "b", 1), game("organic", "a", 1)]
     folder = write_tables(tmp_path, ad_installs=installs, app_runs=runs, offers=[("a",)])
     assert_same_rows(targeting.ad_install_activation(spark, folder), [("a", 3, 1, 1, 0.5)])
+
+
+def test_the_lift_compares_arms_as_drawn_and_only_since_enrolment(spark, tmp_path):
+    arms = {"t1": "treated", "t2": "treated", "h1": "holdout", "h2": "holdout", "torn": "treated"}
+    drawn = [*arms.items(), ("torn", "holdout"), ("t1", "pending")]
+    folder = write_tables(
+        tmp_path,
+        ad_test_groups=[(*timed((aid, 100))[0], arm) for aid, arm in drawn],
+        ad_shows=timed(("t1", 100), ("t2", 99), ("torn", 200)),
+        ad_installs=timed(("t1", 300), ("stranger", 300)),
+        device_installs=timed(("t1", 300), ("t2", 100), ("h1", 99), ("h2", 500)),
+        offers=[("a",), ("a",), ("untested",)],
+    )
+    tested = ("a", 2, 2, 1, 1, 0, 2, 1, 0.5, 1.0, (0.25 / 2) ** 0.5)
+    untested = ("untested", *[0] * 7, None, None, None)
+    assert_same_rows(targeting.offer_incremental_lift(spark, folder), [tested, untested])
+
+
+def test_the_allocation_equals_taking_all_candidates_in_turn(spark, awkward):
+    in_turn = """
+        SELECT aid, pkg, log10(sum(pow(10, value)))
+        FROM list_matches ANTI JOIN holdings USING (aid, pkg) GROUP BY ALL
+    """
+    candidates = sorted(sql_rows(awkward, in_turn), key=lambda c: (-round(c[2], 6), c[1], c[0]))
+    result = {aid: (aid, None, None, None) for aid, _, _ in candidates}
+    quota = math.ceil(len(result) / len({pkg for _, pkg, _ in candidates}))
+    taken, choices = Counter(), Counter()
+    for aid, pkg, score in candidates:
+        choices[aid] += 1
+        if result[aid][1] is None and taken[pkg] < quota:
+            result[aid] = (aid, pkg, score, choices[aid])
+            taken[pkg] += 1
+    assert max(choice or 0 for *_, choice in result.values()) > 2
+    assert_same_rows(targeting.offer_user_allocation(spark, awkward), result.values())
