@@ -20,8 +20,10 @@ from coplay.llm.markup import CONTAINERS, PARAGRAPHS, Block, Page, read_page
 from coplay.llm.templates import deduce_templates, host_of
 from coplay.sources.workspace import materialize
 
-# The search for the article enters a child that holds this share of an element's weight.
+# The search for the article enters a child that holds this share of an element's weight. For a
+# child that has the headline, or is declared to be the article, the smaller share will do.
 DOMINANT_SHARE = 0.65
+SUBSTANTIAL_SHARE = 0.2
 
 # A list or box with this share of its text in links is a menu.
 MENU_SHARE = 0.8
@@ -33,9 +35,10 @@ Template = Mapping[int, float]
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add or replace ``text``: the blocks of the article in ``html``, joined by blank lines.
 
-    Character references are decoded, and white space within a block, line breaks included, becomes
-    one space. A null page is empty and gives the empty text. A page without a template, for lack
-    of a ``url`` or of similar pages, is all one slot. Every row is kept, with its other columns.
+    Character references are decoded, and white space within a block becomes one space. So does one
+    ``<br>``, while two end the block. A null page is empty and gives the empty text. A page without
+    a template, for lack of a ``url`` or of similar pages, is all one slot. Every row is kept, with
+    its other columns.
 
     Args:
         templates: A result of ``deduce_templates``; by default that of these pages.
@@ -120,34 +123,43 @@ def _furniture(page: Page, template: Template) -> list[bool]:
     return _inherit(page, map(is_furniture, range(len(page.elements))))
 
 
+def _weights(page: Page, slots: list[Block], template: Template) -> list[float]:
+    """The prose below each element: on the host's mean page if known, and else on this one."""
+    roles = [page.elements[block.element].role for block in slots]
+    sharing = Counter(roles)
+    amounts = (
+        template[role] / sharing[role] if role in template else block.prose_chars
+        for block, role in zip(slots, roles)
+    )
+    return _totals(page, zip(slots, amounts))
+
+
 def _main_element(page: Page, slots: list[Block], template: Template) -> int:
-    """Descend from the whole page for as long as one container holds nearly all that matters."""
-    elements, children = page.elements, defaultdict(list)
+    """Descend from the whole page for as long as one container holds what matters."""
+    elements, weights, children = page.elements, _weights(page, slots, template), defaultdict(list)
     for number, element in enumerate(elements):
         children[element.parent].append(number)
-    sharing = Counter(elements[block.element].role for block in slots)
-
-    def weigh(block: Block) -> float:
-        role = elements[block.element].role
-        return template[role] / sharing[role] if role in template else block.prose_chars
-
-    weights = _totals(page, ((block, weigh(block)) for block in slots))
-    for tag in ("article", "main"):
-        declared = [number for number, element in enumerate(elements) if element.tag == tag]
-        best = max(declared, key=weights.__getitem__, default=0)
-        if best and 4 * weights[best] >= weights[0]:
-            break
-    else:
-        best = 0
-
-    while elements[best].tag != "article":
-        heaviest = max(children[best], key=weights.__getitem__, default=0)
-        is_text = any(elements[n].tag in PARAGRAPHS and weights[n] for n in children[best])
-        dominates = weights[heaviest] > DOMINANT_SHARE * weights[best]
-        if best and is_text or elements[heaviest].tag not in CONTAINERS or not dominates:
-            break
-        # Siblings of one role are the sections of one article.
-        if sum(elements[n].role == elements[heaviest].role for n in children[best]) > 1 and best:
+    headings = (block for block in slots if elements[block.element].tag in ("h1", "h2"))
+    headline = min(headings, key=lambda block: elements[block.element].tag, default=None)
+    has_headline = _totals(page, [(headline, 1)] if headline else [])
+
+    def heaviest(candidates: Iterable[int], within: int, share: float) -> int:
+        best = max(candidates, key=weights.__getitem__, default=0)
+        return best if weights[best] > share * weights[within] else 0
+
+    def declared(tag: str) -> int:
+        return heaviest((n for n, e in enumerate(elements) if e.tag == tag), 0, SUBSTANTIAL_SHARE)
+
+    here = declared("article") or declared("main")
+    while elements[here].tag != "article":
+        filled = [child for child in children[here] if weights[child]]
+        boxes = [child for child in filled if elements[child].tag in CONTAINERS]
+        entered = heaviest((box for box in boxes if has_headline[box]), here, SUBSTANTIAL_SHARE)
+        entered = entered or heaviest(boxes, here, DOMINANT_SHARE)
+        # Paragraphs beside it, or siblings of its role, are further parts of the same article.
+        parts = sum(elements[child].role == elements[entered].role for child in filled)
+        has_text = here and any(elements[child].tag in PARAGRAPHS for child in filled)
+        if not entered or parts > 1 or has_text:
             break
-        best = heaviest
-    return best
+        here = entered
+    return here

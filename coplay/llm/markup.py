@@ -11,6 +11,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 
 from xxhash import xxh3_64_intdigest
 
@@ -48,6 +49,13 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Words after which a name only says something about the element, as in "has-sidebar".
+_REMARKS = frozenset("has no with without category tag".split())
+
+# Without a name, the first few of these in one parent are told apart by their place alone.
+_LAYOUT_STEPS = frozenset(["<div >", "<table >", "<td >"])
+_LAYOUT_PLACES = 8
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -121,7 +129,11 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """A tag's step in a path, without the numbers that vary by page, and if it marks furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    words = {
+        word
+        for name in names
+        for word in takewhile(lambda w: w not in _REMARKS, map(str.lower, _NAME_WORD.findall(name)))
+    }
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     # Within a line, such a class is as likely to mark a comment in program code.
     named = tag in _BLOCKS and not words.isdisjoint(_FURNITURE_WORDS)
@@ -136,7 +148,9 @@ class _Builder:
         self.page = Page()
         self._current = 0
         self._open_tags: Counter[str] = Counter()
+        self._siblings: Counter[tuple[int, str]] = Counter()
         self._pieces: list[str] = []
+        self._after_break = False
         self._linked_chars = 0
         self._in_link = False
         # The inline tag whose content is being skipped, once for each time that it is open.
@@ -146,6 +160,7 @@ class _Builder:
         if not self._skipping:
             text = unescape(_LONG_NUMBER.sub(r"\1", raw) if "&#" in raw else raw)
             self._pieces.append(text)
+            self._after_break &= text.isspace()
             self._linked_chars += self._in_link and len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
@@ -155,14 +170,18 @@ class _Builder:
                 self._leave()
             self._end_block()
             step, is_furniture = _describe(tag, attributes)
+            if step in _LAYOUT_STEPS:
+                self._siblings[self._current, step] += 1
+                step += str(min(self._siblings[self._current, step], _LAYOUT_PLACES))
             role = _token(elements[self._current].role, step)
             elements.append(Element(tag, self._current, role, is_furniture, self._in_link))
             self._current = len(elements) - 1
             self._open_tags[tag] += 1
             self.page.tokens.append(role)
-        elif tag == "br":
+        elif tag == "br" and not self._after_break:
             self._pieces.append(" ")
-        elif tag == "hr":
+            self._after_break = True
+        elif tag in ("br", "hr"):
             self._end_block()
         elif tag == "a":
             self._in_link = "href" in attributes.lower()

@@ -49,6 +49,21 @@ def test_markup_gives_furniture_away_even_on_a_lone_page():
     assert alone(html) == ["Headline", prose(50, 1), "End."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div>{side}</div><div><h1>Head</h1><p>{a}<p>{b}</div><div><p>{reader}</div></div>",
+        "<table><tr><td>{side}<td><h2>Head</h2>{a}<br>\n<br>{b}<td>{side}</table>",
+        "<div class=top><h1>Head</h1></div><div class='text has-comments'><p>{a}<p>{b}</div>{side}",
+        "<main><section><h1>Head</h1><p>{a}</section><section><p>{b}</section></main><p>{reader}",
+        "<div class=x1><h1>Head</h1><div>{a}</div><div>{b}</div></div><div class=y>{side}</div>",
+    ],
+)
+def test_the_article_is_found_in_common_layouts(layout):
+    texts = {"a": prose(20, 1), "b": prose(80, 2), "side": prose(15, 3), "reader": prose(150, 4)}
+    assert alone(layout.format(**texts)) == ["Head", texts["a"], texts["b"]]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_can_be_read(fragments):
