@@ -32,6 +32,7 @@ from coplay.llm.batches import BatchWork, Columns, map_batches, with_computed
 from coplay.llm.columns import as_lookup, bytes_of, unused_name, with_row_key
 from coplay.llm.spans import merge_ranges
 from coplay.llm.winnowing import winnow
+from coplay.operators.skew import per_key
 from coplay.sources.workspace import (
     leaves_only_result,
     materialize,
@@ -112,19 +113,27 @@ def _with_cuts(docs: DataFrame, min_bytes: int, cut: BatchWork, schema: str) ->
 def _find_repeats(texts: DataFrame, sizes: _Sizes) -> DataFrame:
     """Per ``doc``, ranges of window starts that are all to be removed but the ``unique`` ones."""
     with scratch_scope() as keep:
-        phrases = map_batches(texts, partial(_parse, sizes=sizes), _PHRASES)
-        tied = keep(_rerank(materialize(phrases, "phrases"), ["name"]))
-    proven = _double_prefixes(tied.select("doc", "start", "next", "rank"), sizes)
-    stretches = materialize(_stretches(tied, proven, sizes), "stretches")
+        tied = _tied_phrases(texts, sizes)
+        proven = keep(_double_prefixes(tied.select("doc", "start", "next", "rank"), sizes))
+        stretches = keep(materialize(_stretches(tied, proven, sizes), "stretches"))
+    passages = _compared_passages(texts, stretches, sizes)
+    unique = per_key(passages, ["rank"], lambda part, _hot: _unique_windows(part, sizes))
 
     whole = proven.select("doc", "start", F.col("stop") - sizes.window + 1)
     ranges = stretches.where("open").select("doc", "first", "stop").union(whole)
-    marks = ranges.unionByName(_unique_windows(texts, stretches, sizes), allowMissingColumns=True)
+    marks = ranges.unionByName(unique, allowMissingColumns=True)
     lists = {"firsts": "first", "stops": "stop", "unique": "unique"}
     gathered = F.struct(*(F.collect_list(column).alias(name) for name, column in lists.items()))
     return marks.repartition("doc").groupBy("doc").agg(gathered.alias("found"))
 
 
+def _tied_phrases(texts: DataFrame, sizes: _Sizes) -> DataFrame:
+    """The stored phrases that occur more than once, with their ``rank``."""
+    with scratch_scope() as keep:
+        phrases = map_batches(texts, partial(_parse, sizes=sizes), _PHRASES)
+        return keep(_rerank(materialize(phrases, "phrases"), ["name"]))
+
+
 def _parse(batch: pa.RecordBatch, sizes: _Sizes) -> Columns:
     """One row per phrase, from the anchor ``start`` to the anchor ``next``.
 
@@ -206,27 +215,44 @@ def _stretches(tied: DataFrame, proven: DataFrame, sizes: _Sizes) -> DataFrame:
     )
 
 
-def _unique_windows(texts: DataFrame, stretches: DataFrame, sizes: _Sizes) -> DataFrame:
-    """The ``doc`` and start (``unique``) of the windows of open stretches that occur only once."""
+@leaves_only_result
+def _compared_passages(texts: DataFrame, stretches: DataFrame, sizes: _Sizes) -> DataFrame:
+    """The bytes of the open stretches and of all others of their ``rank``, equal ones only once.
+
+    An open ``passage`` of which there are no other ``copies`` is in ``doc`` at ``first``.
+    """
     wanted = materialize(stretches.where("open").select("rank").distinct(), "open-ranks")
     per_doc = (
         stretches.join(as_lookup(wanted), "rank", "left_semi")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "stop", "rank", "open")).alias("stretches"))
     )
-    last = F.col("stop") - F.col("first") - 1
-    passage = F.substring("text", F.col("first") + 1, last + sizes.window)
-    name = F.xxhash64(F.substring("passage", F.col("shift") + 1, sizes.window))
+    length = F.col("stop") - F.col("first") - 1 + sizes.window
     return (
         texts.join(as_lookup(materialize(per_doc, "compared")), "doc")
         .select("doc", "text", F.inline("stretches"))
-        .withColumn("passage", passage)
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
-        .groupBy("rank", name)
+        .groupBy("rank", F.substring("text", F.col("first") + 1, length).alias("passage"))
         .agg(
             F.count("*").alias("copies"),
             F.max(F.when(F.col("open"), F.col("doc"))).alias("doc"),
-            F.max(F.when(F.col("open"), F.col("first") + F.col("shift"))).alias("unique"),
+            F.max("first").alias("first"),
+        )
+    )
+
+
+def _unique_windows(passages: DataFrame, sizes: _Sizes) -> DataFrame:
+    """The ``doc`` and start (``unique``) of the windows of open passages that occur only once.
+
+    Where the passages are partitioned by rank, their windows are made and counted in place.
+    """
+    shifts = F.explode(F.sequence(F.lit(0), F.length("passage") - sizes.window))
+    return (
+        passages.withColumn("shift", shifts)
+        .groupBy("rank", F.xxhash64(F.substring("passage", F.col("shift") + 1, sizes.window)))
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.max("doc").alias("doc"),
+            F.max(F.col("first") + F.col("shift")).alias("unique"),
         )
         .where("copies = 1 AND doc IS NOT NULL")
         .select("doc", "unique")

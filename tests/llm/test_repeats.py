@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from coplay.llm import winnowing
@@ -17,7 +17,6 @@ from tests.llm import plain
 from tests.llm.tables import odd_rows, prose, stored, table, with_clashes
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=40), max_size=5), st.integers(1, 5), st.integers(0, 6))
 def test_every_window_picks_its_leftmost_smallest_gram(texts, gram, slack):
     symbols = np.frombuffer("".join(texts).encode(), np.uint8)
@@ -57,7 +56,7 @@ def test_planted_repeats_are_cut_to_the_byte(spark):
 
 
 @pytest.mark.parametrize("size", [2, 13])
-def test_texts_of_two_letters_overlap_in_every_way(spark, configure, size):
+def test_texts_of_two_letters_overlap_in_every_way(spark, configure, many_slices, size):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = random.Random(size)
     texts = ["".join(rng.choices("ab", k=rng.randrange(120))) for _ in range(30)]
