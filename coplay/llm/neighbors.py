@@ -36,6 +36,7 @@ TILE_ROWS = 512
 # only candidates that match the best so far.
 TABLES_PER_PASS = 2
 
+_PROBES_AT_ONCE = 2**16
 _SCORES = "query_id bigint, vec_id bigint, score double"
 
 
@@ -231,8 +232,11 @@ def _probes_needed(truth: pa.Table, hasher: CrossPolytopeHash, recall: float) ->
     )
     homes, probes = hasher.buckets(vectors), 1
     while True:
-        meets = (hasher.buckets(queries, probes) == homes).any(axis=1)
-        met_by_then = np.logical_or.accumulate(meets, axis=1).mean(axis=0)
-        if met_by_then[-1] >= recall:
-            return int(np.searchsorted(met_by_then, recall)) + 1
+        met_by_then, at_once = 0, max(_PROBES_AT_ONCE // probes, 1)
+        for start in range(0, len(queries), at_once):
+            some = slice(start, start + at_once)
+            meets = (hasher.buckets(queries[some], probes) == homes[some]).any(axis=1)
+            met_by_then += np.logical_or.accumulate(meets, axis=1).sum(axis=0)
+        if met_by_then[-1] >= recall * len(queries):
+            return int(np.searchsorted(met_by_then, recall * len(queries))) + 1
         probes *= 4

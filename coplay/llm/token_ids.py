@@ -21,8 +21,9 @@ from coplay.llm.vocabularies import share_vocabulary
 from coplay.llm.words import BETWEEN_WHITE_SPACE, Words
 from coplay.sources import files
 
-# The words whose ids a Python worker remembers: about 100 MB.
+# The number and greatest length of the words whose ids a Python worker remembers: about 100 MB.
 REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 32
 
 _WORDS_PER_CALL = 64
 
@@ -85,7 +86,8 @@ class _Worker:
         known = list(map(self._remembered.get, words))
         new = [word for word, packed in zip(words, known) if packed is None]
         learnt = self._encode_words(new)
-        self._remembered.update(islice(zip(new, learnt), REMEMBERED_WORDS - len(self._remembered)))
+        short = (entry for entry in zip(new, learnt) if len(entry[0]) <= REMEMBERED_BYTES)
+        self._remembered.update(islice(short, REMEMBERED_WORDS - len(self._remembered)))
         fresh = iter(learnt)
         each = [next(fresh) if packed is None else packed for packed in known]
         content, bounds = flat_bytes(pa.array(each, pa.large_binary()))
