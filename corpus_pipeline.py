@@ -22,7 +22,7 @@ from coplay.llm.simhash import drop_near_duplicates
 from coplay.llm.toxicity import drop_toxic, is_held_out, train_toxicity
 from coplay.llm.vocabularies import vocabulary_path
 from coplay.session import build_session
-from coplay.sources.workspace import leaves_only_result
+from coplay.sources.workspace import materialize, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,10 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace the SentencePiece ``ids``, ``n_tokens``, and if decoding is ``lossless``."""
+    """Add or replace the SentencePiece ``ids``, ``n_tokens``, and if decoding is ``lossless``.
+
+    The decoded text is not kept, and so neither is an input column named ``decoded``.
+    """
     encoded = encode_pieces(docs, vocabulary_path(PIECE_MODEL), round_trip=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     measures = {"n_tokens": F.size("ids").cast("bigint"), "lossless": lossless}
@@ -68,10 +71,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = leaves_only_result(stage)(spark, docs, sf_dir)
-    return docs
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        # Once a stage is written, its working tables and its predecessor's output are removed.
+        with scratch_scope() as keep:
+            return keep(materialize(stage(spark, after(stages - 1), sf_dir), name))
+
+    return after(len(STAGES))
 
 
 def main() -> None:
