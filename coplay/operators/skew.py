@@ -22,7 +22,10 @@ HOT_SHARE = 0.01
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame, bool], DataFrame],
+    fan_out: int = 1,
 ) -> DataFrame:
     """Apply ``work(part, hot)``, which treats every key on its own, and unite the results.
 
@@ -31,8 +34,9 @@ def per_key(
     not give it a window over ``keys`` alone. Each row is in exactly one part.
 
     ``rows`` are read more than once, so they should be a scan and not the result of a shuffle.
+    If ``work`` turns a row into up to ``fan_out`` rows, a key is hot that much sooner.
     """
-    is_hot = _hot_rows(rows, keys)
+    is_hot = _hot_rows(rows, keys, HOT_ROWS / fan_out)
     if is_hot is None:
         return work(rows.repartition(*keys), False)
     ordinary = work(rows.where(~is_hot).repartition(*keys), False)
@@ -47,11 +51,11 @@ def regroup(part: DataFrame, keys: Sequence[str], hot: bool) -> DataFrame:
     return part if hot else part.repartition(*keys)
 
 
-def _hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _hot_rows(rows: DataFrame, keys: Sequence[str], excess: float) -> Column | None:
     """A test for the rows of hot keys and of the few that share their buckets; None without any."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     usual = median(sizes.get(number, 0) for number in range(BUCKETS))
-    limit = usual + max(HOT_ROWS, usual * HOT_SHARE)
+    limit = usual + max(excess, usual * HOT_SHARE)
     hot = sorted(number for number, size in sizes.items() if size > limit)
     return bucket.isin(hot) if hot else None
