@@ -9,8 +9,7 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# What the library's own writes run with, in any session that has no values of its own.
-STEP_SETTINGS = {
+_TUNING = {
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Histories fan out into pairs, so a partition of few bytes is still worth a core.
@@ -19,13 +18,18 @@ STEP_SETTINGS = {
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # All iterations of a graph algorithm then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# What the library's own writes run with, in any session that has no values of its own.
+STEP_SETTINGS = {
+    **_TUNING,
     # Once a table is written, its shuffle files are freed without waiting for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # What the command line gives its whole session.
 SQL_DEFAULTS = {
-    **STEP_SETTINGS,
+    **_TUNING,
     # Lets the index of about a million apps be broadcast instead of shuffling the pairs twice.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # The state of the membership stream grows with the audience, so it is kept off the heap.

@@ -18,6 +18,12 @@ from coplay.sources import files
 Layers = Mapping[int, Sequence[str]]
 
 
+def _default_buckets(spark: SparkSession) -> int:
+    """One per core, or per 25 shuffle partitions where the executors have yet to arrive."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions // 25)
+
+
 class KeyedTable:
     """A stored table with one row per key, changed by atomic merges from one writer at a time.
 
@@ -27,7 +33,7 @@ class KeyedTable:
     ``progress``: data and progress change together, which makes resuming exact.
 
     Folders are divided by a hash of the ``bucket_by`` keys (by default all), so a lookup reads only
-    its buckets. Their number, by default the cluster's cores, is fixed by the first merge. A bucket
+    its buckets. Their number follows the cluster's size and is fixed by the first merge. A bucket
     that has ``compact_after`` folders is compacted with the next merge. Folders that this object
     wrote itself are removed one compaction later, when no reader needs them any more.
     """
@@ -46,7 +52,7 @@ class KeyedTable:
         self._fields = StructType.fromDDL(schema).fields
         self._compact_after = compact_after
         self._written: list[files.OwnFolder] = []
-        empty = [[]] * (buckets or spark.sparkContext.defaultParallelism)
+        empty = [[]] * (buckets or _default_buckets(spark))
         self._commit: dict[str, Any] = {"version": 0, "buckets": empty, "progress": {}}
         if commits := files.list_names(spark, f"{path}/commits"):
             self._commit = json.loads(files.read_text(spark, f"{path}/commits/{commits[-1]}"))
