@@ -118,7 +118,7 @@ def write_flat_tokens(docs: DataFrame, folder: str, stream: TokenStream) -> Data
     schema = f"doc_id {rows.schema[0].dataType.simpleString()}, name string, ordinal bigint"
     written = map_partitions(rows, partial(_write_file, folder=folder, stream=stream), schema)
     written = materialize(written, "flat-documents")
-    for (name,) in written.select("name").distinct().toLocalIterator():
+    for (name,) in written.select("name").distinct().collect():
         files.publish(spark, f"{folder}/_{name}", f"{folder}/{name}")
     return written.select("doc_id", F.concat(F.lit(f"{folder}/"), "name").alias("file"), "ordinal")
 

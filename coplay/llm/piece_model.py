@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,7 @@ class PieceModel:
         reserved = {*self._byte_ids, *np.flatnonzero(self._is_control), library.unk_id()}
         pieces = {library.id_to_piece(i): i for i in range(self.size) if i not in reserved}
         self._splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        self._adjacent = np.unique([ord(a) << 32 | ord(b) for p in pieces for a, b in pairwise(p)])
         self._prepare_merges(pieces)
         self._prepare_surfaces(pieces)
 
@@ -81,9 +83,10 @@ class PieceModel:
         lengths = pc.utf8_length(words.distinct.cast(pa.large_string())).to_numpy()
         symbols, bounds = self._symbols[letters], bounds_of(lengths)
 
-        merged = self._merge_short_words(symbols, bounds)
-        for word in np.flatnonzero(lengths > SHORT_WORD):
-            place = slice(bounds[word], bounds[word + 1])
+        cuts = self._cut_long_words(letters, bounds)
+        merged = self._merge_short_words(symbols, cuts)
+        for word in np.flatnonzero(np.diff(cuts) > SHORT_WORD):
+            place = slice(cuts[word], cuts[word + 1])
             merged[place] = self._merge_long_word(symbols[place].tolist())
         return words.expand(*self._to_ids(merged, bounds))
 
@@ -100,6 +103,13 @@ class PieceModel:
         places = np.flatnonzero(cuts)
         return Words.of(as_binaries(content, places), np.searchsorted(places, bounds))
 
+    def _cut_long_words(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Also cut text without spaces between any two letters that are adjacent in no piece."""
+        lengths = np.diff(bounds)
+        inner = ranges(bounds[:-1][lengths > SHORT_WORD] + 1, lengths[lengths > SHORT_WORD] - 1)
+        keys = letters[inner - 1].astype(np.int64) << 32 | letters[inner]
+        return np.sort(np.append(bounds, inner[~np.isin(keys, self._adjacent)]))
+
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         return self._pair_keys.get_indexer(keys.ravel()).reshape(keys.shape)
