@@ -7,9 +7,10 @@ mask comes from the tokens' character offsets, by binary search for the ends of
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from coplay.operators.skew import per_key
 # What a turn counts for beside its role and text, when a conversation is cut into parts.
 _TURN_CHARS = 32
 
-_BATCH_BYTES = 2**20
+# A start and an exclusive stop, in characters.
+Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class ChatTemplate:
         """The inverse of :meth:`escape`."""
         return self._places.sub(r"\1", text)
 
-    def render(self, turns: Sequence[dict], learnt: Sequence[str]) -> tuple[str, np.ndarray]:
+    def render(self, turns: Sequence[dict], learnt: Sequence[str]) -> tuple[str, list[Span]]:
         """The text of a conversation, and the sorted spans of what the ``learnt`` roles say."""
         pieces, spans, length = [], [], 0
         for turn in turns:
@@ -83,15 +85,17 @@ class ChatTemplate:
                 spans.append((length + len(head), length + len(head) + len(body)))
             pieces.append(head + body + self.turn_end)
             length += len(pieces[-1])
-        return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
+        return "".join(pieces), spans
 
 
-def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Which tokens overlap a span. Both are sorted rows of a start and an exclusive stop."""
-    first = np.searchsorted(offsets[:, 1], spans[:, 0], "right")
-    beyond = np.searchsorted(offsets[:, 0], spans[:, 1], "left")
-    changes = [np.bincount(places, minlength=len(offsets) + 1) for places in (first, beyond)]
-    return np.cumsum(changes[0] - changes[1])[:-1] > 0
+def loss_mask(tokens: int, span_of: Callable[[int], Span], learnt: Sequence[Span]) -> np.ndarray:
+    """Which tokens overlap a learnt span. Only a few tokens are asked for theirs, which ascend."""
+    mask = np.zeros(tokens, bool)
+    for start, stop in learnt:
+        first = bisect_right(range(tokens), start, key=lambda token: span_of(token)[1])
+        beyond = bisect_left(range(tokens), stop, first, key=lambda token: span_of(token)[0])
+        mask[first:beyond] = True
+    return mask
 
 
 @lru_cache(maxsize=1)
@@ -125,8 +129,9 @@ def format_conversations(
     order are just those of the whole text.
 
     Returns:
-        ``conv_id``, ``part`` (0, then ascending), ``formatted``, its ``ids``, and ``loss_mask``,
-        which is true for the tokens of the texts of the ``learnt`` roles.
+        ``conv_id``; ``part`` (0, then ascending); ``short``, if the conversation is below the limit
+        and so has no other part; ``formatted``; its ``ids``; and ``loss_mask``, which is true for
+        the tokens of the texts of the ``learnt`` roles.
     """
     plain = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
     size = {"before": F.length("role") + F.length("text") + _TURN_CHARS}
@@ -136,7 +141,8 @@ def format_conversations(
         placed = with_running(rows, ["conv_id"], order, size, sliced=hot, include_current=False)
         part = F.floor(F.col("before") / part_chars).alias("part")
         in_order = F.sort_array(F.collect_list(F.struct("before", "role", "text")))
-        return placed.groupBy("conv_id", part).agg(in_order.alias("turns"))
+        is_short = F.max(F.col("before") + size["before"]) < part_chars
+        return placed.groupBy("conv_id", part).agg(is_short.alias("short"), in_order.alias("turns"))
 
     shared = share_vocabulary(turns.sparkSession, tokenizer_file)
 
@@ -147,13 +153,13 @@ def format_conversations(
             text, spans = template.render(conversation, learnt)
             encoding = tokenizer.encode(text, add_special_tokens=False)
             result["formatted"].append(text)
-            result["ids"].append(encoding.ids)
-            result["loss_mask"].append(loss_mask(np.array(encoding.offsets), spans))
+            result["ids"].append(np.array(encoding.ids, np.int32))
+            result["loss_mask"].append(loss_mask(len(encoding), encoding.token_to_chars, spans))
         return result
 
     parts = per_key(plain, ["conv_id"], gather)
     schema = "formatted string, ids array<int>, loss_mask array<boolean>"
-    return with_computed(parts, encode, schema, _BATCH_BYTES, turns=F.col("turns")).drop("turns")
+    return with_computed(parts, encode, schema, turns=F.col("turns")).drop("turns")
 
 
 def read_conversations(
@@ -167,21 +173,25 @@ def read_conversations(
     shared = share_vocabulary(formatted.sparkSession, tokenizer_file)
 
     def read(batch: pa.RecordBatch) -> Columns:
-        tokenizer = _chat_tokenizer(shared.value, template)
-        marker_ids = [tokenizer.token_to_id(marker) for marker in template.markers]
-
-        def text(ids: np.ndarray) -> str:
-            return template.unescape(tokenizer.decode(ids.tolist(), skip_special_tokens=False))
-
-        (all_ids, bounds), (masks, _) = flat_values(batch["ids"]), flat_values(batch["mask"])
-        result = {"turns": [], "loss_text": []}
-        for ids, mask in zip(np.split(all_ids, bounds[1:-1]), np.split(masks, bounds[1:-1])):
-            marks = np.flatnonzero(np.isin(ids, marker_ids)).reshape(-1, 3)
-            runs = np.flatnonzero(np.diff(np.pad(mask, 1))).reshape(-1, 2)
-            turns = [(text(ids[a + 1 : b]), text(ids[b + 1 : c])) for a, b, c in marks]
-            result["turns"].append(turns)
-            result["loss_text"].append("".join(text(ids[start:stop]) for start, stop in runs))
-        return result
+        (ids, bounds), (masks, _) = flat_values(batch["ids"]), flat_values(batch["mask"])
+        read_one = partial(_read_back, _chat_tokenizer(shared.value, template), template)
+        turns, texts = zip(*map(read_one, *(np.split(flat, bounds[1:-1]) for flat in (ids, masks))))
+        return {"turns": list(turns), "loss_text": list(texts)}
 
     schema = "turns array<struct<role: string, text: string>>, loss_text string"
     return with_computed(formatted, read, schema, ids=F.col("ids"), mask=F.col("loss_mask"))
+
+
+def _read_back(
+    tokenizer: Tokenizer, template: ChatTemplate, ids: np.ndarray, mask: np.ndarray
+) -> tuple[list[tuple[str, str]], str]:
+    @cache
+    def text(start: int, stop: int) -> str:
+        decoded = tokenizer.decode(ids[start:stop].tolist(), skip_special_tokens=False)
+        return template.unescape(decoded)
+
+    is_marker = np.isin(ids, [tokenizer.token_to_id(marker) for marker in template.markers])
+    marks = np.flatnonzero(is_marker).reshape(-1, 3).tolist()
+    runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
+    turns = [(text(start + 1, middle), text(middle + 1, end)) for start, middle, end in marks]
+    return turns, "".join(text(start, stop) for start, stop in runs)

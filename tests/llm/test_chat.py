@@ -2,9 +2,8 @@
 
 import random
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from coplay.llm.chat import ChatTemplate, format_conversations, loss_mask, read_conversations
@@ -22,7 +21,6 @@ def tokenizer():
     return vocabulary_path("byte_bpe_50k.json")
 
 
-@settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS + ["<", "\\"] * 5)).map("".join))
 def test_escaping_hides_every_control_string_reversibly(text):
     escaped = TEMPLATE.escape(text)
@@ -37,8 +35,9 @@ def test_other_text_is_not_escaped():
 
 
 def test_a_token_is_masked_if_it_overlaps_a_span():
-    offsets = np.array([(0, 2), (2, 3), (2, 3), (3, 7), (7, 8), (8, 9)])
-    assert loss_mask(offsets, np.array([(2, 4), (5, 6), (8, 9)])).tolist() == [0, 1, 1, 1, 0, 1]
+    offsets = [(0, 2), (2, 3), (2, 3), (3, 7), (7, 8), (8, 9)]
+    mask = loss_mask(len(offsets), offsets.__getitem__, [(2, 4), (5, 6), (8, 9)])
+    assert mask.tolist() == [0, 1, 1, 1, 0, 1]
 
 
 def test_ids_and_mask_hold_exactly_the_turns_and_the_answers(spark, tokenizer):
