@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import log2
 
 import numpy as np
@@ -25,7 +26,12 @@ from coplay.llm.batches import BATCH_BYTES, Columns, map_partitions, with_comput
 from coplay.llm.columns import as_lookup
 from coplay.llm.cross_polytope import CrossPolytopeHash
 from coplay.operators.ordering import top_per_key
-from coplay.sources.workspace import leaves_only_result, materialize, materialize_measured
+from coplay.sources.workspace import (
+    leaves_only_result,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 log = logging.getLogger(__name__)
 
@@ -81,11 +87,28 @@ class NeighborIndex:
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest rows found for each query (``vec_id``, ``embedding``), but for its own id.
 
+        A query that meets fewer than ``k`` rows probes more widely, in the end every bucket.
+
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision.
             Ties go to the smaller ``vec_id``.
         """
-        probing = materialize(_with_buckets(_usable(queries), self.hasher, self.probes), "probes")
+        waiting, probes, results = _usable(queries), self.probes, []
+        while probes < 2**self.hasher.bits:
+            found = self._probe(waiting, probes)
+            served = found.where(F.col("rank") == self.k).select("query_id")
+            results.append(found.join(served, "query_id", "left_semi"))
+            waiting = waiting.join(served.toDF("id"), "id", "left_anti")
+            waiting, remaining = materialize_counted(waiting, "waiting")
+            if not remaining:
+                break
+            probes *= 4
+        else:
+            results.append(self._probe(waiting, 2**self.hasher.bits))
+        return reduce(DataFrame.union, results)
+
+    def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
+        probing = materialize(_with_buckets(queries, self.hasher, probes), "probes")
         crowded = as_lookup(materialize(_crowded_buckets(self.rows, probing), "crowded"))
         best = probing.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")
         best, k = best.limit(0), self.k
@@ -93,7 +116,7 @@ class NeighborIndex:
             floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
             residents = _in_tiles(self.rows, table, 1, crowded, "column")
             visitors = probing.join(floors, "id", "left")
-            visitors = _in_tiles(visitors, table, self.probes, crowded, "row")
+            visitors = _in_tiles(visitors, table, probes, crowded, "row")
             found = (
                 residents.unionByName(visitors, allowMissingColumns=True)
                 .groupBy("bucket", "row", "column")

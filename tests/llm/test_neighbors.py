@@ -66,6 +66,13 @@ def test_a_crowded_bucket_is_tiled_and_ties_go_to_smaller_ids(spark, configure,
     assert_same_rows(found, brute_force(rows))
 
 
+def test_a_query_far_from_all_rows_still_gets_its_neighbours(spark):
+    vectors = 1 + 0.001 * np.random.default_rng(4).normal(size=(300, 8))
+    index = NeighborIndex.build(table(spark, enumerate(vectors.tolist()), VECTORS), tables=2)
+    found = index.search(table(spark, [(-1, [-1.0] * 8)], VECTORS))
+    assert index.probes == 1 and sorted(row.rank for row in found.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(1, [1e300, 0.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [-2.0]), (None, [1.0, 1.0])]
