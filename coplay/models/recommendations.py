@@ -136,7 +136,7 @@ def recommend_by_taste(
     output_dir: str,
     limit: int = 10,
     rules: Rules = DEFAULT_RULES,
-    tastes: int = 64,
+    tastes: int = 100,
 ) -> Outcome:
     """Learn and save a model from the runs, and recommend to every active user with the saved copy.
 

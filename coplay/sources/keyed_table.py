@@ -111,7 +111,8 @@ class KeyedTable:
         # A row that is gone can be forgotten only where no older version of it may remain.
         is_whole = self._bucket.isin([bucket for bucket, names in enumerate(kept) if not names])
         rows = rows.where(~(is_whole & self._is_gone(progress))).withColumn("_bucket", self._bucket)
-        rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys)
+        if len(kept) > 1:
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys)
 
         folder = files.OwnFolder(self.spark, f"{self.path}/data", f"{version:010d}")
         with step_settings(rows.sparkSession):
@@ -186,6 +187,7 @@ class AggregateTable(KeyedTable):
 
     ``aggregates`` give every column but the keys, and must not care in which portions they are
     applied. A key is deleted while its totals meet ``gone``, a condition made from the progress.
+    As no key is ever looked up, the rows are not shuffled into buckets.
     """
 
     def __init__(
@@ -196,9 +198,9 @@ class AggregateTable(KeyedTable):
         keys: Sequence[str],
         aggregates: Sequence[Column],
         gone: Callable[[Mapping[str, Any]], Column] = lambda _: F.lit(False),
-        **layout: Any,
+        compact_after: int = 16,
     ) -> None:
-        super().__init__(spark, path, schema, keys, **layout)
+        super().__init__(spark, path, schema, keys, compact_after, buckets=1)
         self._aggregates, self._gone = aggregates, gone
 
     def add(self, rows: DataFrame, progress: Mapping[str, Any]) -> None:

@@ -107,9 +107,9 @@ def test_a_table_of_sums_follows_its_merges(spark, output, compact_after):
         ([("a", 5), ("b", -2)], {"a": 5, None: 4}),
     ]
     rules = {"aggregates": [F.sum("n").alias("n")], "gone": lambda _: F.col("n") == 0}
-    layout = {"compact_after": compact_after, "buckets": 1}
+    rules["compact_after"] = compact_after
     for number, (rows, expected) in enumerate(steps):
-        table = AggregateTable(spark, output, SCHEMA, ["name"], **rules, **layout)
+        table = AggregateTable(spark, output, SCHEMA, ["name"], **rules)
         assert table.progress.get("step", -1) == number - 1
         table.add(frame(spark, rows, SCHEMA), {"step": number})
         assert dict(table.read().collect()) == expected
