@@ -6,7 +6,7 @@ n-grams, so unseen spellings of a known stem still count. A text is as toxic as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,8 @@ GRAM_BYTES = (3, 4, 5, 6, 7, 8)
 _CONFIDENCE = 4.0
 
 _WINDOWS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 500
+_WORDS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,20 +63,14 @@ class _Embedding:
     vectors: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: pa.Table, usual: float, most: int, size: int) -> _Embedding:
-        """Choose the keys that lean most to ``toxic`` texts, and then those ``seen`` most often.
+    def from_evidence(cls, chosen: pa.Table, size: int, weight: float = 1.0) -> _Embedding:
+        """Vectors of zeros, but for the weighted ``evidence`` of each ``key`` in the first place.
 
-        Few labels cannot teach a vector for each rare word from a random start. So the first number
-        starts as the excess of a key's toxic share over the ``usual`` one, by Wilson's lower bound.
+        Few labels cannot teach a vector for each rare word from a random start.
         """
-        toxic, seen, z = counts["toxic"].to_numpy(), counts["seen"].to_numpy(), _CONFIDENCE
-        margin = z * np.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
-        excess = ((toxic + z**2 / 2 - margin) / (seen + z**2) - usual) / (1 - usual)
-        evidence = np.maximum(excess, 0)
-        chosen = np.lexsort([-seen, -evidence])[:most]
         vectors = np.zeros((len(chosen), size), np.float32)
-        vectors[:, 0] = evidence[chosen]
-        return cls(counts["key"].take(chosen).combine_chunks(), vectors)
+        vectors[:, 0] = weight * chosen["evidence"].to_numpy()
+        return cls(chosen["key"].combine_chunks(), vectors)
 
     def find(self, keys: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the known ones among ``keys``, and the rows of their vectors."""
@@ -83,15 +79,15 @@ class _Embedding:
         return places.to_numpy(), rows.drop_null().to_numpy()
 
 
-def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(words: pa.Array, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each size, the word of every n-gram, and its bytes packed into one integer."""
     mark, nothing = (pa.scalar(value, words.type) for value in (b" ", b""))
     content, bounds = flat_bytes(pc.binary_join_element_wise(mark, words, mark, nothing))
     word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))
     packed = content.astype(np.uint64)
-    for size in range(2, max(GRAM_BYTES) + 1):
+    for size in range(2, max(sizes) + 1):
         packed = packed[:-1] << 8 | content[size - 1 :]
-        if size in GRAM_BYTES:
+        if size in sizes:
             whole = np.flatnonzero(word[: 1 - size] == word[size - 1 :])
             yield word[whole], packed[whole]
 
@@ -126,11 +122,11 @@ class ToxicityModel:
         Only a text's worst window is trained: the best sign of a toxic text, and the likeliest
         false alarm of a clean one. Without any text, all scores are about one half.
         """
-        random, words = np.random.default_rng(design.seed), _split(texts)
-        evidence = (0, design.embedding)
+        random, evidence = np.random.default_rng(design.seed), (0, design.embedding)
         weights = initial_weights(2 * design.embedding, design.hidden, random, evidence)
-        model = cls(design, *_first_embeddings(words, toxic, design), weights)
-        worded, optimiser = random.permutation(np.flatnonzero(np.diff(words.bounds))), Adam(weights)
+        model = cls(design, *_first_embeddings(texts, toxic, design), weights)
+        has_words = pc.match_substring_regex(texts, "[[:alnum:]]|[^[:ascii:]]")
+        worded, optimiser = random.permutation(np.flatnonzero(has_words)), Adam(weights)
         classes = [own for label in (0, 1) if len(own := worded[toxic[worded] == label])]
         for step in range(design.steps if classes else 0):
             turn = step * design.batch + np.arange(design.batch)
@@ -162,7 +158,7 @@ class ToxicityModel:
         return scores
 
     def _inputs(self, distinct: pa.Array) -> _Inputs:
-        found = [(word, *self.grams.find(packed)) for word, packed in _grams(distinct)]
+        found = [(word, *self.grams.find(packed)) for word, packed in _grams(distinct, GRAM_BYTES)]
         spelt = np.concatenate([word[places] for word, places, _ in found])
         sources = [
             (self.words, *self.words.find(distinct)),
@@ -205,24 +201,53 @@ def _split(texts: pa.Array) -> Words:
 
 
 def _first_embeddings(
-    words: Words, toxic: np.ndarray, design: Design
+    texts: pa.Array, toxic: np.ndarray, design: Design
 ) -> tuple[_Embedding, _Embedding]:
-    """The untrained embeddings of words and of n-grams, counting each word once per text."""
-    size = len(words.distinct)
-    text = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
+    """The untrained embeddings of words and of n-grams, counted a portion at a time."""
+    portions = (slice(at, at + _TEXTS_AT_ONCE) for at in range(0, len(texts) + 1, _TEXTS_AT_ONCE))
+    of_words = _totals(_word_counts(texts[some], toxic[some]) for some in portions)
+    usual = (of_words["toxic"].to_numpy().sum() + 1) / (of_words["seen"].to_numpy().sum() + 2)
+    by_size = (_most_telling(_gram_counts(of_words, n), usual, design.grams) for n in GRAM_BYTES)
+    grams = _most_telling(pa.concat_tables(by_size), usual, design.grams)
+    return (
+        _Embedding.from_evidence(_most_telling(of_words, usual, design.words), design.embedding),
+        # The n-grams of all sizes tell the same about a stem, so they share its evidence.
+        _Embedding.from_evidence(grams, design.embedding, weight=1 / len(GRAM_BYTES)),
+    )
+
+
+def _most_telling(counts: pa.Table, usual: float, most: int) -> pa.Table:
+    """The keys with the most ``evidence``, and after them those that are ``seen`` most often.
+
+    The evidence is the excess of the ``toxic`` share over the usual one, by Wilson's lower bound.
+    """
+    counts = counts.select(["key", "toxic", "seen"]).filter(pc.greater(counts["seen"], 1))
+    toxic, seen, z = counts["toxic"].to_numpy(), counts["seen"].to_numpy(), _CONFIDENCE
+    margin = z * np.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
+    evidence = np.maximum((toxic + z**2 / 2 - margin) / (seen + z**2) - usual, 0) / (1 - usual)
+    return counts.append_column("evidence", [evidence]).take(np.lexsort([-seen, -evidence])[:most])
+
+
+def _word_counts(texts: pa.Array, toxic: np.ndarray) -> pa.Table:
+    """For each word as ``key``, the ``toxic`` texts and all texts in which it is ``seen``."""
+    words = _split(texts)
+    size, text = len(words.distinct), np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     text, word = np.divmod(pc.unique(text * size + words.codes).to_numpy(), size)
-    seen, in_toxic = np.bincount(word, minlength=size), np.bincount(word, toxic[text], size)
-    usual = (in_toxic.sum() + 1) / (seen.sum() + 2)
-
-    def counts(keys: pa.Array | np.ndarray, owners: np.ndarray) -> pa.Table:
-        each = pa.table({"key": keys, "toxic": in_toxic[owners], "seen": seen[owners]})
-        groups = each.group_by("key", use_threads=False)
-        sums = groups.aggregate([("toxic", "sum"), ("seen", "sum")])
-        return sums.rename_columns(each.column_names).filter(pc.field("seen") > 1)
-
-    of_words = counts(words.distinct, np.arange(size))
-    of_grams = pa.concat_tables(counts(keys, owners) for owners, keys in _grams(words.distinct))
-    grams = _Embedding.from_counts(of_grams, usual, design.grams, design.embedding)
-    # The n-grams of all sizes tell the same about a stem, so they share its evidence.
-    grams.vectors[:] /= len(GRAM_BYTES)
-    return _Embedding.from_counts(of_words, usual, design.words, design.embedding), grams
+    counts = {"toxic": np.bincount(word, toxic[text]).astype(np.int64), "seen": np.bincount(word)}
+    return pa.table({"key": words.distinct, **counts})
+
+
+def _gram_counts(of_words: pa.Table, size: int) -> pa.Table:
+    """For each n-gram of one size, the summed counts of the words that hold it."""
+    starts = range(0, len(of_words) + 1, _WORDS_AT_ONCE)
+    return _totals(
+        _totals([portion.drop_columns("key").take(words).add_column(0, "key", [keys])])
+        for portion in (of_words[start : start + _WORDS_AT_ONCE] for start in starts)
+        for words, keys in _grams(portion["key"].combine_chunks(), [size])
+    )
+
+
+def _totals(counts: Iterable[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(counts).group_by("key", use_threads=False)
+    sums = groups.aggregate([("toxic", "sum"), ("seen", "sum")])
+    return sums.rename_columns(["key", "toxic", "seen"])
