@@ -117,7 +117,8 @@ def _find_repeats(texts: DataFrame, sizes: _Sizes) -> DataFrame:
         proven = keep(_double_prefixes(tied.select("doc", "start", "next", "rank"), sizes))
         stretches = keep(materialize(_stretches(tied, proven, sizes), "stretches"))
     passages = _compared_passages(texts, stretches, sizes)
-    unique = per_key(passages, ["rank"], lambda part, _hot: _unique_windows(part, sizes))
+    fan_out = sizes.surroundings - sizes.gram + 1
+    unique = per_key(passages, ["rank"], lambda part, _hot: _unique_windows(part, sizes), fan_out)
 
     whole = proven.select("doc", "start", F.col("stop") - sizes.window + 1)
     ranges = stretches.where("open").select("doc", "first", "stop").union(whole)
