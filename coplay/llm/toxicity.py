@@ -26,13 +26,15 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 4000,
     bytes_per_class: int = 16 * 2**20,
+    bytes_per_text: int = 2**18,
     design: Design = Design(),
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of documents whose ``doc_id`` has a 0/1 ``toxic`` in ``labels``.
 
-    The sample is bounded for each class by ``rows_per_class`` and ``bytes_per_class``, and is drawn
-    by a hash of the ids, so it does not depend on the order of the rows. Null ids and labels other
-    than 0 and 1 teach nothing, and an id with both labels is toxic. The model sees only texts.
+    The sample is bounded for each class by ``rows_per_class`` and ``bytes_per_class``, and takes no
+    text longer than ``bytes_per_text``. It is drawn by a hash of the ids, so it does not depend on
+    the order of the rows. Null ids and labels other than 0 and 1 teach nothing, and an id with both
+    labels is toxic. A model that has not seen both classes rejects nothing.
     """
     known = labels.select("doc_id", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -41,6 +43,8 @@ def train_toxicity(
     drawn = DataFrame.union(*(ids.limit(rows_per_class) for ids in classes))
     candidates = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     candidates = candidates.withColumns({"text": text_of(), "draw": F.xxhash64("doc_id", "text")})
+    candidates = candidates.withColumn("size", F.octet_length("text"))
+    candidates = candidates.where(F.col("size") <= min(bytes_per_text, bytes_per_class))
     with scratch_scope():
         candidates = materialize(candidates.dropDuplicates(["draw"]), "labelled")
         clean, toxic = (
@@ -53,10 +57,10 @@ def train_toxicity(
 
 def _first_texts(candidates: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
     """The texts of the smallest ``draw``, as many as fit both bounds."""
-    fitting = candidates.withColumn("size", F.octet_length("text")).where(f"size <= {most_bytes}")
-    sizes = fitting.select("draw", "size").sort("draw").limit(most_rows).toArrow()
+    sizes = candidates.select("draw", "size").sort("draw").limit(most_rows).toArrow()
     count = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), most_bytes, "right")
-    chosen = fitting.where(F.col("draw") <= sizes["draw"][count - 1].as_py() if count else "false")
+    last = sizes["draw"][count - 1].as_py() if count else None
+    chosen = candidates.where(F.col("draw") <= F.lit(last))
     return chosen.select("draw", "text").toArrow().sort_by("draw")["text"].combine_chunks()
 
 

@@ -120,29 +120,26 @@ class ToxicityModel:
         """Train on texts and their 0/1 labels. Texts without words are left out.
 
         Only a text's worst window is trained: the best sign of a toxic text, and the likeliest
-        false alarm of a clean one. Without any text, all scores are about one half.
+        false alarm of a clean one. Without texts of both classes, all scores are one half.
         """
         random, evidence = np.random.default_rng(design.seed), (0, design.embedding)
         weights = initial_weights(2 * design.embedding, design.hidden, random, evidence)
         model = cls(design, *_first_embeddings(texts, toxic, design), weights)
         has_words = pc.match_substring_regex(texts, "[[:alnum:]]|[^[:ascii:]]")
         worded, optimiser = random.permutation(np.flatnonzero(has_words)), Adam(weights)
-        classes = [own for label in (0, 1) if len(own := worded[toxic[worded] == label])]
-        for step in range(design.steps if classes else 0):
+        classes = [worded[toxic[worded] == label] for label in (0, 1)]
+        fewest = min(map(len, classes))
+        for step in range(design.steps if fewest else 0):
             turn = step * design.batch + np.arange(design.batch)
             drawn = np.concatenate([own.take(turn, mode="wrap") for own in classes])
-            batch = _split(texts.take(drawn))
-            inputs, (windows, bounds) = model._inputs(batch.distinct), model._windows(batch)
-            logits = np.split(model._logits(inputs, windows), bounds[1:-1])
-            worst = windows[bounds[:-1] + [own.argmax() for own in logits]].T
-
+            inputs, worst = model._worst_windows(texts, drawn)
             logits, backward = run_network(weights, inputs.vectors[worst], worst >= 0)
             errors = (sigmoid(logits) - toxic[drawn]).astype(np.float32)
             gradients, d_inputs = backward(errors / len(drawn))
             rate = design.rate * (1 - step / design.steps)
             optimiser.step(gradients, rate)
             # From texts that they have seen before, the embeddings would only learn them by heart.
-            if turn[-1] < min(map(len, classes)):
+            if turn[-1] < fewest:
                 d_vectors = np.zeros_like(inputs.vectors)
                 np.add.at(d_vectors, worst, d_inputs)
                 inputs.descend(rate * d_vectors)
@@ -157,6 +154,14 @@ class ToxicityModel:
         scores[worded] = sigmoid(np.maximum.reduceat(logits, bounds[:-1][worded]))
         return scores
 
+    def _worst_windows(self, texts: pa.Array, drawn: np.ndarray) -> tuple[_Inputs, np.ndarray]:
+        """The inputs of some texts, and as (step, text) the codes of their highest windows."""
+        once, places = np.unique(drawn, return_inverse=True)
+        words = _split(texts.take(once))
+        inputs, (windows, bounds) = self._inputs(words.distinct), self._windows(words)
+        logits = np.split(self._logits(inputs, windows), bounds[1:-1])
+        return inputs, windows[bounds[:-1] + [own.argmax() for own in logits]][places].T
+
     def _inputs(self, distinct: pa.Array) -> _Inputs:
         found = [(word, *self.grams.find(packed)) for word, packed in _grams(distinct, GRAM_BYTES)]
         spelt = np.concatenate([word[places] for word, places, _ in found])

@@ -83,6 +83,11 @@ def test_without_labels_nothing_is_rejected(spark):
     assert score_toxicity(table(spark, []), untrained).collect() == []
 
 
+def test_one_class_alone_teaches_nothing():
+    texts = pa.array(labelled_texts()[0])
+    assert set(ToxicityModel.fit(texts, np.ones(len(texts), int), QUICK).score(texts)) == {0.5}
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = toxicity_scores(spark, folder).collect()
