@@ -7,7 +7,6 @@ that Spark ML offers, tend to end up looser than it.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
