@@ -21,7 +21,7 @@ from coplay.llm.templates import deduce_templates, host_of
 from coplay.sources.workspace import materialize
 
 # The search for the article enters a child that holds this share of an element's weight. For a
-# child that has the headline, or is declared to be the article, the smaller share will do.
+# child with the headline and text below it, or declared as the article, the smaller share will do.
 DOMINANT_SHARE = 0.65
 SUBSTANTIAL_SHARE = 0.2
 
@@ -141,7 +141,7 @@ def _main_element(page: Page, slots: list[Block], template: Template) -> int:
         children[element.parent].append(number)
     headings = (block for block in slots if elements[block.element].tag in ("h1", "h2"))
     headline = min(headings, key=lambda block: elements[block.element].tag, default=None)
-    has_headline = _totals(page, [(headline, 1)] if headline else [])
+    of_headline = _totals(page, [(headline, weights[headline.element])] if headline else [])
 
     def heaviest(candidates: Iterable[int], within: int, share: float) -> int:
         best = max(candidates, key=weights.__getitem__, default=0)
@@ -154,8 +154,8 @@ def _main_element(page: Page, slots: list[Block], template: Template) -> int:
     while elements[here].tag != "article":
         filled = [child for child in children[here] if weights[child]]
         boxes = [child for child in filled if elements[child].tag in CONTAINERS]
-        entered = heaviest((box for box in boxes if has_headline[box]), here, SUBSTANTIAL_SHARE)
-        entered = entered or heaviest(boxes, here, DOMINANT_SHARE)
+        headed = (box for box in boxes if 0 < 2 * of_headline[box] < weights[box])
+        entered = heaviest(headed, here, SUBSTANTIAL_SHARE) or heaviest(boxes, here, DOMINANT_SHARE)
         # Paragraphs beside it, or siblings of its role, are further parts of the same article.
         parts = sum(elements[child].role == elements[entered].role for child in filled)
         has_text = here and any(elements[child].tag in PARAGRAPHS for child in filled)

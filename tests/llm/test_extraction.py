@@ -64,6 +64,11 @@ def test_the_article_is_found_in_common_layouts(layout):
     assert alone(layout.format(**texts)) == ["Head", texts["a"], texts["b"]]
 
 
+def test_a_long_headline_does_not_displace_a_brief_text():
+    html = "<div class=a><h1>A headline of some length</h1></div><div class=b><p>{}</div>"
+    assert alone(html.format(prose(12, 1))) == ["A headline of some length", prose(12, 1)]
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_can_be_read(fragments):
     assert all(text == " ".join(text.split()) != "" for text in alone("".join(fragments)))
