@@ -31,6 +31,11 @@ def as_binaries(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def as_objects(words: pa.Array) -> list:
+    """Many short strings or binaries as a Python list, far faster than by ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of lists of numbers. A null list is empty."""
     values = lists.flatten().to_numpy(zero_copy_only=False)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from coplay.llm.arrays import as_binaries, as_lists, bounds_of, flat_bytes, flat_values
+from coplay.llm.arrays import as_binaries, as_lists, as_objects, bounds_of, flat_bytes, flat_values
 from coplay.llm.columns import text_of
 from coplay.llm.vocabularies import share_vocabulary
 from coplay.llm.words import BETWEEN_WHITE_SPACE, Words
@@ -25,7 +25,7 @@ from coplay.sources import files
 REMEMBERED_WORDS = 600_000
 REMEMBERED_BYTES = 32
 
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 256
 
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
@@ -63,7 +63,7 @@ class TextEncoder:
             each = [np.array(_ids(worker.whole, text), np.int32) for text in texts.to_pylist()]
             return as_lists(np.concatenate(each), bounds_of([len(ids) for ids in each]))
         words = Words.split(texts, BETWEEN_WHITE_SPACE)
-        ids = words.expand(*worker.ids_of_words(words.distinct.to_pylist()))
+        ids = words.expand(*worker.ids_of_words(as_objects(words.distinct)))
         if ids[0].values.to_numpy().tolist() != _ids(worker.whole, texts[0].as_py()):
             raise ValueError("this tokenizer looks across white space, so by_word does not suit it")
         return ids
@@ -99,7 +99,7 @@ class _Worker:
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         is_space = ids == self._spaced.token_to_id(" ")
         bounds = np.append(0, np.flatnonzero(is_space) - np.arange(len(words)))
-        return as_binaries(ids[~is_space], 4 * bounds).to_pylist()
+        return as_objects(as_binaries(ids[~is_space], 4 * bounds))
 
 
 @lru_cache(maxsize=1)
