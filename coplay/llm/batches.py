@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 from io import BytesIO
@@ -23,12 +24,24 @@ from coplay.sources.workspace import shared_folder
 # Array code needs some tens of bytes per byte of text, so Spark's batches are cut to this size.
 BATCH_BYTES = 6 * 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 BatchWork = Callable[[pa.RecordBatch], Columns]
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send small batches unless the session says otherwise.
+
+    The JVM keeps buffers outside its heap that are several times the size of its largest batch.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES * 3 // 4)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in the session's tasks, unless it was submitted as an archive."""
     package = Path(coplay.__file__).parent
     if not package.is_dir():
@@ -44,6 +57,13 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since an idle Python worker would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of at most ``limit`` bytes, or else of a single row."""
     for batch in batches:
@@ -61,12 +81,13 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's batches, as columns named in ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(bounded(batches, batch_bytes)):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -85,13 +106,14 @@ def with_computed(
 
     Only the ``inputs`` travel to Python, under their keyword names.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
     def compute(records: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in bounded(map(pa.RecordBatch.from_struct_array, records), batch_bytes):
             yield pa.RecordBatch.from_pydict(work(batch), layout).to_struct_array()
+        release_memory()
 
     record = F.struct(*(column.alias(name) for name, column in inputs.items()))
     result = unused_name(rows, "_computed")

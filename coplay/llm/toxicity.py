@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.llm.batches import Columns, with_computed
+from coplay.llm.batches import Columns, release_memory, with_computed
 from coplay.llm.columns import text_of, unused_name
 from coplay.llm.toxicity_model import Design, ToxicityModel
 from coplay.sources.workspace import materialize, scratch_scope
@@ -52,7 +52,9 @@ def train_toxicity(
             for label in (0, 1)
         )
     is_toxic = np.repeat([0, 1], [len(clean), len(toxic)])
-    return ToxicityModel.fit(pa.concat_arrays([clean, toxic]), is_toxic, design)
+    model = ToxicityModel.fit(pa.concat_arrays([clean, toxic]), is_toxic, design)
+    release_memory()
+    return model
 
 
 def _first_texts(candidates: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
