@@ -16,12 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from coplay.llm.arrays import flat_values
 from coplay.llm.batches import Columns, with_computed
 from coplay.llm.columns import text_of
-from coplay.llm.token_ids import load_tokenizer
+from coplay.llm.offsets import BYTE_LEVEL_SPLIT, OffsetTokenizer, Span, offset_tokenizer
 from coplay.llm.vocabularies import share_vocabulary
 from coplay.operators.ordering import with_running
 from coplay.operators.skew import per_key
@@ -29,9 +28,6 @@ from coplay.operators.skew import per_key
 # What a turn counts for beside its role and text, when a conversation is cut into parts.
 _TURN_CHARS = 32
 
-# A start and an exclusive stop, in characters.
-Span = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -51,6 +47,8 @@ class ChatTemplate:
         first = {control[:1] for control in self.controls}
         if any(len(c) < 2 or "\\" in c or first & set(c[1:]) for c in self.controls):
             raise ValueError("a control string must not hold a backslash or the start of another")
+        if len(set(self.markers)) < len(self.markers):
+            raise ValueError("the three markers must differ")
 
     @property
     def markers(self) -> tuple[str, str, str]:
@@ -99,15 +97,11 @@ def loss_mask(tokens: int, span_of: Callable[[int], Span], learnt: Sequence[Span
 
 
 @lru_cache(maxsize=1)
-def _chat_tokenizer(definition: bytes, template: ChatTemplate) -> Tokenizer:
+def _chat_tokenizer(definition: bytes, template: ChatTemplate, split: str) -> OffsetTokenizer:
     """The tokenizer with each marker as one token, so that no token straddles a turn's edge."""
-    tokenizer = load_tokenizer(definition)
-    own = tokenizer.get_added_tokens_decoder().values()
-    if unescaped := {token.content for token in own if token.special} - set(template.controls):
+    tokenizer = offset_tokenizer(definition, template.markers, split)
+    if unescaped := tokenizer.special_tokens - set(template.controls):
         raise ValueError(f"the template must reserve the special tokens {sorted(unescaped)}")
-    tokenizer.add_special_tokens([AddedToken(m, normalized=False) for m in template.markers])
-    # A post-processor may trim white space from the offsets.
-    tokenizer.post_processor = None
     return tokenizer
 
 
@@ -117,6 +111,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     learnt: Sequence[str] = ("assistant",),
     part_chars: int = 2**19,
+    split: str = BYTE_LEVEL_SPLIT,
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
@@ -128,6 +123,10 @@ def format_conversations(
     turns, so that no row grows without bound. Since markers are whole tokens, the parts' ids in
     order are just those of the whole text.
 
+    Args:
+        tokenizer_file: A ``tokenizer.json``, or a ``.tiktoken`` file of ranks, which is faster.
+        split: The pattern of the words within which a rank file merges.
+
     Returns:
         ``conv_id``; ``part`` (0, then ascending); ``short``, if the conversation is below the limit
         and so has no other part; ``formatted``; its ``ids``; and ``loss_mask``, which is true for
@@ -147,14 +146,14 @@ def format_conversations(
     shared = share_vocabulary(turns.sparkSession, tokenizer_file)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        tokenizer = _chat_tokenizer(shared.value, template)
+        tokenizer = _chat_tokenizer(shared.value, template, split)
         result = {"formatted": [], "ids": [], "loss_mask": []}
         for conversation in batch["turns"].to_pylist():
             text, spans = template.render(conversation, learnt)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
+            ids, span_of = tokenizer.encode(text)
             result["formatted"].append(text)
-            result["ids"].append(np.array(encoding.ids, np.int32))
-            result["loss_mask"].append(loss_mask(len(encoding), encoding.token_to_chars, spans))
+            result["ids"].append(ids)
+            result["loss_mask"].append(loss_mask(len(ids), span_of, spans))
         return result
 
     parts = per_key(plain, ["conv_id"], gather)
@@ -163,7 +162,10 @@ def format_conversations(
 
 
 def read_conversations(
-    formatted: DataFrame, tokenizer_file: str, template: ChatTemplate = ChatTemplate()
+    formatted: DataFrame,
+    tokenizer_file: str,
+    template: ChatTemplate = ChatTemplate(),
+    split: str = BYTE_LEVEL_SPLIT,
 ) -> DataFrame:
     """Audit formatted conversations from their ``ids`` and ``loss_mask`` alone.
 
@@ -174,7 +176,7 @@ def read_conversations(
 
     def read(batch: pa.RecordBatch) -> Columns:
         (ids, bounds), (masks, _) = flat_values(batch["ids"]), flat_values(batch["mask"])
-        read_one = partial(_read_back, _chat_tokenizer(shared.value, template), template)
+        read_one = partial(_read_back, _chat_tokenizer(shared.value, template, split), template)
         turns, texts = zip(*map(read_one, *(np.split(flat, bounds[1:-1]) for flat in (ids, masks))))
         return {"turns": list(turns), "loss_text": list(texts)}
 
@@ -183,15 +185,13 @@ def read_conversations(
 
 
 def _read_back(
-    tokenizer: Tokenizer, template: ChatTemplate, ids: np.ndarray, mask: np.ndarray
+    tokenizer: OffsetTokenizer, template: ChatTemplate, ids: np.ndarray, mask: np.ndarray
 ) -> tuple[list[tuple[str, str]], str]:
     @cache
     def text(start: int, stop: int) -> str:
-        decoded = tokenizer.decode(ids[start:stop].tolist(), skip_special_tokens=False)
-        return template.unescape(decoded)
+        return template.unescape(tokenizer.decode(ids[start:stop].tolist()))
 
-    is_marker = np.isin(ids, [tokenizer.token_to_id(marker) for marker in template.markers])
-    marks = np.flatnonzero(is_marker).reshape(-1, 3).tolist()
+    marks = zip(*(np.flatnonzero(ids == m).tolist() for m in tokenizer.marker_ids), strict=True)
     runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
     turns = [(text(start + 1, middle), text(middle + 1, end)) for start, middle, end in marks]
     return turns, "".join(text(start, stop) for start, stop in runs)

@@ -16,9 +16,9 @@ TEMPLATE = ChatTemplate()
 FRAGMENTS = [*TEMPLATE.controls, *(control[1:] for control in TEMPLATE.controls), "<", "[", "\\"]
 
 
-@pytest.fixture
-def tokenizer():
-    return vocabulary_path("byte_bpe_50k.json")
+@pytest.fixture(params=["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def tokenizer(request):
+    return vocabulary_path(request.param)
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS + ["<", "\\"] * 5)).map("".join))
@@ -32,6 +32,8 @@ def test_other_text_is_not_escaped():
     assert TEMPLATE.escape(r"\frac{a}{b} < [x] <\b>") == r"\frac{a}{b} < [x] <\b>"
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(reserved=("<<SYS>>",))
+    with pytest.raises(ValueError, match="must differ"):
+        ChatTemplate(role_end=TEMPLATE.turn_end)
 
 
 def test_a_token_is_masked_if_it_overlaps_a_span():
