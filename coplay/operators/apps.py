@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,21 @@ class AppIndex:
         return replace(self, rows=self.rows.where(F.col("num") >= num))
 
 
+def index_names(names: DataFrame) -> AppIndex:
+    """Index a stored column of names, each counting as often as it occurs. Nulls are left out."""
+    counted = names.toDF("pkgname").dropna().groupBy("pkgname").count()
+    measures = {"size": F.count("*"), "collisions": F.count_if(F.col("names") > 1)}
+    for seed in count():
+        apps = (
+            counted.groupBy(app_id(F.col("pkgname"), seed))
+            .agg(F.max("pkgname"), F.sum("count"), F.count("*"))
+            .toDF("app", "pkgname", "num", "names")
+        )
+        apps, found = materialize_measured(apps, "apps", **measures)
+        if not found["collisions"]:
+            return AppIndex(apps.drop("names"), found["size"], seed)
+
+
 def gather_as_ids(
     rows: DataFrame,
     gather: Callable[[DataFrame], DataFrame],
@@ -84,8 +100,7 @@ def gather_as_ids(
         "flagged": F.zeroifnull(F.sum("flagged")),
         "collisions": F.count_if(F.col("names") > 1),
     }
-    seed = 0
-    while True:
+    for seed in count():
         encoded = rows.withColumn("app", app_id(F.col("pkgname"), seed))
         groups = materialize(gather(encoded), "groups")
         grouped = groups.select(F.explode(members).alias("app"), F.lit(1).alias("num"))
@@ -102,4 +117,3 @@ def gather_as_ids(
         if not found.pop("collisions"):
             named = apps.where(F.col("app").isNotNull()).select("app", "pkgname", "num")
             return groups, AppIndex(named, seed=seed, **found).at_least(1)
-        seed += 1

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.operators.apps import AppIndex, index_names
 from coplay.operators.groups import both_directions
 from coplay.operators.lookups import broadcast_if_small
 from coplay.sources.workspace import materialize, materialize_counted, materialize_measured
@@ -19,6 +21,24 @@ ENDS = {"src": "dst"}
 STEPS_PER_PLAN = 10
 
 
+def keyed_by_ids(edges: DataFrame, *other_nodes: DataFrame) -> tuple[DataFrame, AppIndex]:
+    """Store edges between names as edges between 64-bit ids, with the index of those.
+
+    Every iteration moves the ends of all edges, and a name may be thousands of bytes long.
+    ``other_nodes`` are columns of names that need an id even if no edge has them.
+    """
+    named = materialize(edges, "named-edges")
+    ends = named.select(F.explode(F.array("src", "dst")))
+    nodes = index_names(reduce(DataFrame.union, other_nodes, ends))
+    keyed = named.withColumns({end: nodes.encode(end) for end in ("src", "dst")})
+    return materialize(keyed, "edges"), nodes
+
+
+def with_names(rows: DataFrame, nodes: AppIndex) -> DataFrame:
+    """Replace the id ``node`` by its ``pkgname``."""
+    return nodes.name(rows.withColumnRenamed("node", "app")).drop("app", "num")
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step``, which must read its argument only once, many times, and store the result."""
     for done in range(1, times + 1):
@@ -86,8 +106,8 @@ def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
 def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """``node`` and ``label`` after synchronous label propagation over undirected edges.
 
-    A node starts with its own name, and then takes the most frequent label among itself and its
-    neighbours, ties going to the smallest. Meant for graphs of bounded degree.
+    A node starts with its ``label`` in ``nodes``, and then takes the most frequent one among itself
+    and its neighbours, ties going to the smallest. Meant for graphs of bounded degree.
     """
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     voters = _adjacency(both_directions(edges, ENDS).unionByName(loops))
@@ -97,7 +117,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
     def vote(labels: DataFrame) -> DataFrame:
         return labels.join(voters, "node").select(ballot, "label").groupBy("node").agg(winner)
 
-    return iterate(voters.select("node", F.col("node").alias("label")), vote, iterations)
+    return iterate(nodes, vote, iterations)
 
 
 def spread_scores(
@@ -132,6 +152,9 @@ def spread_scores(
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from all ``origins`` at once, along directed edges of bounded fan-out.
 
+    Args:
+        origins: The ``node`` at which a search starts, and the name of that ``origin``.
+
     Returns:
         Every reachable ``node``, its fewest ``hops``, and the smallest ``origin`` that near.
     """
@@ -144,7 +167,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         routes = reached.join(adjacency, "node", "left").select(stops, "hops", "origin")
         return routes.groupBy("node").agg(F.min(route).alias("best")).select("node", "best.*")
 
-    reached = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    reached = origins.select("node", F.lit(0).alias("hops"), "origin")
     depth = 0
     while True:
         for _ in range(STEPS_PER_PLAN):

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.graph import ENDS, connected_components, propagate_labels
+from coplay.operators.graph import (
+    ENDS,
+    connected_components,
+    keyed_by_ids,
+    propagate_labels,
+    with_names,
+)
 from coplay.operators.groups import both_directions
 from coplay.plans.lists import Neighbors, neighbors_from
 from coplay.rules import LIST_LENGTH
@@ -47,9 +53,10 @@ def find_communities(
     usage: Neighbors, closest: int = LIST_LENGTH, iterations: int = 10
 ) -> DataFrame:
     """The communities that label propagation finds among mutually linked games."""
-    links = mutual_links(usage.related(closest))
-    labels = propagate_labels(usage.ranked_games().toDF("node"), links, iterations)
-    games = labels.toDF("pkgname", "community")
+    links, nodes = keyed_by_ids(mutual_links(usage.related(closest)), usage.ranked_games())
+    own_names = nodes.rows.select("app", "pkgname").toDF("node", "label")
+    labels = propagate_labels(own_names, links, iterations)
+    games = with_names(labels.toDF("node", "community"), nodes)
     sizes = games.groupBy("community").agg(F.count("*").alias("community_size"))
     sized = games.join(materialize(sizes, "sizes"), "community")
     return sized.select("pkgname", "community", "community_size")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import highest_first, strength
 from coplay.operators.audience import distinct_offers
-from coplay.operators.graph import nearest_origins, spread_scores
-from coplay.operators.lookups import broadcast_offers
+from coplay.operators.graph import keyed_by_ids, nearest_origins, spread_scores, with_names
+from coplay.operators.lookups import broadcast_if_small, broadcast_offers
 from coplay.operators.ordering import top_per_key
 from coplay.plans.lists import neighbors_from
 from coplay.rules import DEFAULT_RULES, WIDEST_WAVE, Rules
@@ -28,10 +28,11 @@ def weighted_edges(related: DataFrame) -> DataFrame:
 
 def centrality(related: DataFrame, iterations: int = 20) -> DataFrame:
     """The weighted PageRank ``score`` of every game with a neighbour. The scores add up to 1."""
-    edges = materialize(weighted_edges(related), "edges")
+    edges, nodes = keyed_by_ids(weighted_edges(related))
     games, size = materialize_counted(edges.select(F.col("src").alias("node")).distinct(), "games")
     start = games.withColumn("score", F.lit(1 / max(size, 1)))
-    return spread_scores(edges, start, ["score"], iterations).withColumnRenamed("node", "pkgname")
+    scores = spread_scores(edges, start, ["score"], iterations)
+    return with_names(scores, nodes).select("pkgname", "score")
 
 
 def walk_from_offers(
@@ -42,8 +43,8 @@ def walk_from_offers(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per offer, the games where a walk that keeps returning to the offer is most often found."""
-    edges = materialize(weighted_edges(related), "edges")
-    origins = distinct_offers(offers).join(edges, F.col("pkg") == F.col("src"), "left_semi")
+    edges, nodes = keyed_by_ids(weighted_edges(related), distinct_offers(offers))
+    origins = distinct_offers(offers).join(edges, nodes.encode("pkg") == F.col("src"), "left_semi")
     numbered = materialize(origins.withColumn("number", F.monotonically_increasing_id()), "walks")
     walks = numbered.select(
         "pkg",
@@ -51,26 +52,28 @@ def walk_from_offers(
         (F.col("number") % WALKS_PER_ROW).alias("lane"),
     )
     lanes = {f"lane{lane}": (F.col("lane") == lane).cast("double") for lane in range(WALKS_PER_ROW)}
-    start = walks.withColumns(lanes).select("team", F.col("pkg").alias("node"), *lanes)
+    start = walks.withColumns(lanes).select("team", nodes.encode("pkg").alias("node"), *lanes)
     visited = (
         spread_scores(edges, start, list(lanes), iterations)
         .select("team", "node", F.posexplode(F.array(*lanes)).alias("lane", "score"))
         .where(F.col("score") > 0)
         .join(broadcast_offers(walks), ["team", "lane"])
-        .where(F.col("node") != F.col("pkg"))
+        .where(F.col("node") != nodes.encode("pkg"))
     )
-    order = [highest_first(F.log10("score"), rules.rank_digits), "node"]
-    best = top_per_key(visited, ["pkg"], order, limit)
-    return best.select("pkg", "rn", F.col("node").alias("neighbor"), "score")
+    order = [highest_first(F.log10("score"), rules.rank_digits), "pkgname"]
+    best = top_per_key(with_names(visited, nodes), ["pkg"], order, limit)
+    return best.select("pkg", "rn", F.col("pkgname").alias("neighbor"), "score")
 
 
 def users_by_distance(related: DataFrame, installs: DataFrame, offers: DataFrame) -> DataFrame:
     """Per user, the fewest ``hops`` along the lists from an offer ``pkg`` to an installed app."""
-    edges = related.select("pkg1name", "pkg2name").toDF("src", "dst")
-    reached = nearest_origins(edges, distinct_offers(offers).toDF("node"))
+    offers = distinct_offers(offers)
+    edges, nodes = keyed_by_ids(related.select("pkg1name", "pkg2name").toDF("src", "dst"), offers)
+    origins = offers.select(nodes.encode("pkg"), "pkg").toDF("node", "origin")
+    reached = materialize(with_names(nearest_origins(edges, origins), nodes), "reached-apps")
     return (
         installs.where(F.col("aid").isNotNull())
-        .join(reached, F.col("pkg") == F.col("node"))
+        .join(broadcast_if_small(reached), F.col("pkg") == F.col("pkgname"))
         .groupBy("aid")
         .agg(F.min(F.struct("hops", F.col("origin").alias("pkg"))).alias("nearest"))
         .select("aid", "nearest.*")

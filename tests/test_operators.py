@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coplay.operators.graph import connected_components, nearest_origins
+from coplay.operators.apps import app_id
+from coplay.operators.graph import connected_components, keyed_by_ids, nearest_origins, with_names
 from coplay.operators.groups import both_directions, gather_small_groups, member_pairs
 from coplay.operators.nearest import nearest_by_cosine
 from coplay.operators.ordering import number_rows, with_running
@@ -120,10 +121,25 @@ def test_a_long_chain_is_one_component_though_no_batch_sees_much_of_it(spark, co
     assert_same_rows(groups.drop("component"), [("n000", 401), ("x", 3)])
 
 
+def test_edges_get_ids_that_tell_all_names_apart(spark, monkeypatch):
+    def poor_at_first(name, seed):
+        return app_id(F.length(name) if seed == 0 else name, seed)
+
+    monkeypatch.setattr("coplay.operators.apps.app_id", poor_at_first)
+    rows = [("a", "x" * 2000, 0.5), ("x" * 2000, "a", 1.0)]
+    named = frame(spark, rows, "src string, dst string, share double")
+    edges, nodes = keyed_by_ids(named, frame(spark, zip(["b", None]), "pkg string"))
+    assert edges.dtypes[:2] == [("src", "bigint"), ("dst", "bigint")]
+    assert (nodes.size, nodes.seed) == (3, 1)
+    targets = with_names(edges.selectExpr("dst AS node", "share"), nodes)
+    assert_same_rows(targets.select("pkgname", "share"), [row[1:] for row in rows])
+
+
 def test_the_search_follows_directions_to_any_depth(spark):
     chain = [(f"n{number:02}", f"n{number + 1:02}") for number in range(11)]
     edges = frame(spark, [*chain, ("a", "n01"), ("upstream", "a")], "src string, dst string")
-    reached = nearest_origins(edges, frame(spark, zip(["n00", "a", "alone"]), "node string"))
+    origins = frame(spark, zip(["n00", "a", "alone"]), "node string")
+    reached = nearest_origins(edges, origins.withColumn("origin", F.col("node")))
     expected = [(name, 0, name) for name in ("n00", "a", "alone")]
     assert_same_rows(reached, expected + [(f"n{hops:02}", hops, "a") for hops in range(1, 12)])
 
