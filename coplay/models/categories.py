@@ -14,9 +14,14 @@ from coplay.functions.measures import best_by
 from coplay.functions.nulls import present
 from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.categories import main_categories
+from coplay.operators.skew import per_key
+from coplay.operators.tiles import in_tiles
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize, scratch_folder
 
+# The apps of a shared id meet its categories in tiles of about this many of each.
+TILE_ROWS = 256
+
 
 def vote_categories(used: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
     """``pkgname`` and ``predicted_gp`` of the targets that share a user with a labelled app.
@@ -28,9 +33,17 @@ def vote_categories(used: DataFrame, labels: DataFrame, targets: DataFrame) -> D
     """
     vote = F.col("count") / F.sum("count").over(Window.partitionBy("aid"))
     ballots = used.join(labels, "pkgname").groupBy("aid", "gp").count().withColumn("vote", vote)
+    ballots = materialize(ballots.drop("count"), "ballots")
+
+    def cast_votes(apps: DataFrame, hot: bool) -> DataFrame:
+        if hot:
+            apps, own = in_tiles(apps, ballots, ["aid"], TILE_ROWS)
+            return apps.join(own, "tile").drop("tile")
+        return apps.join(ballots, "aid").drop("aid")
+
+    undecided = materialize(used.join(targets, "pkgname", "left_semi"), "undecided")
     return (
-        used.join(targets, "pkgname", "left_semi")
-        .join(materialize(ballots, "ballots"), "aid")
+        per_key(undecided, ["aid"], cast_votes, fan_out=16)
         .groupBy("pkgname", "gp")
         .agg(F.round(F.sum("vote"), 9).alias("votes"))
         .groupBy("pkgname")

@@ -14,7 +14,7 @@ from coplay.functions.measures import ratio
 from coplay.functions.nulls import present
 from coplay.operators.categories import main_categories
 from coplay.operators.cousage import CoUsage
-from coplay.operators.lookups import broadcast_offers
+from coplay.operators.lookups import broadcast_if_small, broadcast_offers
 from coplay.operators.skew import per_key, regroup
 from coplay.rules import WAVES, WIDEST_WAVE, Rules
 from coplay.sources.workspace import materialize
@@ -26,8 +26,8 @@ RECORD_PRIORS = {"app": 50, "user": 10, "pair": 3}
 def with_track_records(cases: DataFrame, is_training: Column) -> DataFrame:
     """Add the training cases and hits that a case's app, user and pair have on other days.
 
-    A popular app has cases without bound, so they are summed per day first. A user, even a shared
-    id, has at most one per advertised app and day.
+    The cases of an app, and those of a shared id, are summed per day first and then looked up. A
+    pair has at most one case a day.
     """
     tallies = {"cases": is_training.cast("int"), "hits": (is_training & F.col("label")).cast("int")}
 
@@ -38,15 +38,21 @@ def with_track_records(cases: DataFrame, is_training: Column) -> DataFrame:
             for tally in tallies
         }
 
+    def stored_record(rows: DataFrame, record: str, key: str) -> DataFrame:
+        per_day = rows.groupBy(key, "dt").agg(*(F.sum(tally).alias(tally) for tally in tallies))
+        others = per_day.withColumns(on_other_days(record, key)).drop(*tallies)
+        return materialize(others, f"{record}-records")
+
+    def with_own_records(part: DataFrame, hot: bool) -> DataFrame:
+        paired = part.withColumns(on_other_days("pair", "aid", "pkg"))
+        if hot:
+            users = broadcast_if_small(stored_record(part, "user", "aid"))
+            return paired.join(users, ["aid", "dt"])
+        return paired.withColumns(on_other_days("user", "aid"))
+
     tallied = cases.withColumns(tallies)
-    per_day = tallied.groupBy("pkg", "dt").agg(*(F.sum(tally).alias(tally) for tally in tallies))
-    apps = per_day.withColumns(on_other_days("app", "pkg")).drop(*tallies)
-    return (
-        tallied.repartition("aid")
-        .withColumns(on_other_days("user", "aid") | on_other_days("pair", "aid", "pkg"))
-        .join(broadcast_offers(materialize(apps, "app-records")), ["pkg", "dt"])
-        .drop(*tallies)
-    )
+    apps = broadcast_offers(stored_record(tallied, "app", "pkg"))
+    return per_key(tallied, ["aid"], with_own_records).join(apps, ["pkg", "dt"]).drop(*tallies)
 
 
 def record_features(base_rate: float, other_days: Column) -> dict[str, Column]:

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from coplay.models.categories import vote_categories
+from coplay.models.features import with_track_records
 from coplay.operators.skew import per_key
 from coplay.queries import QUERIES
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, assert_same_rows
+from tests.plans import recorded_plans
+from tests.tables import frame
 
 
 def parts_and_tasks(rows):
@@ -32,6 +36,30 @@ def test_even_keys_are_all_ordinary(spark):
     assert parts_and_tasks(rows.limit(0)) == {}
 
 
+def test_the_track_record_of_a_shared_id_is_made_in_many_tasks(spark, many_slices):
+    rows = [("shared", f"app{app}", day, app < day) for app in range(200) for day in (1, 2, 3)]
+    cases = frame(spark, rows, "aid string, pkg string, dt int, label boolean")
+    records = with_track_records(cases, F.col("dt") < 3)
+    found = records.select("dt", "user_cases", "user_hits", F.spark_partition_id()).collect()
+    assert {row[:3] for row in found} == {(1, 200, 2), (2, 200, 1), (3, 400, 3)}
+    assert len(found) == len(rows) and len({row[3] for row in found}) > 4
+
+
+def test_a_shared_id_casts_its_one_vote_in_tiles(spark, many_slices, monkeypatch):
+    monkeypatch.setattr("coplay.models.categories.TILE_ROWS", 4)
+    labels = [(f"known{number}", f"gp{min(number, 10)}") for number in range(12)]
+    targets = [f"new{number}" for number in range(30)]
+    used = [("shared", app) for app in [*dict(labels), *targets]] + [("u", "known3"), ("u", "new0")]
+    with recorded_plans(spark) as plans:
+        predicted = vote_categories(
+            frame(spark, used, "aid string, pkgname string"),
+            frame(spark, labels, "pkgname string, gp string"),
+            frame(spark, zip(targets), "pkgname string"),
+        ).collect()
+    assert_same_rows(predicted, [(app, "gp3" if app == "new0" else "gp10") for app in targets])
+    assert "hashpartitioning(tile" in plans[-1]
+
+
 @pytest.mark.parametrize(
     "name",
     [
