@@ -51,11 +51,16 @@ def list_parts(spark: SparkSession, folder: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _open(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -78,13 +83,18 @@ def publish(spark: SparkSession, draft_path: str, path: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all. Never replaces a file."""
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. Never replaces a file."""
     draft_path = f"{folder}/.draft-{uuid4().hex}"
-    write_text(spark, draft_path, text)
+    write_bytes(spark, draft_path, content)
     publish(spark, draft_path, f"{folder}/{name}")
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Like :func:`publish_bytes`, for a text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its file system and from the root, without a trailing slash."""
     system, location = _open(spark, path)
