@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.llm.batches import Columns, release_memory, with_computed
-from coplay.llm.columns import text_of, unused_name
+from coplay.llm.columns import as_lookup, text_of, unused_name
 from coplay.llm.toxicity_model import Design, ToxicityModel
+from coplay.sources import files
 from coplay.sources.workspace import materialize, scratch_scope
 
 # The score from which a document counts as toxic.
@@ -36,9 +37,7 @@ def train_toxicity(
     the order of the rows. Null ids and labels other than 0 and 1 teach nothing, and an id with both
     labels is toxic. A model that has not seen both classes rejects nothing.
     """
-    known = labels.select("doc_id", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = _known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     classes = (known.where(F.col("toxic") == label).sort(F.xxhash64("doc_id")) for label in (0, 1))
     drawn = DataFrame.union(*(ids.limit(rows_per_class) for ids in classes))
     candidates = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -57,6 +56,11 @@ def train_toxicity(
     return model
 
 
+def _known_labels(labels: DataFrame) -> DataFrame:
+    known = labels.select("doc_id", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
+    return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def _first_texts(candidates: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
     """The texts of the smallest ``draw``, as many as fit both bounds."""
     sizes = candidates.select("draw", "size").sort("draw").limit(most_rows).toArrow()
@@ -66,6 +70,17 @@ def _first_texts(candidates: DataFrame, most_rows: int, most_bytes: int) -> pa.A
     return chosen.select("draw", "text").toArrow().sort_by("draw")["text"].combine_chunks()
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model to a new file, so that all later loads of a corpus are judged alike."""
+    folder, _, name = files.absolute(spark, path).rpartition("/")
+    files.publish_bytes(spark, folder, name, model.to_bytes())
+
+
+def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that :func:`save_toxicity` wrote."""
+    return ToxicityModel.from_bytes(files.read_bytes(spark, path))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
     """Add or replace ``score``: the chance from 0 to 1 that ``text`` is toxic.
 
@@ -84,3 +99,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The rows that score below ``threshold``, with just their own columns."""
     score = unused_name(docs, "_score")
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
+
+
+def measure_toxicity(
+    docs: DataFrame, labels: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> dict[str, int]:
+    """Count the labelled rows: ``toxic`` ones and those ``caught``, ``clean`` ones and those lost.
+
+    The latter are the ``false_alarms``. Labels are read as in :func:`train_toxicity`.
+    """
+    toxic, rejected = F.col("toxic") == 1, F.col("score") >= threshold
+    cases = {"toxic": toxic, "caught": toxic & rejected}
+    cases |= {"clean": ~toxic, "false_alarms": ~toxic & rejected}
+    with scratch_scope():
+        known = as_lookup(materialize(_known_labels(labels), "labels"))
+        scored = score_toxicity(docs.select("doc_id", "text").join(known, "doc_id"), model)
+        counts = scored.agg(*(F.count_if(case).alias(name) for name, case in cases.items()))
+        return counts.first().asDict()

@@ -6,14 +6,16 @@ n-grams, so unseen spellings of a known stem still count. A text is as toxic as
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coplay.llm.arrays import bounds_of, flat_bytes, ranges
+from coplay.llm.arrays import as_binaries, bounds_of, flat_bytes, ranges
 from coplay.llm.recurrent import Adam, Weights, initial_weights, run_network, sigmoid
 from coplay.llm.words import LOWERED_ALPHANUMERICS, Words
 
@@ -145,6 +147,31 @@ class ToxicityModel:
                 inputs.descend(rate * d_vectors)
         return model
 
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive of plain arrays, so that loading it runs no code."""
+        content, (letters, word_bounds) = BytesIO(), flat_bytes(self.words.known)
+        np.savez_compressed(
+            content,
+            design=json.dumps(asdict(self.design)),
+            letters=letters,
+            word_bounds=word_bounds,
+            word_vectors=self.words.vectors,
+            grams=self.grams.known.to_numpy(),
+            gram_vectors=self.grams.vectors,
+            **self.weights,
+        )
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> ToxicityModel:
+        """The inverse of :meth:`to_bytes`."""
+        arrays = dict(np.load(BytesIO(content), allow_pickle=False))
+        design = Design(**json.loads(arrays.pop("design").item()))
+        known = as_binaries(arrays.pop("letters"), arrays.pop("word_bounds"))
+        words = _Embedding(known, arrays.pop("word_vectors"))
+        grams = _Embedding(pa.array(arrays.pop("grams")), arrays.pop("gram_vectors"))
+        return cls(design, words, grams, weights=arrays)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Each text's highest probability over all its windows; 0 for a text without words."""
         words = _split(texts)

@@ -6,7 +6,13 @@ import pytest
 
 from coplay.llm.queries import toxicity_scores
 from coplay.llm.recurrent import initial_weights, run_network
-from coplay.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from coplay.llm.toxicity import (
+    drop_toxic,
+    load_toxicity,
+    save_toxicity,
+    score_toxicity,
+    train_toxicity,
+)
 from coplay.llm.toxicity_model import Design, ToxicityModel
 from tests.compare import assert_same_rows
 from tests.llm.tables import odd_rows, prose, stored, table, with_clashes
@@ -55,6 +61,16 @@ def test_characters_reveal_an_unseen_form_of_a_word(model):
     assert model.score(pa.array([f"{prose(20, 1)} «GRUBWITTERY» {prose(20, 2)}"]))[0] > 0.7
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, model, output):
+    texts = pa.array([*labelled_texts()[0], "grubwittery", ""])
+    untrained = ToxicityModel.fit(texts[:0], np.zeros(0, int), QUICK)
+    for name, own in {"trained": model, "untrained": untrained}.items():
+        save_toxicity(spark, own, f"{output}/{name}")
+        assert (load_toxicity(spark, f"{output}/{name}").score(texts) == own.score(texts)).all()
+    with pytest.raises(FileExistsError):
+        save_toxicity(spark, untrained, f"{output}/trained")
+
+
 def test_odd_rows_are_scored_and_clean_ones_kept(spark, model):
     docs = with_clashes(table(spark, [*odd_rows(), (7, "you zolk")]))
     scores = dict(score_toxicity(docs, model).select("text", "score").collect())
