@@ -1,14 +1,6 @@
-"""Write the result of one of the queries: ``python -m coplay.llm QUERY INPUT OUTPUT``."""
+"""The command line: ``python -m coplay.llm --help``."""
 
-from argparse import ArgumentParser
-
-from coplay.llm import queries
-from coplay.session import build_session
+from coplay.llm.cli import main
 
 if __name__ == "__main__":
-    parser = ArgumentParser(prog="coplay.llm", description="Prepare and audit training data.")
-    parser.add_argument("query", choices=queries.__all__)
-    parser.add_argument("input", help="folder of the input tables")
-    parser.add_argument("output", help="new folder for the result, as Parquet")
-    args = parser.parse_args()
-    getattr(queries, args.query)(build_session(), args.input).write.parquet(args.output)
+    main()
