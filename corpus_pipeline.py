@@ -1,6 +1,6 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT
+    python corpus_pipeline.py DATA_DIR OUTPUT [--stages FOLDER]
 
 DATA_DIR holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every stage takes the
 session, the documents that the previous stage kept, and that folder. All but the last return the
@@ -19,6 +19,7 @@ from coplay.llm.pieces import encode_pieces
 from coplay.llm.queries import PIECE_MODEL, read_table
 from coplay.llm.repeats import without_repeats
 from coplay.llm.simhash import drop_near_duplicates
+from coplay.llm.stages import run_resumably
 from coplay.llm.toxicity import drop_toxic, is_held_out, train_toxicity
 from coplay.llm.vocabularies import vocabulary_path
 from coplay.session import build_session
@@ -26,9 +27,12 @@ from coplay.sources.workspace import materialize, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on their labels rejects. Wordless ones stay."""
+    """Drop what a model of the folder's labelled documents rejects. Wordless documents stay.
+
+    The labels describe the folder's texts, so ``docs`` need neither have labels nor keep their ids.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    return drop_toxic(docs, train_toxicity(docs, labels))
+    return drop_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,13 +87,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but skipping the stages whose output an earlier call left in ``folder``.
+
+    The last stage is not stored there, since its result is the caller's to write.
+    """
+    *earlier, (_, last) = STAGES
+    sources = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    docs = run_resumably(read_table(spark, sf_dir, "documents"), earlier, sf_dir, sources, folder)
+    return last(spark, docs, sf_dir)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder of the documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the encoded documents")
-    args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.input).write.parquet(args.output)
+    parser.add_argument("--stages", metavar="FOLDER", help="keep finished stages here, to resume")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    encoded = resume(spark, args.input, args.stages) if args.stages else run(spark, args.input)
+    encoded.write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -59,6 +59,12 @@ def test_toxic_documents_go_and_clean_ones_stay(steps, corpus):
     assert len(clean & kept) > 0.97 * len(clean) and len(toxic & kept) < 0.2 * len(toxic)
 
 
+def test_documents_are_judged_alike_under_ids_that_have_no_labels(spark, steps, corpus):
+    unlabelled = read_table(spark, corpus, "documents").selectExpr("-1 - doc_id AS doc_id", "text")
+    kept = corpus_pipeline.filter_toxic(spark, unlabelled, corpus)
+    assert_same_rows(kept.select("text"), [(row.text,) for row in steps["toxicity"][1]])
+
+
 def test_one_document_of_each_group_stays(steps):
     before, after = ([plain.simhash(r.text) for r in rows] for rows in steps["simhash_near_dedup"])
     groups = plain.hamming_groups(before)
@@ -92,6 +98,15 @@ def test_what_is_left_is_encoded(steps):
     assert_same_rows([(row.doc_id, row.ids, row.lossless) for row in after], expected)
 
 
+def test_the_resumable_form_encodes_the_same_documents(spark, steps, corpus, output):
+    expected = [(row.doc_id, row.ids) for row in steps["sentencepiece"][1]]
+    for _ in ("computed", "resumed"):
+        encoded = corpus_pipeline.resume(spark, corpus, output)
+        assert_same_rows(encoded.select("doc_id", "ids"), expected)
+    kept = [(name, len(after)) for name, (_, after) in steps.items()]
+    assert_same_rows(spark.read.json(f"{output}/receipts").select("stage", "rows"), kept[:-1])
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, []), corpus).collect() == []
