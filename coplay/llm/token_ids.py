@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -25,7 +26,9 @@ from coplay.sources import files
 REMEMBERED_WORDS = 600_000
 REMEMBERED_BYTES = 32
 
-_WORDS_PER_CALL = 256
+# The library takes over a hundred bytes of memory for each byte of a call.
+_BYTES_PER_CALL = 2**12
+_SPOT_CHECK_CHARS = 2**14
 
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
@@ -43,7 +46,8 @@ class TextEncoder:
 
     Attributes:
         by_word: For tokenizers that drop white space and never look across it: encode each
-            distinct word once, which is several times faster. Every batch is spot-checked.
+            distinct word once. That is several times faster, and the library's memory follows the
+            longest word instead of the longest text. Every batch is spot-checked.
         plain_specials: Whether the strings of special tokens within a text are ordinary text.
     """
 
@@ -62,11 +66,10 @@ class TextEncoder:
         if not self.by_word:
             each = [np.array(_ids(worker.whole, text), np.int32) for text in texts.to_pylist()]
             return as_lists(np.concatenate(each), bounds_of([len(ids) for ids in each]))
-        words = Words.split(texts, BETWEEN_WHITE_SPACE)
-        ids = words.expand(*worker.ids_of_words(as_objects(words.distinct)))
-        if ids[0].values.to_numpy().tolist() != _ids(worker.whole, texts[0].as_py()):
+        spot = pc.utf8_slice_codeunits(texts[:1], 0, _SPOT_CHECK_CHARS)
+        if worker.by_word(spot).values.to_numpy().tolist() != _ids(worker.whole, spot[0].as_py()):
             raise ValueError("this tokenizer looks across white space, so by_word does not suit it")
-        return ids
+        return worker.by_word(texts)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -82,7 +85,11 @@ class _Worker:
         self._spaced.add_tokens([AddedToken(" ", normalized=False)])
         self._remembered: dict[bytes, bytes] = {}
 
-    def ids_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.split(texts, BETWEEN_WHITE_SPACE)
+        return words.expand(*self._ids_of_words(as_objects(words.distinct)))
+
+    def _ids_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         known = list(map(self._remembered.get, words))
         new = [word for word, packed in zip(words, known) if packed is None]
         learnt = self._encode_words(new)
@@ -94,7 +101,9 @@ class _Worker:
         return content.view(np.int32), bounds // 4
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        call = bounds_of(list(map(len, words)))[:-1] // _BYTES_PER_CALL
+        firsts = np.flatnonzero(np.diff(call, prepend=-1)).tolist()
+        groups = (words[first:stop] for first, stop in pairwise([*firsts, len(words)]))
         encoded = (_ids(self._spaced, b" ".join(group).decode() + " ") for group in groups)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         is_space = ids == self._spaced.token_to_id(" ")
