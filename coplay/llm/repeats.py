@@ -274,9 +274,11 @@ def _removed_edges(
     firsts: np.ndarray, stops: np.ndarray, unique: np.ndarray, window: int
 ) -> list[int]:
     """Start and stop in turn of the maximal byte ranges that the repeated windows cover."""
-    size = stops.max() + 1
-    repeated = np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(stops)) > 0
+    repeated = np.zeros(stops.max(), bool)
+    for first, stop in zip(firsts.tolist(), stops.tolist()):
+        repeated[first:stop] = True
     repeated[unique] = False
-    starts = np.flatnonzero(repeated)
-    opens = np.diff(starts, prepend=-window - 1) > window
-    return np.column_stack([starts[opens], starts[np.roll(opens, -1)] + window]).ravel().tolist()
+    starts, beyond = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+    ends = beyond - 1 + window
+    opens = starts > np.append(-1, ends)[:-1]
+    return np.column_stack([starts[opens], ends[np.roll(opens, -1)]]).ravel().tolist()
