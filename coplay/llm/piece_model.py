@@ -25,14 +25,19 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # Words of up to this many characters are merged side by side in arrays, longer ones with a heap.
 SHORT_WORD = 48
 
+# The library takes some fifty bytes of memory per character, so it gets a longer text, or list of
+# ids, in consecutive passages of about this length.
+PASSAGE = 2**17
+
 # No symbol: beyond a word's ends, or merged into its left neighbour.
 _NONE = -1
 
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
+_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
 
 class PieceModel:
-    """A serialized model with byte fallback. The library only reads it and normalises texts."""
+    """A serialized model with byte fallback. The library reads it, normalises, and checks."""
 
     def __init__(self, serialized: bytes) -> None:
         self.library = library = SentencePieceProcessor(model_proto=serialized)
@@ -44,6 +49,7 @@ class PieceModel:
         reserved = {*self._byte_ids, *np.flatnonzero(self._is_control), library.unk_id()}
         pieces = {library.id_to_piece(i): i for i in range(self.size) if i not in reserved}
         self._splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        self._adds_space = library.normalize("a").startswith(SPACE)
         self._adjacent = np.unique([ord(a) << 32 | ord(b) for p in pieces for a, b in pairwise(p)])
         self._prepare_merges(pieces)
         self._prepare_surfaces(pieces)
@@ -71,8 +77,9 @@ class PieceModel:
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
         surfaces[self.library.unk_id()] = self.library.decode([self.library.unk_id()]).encode()
         self._surfaces = pa.array([surfaces.get(i, b"") for i in range(self.size)])
-        self._has_added_space = np.zeros(self.size, bool)
-        if self.library.normalize("a").startswith(SPACE):
+        self._has_added_space, self._has_letters = np.zeros((2, self.size), bool)
+        self._has_letters[[i for piece, i in pieces.items() if piece.strip(SPACE)]] = True
+        if self._adds_space:
             self._has_added_space[[i for piece, i in pieces.items() if piece[0] == SPACE]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -190,6 +197,24 @@ class PieceModel:
             texts.append("".join(runs))
         return texts
 
+    def encode_by_library(self, text: str) -> np.ndarray:
+        """The library's ids of a whole text. It puts back the space that lies before a passage."""
+        passages, start, can_cut = [], 0, self._splits_at_spaces and self._adds_space
+        while can_cut and (space := _BETWEEN_WORDS.search(text, start + PASSAGE)):
+            passages.append(text[start : space.start()])
+            start = space.end()
+        encoded = map(self.library.encode, [*passages, text[start:]])
+        return np.concatenate([np.array(ids, np.int32) for ids in encoded])
+
+    def decode_by_library(self, ids: np.ndarray) -> str:
+        """The library's text of all ids. It takes away the space with which a passage begins."""
+        if len(ids) <= PASSAGE:
+            return self.library.decode(ids.tolist())
+        lettered = self._has_letters[ids]
+        words = 1 + np.flatnonzero(lettered[:-1] & lettered[1:] & self._has_added_space[ids[1:]])
+        cuts = words[np.diff(words // PASSAGE, prepend=0) > 0]
+        return " ".join(self.library.decode(passage.tolist()) for passage in np.split(ids, cuts))
+
 
 def _to_text(content: bytes) -> str:
     """Decode UTF-8, with one replacement character for every byte that is part of no character."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,7 @@ def encode_pieces(
 
     def encode(batch: pa.RecordBatch) -> Columns:
         model = _load(shared.value)
-        ids = model.encode(batch["text"])
-        if checked:
-            for text, own in zip(batch["text"].to_pylist(), _each_list(ids)):
-                _expect(own == model.library.encode(text), "encodes", text)
+        ids = _encode(model, batch["text"], checked)
         return {"ids": ids, "decoded": _decode(model, ids, checked)} if round_trip else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
@@ -64,17 +62,25 @@ def decode_pieces(encoded: DataFrame, model_file: str, checked: bool = True) ->
     return with_computed(encoded, decode, "decoded string", ids=F.array_compact("ids"))
 
 
+def _encode(model: PieceModel, texts: pa.Array, checked: bool) -> pa.ListArray:
+    id_lists = model.encode(texts)
+    if checked:
+        for text, own in zip(texts.to_pylist(), _each_list(id_lists)):
+            _expect(np.array_equal(own, model.encode_by_library(text)), "encodes", text)
+    return id_lists
+
+
 def _decode(model: PieceModel, id_lists: pa.Array, checked: bool) -> list[str]:
     texts = model.decode(id_lists)
     if checked:
         for ids, own in zip(_each_list(id_lists), texts):
-            _expect(own == model.library.decode(ids), "decodes", own)
+            _expect(own == model.decode_by_library(ids), "decodes", own)
     return texts
 
 
-def _each_list(id_lists: pa.Array) -> Iterator[list[int]]:
+def _each_list(id_lists: pa.Array) -> Iterator[np.ndarray]:
     ids, bounds = flat_values(id_lists)
-    return (ids[start:stop].tolist() for start, stop in pairwise(bounds))
+    return (ids[start:stop] for start, stop in pairwise(bounds))
 
 
 def _expect(agreed: bool, action: str, text: str) -> None:

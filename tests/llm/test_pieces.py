@@ -4,6 +4,7 @@ from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -37,6 +38,14 @@ def test_any_ids_decode_as_in_the_library(id_lists):
     assert model().decode(pa.array(id_lists, pa.list_(pa.int32()))) == expected
 
 
+@given(TEXTS, st.lists(IDS, max_size=30), st.integers(1, 9))
+def test_the_library_gives_in_passages_what_it_gives_at_once(text, ids, passage):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("coplay.llm.piece_model.PASSAGE", passage)
+        assert model().encode_by_library(text).tolist() == model().library.encode(text)
+        assert model().decode_by_library(np.array(ids, int)) == model().library.decode(ids)
+
+
 def test_odd_rows_go_there_and_back(spark):
     rows, path, library = odd_rows(), vocabulary_path(PIECE_MODEL), model().library
     encoded = encode_pieces(with_clashes(table(spark, rows)), path, checked=False)
