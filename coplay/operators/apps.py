@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.operators.lookups import broadcast_if_small
-from coplay.sources.workspace import materialize, materialize_measured
+from coplay.sources.workspace import materialize_measured
 
 
 def app_id(name: Column, seed: int) -> Column:
@@ -34,12 +34,16 @@ class AppIndex:
         size: An upper bound on the number of rows.
         seed: Chooses the hash function under which the table's names all differ.
         flagged: How many of the table's rows met the ``flag`` of :func:`gather_as_ids`.
+        members: How many members the groups of that function have in all.
+        pairs: How many pairs the members form within their groups.
     """
 
     rows: DataFrame
     size: int
     seed: int
     flagged: int = 0
+    members: int = 0
+    pairs: int = 0
 
     def encode(self, name: str) -> Column:
         """The ids of a column of names. Only names of the indexed table are sure to differ."""
@@ -100,9 +104,14 @@ def gather_as_ids(
         "flagged": F.zeroifnull(F.sum("flagged")),
         "collisions": F.count_if(F.col("names") > 1),
     }
+    length = F.array_size(members).cast("bigint")
+    volumes = {
+        "members": F.zeroifnull(F.sum(length)),
+        "pairs": F.zeroifnull(F.sum((length * (length - 1) / 2).cast("bigint"))),
+    }
     for seed in count():
         encoded = rows.withColumn("app", app_id(F.col("pkgname"), seed))
-        groups = materialize(gather(encoded), "groups")
+        groups, volume = materialize_measured(gather(encoded), "groups", **volumes)
         grouped = groups.select(F.explode(members).alias("app"), F.lit(1).alias("num"))
         apps = (
             encoded.select("app", "pkgname", alone.alias("num"), flagged.alias("flagged"))
@@ -116,4 +125,4 @@ def gather_as_ids(
         apps, found = materialize_measured(apps, "apps", **measures)
         if not found.pop("collisions"):
             named = apps.where(F.col("app").isNotNull()).select("app", "pkgname", "num")
-            return groups, AppIndex(named, seed=seed, **found).at_least(1)
+            return groups, AppIndex(named, seed=seed, **found, **volume).at_least(1)

@@ -15,6 +15,7 @@ from coplay.operators.lookups import only_listed
 from coplay.operators.ordering import number_rows, top_per_key
 from coplay.operators.pairs import anchored_run_pairs, pair_sums, run_pairs
 from coplay.operators.skew import per_key
+from coplay.operators.tasks import Load
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, SELF_PAIR_COPIES, Rules
 from coplay.sources.workspace import materialize
 
@@ -77,6 +78,11 @@ class CoUsage:
         """``user`` and the usable ``history`` of the active users."""
         return usable_histories(self.users, self.rules)
 
+    @property
+    def pair_load(self) -> Load:
+        """The load of expanding all ``histories`` into pairs."""
+        return Load(made=self.games.pairs)
+
     @property
     def popularity(self) -> DataFrame:
         """``pkgname`` and ``num`` of every named game with a run that counts."""
@@ -120,7 +126,8 @@ class CoUsage:
     def _directed_pairs(self, games: DataFrame | None, self_pairs: str) -> DataFrame:
         copies = SELF_PAIR_COPIES[self_pairs]
         if games is None:
-            scored = self.score(pair_sums(run_pairs(self.histories)))
+            histories = self.pair_load.spread(self.histories, ["user"])
+            scored = self.score(pair_sums(run_pairs(histories)))
             directed = both_directions(scored, SIDES, copies)
         else:
             anchors = games.toDF("pkgname").select(self.games.encode("pkgname"))

@@ -48,7 +48,8 @@ def strong_neighbors(
     lowest = floor - tolerance
     allowance = 10**floor - 10**lowest
     matters = F.col("contribution") * F.col("length") >= 2 * allowance
-    pairs = run_pairs(usage.histories.withColumn("length", F.size("history")))
+    histories = usage.pair_load.spread(usage.histories, ["user"])
+    pairs = run_pairs(histories.withColumn("length", F.size("history")))
     sums = pair_sums(pairs.where(matters & (F.col("app1") != F.col("app2"))))
     strong = both_directions(usage.score(sums).where(F.col("value") >= lowest), SIDES)
     return as_ranking(top_per_key(strong, ["app1"], [F.desc("value"), "pkg2"], limit))

@@ -88,7 +88,7 @@ def _score_under_limits(usage: CoUsage, limits: Sequence[int]) -> DataFrame:
         )
         for limit in limits
     ]
-    pairs = run_pairs(usage.histories)
+    pairs = run_pairs(usage.pair_load.spread(usage.histories, ["user"]))
     sums = pairs.groupBy("app1", "app2").agg(F.array(*evidence).alias("evidence"))
     value = affinity(F.col("pair_sum"), F.col("num1")[place], F.col("num2")[place])
     return (

@@ -9,10 +9,9 @@ from coplay.functions.measures import affinity, highest_first, strength
 from coplay.operators.activity import game_plays, game_runs, light_users, usable_histories
 from coplay.operators.baskets import Baskets
 from coplay.operators.cousage import CoUsage
-from coplay.operators.lookups import broadcast_if_small
 from coplay.operators.ordering import top_per_key
 from coplay.operators.pairs import run_pairs, sums_with_users
-from coplay.operators.skew import per_key, regroup
+from coplay.operators.skew import list_lookup, per_key, regroup
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
@@ -57,13 +56,15 @@ def recommend_related(runs: DataFrame, limit: int = 10, rules: Rules = DEFAULT_R
     candidates are never shuffled, and only the best of them are given their names.
     """
     usage = CoUsage.of(runs, rules)
-    lists = broadcast_if_small(materialize(_pointer_lists(usage), "pointers"))
+    plays = game_plays(runs, rules).select("aid", usage.games.encode("pkgname").alias("source"))
+    lists, length = materialize(_pointer_lists(usage), "pointers"), LIST_LENGTH + 1
+    with_pointers = list_lookup(plays, lists, "source", length)
     by_score = highest_first(F.col("score"), rules.rank_digits)
     place = F.rank().over(Window.partitionBy("aid").orderBy(by_score))
 
-    def recommend(plays: DataFrame, hot: bool) -> DataFrame:
+    def recommend(part: DataFrame, hot: bool) -> DataFrame:
         contenders = (
-            regroup(plays.distinct().join(lists, "source"), ["aid"], hot)
+            regroup(with_pointers(part.distinct()), ["aid"], hot)
             .select("aid", F.inline("pointers"))
             .groupBy("aid", "app")
             .agg(
@@ -77,8 +78,8 @@ def recommend_related(runs: DataFrame, limit: int = 10, rules: Rules = DEFAULT_R
         )
         return top_per_key(usage.games.name(contenders), ["aid"], [by_score, "pkgname"], limit)
 
-    plays = game_plays(runs, rules).select("aid", usage.games.encode("pkgname").alias("source"))
-    return per_key(plays, ["aid"], recommend).select("aid", "rn", "pkgname", "score", "sources")
+    best = per_key(plays, ["aid"], recommend, fan_out=length)
+    return best.select("aid", "rn", "pkgname", "score", "sources")
 
 
 def _pointer_lists(usage: CoUsage) -> DataFrame:
