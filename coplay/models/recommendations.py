@@ -19,8 +19,9 @@ from coplay.concurrency import concurrently
 from coplay.models.embeddings import embed_games
 from coplay.models.outcome import Outcome, conclude, model_job
 from coplay.operators.baskets import Baskets
-from coplay.operators.lookups import broadcast_if_small
+from coplay.operators.lookups import broadcast_if_small, broadcast_within
 from coplay.operators.ordering import top_per_key
+from coplay.operators.tasks import Load
 from coplay.rules import DEFAULT_RULES, Rules
 from coplay.sources.inputs import Inputs
 from coplay.sources.outputs import replace_table
@@ -29,6 +30,10 @@ from coplay.sources.workspace import materialize, materialize_counted, scratch_f
 # Everybody has a little of the general taste, which is plain popularity. It fills short lists.
 GENERAL_TASTE, GENERAL_WEIGHT = -1, 0.0625
 
+# The favourites grow with the tastes and not with the logs. Up to this size they are broadcast
+# whatever Spark's threshold, so that each user is scored where their mixture was made.
+FAVOURITE_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -75,8 +80,8 @@ class TasteModel:
         played = F.array_contains("basket", F.col("app")).eqNullSafe(True)
         within_reach = F.col("rn") <= F.size("basket") + limit
         scores = (
-            _mixtures(baskets, self.games)
-            .join(broadcast_if_small(self._favourites_as_ids(baskets)), "taste")
+            _mixtures(baskets, self.games, limit)
+            .join(broadcast_within(self._favourites_as_ids(baskets), FAVOURITE_BYTES), "taste")
             .where(within_reach & ~played)
             .groupBy("aid", "pkgname")
             .agg(F.max(F.col("weight") * F.col("chance")).alias("score"))
@@ -109,12 +114,17 @@ def _cluster_games(baskets: Baskets, tastes: int) -> DataFrame:
     return means.fit(points).transform(points).drop("features")
 
 
-def _mixtures(baskets: Baskets, games: DataFrame) -> DataFrame:
-    """One row per ``aid`` and ``taste`` of theirs, with its ``weight`` and their ``basket``."""
-    tastes = baskets.apps.rows.join(games, "pkgname").select("app", "taste")
+def _mixtures(baskets: Baskets, games: DataFrame, unplayed: int = 0) -> DataFrame:
+    """One row per ``aid`` and ``taste`` of theirs, with its ``weight`` and their ``basket``.
+
+    The partitions leave room for each row to fan out to its basket and ``unplayed`` more games.
+    """
+    tastes = materialize(baskets.apps.rows.join(games, "pkgname").select("app", "taste"), "tastes")
+    # A basket of n games has at most n + 1 tastes, each of which fans out to n + unplayed rows.
+    load = Load(made=2 * (baskets.apps.pairs + baskets.apps.members * (1 + unplayed)))
+    played = baskets.users.select("aid", F.explode("basket").alias("app"))
     users = (
-        baskets.users.select("aid", F.explode("basket").alias("app"))
-        .join(broadcast_if_small(tastes), "app", "left")
+        load.spread(played.join(broadcast_if_small(tastes), "app", "left"), ["aid"])
         .groupBy("aid")
         .agg(F.collect_list("app").alias("basket"), F.collect_list("taste").alias("tastes"))
     )

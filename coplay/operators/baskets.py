@@ -15,6 +15,7 @@ from coplay.operators.cousage import SIDES
 from coplay.operators.groups import both_directions, gather_small_groups, member_pairs
 from coplay.operators.ordering import top_per_key
 from coplay.operators.skew import per_key
+from coplay.operators.tasks import Load
 from coplay.rules import DEFAULT_RULES, LIST_LENGTH, Rules
 
 COSINE_DIGITS = 9
@@ -69,7 +70,7 @@ class Baskets:
             their ``cosine`` and its rank ``rn``.
         """
         shared = (
-            member_pairs(self.users, "basket")
+            member_pairs(Load(made=self.apps.pairs).spread(self.users.select("basket")), "basket")
             .groupBy(F.col("first").alias("app1"), F.col("second").alias("app2"))
             .agg(F.count("*").alias("shared"))
         )

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from coplay.models.recommendations import TasteModel
+from coplay.operators.baskets import Baskets
 from coplay.operators.skew import list_lookup, per_key
 from coplay.queries import QUERIES
+from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
 from tests.compare import assert_as_stated, assert_same_rows, sql_rows
 from tests.plans import recorded_plans
@@ -60,3 +63,14 @@ def test_candidates_are_scored_in_enough_tasks(spark, awkward, configure, small_
     plays = count_of(awkward, "game_rows WHERE aid NOT NULL AND pkgname NOT NULL")
     tasks = stated_in_tasks(spark, awkward, "user_game_recommendations", "aid")
     assert tasks >= 20 * plays / MADE_ROWS > 1
+
+
+def test_tastes_are_scored_in_enough_tasks(spark, awkward, monkeypatch):
+    baskets = Baskets.of_runs(Inputs(spark, awkward).runs)
+    model = TasteModel.fit(baskets, tastes=4, list_length=60)
+    expected = model.recommend(baskets, 10).collect()
+    monkeypatch.setattr("coplay.operators.tasks.TASK_MADE_ROWS", 2 * MADE_ROWS)
+    with recorded_plans(spark) as plans:
+        assert_same_rows(model.recommend(baskets, 10), expected)
+    assert tasks_by("aid", plans) >= len(expected) / (2 * MADE_ROWS) > 1
+    assert plans[-1].count("hashpartitioning(taste") == 0
