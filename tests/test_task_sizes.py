@@ -74,3 +74,13 @@ def test_tastes_are_scored_in_enough_tasks(spark, awkward, monkeypatch):
         assert_same_rows(model.recommend(baskets, 10), expected)
     assert tasks_by("aid", plans) >= len(expected) / (2 * MADE_ROWS) > 1
     assert plans[-1].count("hashpartitioning(taste") == 0
+
+
+def timed_shows(folder):
+    complete = "aid NOT NULL AND ts NOT NULL"
+    return count_of(folder, f"ad_shows WHERE {complete} AND pkg IN (SELECT pkg FROM offers)")
+
+
+def test_shows_are_judged_in_enough_tasks(spark, awkward, small_tasks):
+    tasks = stated_in_tasks(spark, awkward, "offer_frequency_response", "aid")
+    assert tasks >= timed_shows(awkward) / ROWS > 1
