@@ -85,7 +85,8 @@ def popularity_breakdown(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def explain_scores(usage: CoUsage) -> DataFrame:
     """Every pair's ``value`` with its ingredients, and how much of it rests on a single user."""
-    sums = sums_with_users(run_pairs(usage.histories.repartition("user")), ["app1", "app2"])
+    histories = usage.pair_load.partition(usage.histories, ["user"])
+    sums = sums_with_users(run_pairs(histories), ["app1", "app2"])
     descending = F.col("pkg1") > F.col("pkg2")
     by_name = turn_around(usage.score(sums), {"pkg1": "pkg2", "num1": "num2"}, descending)
     return by_name.select(

@@ -25,7 +25,7 @@ def rank_follow_ups(
     first_leads = F.col("first.uptime") < F.col("second.uptime")
     forward = (F.col("first.app") == F.col("app1")) == first_leads
     moves = (
-        run_pairs(usage.histories.repartition("user"))
+        run_pairs(usage.pair_load.partition(usage.histories, ["user"]))
         .where((F.col("app1") != F.col("app2")) & F.col("gap").between(1, max_gap))
         .groupBy("user", "app1", "app2")
         .agg(F.bool_or(forward).alias("forward"), F.bool_or(~forward).alias("backward"))

@@ -84,3 +84,9 @@ def timed_shows(folder):
 def test_shows_are_judged_in_enough_tasks(spark, awkward, small_tasks):
     tasks = stated_in_tasks(spark, awkward, "offer_frequency_response", "aid")
     assert tasks >= timed_shows(awkward) / ROWS > 1
+
+
+@pytest.mark.parametrize("name", ["scored_game_pairs", "game_follow_ups", "top_game_neighbors"])
+def test_pairs_are_formed_in_enough_tasks(spark, awkward, small_tasks, name):
+    tasks = stated_in_tasks(spark, awkward, name, "user")
+    assert tasks >= count_of(awkward, "run_pairs") / MADE_ROWS > 1
