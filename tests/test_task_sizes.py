@@ -90,3 +90,8 @@ def test_shows_are_judged_in_enough_tasks(spark, awkward, small_tasks):
 def test_pairs_are_formed_in_enough_tasks(spark, awkward, small_tasks, name):
     tasks = stated_in_tasks(spark, awkward, name, "user")
     assert tasks >= count_of(awkward, "run_pairs") / MADE_ROWS > 1
+
+
+def test_funnels_are_followed_in_enough_tasks(spark, awkward, small_tasks):
+    tasks = stated_in_tasks(spark, awkward, "offer_user_funnel", "aid")
+    assert tasks >= timed_shows(awkward) / ROWS > 1
