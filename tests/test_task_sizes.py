@@ -95,3 +95,8 @@ def test_pairs_are_formed_in_enough_tasks(spark, awkward, small_tasks, name):
 def test_funnels_are_followed_in_enough_tasks(spark, awkward, small_tasks):
     tasks = stated_in_tasks(spark, awkward, "offer_user_funnel", "aid")
     assert tasks >= timed_shows(awkward) / ROWS > 1
+
+
+def test_sessions_are_formed_in_enough_tasks(spark, awkward, small_tasks):
+    tasks = stated_in_tasks(spark, awkward, "stream_play_sessions", "aid")
+    assert tasks >= count_of(awkward, "game_rows WHERE aid NOT NULL AND usable") / ROWS > 1
