@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from coplay.operators.skew import part_load
 from coplay.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -45,7 +46,8 @@ def with_running(
 
     The rows are range-partitioned by key and order into slices of even size. Each slice is scanned
     on its own, and a group that spans slices takes over the totals of its earlier ones. Without
-    keys, the whole table is one group.
+    keys, the whole table is one group. Within :func:`~coplay.operators.skew.per_key`, the number of
+    slices follows the counted rows.
 
     Args:
         sums: New column name to the term that is summed.
@@ -57,8 +59,9 @@ def with_running(
     if not sliced:
         return rows.withColumns(_totals(sums, maxima, _so_far(keys, order, include_current)))
 
+    load = part_load()
     # Range bounds differ from run to run, so the slices are stored for both readers to agree.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = load.ranges(rows, [*keys, *order]).withColumn("_slice", F.spark_partition_id())
     slices, part = materialize(ranged, "slices"), [*keys, "_slice"]
     before = F.col("_before")
     completed = {name: F.col(name) + F.zeroifnull(before[name]) for name in sums}
@@ -66,7 +69,8 @@ def with_running(
     # Only the first group of a slice can have begun earlier: at most one carried row per slice.
     carried = F.broadcast(_carried_totals(slices, keys, sums, maxima))
     return (
-        slices.withColumns(_totals(sums, maxima, _so_far(part, order, include_current)))
+        load.restore(slices, "_slice")
+        .withColumns(_totals(sums, maxima, _so_far(part, order, include_current)))
         .join(carried, F.struct(*part) == F.col("_part"), "left")
         .withColumns(completed)
         .drop("_slice", "_part", "_before")

@@ -29,11 +29,24 @@ def timed_events(ads: AdLogs, offers: DataFrame | None = None) -> DataFrame:
 
 
 def with_last_show(events: DataFrame, hot: bool) -> DataFrame:
-    """The distinct events with the time of the ``last_show`` and the ``prior_shows`` up to each."""
-    is_show = is_kind("show")
+    """The distinct events with the time of the ``last_show`` and the ``prior_shows`` up to each.
+
+    ``first_click`` marks the earliest of the clicks that have the same last show.
+    """
+    is_show, is_click = is_kind("show"), is_kind("click")
     sums = {"prior_shows": is_show.cast("int")}
-    maxima = {"last_show": F.when(is_show, F.col("ts"))}
-    return with_running(events.distinct(), USER_AND_APP, _in_time(), sums, maxima, sliced=hot)
+    maxima = {"last_show": F.when(is_show, F.col("ts")), "_clicked": F.when(is_click, F.col("ts"))}
+    earlier = with_running(
+        events.distinct(), USER_AND_APP, _in_time(), sums, maxima, hot, include_current=False
+    )
+    last_show = F.col("last_show")
+    unanswered = F.coalesce(F.col("_clicked") < last_show, last_show.isNotNull())
+    up_to_now = {
+        "prior_shows": F.col("prior_shows") + sums["prior_shows"],
+        "last_show": F.coalesce(maxima["last_show"], last_show),
+    }
+    marked = earlier.withColumn("first_click", is_click & unanswered).drop("_clicked")
+    return marked.withColumns(up_to_now)
 
 
 def with_last_click(events: DataFrame, hot: bool) -> DataFrame:

@@ -34,16 +34,12 @@ def frequency_response(ads: AdLogs, offers: DataFrame, pooled_from: int = 10) ->
     Returns:
         ``pkg``, ``nth_show``, ``shows``, ``clicked_shows`` and their ``click_share``.
     """
-
-    def judge_shows(events: DataFrame, hot: bool) -> DataFrame:
-        since_first_show = with_last_show(events, hot).where(F.col("prior_shows") > 0)
-        per_show = since_first_show.groupBy(*USER_AND_APP, "prior_shows")
-        return per_show.agg(F.bool_or(is_kind("click")).alias("clicked"))
-
+    is_show, first_click = is_kind("show"), F.col("first_click")
     return (
-        per_key(timed_events(ads, offers), USER_AND_APP, judge_shows)
+        per_key(timed_events(ads, offers), USER_AND_APP, with_last_show)
+        .where(is_show | first_click)
         .groupBy("pkg", F.least("prior_shows", F.lit(pooled_from)).cast("int").alias("nth_show"))
-        .agg(F.count("*").alias("shows"), F.count_if("clicked").alias("clicked_shows"))
+        .agg(F.count_if(is_show).alias("shows"), F.count_if(first_click).alias("clicked_shows"))
         .withColumn("click_share", ratio("clicked_shows", "shows"))
     )
 

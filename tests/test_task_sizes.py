@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coplay.models.recommendations import TasteModel
 from coplay.operators.baskets import Baskets
 from coplay.operators.skew import list_lookup, per_key
+from coplay.operators.timeline import USER_AND_APP, with_last_show
 from coplay.queries import QUERIES
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
@@ -24,6 +25,11 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("coplay.operators.skew.SHARE_ITEMS", MADE_ROWS // 4)
 
 
+@pytest.fixture
+def small_slices(small_tasks, monkeypatch):
+    monkeypatch.setattr("coplay.operators.skew.HOT_ROWS", 5)
+
+
 def tasks_by(key, plans):
     """The most partitions of a shuffle by ``key`` among those that Spark may not merge."""
     shuffle = rf"hashpartitioning\({key}#[^)]*, (\d+)\), REPARTITION_BY_NUM"
@@ -100,3 +106,29 @@ def test_funnels_are_followed_in_enough_tasks(spark, awkward, small_tasks):
 def test_sessions_are_formed_in_enough_tasks(spark, awkward, small_tasks):
     tasks = stated_in_tasks(spark, awkward, "stream_play_sessions", "aid")
     assert tasks >= count_of(awkward, "game_rows WHERE aid NOT NULL AND usable") / ROWS > 1
+
+
+def shared_timeline(spark, kinds, length):
+    """The events of one user and app: one a second, going through ``kinds`` again and again."""
+    return spark.range(length).select(
+        F.lit(kinds)[F.col("id") % len(kinds)].alias("kind"),
+        F.lit("shared").alias("aid"),
+        F.lit("app").alias("pkg"),
+        F.timestamp_seconds("id").alias("ts"),
+    )
+
+
+@pytest.mark.parametrize("length", [600, 1800])
+def test_a_longer_timeline_takes_more_slices(spark, small_slices, length):
+    events = shared_timeline(spark, ["click", "show", "click"], length)
+    judged = per_key(events, USER_AND_APP, with_last_show)
+    expected = [(second, (second + 2) // 3, second % 3 == 2) for second in range(length)]
+    assert_same_rows(judged.select(F.unix_seconds("ts"), "prior_shows", "first_click"), expected)
+    assert largest_task(judged) <= 2 * ROWS
+
+
+def test_clicked_shows_are_counted_without_a_group_per_show(spark, awkward, small_slices):
+    query = QUERIES["offer_frequency_response"]
+    with recorded_plans(spark) as plans:
+        assert_as_stated(query(spark, awkward), query, awkward)
+    assert not re.search(r"keys=\[aid#[^\]]*prior_shows", "\n".join(plans))
