@@ -16,6 +16,9 @@ from coplay.operators.rates import AdLogs, ad_events
 
 USER_AND_APP = ["aid", "pkg"]
 
+# Plain columns, by which Spark sees that a second scan of a timeline needs no second sort.
+_IN_TIME = ["ts", "step"]
+
 
 def is_kind(kind: str) -> Column:
     """Whether an event is a "show", "click" or "install"."""
@@ -31,14 +34,14 @@ def timed_events(ads: AdLogs, offers: DataFrame | None = None) -> DataFrame:
 def with_last_show(events: DataFrame, hot: bool) -> DataFrame:
     """The distinct events with the time of the ``last_show`` and the ``prior_shows`` up to each.
 
-    ``first_click`` marks the earliest of the clicks that have the same last show.
+    ``first_click`` marks the earliest of the clicks that have the same last show. Simultaneous
+    events are ordered by their ``step`` in the funnel.
     """
     is_show, is_click = is_kind("show"), is_kind("click")
+    steps = events.distinct().withColumn("step", F.when(is_show, 0).when(is_click, 1).otherwise(2))
     sums = {"prior_shows": is_show.cast("int")}
     maxima = {"last_show": F.when(is_show, F.col("ts")), "_clicked": F.when(is_click, F.col("ts"))}
-    earlier = with_running(
-        events.distinct(), USER_AND_APP, _in_time(), sums, maxima, hot, include_current=False
-    )
+    earlier = with_running(steps, USER_AND_APP, _IN_TIME, sums, maxima, hot, include_current=False)
     last_show = F.col("last_show")
     unanswered = F.coalesce(F.col("_clicked") < last_show, last_show.isNotNull())
     up_to_now = {
@@ -63,9 +66,4 @@ def with_last_click(events: DataFrame, hot: bool) -> DataFrame:
     }
     # All shows but the first have done their part once the clicks know of them.
     rest = with_last_show(events, hot).where(~is_kind("show") | (F.col("prior_shows") == 1))
-    return with_running(rest, USER_AND_APP, _in_time(), sums, maxima, sliced=hot)
-
-
-def _in_time() -> list[Column]:
-    """By time, and simultaneous events in the order of the funnel."""
-    return [F.col("ts"), F.when(is_kind("show"), 0).when(is_kind("click"), 1).otherwise(2)]
+    return with_running(rest, USER_AND_APP, _IN_TIME, sums, maxima, sliced=hot)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coplay.models.recommendations import TasteModel
 from coplay.operators.baskets import Baskets
 from coplay.operators.skew import list_lookup, per_key
-from coplay.operators.timeline import USER_AND_APP, with_last_show
+from coplay.operators.timeline import USER_AND_APP, with_last_click, with_last_show
 from coplay.queries import QUERIES
 from coplay.sources.inputs import Inputs
 from coplay.sources.workspace import materialize
@@ -132,3 +132,24 @@ def test_clicked_shows_are_counted_without_a_group_per_show(spark, awkward, smal
     with recorded_plans(spark) as plans:
         assert_as_stated(query(spark, awkward), query, awkward)
     assert not re.search(r"keys=\[aid#[^\]]*prior_shows", "\n".join(plans))
+
+
+def test_the_funnel_of_a_shared_id_is_followed_in_small_slices(spark, small_slices):
+    events = shared_timeline(spark, ["show", "click", "install"], 1800)
+    followed = per_key(events, USER_AND_APP, with_last_click)
+    times = map(F.unix_seconds, ["show_ts", "click_ts", "ts"])
+    expected = [(second, second + 1, second + 2) for second in range(0, 1800, 3)]
+    assert_same_rows(followed.where("kind = 'install'").select(*times), expected)
+    assert largest_task(followed.where("prior_clicks > 0")) <= 2 * ROWS
+
+
+def sorts_by_user(spark, folder, name):
+    """Hold a query against its statement, and return the most sorts by ``aid`` in one plan."""
+    with recorded_plans(spark) as plans:
+        assert_as_stated(QUERIES[name](spark, folder), QUERIES[name], folder)
+    return max(plan.count("Sort [aid#") for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["offer_user_funnel", "install_click_attribution"])
+def test_timelines_are_sorted_once(spark, awkward, name):
+    assert sorts_by_user(spark, awkward, name) == 1
