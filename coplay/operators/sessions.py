@@ -16,12 +16,16 @@ def with_session_start(spans: DataFrame, max_gap: int, hot: bool) -> DataFrame:
 
     Args:
         spans: Rows with ``aid``, ``first_uptime`` and ``last_uptime``.
-        hot: Whether a user may have too many spans for one task.
+        hot: Whether a user may have too many spans for one task. They should then be a scan and
+            not the result of a shuffle, so that a repeated task reads them in the same order.
     """
     first, reach = F.col("first_uptime"), F.col("_reach")
     ends = {"_reach": F.col("last_uptime")}
-    reaching = with_running(spans, ["aid"], [first], maxima=ends, sliced=hot, include_current=False)
+    # A stuck clock makes any number of spans begin together. Their places let slices part them,
+    # and give both scans one order, in which the span that opens a session comes first.
+    placed, order = spans.withColumn("_place", F.monotonically_increasing_id()), [first, "_place"]
+    reaching = with_running(placed, ["aid"], order, maxima=ends, sliced=hot, include_current=False)
     opens = reach.isNull() | ((first > reach) & (uptime_gap(first, reach) > max_gap))
-    # Of the spans that begin together, the one that opens the session has the least reach.
     starts = {"session": F.when(opens, first)}
-    return with_running(reaching, ["aid"], [first, reach], maxima=starts, sliced=hot).drop("_reach")
+    started = with_running(reaching, ["aid"], order, maxima=starts, sliced=hot)
+    return started.drop("_place", "_reach")

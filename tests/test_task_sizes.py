@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coplay.models.recommendations import TasteModel
 from coplay.operators.baskets import Baskets
+from coplay.operators.sessions import with_session_start
 from coplay.operators.skew import list_lookup, per_key
 from coplay.operators.timeline import USER_AND_APP, with_last_click, with_last_show
 from coplay.queries import QUERIES
@@ -153,3 +154,19 @@ def sorts_by_user(spark, folder, name):
 @pytest.mark.parametrize("name", ["offer_user_funnel", "install_click_attribution"])
 def test_timelines_are_sorted_once(spark, awkward, name):
     assert sorts_by_user(spark, awkward, name) == 1
+
+
+def test_the_runs_of_a_stuck_clock_are_divided_among_tasks(spark, small_slices):
+    uptime = F.lit([0, 1800, 3601])[F.col("id") % 3].cast("bigint")
+    columns = {"aid": F.lit("shared"), "first_uptime": uptime, "last_uptime": uptime}
+    spans = spark.range(1800).withColumns(columns)
+    started = per_key(spans, ["aid"], lambda part, hot: with_session_start(part, 1800, hot))
+    expected = [(run, 3601 if run % 3 == 2 else 0) for run in range(1800)]
+    assert_same_rows(started.select("id", "session"), expected)
+    assert largest_task(started.where("session >= 0")) <= 2 * ROWS
+
+
+def test_runs_are_sorted_into_sessions_once(spark, awkward):
+    with recorded_plans(spark) as plans:
+        QUERIES["stream_play_sessions"](spark, awkward)
+    assert {plan.count("Sort [aid#") for plan in plans if "Window" in plan} == {1}
