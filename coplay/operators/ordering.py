@@ -33,6 +33,26 @@ def number_rows(
     return with_running(rows, keys, order, sums={rank: F.lit(1)}, sliced=sliced)
 
 
+def without_repeats(part: DataFrame, keys: Sequence[str], order: Order, hot: bool) -> DataFrame:
+    """Within :func:`~coplay.operators.skew.per_key`, the distinct rows of a part.
+
+    Rows that agree in ``keys`` and ``order`` must agree in all columns. An ordinary part loses its
+    repeats in the sort that a scan in ``order`` needs anyway. A hot part is dealt out by its
+    counted rows first: it packs so well that one input split may hold millions of them.
+    """
+    if not hot:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+        return part.withColumn("_first", is_first).where("_first").drop("_first")
+
+    load = part_load()
+    if load.tasks > 1:
+        # Thinned per input split first, so that not all copies of a frequent row meet in one task.
+        sourced = part.withColumn("_source", F.spark_partition_id())
+        part = load.spread(sourced, sourced.columns).distinct().drop("_source")
+    return load.spread(part, part.columns).distinct()
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.nulls import present
-from coplay.operators.ordering import with_running
+from coplay.operators.ordering import with_running, without_repeats
 from coplay.operators.rates import AdLogs, ad_events
 
 USER_AND_APP = ["aid", "pkg"]
@@ -38,7 +38,8 @@ def with_last_show(events: DataFrame, hot: bool) -> DataFrame:
     events are ordered by their ``step`` in the funnel.
     """
     is_show, is_click = is_kind("show"), is_kind("click")
-    steps = events.distinct().withColumn("step", F.when(is_show, 0).when(is_click, 1).otherwise(2))
+    step = F.when(is_show, 0).when(is_click, 1).otherwise(2)
+    steps = without_repeats(events.withColumn("step", step), USER_AND_APP, _IN_TIME, hot)
     sums = {"prior_shows": is_show.cast("int")}
     maxima = {"last_show": F.when(is_show, F.col("ts")), "_clicked": F.when(is_click, F.col("ts"))}
     earlier = with_running(steps, USER_AND_APP, _IN_TIME, sums, maxima, hot, include_current=False)

@@ -128,6 +128,31 @@ def test_a_longer_timeline_takes_more_slices(spark, small_slices, length):
     assert largest_task(judged) <= 2 * ROWS
 
 
+def event_tables(plans):
+    """For each hash table that gathers events, the first shuffle or scan that lies below it."""
+    table = r"HashAggregate\(keys=\[[^\]]*\bts#.*?(Exchange [^\n]*|Range |FileScan )"
+    return re.findall(table, "\n".join(plans), re.DOTALL)
+
+
+@pytest.mark.parametrize("length", [600, 1800])
+def test_the_resends_of_a_shared_id_are_dropped_in_enough_tasks(spark, small_slices, length):
+    events = shared_timeline(spark, ["click", "show", "click"], length)
+    resent = events.union(events.union(events).coalesce(1))
+    expected = [(second, (second + 2) // 3, second % 3 == 2) for second in range(length)]
+    with recorded_plans(spark) as plans:
+        judged = per_key(resent, USER_AND_APP, with_last_show)
+    assert_same_rows(judged.select(F.unix_seconds("ts"), "prior_shows", "first_click"), expected)
+    assert min(tasks_by("kind", [source]) for source in event_tables(plans)) >= length / ROWS
+
+
+def test_ordinary_resends_are_dropped_in_the_sort_of_the_timeline(spark, awkward):
+    query = QUERIES["offer_frequency_response"]
+    with recorded_plans(spark) as plans:
+        assert_as_stated(query(spark, awkward), query, awkward)
+    assert not event_tables(plans)
+    assert max(plan.count("Sort [aid#") for plan in plans) == 1
+
+
 def test_clicked_shows_are_counted_without_a_group_per_show(spark, awkward, small_slices):
     query = QUERIES["offer_frequency_response"]
     with recorded_plans(spark) as plans:
